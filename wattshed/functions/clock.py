@@ -37,6 +37,13 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "MM")
 
 
+def stretch_start(moment: Column | str, stretch: str) -> Column:
+    """The first day of the "day", "week" or "month" that holds a timestamp; stored tables are partitioned by it."""
+    if stretch not in ("day", "week", "month"):
+        raise ValueError(f"a stretch is a day, week or month, not {stretch!r}")
+    return day_of(moment) if stretch == "day" else F.trunc(day_of(moment), stretch)
+
+
 def day_count(first: Column | str, last: Column | str) -> Column:
     """The number of days from ``first`` through ``last``."""
     return (F.datediff(last, first) + 1).cast("long")

@@ -21,6 +21,11 @@ ENERGY_CATEGORY = "100"
 ENERGY_UNITS = "KWH"
 FEED_IN_BLOCKS = ("PFI", "GOP", "GPK")
 
+MONTHS_SCHEMA = (
+    "meter_id string, the_month date, kwh decimal(28,3), consumed boolean, "
+    "claim struct<age:int,uncoded:boolean,tariff:string>"
+)
+
 
 def ends_in(period: Period) -> Column:
     """Whether a line's last billed day lies in the period."""
@@ -83,7 +88,7 @@ def period_consumption(lines: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def billing_months(lines: DataFrame, period: Period) -> DataFrame:
+def billing_months(lines: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
     """All that the reports need from the lines, in one scan: (meter_id, the_month, kwh, consumed, claim).
 
     ``consumed`` says whether the month has a consumption line, and ``claim`` is its best claim to
@@ -94,7 +99,7 @@ def billing_months(lines: DataFrame, period: Period) -> DataFrame:
     return (
         energy_lines(lines)
         .where(ends_in(period.whole_months()) & F.col("meter_id").isNotNull())
-        .groupBy("meter_id", month_start("end_date").alias("the_month"))
+        .groupBy("meter_id", month_start("end_date").alias("the_month"), *by)
         .agg(
             F.sum(F.when(consumed, F.col("volume"))).cast(KWH).alias("kwh"),
             F.max(consumed).alias("consumed"),
@@ -103,7 +108,14 @@ def billing_months(lines: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def fold_months(months: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+def combine_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the :func:`billing_months` of several sets of lines into those of all the lines."""
+    return months.groupBy("meter_id", "the_month", *by).agg(
+        F.sum("kwh").cast(KWH).alias("kwh"), F.max("consumed").alias("consumed"), F.min("claim").alias("claim")
+    )
+
+
+def fold_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per meter of :func:`billing_months` rows: its tariff, total kwh and ``months``.
 
     ``months`` is an array of (the_month, kwh), no longer than the period. Carrying it lets classes
@@ -111,14 +123,14 @@ def fold_months(months: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataF
     where nothing reads it.
     """
     return (
-        months.groupBy(*keys)
+        months.groupBy("meter_id", *by)
         .agg(
             F.min("claim").alias("claim"),
             F.sum("kwh").cast(KWH).alias("kwh"),
             F.collect_list(F.when(F.col("consumed"), F.struct("the_month", "kwh"))).alias("months"),
         )
         .where(F.col("claim").isNotNull())
-        .select(*keys, "claim.tariff", "kwh", "months")
+        .select("meter_id", *by, "claim.tariff", "kwh", "months")
     )
 
 

@@ -12,6 +12,8 @@ from wattshed.functions.energy import total_kwh
 
 CONSUMPTION_KEYS = ("the_month", "region_id", "customer_class")
 SOLAR_KEYS = ("the_month", "region_id")
+CONSUMPTION_SCHEMA = "the_month date, region_id string, customer_class string, kwh decimal(28,3), meter_count bigint"
+SOLAR_SCHEMA = "the_month date, region_id string, solar_kwh_export decimal(28,3), meter_count bigint"
 
 # A cell of fewer meters than this could identify a customer, and is not published on its own.
 MIN_METERS = 10
@@ -46,14 +48,14 @@ def summarise(entries: DataFrame, keys: Sequence[str], energy: str) -> DataFrame
     )
 
 
-def consumption_cells(dimension: DataFrame) -> DataFrame:
-    """(the_month, region_id, customer_class, kwh, meter_count)."""
-    return summarise(consumption_entries(dimension), CONSUMPTION_KEYS, "kwh")
+def consumption_cells(dimension: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, the_month, region_id, customer_class, kwh, meter_count)."""
+    return summarise(consumption_entries(dimension), [*by, *CONSUMPTION_KEYS], "kwh")
 
 
-def solar_cells(export: DataFrame, dimension: DataFrame) -> DataFrame:
-    """(the_month, region_id, solar_kwh_export, meter_count)."""
-    return summarise(with_region(export, dimension), SOLAR_KEYS, "solar_kwh_export")
+def solar_cells(export: DataFrame, dimension: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, the_month, region_id, solar_kwh_export, meter_count)."""
+    return summarise(with_region(export, dimension), [*by, *SOLAR_KEYS], "solar_kwh_export")
 
 
 def append(reports: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +63,11 @@ def append(reports: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
 
 
+def add_changes(report: DataFrame, changes: DataFrame, energy: str) -> DataFrame:
+    """A report plus signed changes of its cells. A cell that is left without meters disappears."""
+    return _sum_cells(report.unionByName(changes), energy).where(F.col("meter_count") > 0)
+
+
 def stack_measures(consumption: DataFrame, solar: DataFrame) -> DataFrame:
     """Both reports in one table, told apart by ``measure``. Solar rows have a null class."""
     return append(
@@ -71,17 +78,23 @@ def stack_measures(consumption: DataFrame, solar: DataFrame) -> DataFrame:
     )
 
 
+def split_measures(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The consumption and the solar report out of :func:`stack_measures`."""
+    solar = stacked.where("measure = 'solar'").drop("measure", "customer_class")
+    return stacked.where("measure = 'consumption'").drop("measure"), solar.withColumnRenamed("kwh", "solar_kwh_export")
+
+
 def pool_small_cells(report: DataFrame, energy: str, threshold: int = MIN_METERS) -> DataFrame:
     """Move cells of fewer than ``threshold`` meters into the region 'Other', keeping every total.
 
     Only regions are pooled: all other keys stay apart. ``below_threshold`` marks a pool that is
     still too small.
     """
-    keys = [name for name in report.columns if name not in (energy, "meter_count")]
-    region = F.when(F.col("meter_count") < threshold, POOL_NAME).otherwise(F.col("region_id"))
-    return (
-        report.withColumn("region_id", region)
-        .groupBy(*keys)
-        .agg(total_kwh(energy).alias(energy), F.sum("meter_count").alias("meter_count"))
-        .withColumn("below_threshold", F.col("meter_count") < threshold)
-    )
+    is_small = F.col("meter_count") < threshold
+    renamed = report.withColumn("region_id", F.when(is_small, POOL_NAME).otherwise(F.col("region_id")))
+    return _sum_cells(renamed, energy).withColumn("below_threshold", is_small)
+
+
+def _sum_cells(parts: DataFrame, energy: str) -> DataFrame:
+    keys = [name for name in parts.columns if name not in (energy, "meter_count")]
+    return parts.groupBy(*keys).agg(total_kwh(energy).alias(energy), F.sum("meter_count").alias("meter_count"))

@@ -6,6 +6,7 @@ regions make a meter count more than once, and the audits show where that happen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from wattshed.operators.joins import broadcast_if_small, join_null_safe, join_sa
 OPEN_ENDED = date(9999, 12, 31)
 CURRENT_FLAG = "Y"
 SUPERSEDED_FLAG = "N"
+# The kinds of update to the register: one gives a meter a location, the other ends it.
+MOVE = "MOVE"
+RETIRE = "RETIRE"
 
 
 def is_open() -> Column:
@@ -84,20 +88,19 @@ def class_weights(classes: DataFrame) -> DataFrame:
     return classes.groupBy("tariff", "customer_class").agg(F.count("*").alias("class_rows"))
 
 
-def meter_dimension(meters: DataFrame, classes: DataFrame, regions: DataFrame) -> DataFrame:
+def meter_dimension(
+    meters: DataFrame, classes: DataFrame, regions: DataFrame, keys: Sequence[str] = ("meter_id",)
+) -> DataFrame:
     """Rows that have a meter_id and a tariff, once per ``customer_class`` and ``region_id``.
 
     ``copies`` says how often the row enters a report: once per entry in the class list, point and
     containing feature. Weighing repeats instead of repeating rows keeps every later join's fan-out
     within classes times regions. Meters without a region are dropped. Those without a class stay,
     because the solar report needs none.
-
-    ``regions`` is matched on every column that it has besides region_id and placements.
     """
-    keys = [name for name in regions.columns if name not in ("region_id", "placements")]
     return (
         with_class(meters, class_weights(classes))
-        .join(regions, keys)
+        .join(regions, list(keys))
         .withColumn("copies", F.coalesce("class_rows", F.lit(1)) * F.col("placements"))
         .drop("tariff", "class_rows", "placements")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import during, month_cutoff, month_start, months_touched
 from wattshed.functions.energy import wh_to_kwh
+from wattshed.operators.joins import join_salted
 from wattshed.period import Period
 
 # How the status history says that a meter is energised and that it has solar.
@@ -67,6 +68,12 @@ def only_eligible(rows: DataFrame, history: DataFrame, period: Period) -> DataFr
     return rows.join(eligible_meter_months(history, period), METER_MONTH, "left_semi")
 
 
+def eligible_readings(reads: DataFrame, history: DataFrame, period: Period) -> DataFrame:
+    """:func:`only_eligible` for single readings, of which one gateway may have a large part."""
+    dated = reads.where(during("read_at", period.whole_months())).withColumn("the_month", month_start("read_at"))
+    return join_salted(eligible_meter_months(history, period), dated, METER_MONTH).select(*reads.columns)
+
+
 def latest_readings(reads: DataFrame) -> DataFrame:
     """One reading per meter and time: the one received last, and of those the greatest, with nulls last."""
     return (

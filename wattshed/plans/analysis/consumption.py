@@ -157,5 +157,5 @@ def consumption_at_historic_location(
         .agg(F.count("*").alias("placements"))
     )
     billed = billing.billed_meters(tables.billing_lines, period).select("meter_id", "tariff", F.inline("months"))
-    entries = meters.meter_dimension(billed, tables.tariff_classes, regions)
+    entries = meters.meter_dimension(billed, tables.tariff_classes, regions, ["meter_id", "the_month"])
     return cells.summarise(entries, cells.CONSUMPTION_KEYS, "kwh")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.operators import billing, cells, meters, solar
 from wattshed.period import Period
 from wattshed.sources import Layer, Tables
+from wattshed.storage.workspace import checkpoint
 
 # The edition of the council boundaries that follows the stored one, and the attribute that names its regions.
 NEW_LGA_DATASET = "lga/LGA_2024"
@@ -23,6 +27,12 @@ def place(billed: DataFrame, tables: Tables, layer: Layer) -> DataFrame:
     return meters.meter_dimension(billed, tables.tariff_classes, regions(tables, layer))
 
 
+def place_in_layers(billed: DataFrame, tables: Tables, layers: Sequence[Layer]) -> DataFrame:
+    """:func:`place` for several layers at once, which the column ``layer`` tells apart."""
+    in_any = cells.append(regions(tables, layer).withColumn("layer", F.lit(layer.name)) for layer in layers)
+    return meters.meter_dimension(billed, tables.tariff_classes, in_any)
+
+
 def dimension(tables: Tables, layer: Layer, period: Period) -> DataFrame:
     """(meter_id, customer_class, region_id, copies) of the located meters billed in the period."""
     return place(billing.latest_tariffs(tables.billing_lines, period), tables, layer)
@@ -46,3 +56,11 @@ def consumption_report(tables: Tables, layer: Layer, period: Period) -> DataFram
 def solar_report(tables: Tables, layer: Layer, period: Period) -> DataFrame:
     """The monthly solar report by any layer."""
     return cells.solar_cells(export(tables, period), dimension(tables, layer, period))
+
+
+def all_reports(tables: Tables, layers: Sequence[Layer], period: Period) -> DataFrame:
+    """Both reports by every layer, told apart by ``measure`` and ``layer``, from one scan of each large table."""
+    placed = checkpoint(place_in_layers(billing.billed_meters(tables.billing_lines, period), tables, layers))
+    return cells.stack_measures(
+        cells.consumption_cells(placed, by=["layer"]), cells.solar_cells(export(tables, period), placed, by=["layer"])
+    )
