@@ -65,5 +65,4 @@ def multi_year_consumption(
         billing.billed_meters(tables.billing_lines, period).withColumn("period_start", F.lit(period.from_date))
         for period in periods
     )
-    entries = cells.consumption_entries(shared.place(billed, tables, tables.lga))
-    return cells.summarise(entries, ["period_start", *cells.CONSUMPTION_KEYS], "kwh")
+    return cells.consumption_cells(shared.place(billed, tables, tables.lga), by=["period_start"])

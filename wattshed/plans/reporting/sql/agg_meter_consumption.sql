@@ -1,0 +1,2 @@
+-- uses: meter_monthly_consumption
+SELECT * FROM meter_monthly_consumption

@@ -1,0 +1,2 @@
+-- uses: meter_monthly_export
+SELECT * FROM meter_monthly_export

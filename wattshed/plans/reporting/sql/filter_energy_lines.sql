@@ -1,0 +1 @@
+SELECT * FROM billing_lines WHERE category_id = '100' AND units = 'KWH'

@@ -1,0 +1 @@
+SELECT * FROM interval_reads WHERE export_wh > 0

@@ -1,0 +1 @@
+SELECT * FROM billing_lines WHERE reversal_id IS NULL

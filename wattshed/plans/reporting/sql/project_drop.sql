@@ -1,0 +1,2 @@
+-- uses: join_tariff_class
+SELECT meter_id, customer_class FROM join_tariff_class

@@ -1,0 +1,2 @@
+-- uses: postcode_consumption
+SELECT * FROM postcode_consumption
