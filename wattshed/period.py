@@ -29,6 +29,9 @@ class Period:
         if self.from_date >= self.to_date:
             raise ValueError(f"from_date {self.from_date} must be before to_date {self.to_date}")
 
+    def __str__(self) -> str:
+        return f"{self.from_date}:{self.to_date}"
+
     @classmethod
     def of_months(cls, first: date, count: int) -> Period:
         """The period of ``count`` whole months that starts on ``first``."""

@@ -26,12 +26,13 @@ def reversal_pair_audit(spark: SparkSession, source: Source) -> DataFrame:
         .join(reversals.select("reversal_id").distinct(), "reversal_id", "left_semi")
     )
     status = first_failed(
-        missing=F.expr("partner IS NOT NULL AND reversal_id <> line_id"),
+        missing=F.expr("partner IS NOT NULL"),
         other_meter=F.expr("meter_id <=> partner.meter_id"),
         unbalanced=F.expr("volume + partner.volume = 0"),
         one_sided=F.expr("partner.reversal_id = line_id"),
     )
-    return join_salted(partners, reversals, ["reversal_id"], "right").select(
+    paired = join_salted(partners, reversals, ["reversal_id"], "right")
+    return paired.withColumn("partner", F.expr("if(reversal_id = line_id, NULL, partner)")).select(
         "line_id",
         "reversal_id",
         "meter_id",
