@@ -17,14 +17,11 @@ def tariff_code(tariff_block: Column | str) -> Column:
     return F.regexp_substr(tariff_block, F.lit(TARIFF_CODE_PATTERN))
 
 
-def tariff_claim(end_date: Column | str, tariff: Column) -> Column:
-    """A line's claim to set its meter's tariff, as a struct of which the least wins.
+def tariff_claim(end_date: str, code: str) -> Column:
+    """A claim to set a meter's tariff, as a struct of which the least wins; null without a date.
 
     The latest end date comes first, then the lowest code, with null codes last. A minimum combines
     map-side and across batches, which ranking a meter's lines in a window would not.
     """
-    return F.struct(
-        (-F.unix_date(end_date)).alias("age"),
-        tariff.isNull().alias("uncoded"),
-        tariff.alias("tariff"),
-    )
+    claim = f"struct(-unix_date({end_date}) AS age, {code} IS NULL AS uncoded, {code} AS tariff)"
+    return F.expr(f"if({end_date} IS NULL, NULL, {claim})")

@@ -47,11 +47,6 @@ def is_consumption_block(excluded: Sequence[str] = FEED_IN_BLOCKS) -> Column:
     return ~F.col("time_block").isin(*excluded)
 
 
-def line_claim() -> Column:
-    """A line's claim to set its meter's tariff; the least claim wins."""
-    return tariff_claim("end_date", tariff_code("tariff_block"))
-
-
 def energy_lines(lines: DataFrame) -> DataFrame:
     """Unreversed energy lines. Any of them can set a tariff, whatever its time block."""
     return lines.where(is_energy() & is_unreversed())
@@ -62,10 +57,26 @@ def consumption_lines(lines: DataFrame) -> DataFrame:
     return energy_lines(lines).where(is_consumption_block())
 
 
+def tariff_claims(lines: DataFrame, period: Period, keys: Sequence[Column | str] = (), **sums: Column) -> DataFrame:
+    """Lines grouped by meter_id, ``keys`` and tariff code, with the named ``sums`` and each group's ``claim``.
+
+    The least claim of a meter sets its tariff; it is null for a group with no energy line in the
+    period. With the code as a key, the pass over all lines is a hash aggregate on numbers. Comparing
+    text, which needs a sort, is left to the few rows that remain per meter.
+    """
+    claimed_on = F.max(F.when(is_energy() & is_unreversed() & ends_in(period), F.col("end_date")))
+    return (
+        lines.groupBy("meter_id", *keys, tariff_code("tariff_block").alias("code"))
+        .agg(claimed_on.alias("claimed_on"), *[total.alias(name) for name, total in sums.items()])
+        .withColumn("claim", tariff_claim("claimed_on", "code"))
+        .drop("claimed_on", "code")
+    )
+
+
 def latest_tariffs(lines: DataFrame, period: Period) -> DataFrame:
     """(meter_id, tariff) from each meter's latest energy line of the period."""
-    in_period = energy_lines(lines).where(ends_in(period))
-    return in_period.groupBy("meter_id").agg(F.min(line_claim())["tariff"].alias("tariff"))
+    claims = tariff_claims(energy_lines(lines).where(ends_in(period)), period)
+    return claims.groupBy("meter_id").agg(F.expr("min(claim).tariff AS tariff"))
 
 
 def monthly_consumption(lines: DataFrame, period: Period) -> DataFrame:
@@ -89,47 +100,47 @@ def period_consumption(lines: DataFrame, period: Period) -> DataFrame:
 
 
 def billing_months(lines: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
-    """All that the reports need from the lines, in one scan: (meter_id, the_month, kwh, consumed, claim).
+    """All that the reports need from the lines, in one scan: (meter_id, the_month, *by, kwh, consumed, claim).
 
-    ``consumed`` says whether the month has a consumption line, and ``claim`` is its best claim to
-    the tariff. A last month that the period cuts short adds all of its energy, but only lines up to
-    the period's end have a claim.
+    A month has a row for each tariff code in it, and the rows of different sets of lines can simply
+    be appended. ``consumed`` says whether there is a consumption line. A last month that the period
+    cuts short adds all of its energy, but only lines up to the period's end have a claim.
     """
-    consumed = F.coalesce(is_consumption_block(), F.lit(False))
-    return (
-        energy_lines(lines)
-        .where(ends_in(period.whole_months()) & F.col("meter_id").isNotNull())
-        .groupBy("meter_id", month_start("end_date").alias("the_month"), *by)
-        .agg(
-            F.sum(F.when(consumed, F.col("volume"))).cast(KWH).alias("kwh"),
-            F.max(consumed).alias("consumed"),
-            F.min(F.when(ends_in(period), line_claim())).alias("claim"),
-        )
+    consumed = is_consumption_block().eqNullSafe(True)
+    return tariff_claims(
+        energy_lines(lines).where(ends_in(period.whole_months())).where("meter_id IS NOT NULL"),
+        period,
+        [month_start("end_date").alias("the_month"), *by],
+        kwh=F.sum(F.when(consumed, F.col("volume"))),
+        consumed=F.max(consumed),
     )
 
 
 def combine_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up the :func:`billing_months` of several sets of lines into those of all the lines."""
-    return months.groupBy("meter_id", "the_month", *by).agg(
-        F.sum("kwh").cast(KWH).alias("kwh"), F.max("consumed").alias("consumed"), F.min("claim").alias("claim")
+    """:func:`billing_months` with one row per month, partitioned by meter so that later steps need no shuffle."""
+    return (
+        months.repartition("meter_id")
+        .groupBy("meter_id", *by, "the_month")
+        .agg(F.sum("kwh").cast(KWH).alias("kwh"), F.max("consumed").alias("consumed"), F.min("claim").alias("claim"))
     )
 
 
 def fold_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per meter of :func:`billing_months` rows: its tariff, total kwh and ``months``.
+    """One row per meter (and ``by``) of :func:`billing_months` rows: its tariff, total kwh and ``months``.
 
     ``months`` is an array of (the_month, kwh), no longer than the period. Carrying it lets classes
     and regions be joined once per meter instead of once per meter and month; Catalyst prunes it
     where nothing reads it.
     """
     return (
-        months.groupBy("meter_id", *by)
+        combine_months(months, by)
+        .groupBy("meter_id", *by)
         .agg(
             F.min("claim").alias("claim"),
             F.sum("kwh").cast(KWH).alias("kwh"),
-            F.collect_list(F.when(F.col("consumed"), F.struct("the_month", "kwh"))).alias("months"),
+            F.expr("collect_list(struct(the_month, kwh)) FILTER (WHERE consumed) AS months"),
         )
-        .where(F.col("claim").isNotNull())
+        .where("claim IS NOT NULL")
         .select("meter_id", *by, "claim.tariff", "kwh", "months")
     )
 

@@ -37,19 +37,18 @@ def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], how: str =
     way and holds at most a ``HOT_KEYS``-th of the rows. The list of hot keys is short by construction,
     so it is broadcast. ``how`` is "inner", "left" (keep all of ``few``) or "right" (keep all of ``many``).
     """
-    row_salt = F.pmod(F.xxhash64(*many.columns), F.lit(SALTS))
+    if how != "right":
+        many = many.dropna(subset=list(keys))
+    salted = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(SALTS)))
     hot = F.broadcast(
-        many.groupBy(*keys)
-        .agg(F.count("*").alias("rows"), bit_set(row_salt).alias("_salts_in_use"))
+        salted.groupBy(*keys)
+        .agg(F.count("*").alias("rows"), bit_set(F.col("_salt")).alias("_in_use"))
         .where(F.col("rows") > SALTS)
         .orderBy(F.desc("rows"), *keys)
         .limit(HOT_KEYS)
         .drop("rows")
     )
-    salts_in_use = F.expr(f"filter(sequence(0L, {SALTS - 1}), salt -> bit_get(_salts_in_use, int(salt)) = 1)")
-    is_hot, cold_salt = F.col("_salts_in_use").isNotNull(), F.lit(0).cast("long")
-    spread = join_null_safe(many, hot, keys, "left").withColumn("_salt", F.when(is_hot, row_salt).otherwise(cold_salt))
-    copied = few.join(hot, list(keys), "left").withColumn(
-        "_salt", F.explode(F.when(is_hot, salts_in_use).otherwise(F.array(cold_salt)))
-    )
-    return copied.drop("_salts_in_use").join(spread.drop("_salts_in_use"), [*keys, "_salt"], how).drop("_salt")
+    salts = f"if(_in_use IS NULL, array(0), filter(sequence(0, {SALTS - 1}), salt -> bit_get(_in_use, salt) = 1))"
+    copied = join_null_safe(few, hot, keys, "left").selectExpr(*few.columns, f"explode({salts}) AS _salt")
+    spread = join_null_safe(salted, hot, keys, "left").selectExpr(*many.columns, "nvl2(_in_use, _salt, 0) AS _salt")
+    return copied.join(spread, [*keys, "_salt"], how).drop("_salt")

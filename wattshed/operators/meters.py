@@ -88,9 +88,7 @@ def class_weights(classes: DataFrame) -> DataFrame:
     return classes.groupBy("tariff", "customer_class").agg(F.count("*").alias("class_rows"))
 
 
-def meter_dimension(
-    meters: DataFrame, classes: DataFrame, regions: DataFrame, keys: Sequence[str] = ("meter_id",)
-) -> DataFrame:
+def meter_dimension(meters: DataFrame, classes: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows that have a meter_id and a tariff, once per ``customer_class`` and ``region_id``.
 
     ``copies`` says how often the row enters a report: once per entry in the class list, point and
@@ -100,7 +98,7 @@ def meter_dimension(
     """
     return (
         with_class(meters, class_weights(classes))
-        .join(regions, list(keys))
+        .join(regions, "meter_id")
         .withColumn("copies", F.coalesce("class_rows", F.lit(1)) * F.col("placements"))
         .drop("tariff", "class_rows", "placements")
     )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import during, month_cutoff, month_start, months_touched
+from wattshed.functions.clock import day_of, during, month_cutoff, month_start, months_touched
 from wattshed.functions.energy import wh_to_kwh
-from wattshed.operators.joins import join_salted
 from wattshed.period import Period
 
 # How the status history says that a meter is energised and that it has solar.
@@ -63,15 +62,25 @@ def eligible_meter_months(history: DataFrame, period: Period) -> DataFrame:
     return version_months(history.where(is_connected() & has_solar()), period).select(*METER_MONTH).distinct()
 
 
-def only_eligible(rows: DataFrame, history: DataFrame, period: Period) -> DataFrame:
-    """The rows whose meter_id is eligible in their the_month, on any of its days."""
-    return rows.join(eligible_meter_months(history, period), METER_MONTH, "left_semi")
+def only_eligible(sums: DataFrame, history: DataFrame, period: Period) -> DataFrame:
+    """Those sums of readings whose meter_id is eligible in their the_month, on any of its days.
+
+    This is an inner join to distinct rows because Catalyst would push a semi-join below the
+    aggregate that made the sums, and shuffle every single reading.
+    """
+    return sums.join(eligible_meter_months(history, period), METER_MONTH)
 
 
 def eligible_readings(reads: DataFrame, history: DataFrame, period: Period) -> DataFrame:
-    """:func:`only_eligible` for single readings, of which one gateway may have a large part."""
-    dated = reads.where(during("read_at", period.whole_months())).withColumn("the_month", month_start("read_at"))
-    return join_salted(eligible_meter_months(history, period), dated, METER_MONTH).select(*reads.columns)
+    """The single readings of meters that are eligible in the reading's month.
+
+    The join goes by day rather than by month, which spreads a gateway's readings over many more tasks.
+    """
+    eligible_days = eligible_meter_months(history, period).selectExpr(
+        "meter_id", "explode(sequence(unix_date(the_month), unix_date(last_day(the_month)))) AS day"
+    )
+    dated = reads.where(during("read_at", period.whole_months())).withColumn("day", F.unix_date(day_of("read_at")))
+    return dated.join(eligible_days, ["meter_id", "day"], "left_semi").drop("day")
 
 
 def latest_readings(reads: DataFrame) -> DataFrame:

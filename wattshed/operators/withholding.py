@@ -33,7 +33,9 @@ def with_status(
     has to follow from the layout of the report and not from the amount of data.
     """
     turn = F.row_number().over(Window.partitionBy(*group).orderBy(*preference))
-    offered = figures.withColumns({"status": F.when(is_small, SMALL), "turn": turn})
+    # The rows are few but costly, so the number of tasks is fixed rather than left to follow their size.
+    spread = figures.repartition(figures.sparkSession.sparkContext.defaultParallelism, *group)
+    offered = spread.withColumns({"status": F.when(is_small, SMALL), "turn": turn})
     return offered.groupBy(*group).applyInArrow(_decide_group, offered.schema).drop("turn")
 
 

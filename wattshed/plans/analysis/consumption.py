@@ -119,7 +119,7 @@ def consumption_by_monthly_class(spark: SparkSession, source: Source, *, period:
     """
     tables = Tables(spark, source)
     both_ways = (
-        billing.billing_months(tables.billing_lines, period)
+        billing.combine_months(billing.billing_months(tables.billing_lines, period))
         .withColumn("year_claim", F.min("claim").over(Window.partitionBy("meter_id")))
         .where("consumed")
         .selectExpr("*", "stack(2, true, claim.tariff, false, year_claim.tariff) AS (monthly, tariff)")
@@ -147,15 +147,14 @@ def consumption_at_historic_location(
         .withColumn("the_month", F.explode(months_touched("effective_on", "expires_on", period)))
         .where("last_day(the_month) <= expires_on")
         .groupBy("meter_id", "lat", "lon")
-        .agg(F.collect_set("the_month").alias("months"))
+        .agg(F.sort_array(F.collect_set("the_month")).alias("months_there"))
     )
     regions = (
         RegionIndex.build(tables.lga.features)
         .locate(visits, "inner")
-        .withColumn("the_month", F.explode("months"))
-        .groupBy("meter_id", "the_month", "region_id")
+        .groupBy("meter_id", "region_id", "months_there")
         .agg(F.count("*").alias("placements"))
     )
-    billed = billing.billed_meters(tables.billing_lines, period).select("meter_id", "tariff", F.inline("months"))
-    entries = meters.meter_dimension(billed, tables.tariff_classes, regions, ["meter_id", "the_month"])
+    placed = meters.meter_dimension(billing.billed_meters(tables.billing_lines, period), tables.tariff_classes, regions)
+    entries = cells.consumption_entries(placed).where("array_contains(months_there, the_month)")
     return cells.summarise(entries, cells.CONSUMPTION_KEYS, "kwh")

@@ -47,19 +47,21 @@ def household_consumption_percentiles(
 
 def tariff_migration(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """How many meters joined, left, kept or changed each tariff since the same period a year earlier."""
-    before, now = billing.ends_in(period.year_before()), billing.ends_in(period)
+    before = period.year_before()
+    lines = billing.energy_lines(Tables(spark, source).billing_lines).where("meter_id IS NOT NULL")
     movement = """CASE
         WHEN old IS NULL THEN 'joined'
         WHEN new IS NULL THEN 'left'
         WHEN old.tariff <=> new.tariff THEN 'kept'
         ELSE 'changed'
     END AS movement"""
-    claim = billing.line_claim()
+    claims = cells.append(
+        billing.tariff_claims(lines.where(billing.ends_in(year)), year).withColumnRenamed("claim", name)
+        for name, year in (("old", before), ("new", period))
+    )
     return (
-        billing.energy_lines(Tables(spark, source).billing_lines)
-        .where(F.col("meter_id").isNotNull() & (before | now))
-        .groupBy("meter_id")
-        .agg(F.min(F.when(before, claim)).alias("old"), F.min(F.when(now, claim)).alias("new"))
+        claims.groupBy("meter_id")
+        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
         .selectExpr(movement, "old.tariff AS old_tariff", "new.tariff AS new_tariff")
         .groupBy("movement", "old_tariff", "new_tariff")
         .agg(F.count("*").alias("meter_count"))

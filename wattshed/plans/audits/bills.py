@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from wattshed.functions.energy import KWH, ratio
 from wattshed.functions.rules import first_failed
 from wattshed.operators import billing, intervals
-from wattshed.operators.joins import join_salted
+from wattshed.operators.joins import broadcast_if_small, join_salted
 from wattshed.sources import Source, Tables
+from wattshed.storage.workspace import checkpoint
+
+BROADCAST_ID_LIMIT = 2_000_000
 
 
 def reversal_pair_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,11 +22,13 @@ def reversal_pair_audit(spark: SparkSession, source: Source) -> DataFrame:
     cancelled energy in them.
     """
     lines = Tables(spark, source).billing_lines.select("line_id", "reversal_id", "meter_id", "volume")
-    reversals = lines.where(~billing.is_unreversed()).distinct()
+    reversals = checkpoint(lines.where(~billing.is_unreversed()).distinct())
+    # While the ids are few enough to broadcast, only the lines that they name are shuffled.
+    wanted = broadcast_if_small(reversals.selectExpr("reversal_id AS line_id").distinct(), BROADCAST_ID_LIMIT)
     partners = (
         lines.dropDuplicates(["line_id"])
+        .join(wanted, "line_id", "left_semi")
         .selectExpr("line_id AS reversal_id", "struct(reversal_id, meter_id, volume) AS partner")
-        .join(reversals.select("reversal_id").distinct(), "reversal_id", "left_semi")
     )
     status = first_failed(
         missing=F.expr("partner IS NOT NULL"),

@@ -33,18 +33,15 @@ def consumption_reconciliation(spark: SparkSession, source: Source, *, period: P
         excluded_block=billing.is_consumption_block(),
         no_meter=F.col("meter_id").isNotNull(),
     )
-    sets_tariff = billing.is_energy() & billing.is_unreversed() & billing.ends_in(period)
-    groups = (
-        tables.billing_lines.where(billing.ends_in(period.whole_months()))
-        .groupBy("meter_id", month_start("end_date").alias("the_month"), line_outcome.alias("outcome"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("volume").alias("volume"),
-            F.min(F.when(sets_tariff, billing.line_claim())).alias("claim"),
-        )
-        .withColumn("claim", F.min("claim").over(Window.partitionBy("meter_id")))
-        .withColumn("tariff", F.col("claim.tariff"))
+    claims = billing.tariff_claims(
+        tables.billing_lines.where(billing.ends_in(period.whole_months())),
+        period,
+        [month_start("end_date").alias("the_month"), line_outcome.alias("outcome")],
+        line_count=F.count("*"),
+        volume=F.sum("volume"),
     )
+    best_claim = F.min("claim").over(Window.partitionBy("meter_id"))
+    groups = claims.withColumn("claim", best_claim).withColumn("tariff", F.col("claim.tariff"))
     meter_outcome = first_failed(
         no_class=F.col("claim").isNotNull() & (F.col("class_rows") > 0), no_region=F.col("placements") > 0
     )

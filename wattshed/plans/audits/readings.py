@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.bits import bit_set, longest_absent_run
-from wattshed.functions.clock import SLOT_MINUTES, SLOTS_PER_DAY, day_of, during, minutes, month_start, slot_of_day, slot_start
+from wattshed.functions.clock import (
+    SLOT_MINUTES,
+    SLOTS_PER_DAY,
+    day_of,
+    during,
+    minutes,
+    month_start,
+    months_touched,
+    slot_of_day,
+    slot_start,
+)
 from wattshed.functions.energy import wh_to_kwh
 from wattshed.functions.rules import first_failed
 from wattshed.operators import solar
@@ -23,19 +33,27 @@ MIDDAY_HOURS = (10, 14)
 
 
 def interval_read_completeness(spark: SparkSession, source: Source, *, late_after_hours: int = 48) -> DataFrame:
-    """Per meter and day: the half-hours with a value, the longest run without, and the surplus and late rows."""
-    is_late = F.col("received_at") > F.col("read_at") + minutes(late_after_hours * 60)
-    filled = bit_set(F.when(F.col("values") > 0, slot_of_day("read_at")))
+    """Per meter and day: the half-hours with a value, the longest run without, and the surplus and late rows.
+
+    A time of day is a half-hour and an offset into it. Distinct times are counted as one set of
+    half-hours per offset, so a meter that reports on the half hour is shuffled as one row a day.
+    """
+    slot, filled = slot_of_day("read_at"), F.bit_or("filled")
     return (
         Tables(spark, source)
         .interval_reads.where(solar.is_identified())
-        .groupBy("meter_id", "read_at")
-        .agg(F.count("*").alias("rows"), F.count("export_wh").alias("values"), F.count_if(is_late).alias("late"))
-        .groupBy("meter_id", day_of("read_at").alias("read_date"))
+        .withColumn("offset", F.col("read_at") - slot_start("read_at"))
+        .groupBy("meter_id", day_of("read_at").alias("read_date"), "offset")
+        .agg(
+            (F.count("*") - F.bit_count(bit_set(slot))).alias("surplus"),
+            F.count_if(F.col("received_at") > F.col("read_at") + minutes(late_after_hours * 60)).alias("late"),
+            bit_set(F.when(F.col("export_wh").isNotNull(), slot)).alias("filled"),
+        )
+        .groupBy("meter_id", "read_date")
         .agg(
             F.bit_count(filled).alias("filled_slots"),
             longest_absent_run(filled, SLOTS_PER_DAY).alias("longest_gap"),
-            F.sum(F.col("rows") - 1).alias("surplus_rows"),
+            F.sum("surplus").alias("surplus_rows"),
             F.sum("late").alias("late_rows"),
         )
     )
@@ -110,24 +128,22 @@ def unregistered_solar_exporters(spark: SparkSession, source: Source, *, period:
             F.bit_count(bit_set(F.dayofmonth("read_at"))).cast("long").alias("export_days"),
         )
     )
-    status = (
-        solar.version_months(tables.meter_history, period)
-        .groupBy(*solar.METER_MONTH)
-        .agg(
-            F.count_if(solar.has_solar()).alias("solar_versions"),
-            F.bool_or(solar.has_solar() & solar.is_connected()).alias("eligible"),
-        )
+    # Cut down to the period's months, a meter's versions are few however long its history is.
+    version = F.struct(
+        months_touched("valid_from", "valid_to", period).alias("months"),
+        solar.has_solar().alias("solar"),
+        solar.is_connected().alias("connected"),
     )
-    known = tables.meter_history.select("meter_id", F.lit(True).alias("known")).distinct()
+    versions = tables.meter_history.groupBy("meter_id").agg(F.collect_set(version).alias("versions"))
     reason = first_failed(
-        unknown_meter=F.col("known"),
-        no_version=F.col("solar_versions").isNotNull(),
-        no_solar=F.col("solar_versions") > 0,
-        not_connected=F.col("eligible"),
+        unknown_meter=F.expr("touching IS NOT NULL"),
+        no_version=F.expr("size(touching) > 0"),
+        no_solar=F.expr("exists(touching, v -> v.solar)"),
+        not_connected=F.expr("exists(touching, v -> v.solar AND v.connected)"),
     )
     return (
-        exported.join(status, solar.METER_MONTH, "left")
-        .where("eligible IS NOT TRUE")
-        .join(known, "meter_id", "left")
+        exported.join(versions, "meter_id", "left")
+        .withColumn("touching", F.expr("filter(versions, v -> array_contains(v.months, the_month))"))
         .select("the_month", "meter_id", reason.alias("reason"), "kwh", "export_days")
+        .dropna(subset="reason")
     )

@@ -65,7 +65,7 @@ def late_bill_restatement(
     months = billing.billing_months(lines, period, by=["on_time"]).withColumn(
         "issue", F.expr("explode(if(on_time, array('first', 'restated'), array('restated')))")
     )
-    billed = billing.fold_months(billing.combine_months(months, by=["issue"]), by=["issue"])
+    billed = billing.fold_months(months, by=["issue"])
     issues = checkpoint(cells.consumption_cells(shared.place(billed, tables, tables.lga), by=["issue"]))
     report = issued_report(spark, store_dir or new_folder(spark, "restatement"), period)
     restate(report, issues.where("issue = 'first'"))

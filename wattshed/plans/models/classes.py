@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.clock import day_count
 from wattshed.functions.tariffs import SECTORS
 from wattshed.operators import billing, meters
 from wattshed.period import REPORTING_YEAR, Period
@@ -51,29 +52,23 @@ def customer_class_prediction(
 
 def billing_profiles(lines: DataFrame, period: Period, folds: int) -> DataFrame:
     """(meter_id, tariff, fold, *FEATURES) of the meters billed in the period, from their lines of any date."""
-    energy = billing.is_energy() & billing.is_unreversed()
+    consumed = billing.is_energy() & billing.is_unreversed() & billing.is_consumption_block()
     bills = (
-        lines.where("meter_id IS NOT NULL")
+        lines.where("meter_id IS NOT NULL AND start_date <= end_date")
         .groupBy("meter_id", "start_date", "end_date")
         .agg(
-            F.sum(F.when(energy & billing.is_consumption_block(), F.col("volume"))).alias("kwh"),
+            F.sum(F.when(consumed, F.col("volume"))).alias("kwh"),
             F.max(F.col("units").eqNullSafe(DEMAND_UNITS)).alias("has_demand"),
-            F.min(F.when(energy & billing.ends_in(period), billing.line_claim())).alias("claim"),
         )
-        .selectExpr("*", "if(start_date <= end_date, datediff(end_date, start_date) + 1, NULL) AS days")
-        .selectExpr("*", "ln(double(kwh) / days) AS log_daily_kwh")
+        .withColumn("days", day_count("start_date", "end_date"))
+        .withColumn("log_daily_kwh", F.expr("ln(double(kwh) / days)"))
     )
-    return (
-        bills.groupBy("meter_id")
-        .agg(
-            F.min("claim").alias("claim"),
-            # Meters with the same bills share a fold, so a twin's label cannot leak either.
-            F.pmod(F.xxhash64(F.sum("kwh"), F.count("*")), F.lit(folds)).alias("fold"),
-            *[F.expr(formula).alias(name) for name, formula in FEATURES.items()],
-        )
-        .where("claim IS NOT NULL")
-        .select("meter_id", "claim.tariff", "fold", *FEATURES)
+    profiles = bills.groupBy("meter_id").agg(
+        # Meters with the same bills share a fold, so a twin's label cannot leak either.
+        F.pmod(F.xxhash64(F.sum("kwh"), F.count("*")), F.lit(folds)).alias("fold"),
+        *[F.expr(formula).alias(name) for name, formula in FEATURES.items()],
     )
+    return billing.latest_tariffs(lines.where("meter_id IS NOT NULL"), period).join(profiles, "meter_id", "left")
 
 
 def _predict(sums: list[Row]) -> Column:

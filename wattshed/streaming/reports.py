@@ -41,7 +41,7 @@ class LiveConsumptionReport:
             .join(self._ledger.read([str(batch_id)]).select("meter_id"), "meter_id", "left_semi")
             .withColumn("sign", F.expr(f"explode(if(batch_id < {batch_id}, array(-1, 1), array(1)))"))
         )
-        billed = billing.fold_months(billing.combine_months(before_and_after, by=["sign"]), by=["sign"])
+        billed = billing.fold_months(before_and_after, by=["sign"])
         signed = meters.meter_dimension(billed, self._classes, self._regions).withColumn("copies", F.expr("copies * sign"))
         with cached(cells.consumption_cells(signed).where("kwh <> 0 OR meter_count <> 0")) as changes:
             self.report.merge(changes, partial(cells.add_changes, energy="kwh"), f"batch-{batch_id}")
