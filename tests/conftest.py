@@ -37,3 +37,18 @@ def awkward_dir(tmp_path_factory):
 def source(tmp_path_factory):
     """Writes the given rows as a source folder; tables that aren't given get their defaults."""
     return lambda **tables: network.write(tmp_path_factory.mktemp("source"), **tables)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

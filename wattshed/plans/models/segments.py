@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
-from wattshed.operators import billing
+from wattshed.operators import billing, kmeans
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.sources import Source, Tables
 from wattshed.storage.workspace import checkpoint
 
-SHAPES_PER_TASK = 500_000
-MAX_ITERATIONS = 50
-
 
 def seasonal_usage_segments(
-    spark: SparkSession, source: Source, *, segments: int = 4, starts: int = 3, period: Period = REPORTING_YEAR
+    spark: SparkSession, source: Source, *, segments: int = 4, starts: int = 5, period: Period = REPORTING_YEAR
 ) -> DataFrame:
     """The k-means ``segment`` of each meter with consumption in every month, and its distance from the segment's mean.
 
-    A meter's shape is its months as shares of its total, so a flat and a factory can be alike.
+    A meter's shape is its months as shares of its total, so a flat and a factory can be alike. The
+    best of several ``starts`` is taken, since a single one can get stuck on meters with an absurd bill.
     """
     tables = Tables(spark, source)
     shapes = (
@@ -35,28 +29,9 @@ def seasonal_usage_segments(
         .where(F.size("months") == len(period.months()))
         .selectExpr("meter_id", "annual_kwh", "transform(months.kwh, kwh -> double(kwh) / double(annual_kwh)) AS shape")
     )
-    grouped = cluster_shapes(checkpoint(shapes), segments, starts)
+    grouped = kmeans.with_cluster(checkpoint(shapes), "shape", segments, starts).withColumnRenamed("cluster", "segment")
     mean_shape = F.array(*[F.expr(f"avg(shape[{month}])") for month in range(len(period.months()))])
     # One row per segment.
     means = F.broadcast(grouped.groupBy("segment").agg(mean_shape.alias("mean")))
     distance = "sqrt(aggregate(zip_with(shape, mean, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d)) AS distance"
     return grouped.join(means, "segment").selectExpr("meter_id", "annual_kwh", "segment", distance)
-
-
-def cluster_shapes(shapes: DataFrame, segments: int, starts: int) -> DataFrame:
-    """Add ``segment`` from the best of several seeded k-means runs, since one run can get stuck on outliers.
-
-    The seeding samples partition by partition. Rows are therefore laid out by their values and
-    number alone, so that the same input gives the same grouping on any cluster.
-    """
-    count = shapes.count()
-    if count == 0:
-        return shapes.withColumn("segment", F.lit(0))
-    tasks = max(2, math.ceil(count / SHAPES_PER_TASK))
-    vectors = shapes.withColumn("features", array_to_vector("shape"))
-    laid_out = checkpoint(vectors.repartition(tasks, "shape").sortWithinPartitions("shape").select("features"))
-    k_means = KMeans(predictionCol="segment", k=segments, maxIter=MAX_ITERATIONS)
-    models = [k_means.fit(laid_out, {k_means.seed: seed}) for seed in range(starts)]
-    # Runs that found the same grouping differ only by rounding, and the first of them is taken.
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.8e}"))
-    return best.transform(vectors).drop("features")
