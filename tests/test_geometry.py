@@ -98,9 +98,9 @@ def test_long_coasts_have_their_exact_area_and_overlap_themselves_wholly(spark,
     ]
     councils = Tables(spark, sample_dir).lga.features
     grid = overlay.overlay_grid(councils)
-    pieces = overlay.trapezoids(councils, grid)
-    assert_same_rows(rows(overlay.feature_areas(pieces)), expected)
-    with_itself = overlay.common_areas(pieces, pieces, grid).where("feature_a = feature_b")
+    slabs = overlay.slabs(councils, grid)
+    assert_same_rows(rows(overlay.feature_areas(slabs)), expected)
+    with_itself = overlay.common_areas(slabs, slabs, grid).where("feature_a = feature_b")
     assert_same_rows(rows(with_itself.select("feature_a", "area")), expected)
 
 

@@ -79,8 +79,9 @@ def test_segments_are_tight_and_the_same_in_any_layout(request, spark, data):
     assert [row[:2] for row in result] == [(meter, sum(kwh)) for meter, kwh in months.items()]
     shapes = np.array([[float(month / sum(kwh)) for month in kwh] for kwh in months.values()])
     segments, distances = (np.array([row[column] for row in result]) for column in (2, 3))
-    assert set(segments) == {0, 1, 2, 3}
-    to_means = np.stack([np.linalg.norm(shapes - shapes[segments == n].mean(axis=0), axis=1) for n in range(4)], axis=1)
+    numbers = range(min(4, len(shapes)))
+    assert set(segments) == set(numbers)
+    to_means = np.stack([np.linalg.norm(shapes - shapes[segments == n].mean(axis=0), axis=1) for n in numbers], axis=1)
     assert np.allclose(distances, to_means[np.arange(len(shapes)), segments], rtol=0, atol=1e-12)
     assert np.mean(to_means.argmin(axis=1) == segments) >= 0.95
     assert (distances**2).sum() <= 0.7 * ((shapes - shapes.mean(axis=0)) ** 2).sum()

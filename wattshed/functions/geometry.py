@@ -59,8 +59,8 @@ def distance_to_edge() -> Column:
 
 
 def mean_gap(side: str, other: str) -> Column:
-    """The mean distance in x between two sides, each a ``struct<x_low, x_high>`` over the same heights."""
-    low, high = f"({side}.x_low - {other}.x_low)", f"({side}.x_high - {other}.x_high)"
+    """The mean distance in x between two lines that run from ``<line>_low`` to ``<line>_high`` over the same heights."""
+    low, high = f"({side}_low - {other}_low)", f"({side}_high - {other}_high)"
     return F.expr(f"""CASE
         WHEN {low} * {high} >= 0 THEN abs({low} + {high}) / 2
         ELSE try_divide({low} * {low} + {high} * {high}, 2 * abs({low} - {high}))

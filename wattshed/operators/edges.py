@@ -85,18 +85,17 @@ class Grid:
         """The number of the column that holds a longitude."""
         return F.floor(x / self.column_width)
 
-    def strips(self, features: DataFrame) -> DataFrame:
+    def strips(self, features: DataFrame, tasks: int | None = None) -> DataFrame:
         """One row per feature and ``band``: the ``edges`` that touch it, reaching from ``west`` to ``east``."""
-        owner = [name for name in features.columns if name != "rings"]
-        return (
-            feature_edges(features)
-            .withColumn("band", F.explode(F.sequence(self.band(F.col("y1")), self.band(F.col("y2")))))
-            .groupBy(*owner, "band")
-            .agg(
-                F.expr("min(least(x1, x2)) AS west"),
-                F.expr("max(greatest(x1, x2)) AS east"),
-                F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"),
-            )
+        strip = [*(name for name in features.columns if name != "rings"), "band"]
+        bands = F.sequence(self.band(F.col("y1")), self.band(F.col("y2")))
+        edges = feature_edges(features).withColumn("band", F.explode(bands))
+        if tasks:
+            edges = edges.repartition(tasks, *strip)
+        return edges.groupBy(*strip).agg(
+            F.expr("min(least(x1, x2)) AS west"),
+            F.expr("max(greatest(x1, x2)) AS east"),
+            F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"),
         )
 
     def cells(self, shapes: DataFrame) -> DataFrame:

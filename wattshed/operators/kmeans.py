@@ -1,11 +1,17 @@
 """K-means as a series of aggregates, with a result that depends on the points alone.
 
 Seeds are drawn by hashes of the points rather than partition by partition, as MLlib draws them, so
-the same points give the same clusters on any cluster. Several starts share each pass over the data.
+the same points give the same clusters however they are laid out. Several starts share each pass
+over the data, and only their centres are ever collected.
 """
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,58 +24,61 @@ DIGITS = 10
 Centres = list[list[float]]
 
 
+class _Start(NamedTuple):
+    cost: float
+    centres: Centres
+
+
 def with_cluster(points: DataFrame, vector: str, clusters: int, starts: int) -> DataFrame:
     """Add ``cluster``, from 0, by the best of several starts. ``points`` is read once per pass."""
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
-    vectors = points.select(F.col(vector).alias("point"))
-    moving, costs, settled = _seeds(vectors, clusters, starts), [float("inf")] * starts, []
+    moving, settled = [_Start(math.inf, seeds) for seeds in _seeds(points, vector, clusters, starts)], []
     for _ in range(MAX_PASSES):
-        moved = list(zip(_lloyd_pass(vectors, moving), costs))
-        settled += [(cost, centres) for (cost, centres), before in moved if cost >= before * (1 - TOLERANCE)]
-        unsettled = [(cost, centres) for (cost, centres), before in moved if cost < before * (1 - TOLERANCE)]
-        if not unsettled:
+        passes, moving = zip(moving, _lloyd_pass(points, vector, moving)), []
+        for before, after in passes:
+            (moving if after.cost < before.cost * (1 - TOLERANCE) else settled).append(after)
+        if not moving:
             break
-        costs, moving = map(list, zip(*unsettled))
-    _, best = min(settled + unsettled)
-    return _nearest(points.withColumn("point", F.col(vector)), [best]).select(*points.columns, "cluster")
+    return _nearest(points, vector, [min(settled + moving).centres]).select(*points.columns, "cluster")
 
 
-def _seeds(vectors: DataFrame, clusters: int, starts: int) -> list[Centres]:
+def _seeds(points: DataFrame, vector: str, clusters: int, starts: int) -> list[Centres]:
     """K-means++: each further seed is drawn in proportion to its squared distance from those so far.
 
     The point with the greatest ``weight / -ln(uniform)`` is such a draw, and finding it is an aggregate.
     """
-    first = vectors.agg(*[F.min_by("point", F.xxhash64("point", F.lit(start))) for start in range(starts)]).first()
+    first = points.selectExpr(*[f"min_by({vector}, xxhash64({vector}, {start}))" for start in range(starts)]).first()
     seeds = [[point] for point in first]
     for number in range(1, clusters):
-        uniform = f"(shiftrightunsigned(xxhash64(point, start, {number}), 12) + 0.5D) / pow(2, 52)"
-        drawn = _nearest(vectors, seeds).groupBy("start").agg(F.expr(f"max_by(point, cost / -ln({uniform}))"))
-        for start, point in drawn.collect():
+        uniform = f"(shiftrightunsigned(xxhash64({vector}, start, {number}), 12) + 0.5D) / pow(2, 52)"
+        draw = F.expr(f"max_by({vector}, cost / -ln({uniform}))")
+        for start, point in _nearest(points, vector, seeds).groupBy("start").agg(draw).collect():
             seeds[start].append(point)
     return seeds
 
 
-def _lloyd_pass(vectors: DataFrame, starts: list[Centres]) -> list[tuple[float, Centres]]:
+def _lloyd_pass(points: DataFrame, vector: str, starts: list[_Start]) -> list[_Start]:
     """For each start, the cost of its centres and the means of their points. A centre without points stays."""
-    mean = F.array(*[F.expr(f"round(avg(point[{axis}]), {DIGITS})") for axis in range(len(starts[0][0]))])
-    costs, means = [0.0] * len(starts), [list(centres) for centres in starts]
-    for start, cluster, cost, centre in _nearest(vectors, starts).groupBy("start", "cluster").agg(F.sum("cost"), mean).collect():
+    costs, means = [0.0] * len(starts), [list(start.centres) for start in starts]
+    axes = ", ".join(f"round(avg({vector}[{axis}]), {DIGITS})" for axis in range(len(means[0][0])))
+    found = _nearest(points, vector, means).groupBy("start", "cluster").agg(F.sum("cost"), F.expr(f"array({axes})"))
+    for start, cluster, cost, mean in found.collect():
         costs[start] += cost
-        means[start][cluster] = centre
-    return [(float(f"{cost:.{DIGITS}g}"), centres) for cost, centres in zip(costs, means)]
+        means[start][cluster] = mean
+    return [_Start(float(f"{cost:.{DIGITS}g}"), centres) for cost, centres in zip(costs, means)]
 
 
-def _nearest(vectors: DataFrame, starts: list[Centres]) -> DataFrame:
+def _nearest(points: DataFrame, vector: str, starts: list[Centres]) -> DataFrame:
     """Each row once per ``start``, with its nearest ``cluster`` and the squared distance to it as ``cost``."""
-    axes, clusters = range(len(starts[0][0])), range(len(starts[0]))
-    squares = [" + ".join(f"pow(point[{axis}] - centres[{k}][{axis}], 2)" for axis in axes) for k in clusters]
-    return (
-        vectors.selectExpr("*", f"posexplode({_literal(starts)}) AS (start, centres)")
-        .selectExpr("*", f"array({', '.join(squares)}) AS costs")
-        .selectExpr("*", "array_min(costs) AS cost", "int(array_position(costs, array_min(costs)) - 1) AS cluster")
-    )
+    centres = np.array(starts)
 
+    @F.arrow_udf("array<struct<cluster:int,cost:double>>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        vectors = batch.flatten().to_numpy().reshape(len(batch), 1, 1, -1)
+        costs = ((vectors - centres) ** 2).sum(axis=3)
+        best = [costs.argmin(axis=2).astype(np.int32).ravel(), costs.min(axis=2).ravel()]
+        offsets = pa.array(np.arange(len(batch) + 1) * len(centres), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(best, ["cluster", "cost"]))
 
-def _literal(numbers: list | float) -> str:
-    return f"array({', '.join(map(_literal, numbers))})" if isinstance(numbers, list) else f"{numbers!r}D"
+    return points.select("*", F.posexplode_outer(nearest(vector)).alias("start", "nearest")).select("*", "nearest.*")

@@ -1,20 +1,21 @@
 """Areas of features and of their overlaps.
 
-Each feature is cut at the height of every vertex into trapezoids with level tops and bottoms. The
-area common to two trapezoids has a closed form, so an overlay is a join on grid cells and a sum. No
-intersection polygon is ever built, and shared borders, holes and islands need no special cases.
+Each feature is cut at the height of every vertex into slabs, each of which is a row of trapezoids.
+The area common to two trapezoids has a closed form, so an overlay is a join of slabs on grid cells
+and a sum. No intersection polygon is ever built, and shared borders, holes and islands need no
+special cases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.geometry import mean_gap
 from wattshed.operators.edges import Grid
 
-# Thin bands keep the trapezoids that meet in one cell few, also along a ragged coast.
-RISES_PER_BAND = 0.5
+# Thin bands keep the slabs that meet in one cell few, also along a ragged coast.
+RISES_PER_BAND = 1
 # Square degrees below which an overlap is rounding noise.
 NEGLIGIBLE_AREA = 1e-9
 
@@ -24,11 +25,11 @@ def overlay_grid(features: DataFrame) -> Grid:
     return Grid.fit(features, RISES_PER_BAND)
 
 
-def trapezoids(features: DataFrame, grid: Grid) -> DataFrame:
-    """(feature_id, band, low, high, west_side, east_side, west, east): what lies inside an odd number of rings.
+def slabs(features: DataFrame, grid: Grid) -> DataFrame:
+    """(feature_id, band, low, high, sides, west, east): what lies inside an odd number of rings.
 
     Between two successive vertex heights no edge ends or meets another. Ordered from west to east,
-    the edges there enter and leave the feature in turn, whichever way its rings run.
+    these ``sides`` enter and leave the feature in turn, whichever way its rings run.
     """
     bottom, top = f"band * {grid.band_height}D", f"(band + 1) * {grid.band_height}D"
     heights = f"transform(concat(edges.y1, edges.y2), y -> greatest({bottom}, least({top}, y)))"
@@ -36,62 +37,75 @@ def trapezoids(features: DataFrame, grid: Grid) -> DataFrame:
     spanning = "filter(edges, e -> e.y1 <= low AND high <= e.y2)"
     sides = f"transform({spanning}, e -> struct({x_low} AS x_low, {x_high} AS x_high))"
     west_first = "(a, b) -> int(signum((a.x_low - b.x_low) + (a.x_high - b.x_high)))"
+    # Strips are small but costly to cut, so the number of tasks is fixed rather than left to follow their size.
+    tasks = features.sparkSession.sparkContext.defaultParallelism
     return (
-        grid.strips(features.select("feature_id", "rings"))
+        grid.strips(features.select("feature_id", "rings"), tasks)
         .selectExpr("feature_id", "band", "edges", f"sort_array(array_distinct({heights})) AS heights")
         .selectExpr("*", "posexplode(slice(heights, 2, size(heights))) AS (level, high)")
         .selectExpr("feature_id", "band", "edges", "heights[level] AS low", "high")
         .selectExpr("feature_id", "band", "low", "high", f"array_sort({sides}, {west_first}) AS sides")
-        .selectExpr("*", "posexplode(sides) AS (crossing, east_side)")
-        .where("crossing % 2 = 1")
-        .selectExpr("feature_id", "band", "low", "high", "get(sides, crossing - 1) AS west_side", "east_side")
         .selectExpr(
             "*",
-            "least(west_side.x_low, west_side.x_high) AS west",
-            "greatest(east_side.x_low, east_side.x_high) AS east",
+            "array_min(concat(sides.x_low, sides.x_high)) AS west",
+            "array_max(concat(sides.x_low, sides.x_high)) AS east",
         )
     )
 
 
-def feature_areas(pieces: DataFrame) -> DataFrame:
-    """(feature_id, area) from :func:`trapezoids`."""
-    mean_width = "((east_side.x_low - west_side.x_low) + (east_side.x_high - west_side.x_high)) / 2"
-    return pieces.groupBy("feature_id").agg(F.expr(f"sum({mean_width} * (high - low)) AS area"))
+def feature_areas(feature_slabs: DataFrame) -> DataFrame:
+    """(feature_id, area) from :func:`slabs`."""
+    mean_width = "((own_east_low - own_west_low) + (own_east_high - own_west_high)) / 2"
+    trapezoids = _trapezoids(feature_slabs, "sides", "own")
+    return trapezoids.groupBy("feature_id").agg(F.expr(f"sum({mean_width} * (high - low)) AS area"))
 
 
-def common_areas(pieces_a: DataFrame, pieces_b: DataFrame, grid: Grid) -> DataFrame:
-    """(feature_a, feature_b, area) for the features of two sets of :func:`trapezoids` that overlap.
+def common_areas(slabs_a: DataFrame, slabs_b: DataFrame, grid: Grid) -> DataFrame:
+    """(feature_a, feature_b, area) for the features of two sets of :func:`slabs` that overlap.
 
     The length common to two intervals is half of: the gaps between unlike ends minus those between
-    like ends. A pair that meets in two columns is counted in the one where its overlap starts.
+    like ends. Slabs that meet in two columns are counted in the one where their overlap starts.
     """
-    meeting = grid.cells(pieces_a).alias("a").join(
-        grid.cells(pieces_b).alias("b"),
-        [
-            F.expr("a.band = b.band AND a.column = b.column"),
-            F.expr("a.low < b.high AND b.low < a.high AND a.west < b.east AND b.west < a.east"),
-            F.col("a.column") == grid.column(F.greatest("a.west", "b.west")),
-        ],
-    )
-    clipped = meeting.selectExpr(
-        "a.feature_id AS feature_a",
-        "b.feature_id AS feature_b",
-        "least(a.high, b.high) - greatest(a.low, b.low) AS height",
-        *[f"{_clipped_side(piece, side)} AS {piece}_{side}" for piece in "ab" for side in ("west", "east")],
+    meet = [
+        F.expr("a.band = b.band AND a.column = b.column"),
+        F.expr("a.low < b.high AND b.low < a.high AND a.west < b.east AND b.west < a.east"),
+        F.col("a.column") == grid.column(F.greatest("a.west", "b.west")),
+    ]
+    meeting = grid.cells(slabs_a).alias("a").join(grid.cells(slabs_b).alias("b"), meet)
+    clipped = meeting.select(
+        F.col("a.feature_id").alias("feature_a"),
+        F.col("b.feature_id").alias("feature_b"),
+        F.expr("least(a.high, b.high) - greatest(a.low, b.low) AS height"),
+        _clipped_sides("a").alias("a_sides"),
+        _clipped_sides("b").alias("b_sides"),
     )
     unlike_ends = mean_gap("a_west", "b_east") + mean_gap("a_east", "b_west")
     like_ends = mean_gap("a_west", "b_west") + mean_gap("a_east", "b_east")
     return (
-        clipped.groupBy("feature_a", "feature_b")
+        _trapezoids(_trapezoids(clipped, "a_sides", "a"), "b_sides", "b")
+        .where("a_west_low < b_east_low OR a_west_high < b_east_high")
+        .where("b_west_low < a_east_low OR b_west_high < a_east_high")
+        .groupBy("feature_a", "feature_b")
         .agg(F.sum((unlike_ends - like_ends) / 2 * F.col("height")).alias("area"))
         .where(F.col("area") > NEGLIGIBLE_AREA)
     )
 
 
-def _clipped_side(piece: str, side: str) -> str:
-    """A trapezoid's side between the heights that it has in common with the other trapezoid."""
-    ends = f"{piece}.{side}_side"
-    slope = f"({ends}.x_high - {ends}.x_low) / ({piece}.high - {piece}.low)"
-    x_low = f"{ends}.x_low + {slope} * (greatest(a.low, b.low) - {piece}.low)"
-    x_high = f"{ends}.x_high - {slope} * ({piece}.high - least(a.high, b.high))"
-    return f"struct({x_low} AS x_low, {x_high} AS x_high)"
+def _trapezoids(rows: DataFrame, sides: str, name: str) -> DataFrame:
+    """Each row once per trapezoid of a slab, with the x of its corners from ``<name>_west_low`` to ``<name>_east_high``."""
+    kept = [column for column in rows.columns if column != sides]
+    ends = {"west": f"get({sides}, crossing - 1)", "east": "side"}
+    corners = [f"{side}.x_{level} AS {name}_{end}_{level}" for end, side in ends.items() for level in ("low", "high")]
+    return (
+        rows.selectExpr("*", f"posexplode_outer({sides}) AS (crossing, side)")
+        .where("crossing % 2 = 1")
+        .selectExpr(*kept, *corners)
+    )
+
+
+def _clipped_sides(slab: str) -> Column:
+    """A slab's sides between the heights that it has in common with the other slab."""
+    slope = f"(side.x_high - side.x_low) / ({slab}.high - {slab}.low)"
+    x_low = f"side.x_low + {slope} * (greatest(a.low, b.low) - {slab}.low)"
+    x_high = f"side.x_high - {slope} * ({slab}.high - least(a.high, b.high))"
+    return F.expr(f"transform({slab}.sides, side -> struct({x_low} AS x_low, {x_high} AS x_high))")

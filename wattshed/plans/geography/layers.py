@@ -73,11 +73,11 @@ def lga_postcode_area_overlay(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     councils, postcodes = tables.lga.features, tables.postcode.features
     grid = overlay.overlay_grid(councils.unionByName(postcodes))
-    postcode_pieces = checkpoint(overlay.trapezoids(postcodes, grid))
+    postcode_slabs = checkpoint(overlay.slabs(postcodes, grid))
     return (
-        overlay.common_areas(overlay.trapezoids(councils, grid), postcode_pieces, grid)
+        overlay.common_areas(overlay.slabs(councils, grid), postcode_slabs, grid)
         .toDF("lga_feature", "postcode_feature", "common_area")
-        .join(overlay.feature_areas(postcode_pieces).toDF("postcode_feature", "postcode_area"), "postcode_feature")
+        .join(overlay.feature_areas(postcode_slabs).toDF("postcode_feature", "postcode_area"), "postcode_feature")
         .join(postcodes.selectExpr("feature_id AS postcode_feature", "region_id AS postcode"), "postcode_feature")
         .join(councils.selectExpr("feature_id AS lga_feature", "region_id AS lga_name"), "lga_feature")
         .withColumn("share_of_postcode", ratio(F.col("common_area"), F.col("postcode_area")))
@@ -129,8 +129,8 @@ def _in_both_layers(points: DataFrame, tables: Tables, how: str) -> DataFrame:
 
 def _topology(layer: Layer) -> DataFrame:
     grid = overlay.overlay_grid(layer.features)
-    pieces = checkpoint(overlay.trapezoids(layer.features, grid))
-    overlaps = overlay.common_areas(pieces, pieces, grid).where("feature_a < feature_b")
+    slabs = checkpoint(overlay.slabs(layer.features, grid))
+    overlaps = overlay.common_areas(slabs, slabs, grid).where("feature_a < feature_b")
     return (
         shared_borders(layer.features)
         .join(overlaps.withColumnRenamed("area", "overlap_area"), ["feature_a", "feature_b"], "full")
