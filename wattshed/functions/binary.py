@@ -1,26 +1,45 @@
-"""Numbers and text at known places in a binary column. Offsets count from 0."""
+"""SQL expressions that read numbers and text out of binary content. Offsets count from 0.
+
+Arguments and results are SQL text, so that a whole file layout reaches the JVM as a few expressions.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import Literal
+
+ByteOrder = Literal["big", "little"]
 
 
-def bytes_at(content: Column, offset: Column | int, length: Column | int) -> Column:
+def bytes_at(content: str, offset: str | int, length: str | int) -> str:
     """``length`` bytes, or fewer where the content ends."""
-    return F.substring(content, offset + 1, length)
+    return f"substring({content}, {offset} + 1, {length})"
 
 
-def big_endian(content: Column, offset: Column | int, length: int = 4) -> Column:
-    """An unsigned integer whose most significant byte comes first; null beyond the content's end."""
-    return F.conv(F.hex(bytes_at(content, offset, length)), 16, 10).cast("long")
+def text_at(content: str, offset: str | int, length: str | int) -> str:
+    """UTF-8 text, with the replacement character for bytes that are not valid."""
+    return f"make_valid_utf8(string({bytes_at(content, offset, length)}))"
 
 
-def little_endian(content: Column, offset: Column | int, length: int = 4) -> Column:
-    """An unsigned integer whose least significant byte comes first; null beyond the content's end."""
-    return big_endian(F.concat(*[bytes_at(content, offset + i, 1) for i in reversed(range(length))]), 0, length)
+def integer_at(content: str, offset: str | int, width: int, order: ByteOrder) -> str:
+    """An unsigned integer of up to four bytes; null beyond the content's end."""
+    return f"bigint(conv({_hex_digits(bytes_at(content, offset, width), width, order)}, 16, 10))"
 
 
-def text_at(content: Column, offset: Column | int, length: Column | int) -> Column:
-    """UTF-8 text, with the replacement character for bytes that are not valid."""
-    return F.make_valid_utf8(bytes_at(content, offset, length).cast("string"))
+def integers(content: str, width: int, order: ByteOrder) -> str:
+    """Bytes as an array of integers, which are signed only if they are eight bytes wide."""
+    words = f"regexp_extract_all({_hex_digits(content, width, order)}, '{'..' * width}', 0)"
+    return f"transform({words}, word -> bigint(conv(word, 16, -10)))"
+
+
+def doubles(content: str, order: ByteOrder) -> str:
+    """Bytes as an array of finite IEEE 754 doubles. Each is an integer times a power of two, so none is rounded."""
+    exponent, fraction = f"(shiftright(bits, 52) & {2**11 - 1})", f"(bits & {2**52 - 1})"
+    magnitude = f"if({exponent} = 0, {fraction} * pow(2, -1074), ({fraction} + {2**52}) * pow(2, {exponent} - 1075))"
+    return f"transform({integers(content, 8, order)}, bits -> if(bits < 0, -1, 1) * {magnitude})"
+
+
+def _hex_digits(content: str, width: int, order: ByteOrder) -> str:
+    if order == "big":
+        return f"hex({content})"
+    backwards = "".join(f"${byte}" for byte in range(width, 0, -1))
+    return f"regexp_replace(hex({content}), '{'(..)' * width}', '{backwards}')"

@@ -10,8 +10,8 @@ from wattshed.operators.components import connected_components, relabel
 from wattshed.operators.edges import shared_borders
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
+from wattshed.plans.reporting.runs import write_both
 from wattshed.sources import Source, Tables
-from wattshed.storage.csv_reports import write_report
 from wattshed.storage.workspace import checkpoint, new_folder
 
 
@@ -31,17 +31,10 @@ def pooled_report_release(
     tables = Tables(spark, source)
     layers = (tables.lga, tables.postcode)
     folder = f"{output_dir or new_folder(spark, 'release')}/pooled"
-    report = checkpoint(shared.all_reports(tables, layers, period))
-    pooled = cells.pool_small_cells(report, "kwh", threshold)
-    written = []
-    for layer in layers:
-        consumption, solar = cells.split_measures(pooled.where(F.col("layer") == layer.name).drop("layer"))
-        both = cells.stack_measures(
-            write_report(consumption, folder, layer, "consumption", period),
-            write_report(solar, folder, layer, "solar", period),
-        )
-        written.append(both.select(F.lit(layer.name).alias("layer"), "*"))
-    return cells.append(written)
+    pooled = cells.pool_small_cells(shared.all_reports(tables, layers, period), "kwh", threshold)
+    return cells.append(
+        write_both(pooled, folder, layer, period).select(F.lit(layer.name).alias("layer"), "*") for layer in layers
+    )
 
 
 def neighbour_pooling(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.operators import billing, cells, meters, solar
 from wattshed.period import Period
 from wattshed.sources import Layer, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.storage.workspace import cached, checkpoint
 
 # The edition of the council boundaries that follows the stored one, and the attribute that names its regions.
 NEW_LGA_DATASET = "lga/LGA_2024"
@@ -59,8 +59,11 @@ def solar_report(tables: Tables, layer: Layer, period: Period) -> DataFrame:
 
 
 def all_reports(tables: Tables, layers: Sequence[Layer], period: Period) -> DataFrame:
-    """Both reports by every layer, told apart by ``measure`` and ``layer``, from one scan of each large table."""
-    placed = checkpoint(place_in_layers(billing.billed_meters(tables.billing_lines, period), tables, layers))
-    return cells.stack_measures(
-        cells.consumption_cells(placed, by=["layer"]), cells.solar_cells(export(tables, period), placed, by=["layer"])
-    )
+    """Both reports by every layer, told apart by ``measure`` and ``layer``.
+
+    They are computed at once, from one meter dimension and one scan of each large table.
+    """
+    with cached(place_in_layers(billing.billed_meters(tables.billing_lines, period), tables, layers)) as placed:
+        consumption = cells.consumption_cells(placed, by=["layer"])
+        exported = cells.solar_cells(export(tables, period), placed, by=["layer"])
+        return checkpoint(cells.stack_measures(consumption, exported))

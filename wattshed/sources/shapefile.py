@@ -1,9 +1,9 @@
 """Polygon shapefiles as a Spark source.
 
 The input has one row per downloaded file: (file_path, content). Data sets are judged from their
-files' headers alone. The usable ones are cut into records in the JVM, and the records are spread
-over the cluster before they are decoded. Offsets are those of the published format (ESRI Shapefile
-Technical Description, 1998) and of dBASE III.
+files' headers alone. The usable ones are cut into records, and the records are spread over the
+cluster before they are decoded, all in the JVM. Offsets are those of the published format (ESRI
+Shapefile Technical Description, 1998) and of dBASE III.
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.binary import big_endian, bytes_at, little_endian, text_at
+from wattshed.functions.binary import bytes_at, doubles, integer_at, integers, text_at
 from wattshed.functions.rules import first_failed
-from wattshed.sources.schemas import RINGS
-from wattshed.sources.shape_records import decode_rings
 from wattshed.sources.tables import Layer
 from wattshed.storage.workspace import checkpoint
 
@@ -45,28 +43,23 @@ def describe(files: DataFrame) -> DataFrame:
 
     The other columns name its files and give the layout of its attribute table.
     """
-    name = r"(?s)^(.*?)(?:\.([^./]*))?$"
+    stem_and_extension, head = r"(?s)^(.*?)(?:\.([^./]*))?$", bytes_at("content", 0, LONGEST_HEADER_BYTES)
     headers = files.select(
-        F.regexp_extract("file_path", name, 1).alias("dataset"),
-        F.lower(F.regexp_extract("file_path", name, 2)).alias("extension"),
-        F.struct(
-            "file_path",
-            F.length("content").alias("size"),
-            bytes_at(F.col("content"), 0, LONGEST_HEADER_BYTES).alias("head"),
-        ).alias("file"),
+        F.regexp_extract("file_path", stem_and_extension, 1).alias("dataset"),
+        F.lower(F.regexp_extract("file_path", stem_and_extension, 2)).alias("extension"),
+        F.expr(f"struct(file_path, length(content) AS size, {head} AS head) AS file"),
     )
     datasets = headers.groupBy("dataset").agg(
-        *[F.min(F.when(F.col("extension") == kind, F.col("file"))).alias(kind) for kind in REQUIRED_EXTENSIONS]
+        *[F.expr(f"min(if(extension = '{kind}', file, NULL)) AS {kind}") for kind in REQUIRED_EXTENSIONS]
     )
-    table_head = F.col("dbf.head")
-    return datasets.select(
+    return datasets.withColumn("problem", _problem()).selectExpr(
         "dataset",
-        _problem().alias("problem"),
-        *[F.col(kind)["file_path"].alias(f"{kind}_path") for kind in ("shp", "shx", "dbf")],
-        little_endian(table_head, 4).alias("record_count"),
-        little_endian(table_head, 8, 2).alias("first_record_at"),
-        little_endian(table_head, 10, 2).alias("record_bytes"),
-        _fields(table_head).alias("fields"),
+        "problem",
+        *[f"{kind}.file_path AS {kind}_path" for kind in ("shp", "shx", "dbf")],
+        f"{integer_at('dbf.head', 4, 4, 'little')} AS record_count",
+        f"{integer_at('dbf.head', 8, 2, 'little')} AS first_record_at",
+        f"{integer_at('dbf.head', 10, 2, 'little')} AS record_bytes",
+        f"{_fields('dbf.head')} AS fields",
     )
 
 
@@ -76,16 +69,10 @@ def read_features(files: DataFrame, datasets: DataFrame, attribute_pattern: str)
     ``region_id`` is the first attribute whose name matches the regular expression, without trailing
     spaces, and null if it is blank. ``feature_id`` is the record's number, from 1.
     """
-    usable = datasets.where(F.col("problem").isNull() & (F.col("record_count") > 0))
-    records = _shape_records(files, usable).join(
-        _attribute_values(files, usable, attribute_pattern), ["dataset", "position"], "left"
-    )
-    return records.repartition("dataset", "position").select(
-        "dataset",
-        (F.col("position") + 1).cast("long").alias("feature_id"),
-        "region_id",
-        F.arrow_udf(decode_rings, RINGS)("record").alias("rings"),
-    )
+    usable, record = datasets.where("problem IS NULL AND record_count > 0"), ["dataset", "position"]
+    records = _shape_records(files, usable).join(_attribute_values(files, usable, attribute_pattern), record, "left")
+    spread = records.repartition(files.sparkSession.sparkContext.defaultParallelism, *record)
+    return _with_rings(spread).selectExpr("dataset", "position + 1 AS feature_id", "region_id", "rings")
 
 
 def read_layer(files: DataFrame, dataset: str, region_attribute: str, name: str) -> Layer:
@@ -105,72 +92,62 @@ def read_layer(files: DataFrame, dataset: str, region_attribute: str, name: str)
 
 
 def _problem() -> Column:
-    shapes, index_bytes = F.col("shp.head"), F.col("shx.size") - SHAPE_HEADER_BYTES
-    checks = {f"its .{kind} file is missing": F.col(kind).isNotNull() for kind in REQUIRED_EXTENSIONS} | {
-        "its coordinates are projected, not degrees": text_at(F.col("prj.head"), 0, 6) == "GEOGCS",
-        "its .shp file is not as long as its header says": big_endian(shapes, 24) * 2 == F.col("shp.size"),
-        "its .shx and .dbf files disagree on the record count": (
-            index_bytes == little_endian(F.col("dbf.head"), 4) * INDEX_ENTRY_BYTES
-        ),
-        "its shapes are not polygons": little_endian(shapes, 32).isin(*SHAPE_TYPES),
+    indexed = f"(shx.size - {SHAPE_HEADER_BYTES}) / {INDEX_ENTRY_BYTES}"
+    checks = {f"its .{kind} file is missing": f"{kind} IS NOT NULL" for kind in REQUIRED_EXTENSIONS} | {
+        "its coordinates are projected, not degrees": f"{text_at('prj.head', 0, 6)} = 'GEOGCS'",
+        "its .shp file is not as long as its header says": f"2 * {integer_at('shp.head', 24, 4, 'big')} = shp.size",
+        "its .shx and .dbf files disagree on the record count": f"{integer_at('dbf.head', 4, 4, 'little')} = {indexed}",
+        "its shapes are not polygons": f"{integer_at('shp.head', 32, 4, 'little')} IN {SHAPE_TYPES}",
     }
-    return first_failed(**checks)
+    return first_failed(**{problem: F.expr(holds) for problem, holds in checks.items()})
 
 
-def _fields(table_head: Column) -> Column:
+def _fields(head: str) -> str:
     """The (name, width) of each attribute. Their descriptors follow a header of the same size."""
-    count = F.floor((little_endian(table_head, 8, 2) - 1) / FIELD_BYTES) - 1
-
-    def descriptor(number: Column) -> Column:
-        at = number * FIELD_BYTES
-        name = F.substring_index(text_at(table_head, at, 11), "\0", 1)
-        return F.struct(name.alias("name"), big_endian(table_head, at + 16, 1).alias("width"))
-
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), descriptor)).otherwise(F.array())
+    count, at = f"({integer_at(head, 8, 2, 'little')} - 1) div {FIELD_BYTES} - 1", f"field * {FIELD_BYTES}"
+    name, width = f"substring_index({text_at(head, at, 11)}, char(0), 1)", integer_at(head, f"{at} + 16", 1, "big")
+    descriptors = f"transform(sequence(1, {count}), field -> struct({name} AS name, {width} AS width))"
+    return f"if({count} > 0, {descriptors}, array())"
 
 
 def _with_content(datasets: DataFrame, files: DataFrame, kind: str) -> DataFrame:
-    return datasets.join(files.select(F.col("file_path").alias(f"{kind}_path"), "content"), f"{kind}_path")
+    return datasets.join(files.selectExpr(f"file_path AS {kind}_path", "content"), f"{kind}_path")
 
 
-def _positions() -> Column:
-    return F.sequence(F.lit(0), F.col("record_count") - 1)
+def _per_record(datasets: DataFrame) -> DataFrame:
+    return datasets.selectExpr("*", "explode(sequence(0, record_count - 1)) AS position")
 
 
 def _shape_records(files: DataFrame, datasets: DataFrame) -> DataFrame:
     """(dataset, position, record). The index gives each record's place and length in 16-bit words."""
-    content = F.col("content")
-
-    def span(position: Column) -> Column:
-        entry = SHAPE_HEADER_BYTES + position * INDEX_ENTRY_BYTES
-        return F.struct(
-            position.alias("position"),
-            (big_endian(content, entry) * 2 + RECORD_HEADER_BYTES).alias("start"),
-            (big_endian(content, entry + 4) * 2).alias("length"),
-        )
-
-    spans = _with_content(datasets, files, "shx").select(
-        "dataset", "shp_path", F.transform(_positions(), span).alias("spans")
-    )
+    entries = integers(bytes_at("content", SHAPE_HEADER_BYTES, f"record_count * {INDEX_ENTRY_BYTES}"), 4, "big")
+    indexes = _with_content(datasets, files, "shx").selectExpr("* EXCEPT (content)", f"{entries} AS words")
+    record = bytes_at("content", f"2 * words[2 * position] + {RECORD_HEADER_BYTES}", "2 * words[2 * position + 1]")
+    return _per_record(_with_content(indexes, files, "shp")).selectExpr("dataset", "position", f"{record} AS record")
+
+
+def _with_rings(records: DataFrame) -> DataFrame:
+    """A polygon record holds its type, a bounding box, two counts, each ring's first point and the points."""
+    shape_type, ring_count, point_count = (integer_at("record", offset, 4, "little") for offset in (0, 36, 40))
+    starts = integers(bytes_at("record", 44, "4 * ring_count"), 4, "little")
+    numbers = doubles(bytes_at("record", "44 + 4 * ring_count", "16 * point_count"), "little")
+    rings = """transform(sequence(0, ring_count - 1), ring -> transform(
+        sequence(starts[ring], starts[ring + 1] - 1), i -> struct(numbers[2 * i] AS x, numbers[2 * i + 1] AS y)))"""
     return (
-        _with_content(spans, files, "shp")
-        .select("dataset", "content", F.inline("spans"))
-        .select("dataset", "position", bytes_at(content, F.col("start"), F.col("length")).alias("record"))
+        records.selectExpr("*", f"if({shape_type} = 0, 0, {ring_count}) AS ring_count", f"{point_count} AS point_count")
+        .selectExpr("*", f"array_append({starts}, point_count) AS starts", f"{numbers} AS numbers")
+        .selectExpr("*", f"if(ring_count > 0, {rings}, NULL) AS rings")
     )
 
 
 def _attribute_values(files: DataFrame, datasets: DataFrame, pattern: str) -> DataFrame:
     """(dataset, position, region_id). A record is one flag byte and then its fixed-width fields."""
-    number = F.array_position(F.transform("fields.name", lambda name: name.rlike(pattern)), True).cast("int")
-    earlier_widths = F.slice("fields.width", 1, F.col("field_number") - 1)
+    matches = F.transform("fields.name", lambda name: name.rlike(pattern))
     located = (
-        datasets.withColumn("field_number", F.nullif(number, F.lit(0)))
-        .withColumn("field_at", F.aggregate(earlier_widths, F.col("first_record_at") + 1, lambda a, b: a + b))
-        .withColumn("width", F.try_element_at("fields.width", F.col("field_number")))
-    )
-    value = text_at(F.col("content"), F.col("field_at") + F.col("position") * F.col("record_bytes"), F.col("width"))
-    return (
-        _with_content(located, files, "dbf")
-        .withColumn("position", F.explode(_positions()))
-        .select("dataset", "position", F.nullif(F.rtrim(value), F.lit("")).alias("region_id"))
+        datasets.withColumn("field", F.nullif(F.array_position(matches, True), F.lit(0)).cast("int"))
+        .selectExpr("*", "aggregate(slice(fields.width, 1, field - 1), first_record_at + 1, (a, b) -> a + b) AS start")
+        .selectExpr("*", "try_element_at(fields.width, field) AS width")
     )
+    value = text_at("content", "start + position * record_bytes", "width")
+    records = _per_record(_with_content(located, files, "dbf"))
+    return records.selectExpr("dataset", "position", f"nullif(rtrim({value}), '') AS region_id")
