@@ -35,9 +35,17 @@ POSTCODES = [
     ("9999", [box(20, 20, 21, 21)]),
     ("ZZZZ", None),
 ]
-NEW_COUNCILS = [("Ōru", [box(0, 0, 3, 4), box(1, 1, 2, 2)[::-1]]), (" Côte", [box(3, 0, 9, 4)]), (None, [box(0, 5, 9, 6)]), ("Sea", None)]
+NEW_COUNCILS = [
+    ("Ōru", [box(0, 0, 3, 4), box(1, 1, 2, 2)[::-1]]),
+    (" Côte", [box(3, 0, 9, 4)]),
+    (None, [box(0, 5, 9, 6)]),
+    ("Sea", None),
+]
 
-TOWNS = [(0.5, 0.5)] * 14 + [(3.5, 1.5), (5.5, 1.0), (5.5, 1.0), (5.5, 2.75), (6.5, 3.5), (8.75, 4.0), (1.5, 1.5), (3.5, 5.5)]
+TOWNS = [
+    *[(0.5, 0.5)] * 14,
+    *[(3.5, 1.5), (5.5, 1.0), (5.5, 1.0), (5.5, 2.75), (6.5, 3.5), (8.75, 4.0), (1.5, 1.5), (3.5, 5.5)],
+]
 ODD_PLACES = [
     *[(4.0, 1.0), (4.0, 2.0), (1.0, 3.5), (1.125, 1.5), (0.5, 3.0), (1.0, 5.5), (4.5, 1.5), (3.9990234375, 3.0)],
     *[(-0.015625, 1.0), (-0.03125, -0.03125), (-0.25, 1.0), (-0.0, 0.0), (181.0, 1.0), (1e300, -1e300)],
@@ -48,19 +56,26 @@ CLASSES = tariffs(
     *[("TWICE", "Residential"), ("TWICE", "Residential"), ("BOTH", "Commercial"), ("BOTH", "Industrial")],
     *[("BOTH", None), ("NONE", None), ("NONE", None), (None, "Unmetered"), ("PAD ", "Residential"), ("0410", "")],
 )
-ODD_BLOCKS = ["SHOP-PK", "MILL", "home_PK", "TWICE_PK", "BOTH_PK", "NONE_PK", "PAD _PK", "0410é", "NEW_PK", "_X", "", None]
+ODD_BLOCKS = [
+    *["SHOP-PK", "MILL", "home_PK", "TWICE_PK", "BOTH_PK", "NONE_PK"],
+    *["PAD _PK", "0410é", "NEW_PK", "_X", "", None],
+]
 READ_DAYS = ["2022-06-30", "2022-07-31", "2022-08-01", "2022-10-02", "2022-12-31", "2023-04-02", "2023-06-30"]
 
 
 def tables(seed):
     random = Random(seed)
     meters = [*METERS, None, *[GATEWAY] * 50]
+
+    def table(rows_of, owners, *never_null):
+        return _spoil(random, [row for meter in owners for row in rows_of(random, meter)], never_null)
+
     return {
-        "billing_lines": _spoil(random, [row for meter in meters for row in _bills(random, meter)], "line_id", "posted_at"),
-        "interval_reads": _spoil(random, [row for meter in meters[::3] for row in _readings(random, meter)], "received_at"),
-        "meter_locations": _spoil(random, [row for meter in meters for row in _locations(random, meter)]),
-        "location_updates": _spoil(random, [_update(random, meter) for meter in meters * 2], "update_id", "received_at"),
-        "meter_history": _spoil(random, [row for meter in meters for row in _history(random, meter)]),
+        "billing_lines": table(_bills, meters, "line_id", "posted_at"),
+        "interval_reads": table(_readings, meters[::3], "received_at"),
+        "meter_locations": table(_locations, meters),
+        "location_updates": table(_updates, meters * 2, "update_id", "received_at"),
+        "meter_history": table(_history, meters),
         "tariff_classes": CLASSES,
         "lga_boundaries": features(*COUNCILS),
         "postcode_boundaries": features(*POSTCODES),
@@ -68,8 +83,11 @@ def tables(seed):
     }
 
 
-def _spoil(random, rows, *never_null):
-    spoiled = [{k: None if k not in never_null and random.random() < 0.02 else v for k, v in row.items()} for row in rows]
+def _spoil(random, rows, never_null):
+    spoiled = [
+        {name: None if name not in never_null and random.random() < 0.02 else value for name, value in row.items()}
+        for row in rows
+    ]
     spoiled += random.choices(spoiled, k=len(spoiled) // 10)
     random.shuffle(spoiled)
     return spoiled
@@ -128,17 +146,19 @@ def _locations(random, meter):
     for _ in range(_mostly(random, 1, [0, 2, 3], 0.15)):
         lon, lat = _mostly(random, random.choice(TOWNS), ODD_PLACES, 0.3)
         flag = _mostly(random, "Y", ["y", "N"], 0.05)
-        yield location(meter, lon, lat, substation_id=random.randrange(6), effective_on=_some_day(random), current_flag=flag)
+        version = {"substation_id": random.randrange(6), "effective_on": _some_day(random), "current_flag": flag}
+        yield location(meter, lon, lat, **version)
     if random.random() < 0.5:
         dates = {"effective_on": _some_day(random), "expires_on": _some_day(random)}
         yield location(meter, *random.choice(TOWNS), **dates, current_flag=_mostly(random, "N", ["Y"]))
 
 
-def _update(random, meter):
+def _updates(random, meter):
     lon, lat = _mostly(random, random.choice(TOWNS), ODD_PLACES, 0.3)
     day = random.choice(["2023-01-05", "2023-08-31", "2023-09-01", "2023-09-02", "2023-10-15"])
     change = random.choice(["MOVE", "MOVE", "RETIRE", "move"])
-    return update(meter, day, change, lon=lon, lat=lat, received_at=random.choice(["2023-09-30", "2023-10-01 02:30", "2023-11-11"]))
+    received_at = random.choice(["2023-09-30", "2023-10-01 02:30", "2023-11-11"])
+    yield update(meter, day, change, lon=lon, lat=lat, received_at=received_at)
 
 
 def _history(random, meter):

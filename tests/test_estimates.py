@@ -63,7 +63,7 @@ def test_any_run_of_months_is_answered_from_small_stored_summaries(spark, source
     estimates.approx_customer_numbers(spark, folder, store_dir=str(tmp_path))
     summaries = estimates.meter_summaries(spark, str(tmp_path)).read()
     assert [len(row.meters) < 17_000 for row in summaries.collect()] == [True] * 3
-    spring = estimates.estimate_customers(summaries, Period(date(2022, 8, 1), date(2022, 9, 30))).where("grain = 'year'")
+    spring = estimates.estimate_customers(summaries, Period.of_months(date(2022, 8, 1), 2)).where("grain = 'year'")
     assert [row.meter_estimate for row in spring.collect()] == pytest.approx([25_000, 25_000], rel=0.05)
 
 

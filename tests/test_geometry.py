@@ -19,7 +19,10 @@ def ragged_layer(seed):
     """Overlapping stars with a lake each, an island in one lake, and two boxes that share an edge."""
     random = Random(seed)
     centres = [(random.randrange(2, 6), random.randrange(2, 6)) for _ in range(3)]
-    stars = [(f"star {n}", [plane.star(random, *at, 3, 14), plane.star(random, *at, 1, 6)[::-1]]) for n, at in enumerate(centres)]
+    stars = [
+        (f"star {number}", [plane.star(random, *centre, 3, 14), plane.star(random, *centre, 1, 6)[::-1]])
+        for number, centre in enumerate(centres)
+    ]
     island = ("island", [plane.star(random, *centres[0], 0.25, 4), box(20, 0, 21, 1)])
     return [*stars, island, ("left", [box(0, 0, 2, 2)]), ("right", [box(2, 0, 4, 2)]), ("nowhere", None)]
 

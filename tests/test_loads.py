@@ -52,7 +52,7 @@ def test_a_change_is_applied_only_once(totals):
 
 
 @pytest.mark.parametrize("next_change, total", [("second", 11), ("third", 21)])
-def test_a_merge_stopped_with_a_partition_gone_is_finished_by_the_next(totals, tmp_path, monkeypatch, next_change, total):
+def test_the_next_merge_finishes_one_stopped_with_a_partition_gone(totals, tmp_path, monkeypatch, next_change, total):
     table, add = totals
     stop_once(monkeypatch, ParquetTable, "write_partitions", before=True)
     with pytest.raises(Stopped):
@@ -62,15 +62,30 @@ def test_a_merge_stopped_with_a_partition_gone_is_finished_by_the_next(totals, t
     assert rows(table.read()) == [("a", total, 1), ("b", 2, 2), ("c", 3, None)]
 
 
+def test_a_job_refuses_a_folder_of_foreign_files_or_of_other_settings(spark, source, tmp_path):
+    (tmp_path / "register").mkdir()
+    with pytest.raises(ValueError, match="neither empty nor a store"):
+        locations.meter_location_merge(spark, source(), store_dir=str(tmp_path))
+    readings.interval_reads_upsert(spark, source(), cutoffs=[], store_dir=str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="not of 'readings stretch=day'"):
+        readings.interval_reads_upsert(spark, source(), stretch="day", store_dir=str(tmp_path / "store"))
+
+
 def test_lines_are_stored_by_month_or_quarantined_and_never_twice(spark, source, tmp_path):
     july, august = line("0000000001"), line("0000000001", "2022-08-31", 5)
     first = source(billing_lines=[july, july, july, line("0000000001\n"), line("0000000001", None)])
-    loaded = ["accepted 2022-07-01 1 10.000", "bad_meter 2022-07-01 1 10.000", "no_end_date None 1 10.000", "repeat 2022-07-01 2 20.000"]
+    loaded = [
+        "accepted 2022-07-01 1 10.000",
+        "bad_meter 2022-07-01 1 10.000",
+        "no_end_date None 1 10.000",
+        "repeat 2022-07-01 2 20.000",
+    ]
     for _ in range(2):
         assert text_rows(billing_lines.billing_lines_load(spark, first, store_dir=str(tmp_path))) == loaded
     second = billing_lines.billing_lines_load(spark, source(billing_lines=[july, august]), store_dir=str(tmp_path))
     assert text_rows(second) == sorted([*loaded, "accepted 2022-08-01 1 5.000"])
-    assert [file.parent.name for file in data_files(tmp_path / "accepted")] == ["the_month=2022-07-01", "the_month=2022-08-01"]
+    months = [file.parent.name for file in data_files(tmp_path / "accepted")]
+    assert months == ["the_month=2022-07-01", "the_month=2022-08-01"]
 
 
 def test_deliveries_give_the_same_readings_in_any_order_and_however_often(spark, awkward_dir, tmp_path):
@@ -88,8 +103,10 @@ def test_updates_merge_the_same_when_resent_or_overtaken(spark, source, tmp_path
         result = locations.meter_location_merge(spark, folder, store_dir=str(tmp_path))
         return text_rows(result.select("effective_on", "expires_on", "current_flag", "lon"))
 
-    later, refused = update("A", "2023-10-01", lon=6.0), [update("A", "2023-08-31"), update(None), update(change_type="move")]
-    assert merged(later, *refused) == merged(later, *refused) == ["2020-01-01 2023-09-30 N 1.0", "2023-10-01 9999-12-31 Y 6.0"]
+    later = update("A", "2023-10-01", lon=6.0)
+    refused = [update("A", "2023-08-31"), update(None), update(change_type="move")]
+    for _ in range(2):
+        assert merged(later, *refused) == ["2020-01-01 2023-09-30 N 1.0", "2023-10-01 9999-12-31 Y 6.0"]
     assert merged(update("A", "2023-09-10"), update("A", "2023-11-01", "RETIRE")) == [
         "2020-01-01 2023-09-09 N 1.0",
         "2023-09-10 2023-09-30 N 5.0",
@@ -127,7 +144,8 @@ def test_a_late_bill_moves_a_year_and_the_stored_report_follows(spark, source, t
 def test_a_backfill_keeps_finished_months_and_replaces_what_a_stopped_one_left(spark, source, tmp_path):
     def exporting(wh_by_month):
         reads = [reading("A", f"2022-{month:02d}-15 12:00", wh) for month, wh in wh_by_month.items()]
-        return source(billing_lines=[line()], meter_locations=[location()], meter_history=[status()], interval_reads=reads)
+        standing = {"billing_lines": [line()], "meter_locations": [location()], "meter_history": [status()]}
+        return source(interval_reads=reads, **standing)
 
     period, tables = Period.of_months(date(2022, 7, 1), 4), Tables(spark, exporting({7: 1, 8: 1, 9: 1}))
     stopped = backfill.BackfillRun(tables, tables.postcode, period, str(tmp_path))

@@ -45,7 +45,7 @@ def known_classes(folder):
 def test_classes_are_predicted_well_in_every_sector_and_the_same_in_any_layout(spark, sample_dir):
     result = rows(customer_class_prediction(spark, sample_dir))
     assert [row[:2] for row in result] == known_classes(sample_dir)
-    recalls = [np.mean([predicted == sector for _, known, predicted in result if known == sector]) for sector in SECTORS]
+    recalls = [np.mean([guess == sector for _, known, guess in result if known == sector]) for sector in SECTORS]
     assert np.mean(recalls) >= 0.75
     shuffled = altered(spark, sample_dir, "billing_lines", lambda lines: lines.repartition(5))
     assert rows(customer_class_prediction(spark, shuffled)) == result
@@ -90,7 +90,8 @@ def test_segments_are_tight_and_the_same_in_any_layout(request, spark, data):
 
 
 def billed_by_council(folder):
-    sql = "SELECT region_id, the_month, coalesce(sum(volume), 0) FROM consumption_lines JOIN meter_councils USING (meter_id) GROUP BY ALL"
+    sql = """SELECT region_id, the_month, coalesce(sum(volume), 0)
+        FROM consumption_lines JOIN meter_councils USING (meter_id) GROUP BY ALL"""
     return {(region, month): kwh for region, month, kwh in query(folder, sql, "consumption_lines", "meter_councils")}
 
 
@@ -109,7 +110,8 @@ def test_the_forecast_covers_every_council_and_ignores_later_bills(request, spar
 def test_the_forecast_is_as_good_as_repeating_last_year(spark, sample_dir):
     billed, result = billed_by_council(sample_dir), rows(lga_consumption_forecast(spark, sample_dir))
     error = sum(abs(float(actual) - forecast) for _, _, actual, forecast in result)
-    assert error <= sum(abs(actual - billed.get((region, month.replace(year=2022)), 0)) for region, month, actual, _ in result)
+    last_year = [billed.get((region, month.replace(year=2022)), 0) for region, month, _, _ in result]
+    assert error <= sum(abs(row[2] - repeated) for row, repeated in zip(result, last_year))
 
 
 def test_the_forecast_follows_growth_and_shrugs_off_an_absurd_bill(spark, source):

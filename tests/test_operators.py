@@ -63,9 +63,9 @@ def test_quantiles_match_numpy(spark):
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]] + [("only nulls", None)]
     wanted = {"min": 0.0, "p10": 0.1, "p50": 0.5, "p90": 0.9, "max": 1.0}
-    result = ranking.exact_quantiles(spark.createDataFrame(values, "key string, value double"), ["key"], "value", wanted)
-    expected = [(key, len(group), np.mean(group), *np.quantile(group, list(wanted.values()))) for key, group in groups.items()]
-    assert_same_rows(rows(result), expected)
+    table, shares = spark.createDataFrame(values, "key string, value double"), list(wanted.values())
+    expected = [(key, len(group), np.mean(group), *np.quantile(group, shares)) for key, group in groups.items()]
+    assert_same_rows(rows(ranking.exact_quantiles(table, ["key"], "value", wanted)), expected)
 
 
 @pytest.mark.parametrize("links_per_batch", [7, 10_000])

@@ -14,10 +14,13 @@ from tests.support.network import box, features, line, location
 from wattshed.plans.privacy.pooling import neighbour_pooling
 from wattshed.plans.privacy.suppression import linked_report_suppression
 
+STATUSES = ("published", "small", "protective")
+
 
 def pooled_step_by_step(folder, threshold=10):
     owners = defaultdict(set)
-    shapes = [s for s in pq.read_table(f"{folder}/postcode_boundaries.parquet").to_pylist() if s["rings"] and s["poa_code21"]]
+    layer = pq.read_table(f"{folder}/postcode_boundaries.parquet").to_pylist()
+    shapes = [shape for shape in layer if shape["rings"] and shape["poa_code21"] is not None]
     for shape in shapes:
         for ring in shape["rings"]:
             for a, b in pairwise((point["x"], point["y"]) for point in ring):
@@ -69,11 +72,12 @@ def attack(folder, release):
         )
         return [counted[unknown] for unknown in unknowns]
 
-    sums = {status: np.array([terms(f) for f in figures if f.status == status]) for status in {f.status for f in figures}}
+    sums = {status: np.array([terms(f) for f in figures if f.status == status]) for status in STATUSES}
     known = np.linalg.pinv(sums["published"], 1e-10) @ sums["published"]
     secret, protective = (sums[status] - sums[status] @ known for status in ("small", "protective"))
     assert np.linalg.norm(secret, axis=1).min() > 1e-6, "a small cell can be worked out"
-    alignment = abs(protective @ secret.T) / np.outer(np.linalg.norm(protective, axis=1), np.linalg.norm(secret, axis=1))
+    lengths = np.outer(np.linalg.norm(protective, axis=1), np.linalg.norm(secret, axis=1))
+    alignment = abs(protective @ secret.T) / lengths
     assert np.allclose(alignment.max(axis=1), 1), "a figure is withheld for nothing"
 
 
@@ -89,12 +93,14 @@ def test_a_small_postcode_is_not_given_away_by_the_council_around_it(spark, sour
 
 def test_nothing_is_withheld_when_no_cell_is_small(spark, source):
     folder = town(source, {(1.0, 1.0, "HOME"): 2, (5.0, 3.0, "SHOP"): 2})
-    assert {figure.status for figure in linked_report_suppression(spark, folder, threshold=2).collect()} == {"published"}
+    release = linked_report_suppression(spark, folder, threshold=2).collect()
+    assert {figure.status for figure in release} == {"published"}
 
 
 def test_suppression_holds_where_regions_overlap_and_leave_gaps(spark, source):
     random = Random(3)
-    councils = features(("A", [box(0, 0, 3, 2)]), ("B", [box(2, 0, 5, 2)]), ("C", [box(6, 0, 8, 2)]), ("C", [box(7, 0, 9, 2)]))
+    spans = [("A", 0, 3), ("B", 2, 5), ("C", 6, 8), ("C", 7, 9)]
+    councils = features(*[(name, [box(west, 0, east, 2)]) for name, west, east in spans])
     postcodes = features(*[(f"300{x}", [box(x, 0, x + 1, 1.5)]) for x in range(9)])
     places = [(x + 0.5, y, tariff) for x in range(9) for y in (1.0, 1.75) for tariff in ("HOME", "SHOP", "MILL")]
     sizes = {place: random.choice([0, 0, 2, 12, 15, 20, 25]) for place in places}

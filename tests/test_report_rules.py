@@ -143,9 +143,10 @@ def test_extracts_and_reports_come_in_key_order(spark, awkward_dir, job):
 
 def test_tables_can_be_handed_over_as_dataframes_with_only_the_needed_columns(spark, source):
     tables = Tables(spark, source(billing_lines=[line()], meter_locations=[location()]))
+    as_another_system_has_them = ["meter_id", "lat AS LAT", "lon", "string(expires_on)", "current_flag"]
     frames = {
         "billing_lines": tables.billing_lines.drop("line_id", "start_date", "posted_at"),
-        "meter_locations": tables.meter_locations.selectExpr("meter_id", "lat AS LAT", "lon", "string(expires_on)", "current_flag"),
+        "meter_locations": tables.meter_locations.selectExpr(*as_another_system_has_them),
         "tariff_classes": tables.tariff_classes,
         "lga_boundaries": tables.read("lga_boundaries"),
     }

@@ -57,8 +57,9 @@ def test_a_rerun_replaces_what_a_stopped_run_left_and_nothing_else(spark, three_
 
 
 def test_a_bad_period_is_refused_before_anything_is_written(spark, three_meters, tmp_path):
+    period = Period(date(2022, 7, 2), date(2023, 6, 30))
     with pytest.raises(ValueError, match="first day of a month"):
-        runs.lga_report_run(spark, three_meters, period=Period(date(2022, 7, 2), date(2023, 6, 30)), output_dir=str(tmp_path))
+        runs.lga_report_run(spark, three_meters, period=period, output_dir=str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
@@ -66,7 +67,8 @@ def test_a_run_from_a_shapefile_equals_one_from_the_same_stored_boundaries(spark
     stored = source(**awkward.tables(seed=1) | {"lga_boundaries": features(*awkward.NEW_COUNCILS)})
     result = runs.new_edition_report_run(spark, awkward_dir, output_dir=str(tmp_path))
     assert_same_rows(rows(result), sql_rows(stored, "lga_report_run"))
-    assert lines_of(tmp_path / "lga_solar_kwh_20220701_20230630.csv")[0] == "the_month,LGA_NAME24,solar_kwh_export,nmi_count"
+    header = lines_of(tmp_path / "lga_solar_kwh_20220701_20230630.csv")[0]
+    assert header == "the_month,LGA_NAME24,solar_kwh_export,nmi_count"
 
 
 def test_a_run_takes_any_layer_from_a_folder_of_downloads(spark, three_meters, tmp_path):
@@ -76,8 +78,10 @@ def test_a_run_takes_any_layer_from_a_folder_of_downloads(spark, three_meters, t
     with pytest.raises(ShapefileError, match="no attribute LGA_NAME24"):
         runs.new_edition_report_run(spark, three_meters, dataset="Wards 2025", **options)
     runs.new_edition_report_run(spark, three_meters, dataset="Wards 2025", region_attribute="WARD", **options)
-    assert lines_of(tmp_path / "out/ward_consumption_kwh_20220701_20230630.csv")[1:] == ["2022-07-01,North,Residential,0.001,1"]
-    assert lines_of(tmp_path / "out/ward_solar_kwh_20220701_20230630.csv") == ["the_month,WARD,solar_kwh_export,nmi_count"]
+    consumption = lines_of(tmp_path / "out/ward_consumption_kwh_20220701_20230630.csv")
+    solar = lines_of(tmp_path / "out/ward_solar_kwh_20220701_20230630.csv")
+    assert consumption[1:] == ["2022-07-01,North,Residential,0.001,1"]
+    assert solar == ["the_month,WARD,solar_kwh_export,nmi_count"]
 
 
 def test_the_release_has_four_pooled_files_at_the_given_threshold(spark, three_meters, tmp_path):

@@ -53,10 +53,10 @@ def downloads(source):
 
 
 def described(dataset, named_rings):
-    return [
-        (dataset, number, name, len(rings or []), sum(map(len, rings or [])), *(plane.centroid(rings) if rings else [None] * 2))
-        for number, (name, rings) in enumerate(named_rings, start=1)
-    ]
+    def measures(rings):
+        return (len(rings), sum(map(len, rings)), *plane.centroid(rings)) if rings else (0, 0, None, None)
+
+    return [(dataset, number, name, *measures(rings)) for number, (name, rings) in enumerate(named_rings, start=1)]
 
 
 def test_names_and_coordinates_survive_a_round_trip_exactly(spark, downloads):
@@ -66,7 +66,8 @@ def test_names_and_coordinates_survive_a_round_trip_exactly(spark, downloads):
 
 def test_each_unusable_data_set_is_rejected_with_its_reason(spark, downloads, tmp_path):
     result = boundary_shapefile_ingest(spark, downloads, store_dir=str(tmp_path))
-    assert_same_rows(rows(result), described("v1.0/good", SHAPES) + described("other_attribute", [(None, SHAPES[1][1])]))
+    unnamed = described("other_attribute", [(None, SHAPES[1][1])])
+    assert_same_rows(rows(result), described("v1.0/good", SHAPES) + unnamed)
     assert dict(rows(BoundaryStore(spark, str(tmp_path)).rejected.read())) == {
         "README": "its .shp file is missing",
         "no_table": "its .dbf file is missing",
@@ -82,7 +83,12 @@ def test_each_unusable_data_set_is_rejected_with_its_reason(spark, downloads, tm
 
 @pytest.mark.parametrize(
     "dataset, message",
-    [("v1", "no such shapefile"), ("no_table", "dbf file is missing"), ("metres", "projected"), ("other_attribute", "it has CODE, WARD")],
+    [
+        ("v1", "no such shapefile"),
+        ("no_table", "dbf file is missing"),
+        ("metres", "projected"),
+        ("other_attribute", "it has CODE, WARD"),
+    ],
 )
 def test_a_layer_that_cannot_be_read_fails_clearly(spark, downloads, dataset, message):
     with pytest.raises(ShapefileError, match=message):
@@ -105,7 +111,8 @@ def test_the_sample_downloads_match_a_record_by_record_reader(spark, sample_dir)
 
 def test_edition_changes_match_a_point_by_point_comparison(spark, awkward_dir):
     def lowest_name(layer, lon, lat):
-        return min((name for name, rings in layer if name is not None and plane.contains(rings, lon, lat)), default=None)
+        names = [name for name, rings in layer if name is not None and plane.contains(rings, lon, lat)]
+        return min(names, default=None)
 
     moved = defaultdict(set)
     for meter, lat, lon in sql_rows(awkward_dir, "current_meter_locations"):

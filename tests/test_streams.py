@@ -12,13 +12,18 @@ from tests.support.stops import stop_once
 from wattshed.storage.tables import MergeTable, ParquetTable
 from wattshed.streaming import alerts, export_runs, ingest, meter_regions, reports
 
+# The points within a batch at which a stream is stopped.
+AFTER_WRITING = (ParquetTable, "write_partitions")
+AFTER_APPENDING = (ParquetTable, "append")
+WITHIN_MERGE = (ParquetTable, "replace_partitions")
+AFTER_MERGE = (MergeTable, "merge")
 STOPS = [
-    (reports.stream_lga_consumption, "billing_lines", [(ParquetTable, "write_partitions"), (MergeTable, "merge")]),
-    (reports.stream_lga_solar_export, "interval_reads", [(ParquetTable, "replace_partitions"), (ParquetTable, "append")]),
-    (ingest.stream_reads_ingest, "interval_reads", [(ParquetTable, "append")]),
-    (export_runs.stream_export_runs, "interval_reads", [(ParquetTable, "replace_partitions")]),
-    (alerts.stream_substation_export_alerts, "interval_reads", [(ParquetTable, "write_partitions"), (MergeTable, "merge")]),
-    (meter_regions.stream_meter_regions, "location_updates", [(ParquetTable, "replace_partitions")]),
+    (reports.stream_lga_consumption, "billing_lines", [AFTER_WRITING, AFTER_MERGE]),
+    (reports.stream_lga_solar_export, "interval_reads", [WITHIN_MERGE, AFTER_APPENDING]),
+    (ingest.stream_reads_ingest, "interval_reads", [AFTER_APPENDING]),
+    (export_runs.stream_export_runs, "interval_reads", [WITHIN_MERGE]),
+    (alerts.stream_substation_export_alerts, "interval_reads", [AFTER_WRITING, AFTER_MERGE]),
+    (meter_regions.stream_meter_regions, "location_updates", [WITHIN_MERGE]),
 ]
 
 
@@ -35,7 +40,7 @@ def land(tmp_path):
 
 
 @pytest.mark.parametrize("job, table, stops", STOPS, ids=[job.__name__ for job, _, _ in STOPS])
-def test_a_stopped_stream_resumes_to_the_batch_result(spark, awkward_dir, folders, land, monkeypatch, job, table, stops):
+def test_a_resumed_stream_gives_the_batch_result(spark, awkward_dir, folders, land, monkeypatch, job, table, stops):
     arrivals = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     Random(1).shuffle(arrivals)
     land(table, arrivals[::2])
@@ -88,7 +93,8 @@ def test_an_older_move_does_not_revive_a_retired_meter(spark, source, folders, l
 
 def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, tmp_path):
     for day in range(1, 7):
-        write_table(tmp_path / f"interval_reads.parquet/{day}.parquet", "interval_reads", [reading("A", f"2022-07-0{day}")])
+        file = tmp_path / f"interval_reads.parquet/{day}.parquet"
+        write_table(file, "interval_reads", [reading("A", f"2022-07-0{day}")])
     for _ in range(2):
         assert ingest.stream_reads_ingest(spark, str(tmp_path), store_dir=str(tmp_path / "store")).count() == 6
     assert not (tmp_path / "store/replay").exists()

@@ -59,7 +59,7 @@ def distance_to_edge() -> Column:
 
 
 def mean_gap(side: str, other: str) -> Column:
-    """The mean distance in x between two lines that run from ``<line>_low`` to ``<line>_high`` over the same heights."""
+    """The mean distance in x between two sides over the same heights, each from ``<side>_low`` to ``<side>_high``."""
     low, high = f"({side}_low - {other}_low)", f"({side}_high - {other}_high)"
     return F.expr(f"""CASE
         WHEN {low} * {high} >= 0 THEN abs({low} + {high}) / 2

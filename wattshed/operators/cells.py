@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.energy import total_kwh
+from wattshed.functions.energy import kwh_or_zero, total_kwh
 
 CONSUMPTION_KEYS = ("the_month", "region_id", "customer_class")
 SOLAR_KEYS = ("the_month", "region_id")
@@ -68,6 +69,22 @@ def add_changes(report: DataFrame, changes: DataFrame, energy: str) -> DataFrame
     return _sum_cells(report.unionByName(changes), energy).where(F.col("meter_count") > 0)
 
 
+def monthly_series(rows: DataFrame, months: Sequence[date]) -> DataFrame:
+    """(region_id, the_month, kwh, billed) for every one of the months and each region that has rows.
+
+    A month without rows has 0 kWh and is not ``billed``, so that windows can count in months.
+    """
+    return (
+        rows.groupBy("region_id", "the_month")
+        .agg(total_kwh("kwh").alias("kwh"))
+        .groupBy("region_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(the_month, kwh))) AS series"))
+        .withColumn("the_month", F.explode(F.lit(list(months))))
+        .selectExpr("region_id", "the_month", "series[the_month] AS kwh", "series[the_month] IS NOT NULL AS billed")
+        .withColumn("kwh", kwh_or_zero("kwh"))
+    )
+
+
 def stack_measures(consumption: DataFrame, solar: DataFrame) -> DataFrame:
     """Both reports in one table, told apart by ``measure``. Solar rows have a null class."""
     return append(

@@ -23,10 +23,12 @@ ship_with_tasks(__name__)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of the links (a, b). All are longs; a component goes by one of its nodes."""
+    """(node, component) for every node of the links (a, b). All are longs; a component goes by one of its nodes.
+
+    The links are read up to twice, so they should be stored or cheap to compute.
+    """
     moves = []
     for seed in count():
-        links = checkpoint(links.select("a", "b"))
         prioritised = links.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
         move = checkpoint(
             prioritised.mapInArrow(_roots_within_batches, "node long, root long, priority long")
@@ -36,8 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves.append(move.drop("torn"))
         if move.where("torn").isEmpty():
             break
-        links = relabel(relabel(links, "a", moves[-1]), "b", moves[-1])
-        links = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        moved = relabel(relabel(links, "a", moves[-1]), "b", moves[-1])
+        links = checkpoint(moved.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     components = moves.pop()
     while moves:
         components = relabel(moves.pop(), "component", components)

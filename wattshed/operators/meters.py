@@ -6,7 +6,6 @@ regions make a meter count more than once, and the audits show where that happen
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame

@@ -92,7 +92,7 @@ def common_areas(slabs_a: DataFrame, slabs_b: DataFrame, grid: Grid) -> DataFram
 
 
 def _trapezoids(rows: DataFrame, sides: str, name: str) -> DataFrame:
-    """Each row once per trapezoid of a slab, with the x of its corners from ``<name>_west_low`` to ``<name>_east_high``."""
+    """Each row once per trapezoid of a slab, with its corners' x as ``<name>_west_low`` and so on."""
     kept = [column for column in rows.columns if column != sides]
     ends = {"west": f"get({sides}, crossing - 1)", "east": "side"}
     corners = [f"{side}.x_{level} AS {name}_{end}_{level}" for end, side in ends.items() for level in ("low", "high")]

@@ -75,12 +75,13 @@ def eligible_readings(reads: DataFrame, history: DataFrame, period: Period) -> D
     """The single readings of meters that are eligible in the reading's month.
 
     The join goes by day rather than by month, which spreads a gateway's readings over many more tasks.
+    It is never a broadcast, since Spark's size estimate doesn't see how many days a version has.
     """
     eligible_days = eligible_meter_months(history, period).selectExpr(
         "meter_id", "explode(sequence(unix_date(the_month), unix_date(last_day(the_month)))) AS day"
     )
     dated = reads.where(during("read_at", period.whole_months())).withColumn("day", F.unix_date(day_of("read_at")))
-    return dated.join(eligible_days, ["meter_id", "day"], "left_semi").drop("day")
+    return dated.join(eligible_days.hint("merge"), ["meter_id", "day"], "left_semi").drop("day")
 
 
 def latest_readings(reads: DataFrame) -> DataFrame:

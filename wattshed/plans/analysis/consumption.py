@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import day_count, months_touched
-from wattshed.functions.energy import KWH, kwh_or_zero, ratio, total_kwh
+from wattshed.functions.energy import KWH, ratio, total_kwh
 from wattshed.operators import billing, cells, meters
 from wattshed.operators.containment import RegionIndex
 from wattshed.period import REPORTING_YEAR, Period, month_after
@@ -68,17 +68,12 @@ def consumption_year_on_year(spark: SparkSession, source: Source, *, period: Per
     A month without bills counts as 0. The change is null unless the earlier month is positive.
     """
     periods = [Period.of_months(month_after(period.from_date, -12), 12), period]
-    calendar = F.lit([month for year in periods for month in year.months()])
+    months = [month for year in periods for month in year.months()]
     by_month = Window.partitionBy("region_id").orderBy("the_month")
     kwh, prior = F.col("kwh"), F.col("prior_year_kwh")
     return (
-        multi_year_consumption(spark, source, periods=periods)
-        .groupBy("region_id", "the_month")
-        .agg(total_kwh("kwh").alias("kwh"))
-        .groupBy("region_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(the_month, kwh))) AS series"))
-        .withColumn("the_month", F.explode(calendar))
-        .select("region_id", "the_month", kwh_or_zero(F.expr("series[the_month]")).alias("kwh"))
+        cells.monthly_series(multi_year_consumption(spark, source, periods=periods), months)
+        .drop("billed")
         .withColumn("prior_year_kwh", F.lag(kwh, 12).over(by_month))
         .withColumn("change_ratio", F.when(prior > 0, ratio(kwh - prior, prior)))
         .withColumn("rolling_12_kwh", F.sum(kwh).over(by_month.rowsBetween(-11, 0)).cast(KWH))
@@ -122,7 +117,9 @@ def consumption_by_monthly_class(spark: SparkSession, source: Source, *, period:
         billing.combine_months(billing.billing_months(tables.billing_lines, period))
         .withColumn("year_claim", F.min("claim").over(Window.partitionBy("meter_id")))
         .where("consumed")
-        .selectExpr("*", "stack(2, true, claim.tariff, false, year_claim.tariff) AS (monthly, tariff)")
+        .selectExpr("*", "stack(2, true, claim, false, year_claim) AS (monthly, chosen)")
+        .where("chosen IS NOT NULL")
+        .select("meter_id", "the_month", "kwh", "monthly", "chosen.tariff")
     )
     monthly, energy = F.col("monthly"), F.col("kwh") * F.col("copies")
     return (
@@ -141,9 +138,8 @@ def consumption_at_historic_location(
 ) -> DataFrame:
     """The council report by where the register had each meter on each month's last day, not where it is today."""
     tables = Tables(spark, source)
-    whole = period.whole_months()
     visits = (
-        tables.meter_locations.where((F.col("effective_on") <= whole.to_date) & (F.col("expires_on") >= whole.from_date))
+        tables.meter_locations.where(F.col("expires_on") >= period.from_date)
         .withColumn("the_month", F.explode(months_touched("effective_on", "expires_on", period)))
         .where("last_day(the_month) <= expires_on")
         .groupBy("meter_id", "lat", "lon")

@@ -77,7 +77,8 @@ def solar_before_after(
     of bills.
     """
     tables = Tables(spark, source)
-    installed = tables.meter_history.where(solar.has_solar()).groupBy("meter_id").agg(F.min("valid_from").alias("solar_from"))
+    solar_versions = tables.meter_history.where(solar.has_solar())
+    installed = solar_versions.groupBy("meter_id").agg(F.min("valid_from").alias("solar_from"))
     first, last = F.datediff("start_date", "solar_from"), F.datediff("end_date", "solar_from")
     sides = {"before": (first >= -window_days) & (last < 0), "after": (first >= 0) & (last < window_days)}
 

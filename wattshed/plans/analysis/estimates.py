@@ -11,7 +11,7 @@ from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import new_folder
+from wattshed.storage.workspace import open_store
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 kB.
 HLL_LOG_REGISTERS = 14
@@ -24,7 +24,8 @@ DRAW_BUCKET_BITS = 10
 
 def meter_summaries(spark: SparkSession, store_dir: str) -> ParquetTable:
     """The stored HyperLogLog sketches of billed meters, one per council and month."""
-    return ParquetTable(spark, f"{store_dir}/meter_summaries", "region_id string, meters binary, the_month date", ["the_month"])
+    columns = "region_id string, meters binary, the_month date"
+    return ParquetTable(spark, f"{store_dir}/meter_summaries", columns, ["the_month"])
 
 
 def estimate_customers(summaries: DataFrame, period: Period) -> DataFrame:
@@ -50,13 +51,14 @@ def approx_customer_numbers(
     Monthly meter counts can't be added up, but sketches can be merged for any run of months.
     """
     tables = Tables(spark, source)
-    summaries = meter_summaries(spark, store_dir or new_folder(spark, "customer-numbers"))
+    summaries = meter_summaries(spark, open_store(spark, store_dir, "customer-numbers"))
     # Ids are hashed because the sketch would skip an empty one.
-    summaries.write_partitions(
+    sketches = (
         cells.consumption_entries(shared.billed_dimension(tables, tables.lga, period))
         .groupBy("region_id", "the_month")
         .agg(F.hll_sketch_agg(F.xxhash64("meter_id"), HLL_LOG_REGISTERS).alias("meters"))
     )
+    summaries.replace_partitions(sketches, map(str, period.months()))
     return estimate_customers(summaries.read(), period)
 
 
@@ -104,5 +106,6 @@ def audit_meter_sample(
     return (
         ranking.with_rank(members, stratum, F.shiftright("lot", 64 - DRAW_BUCKET_BITS), ["lot", "meter_id"])
         .where(F.col("rank") <= drawn)
-        .select(*stratum, F.col("rank").alias("draw_no"), "meter_id", size.alias("stratum_size"), (size / drawn).alias("weight"))
+        .withColumn("weight", size / drawn)
+        .selectExpr(*stratum, "rank AS draw_no", "meter_id", "group_size AS stratum_size", "weight")
     )

@@ -93,11 +93,15 @@ def substation_peak_export(spark: SparkSession, source: Source) -> DataFrame:
     )
     supplied = meters.with_substation(meter_slots, tables.meter_locations).withColumn("the_month", month_start("start"))
     keys = ["substation_id", "the_month"]
-    together = supplied.groupBy(*keys, "start").agg(F.sum("wh").alias("wh"), F.count("*").alias("meters"))
+    together = (
+        supplied.groupBy(*keys, F.col("start").alias("peak_start"))
+        .agg(F.sum("wh").alias("peak_wh"), F.count("*").alias("peak_meters"))
+        .selectExpr(*keys, "struct(-peak_wh, peak_start, peak_wh, peak_meters) AS peak")
+    )
     alone = supplied.groupBy(*keys, "meter_id").agg(F.max("wh").alias("own_peak"))
     return (
-        cells.append([together.withColumn("peak", F.struct(-F.col("wh"), "start", "wh", "meters")), alone])
+        cells.append([together, alone])
         .groupBy(*keys)
         .agg(F.min("peak").alias("peak"), F.sum("own_peak").alias("own_peaks_wh"))
-        .selectExpr(*keys, "peak.start AS peak_start", "peak.wh AS peak_wh", "peak.meters AS peak_meters", "own_peaks_wh")
+        .select(*keys, "peak.peak_start", "peak.peak_wh", "peak.peak_meters", "own_peaks_wh")
     )

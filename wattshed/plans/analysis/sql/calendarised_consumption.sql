@@ -4,7 +4,8 @@ WITH spans AS (
            CAST(coalesce(volume, 0) AS DOUBLE) / (end_date - first_day + 1) AS daily_kwh
     FROM consumption_lines
 ), shares AS (
-    SELECT meter_id, the_month, sum(daily_kwh * (least(end_date, month_end) - greatest(first_day, the_month) + 1)) AS kwh
+    SELECT meter_id, the_month,
+           sum(daily_kwh * (least(end_date, month_end) - greatest(first_day, the_month) + 1)) AS kwh
     FROM spans JOIN report_months ON first_day <= month_end AND end_date >= the_month
     GROUP BY meter_id, the_month
 )

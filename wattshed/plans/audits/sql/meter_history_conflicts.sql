@@ -5,7 +5,8 @@ WITH versions AS (
     WINDOW meter AS (PARTITION BY meter_id)
 ), covered AS (
     SELECT meter_id, count(*) FILTER (the_day BETWEEN valid_from AND valid_to) AS version_count,
-           count(DISTINCT (supply_connected, solar_installed)) FILTER (the_day BETWEEN valid_from AND valid_to) AS statuses
+           count(DISTINCT (supply_connected, solar_installed))
+               FILTER (the_day BETWEEN valid_from AND valid_to) AS statuses
     FROM versions JOIN report_days ON the_day BETWEEN known_from AND known_to
     GROUP BY meter_id, the_day
 )

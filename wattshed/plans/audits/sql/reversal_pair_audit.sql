@@ -1,4 +1,6 @@
-WITH lines AS (SELECT DISTINCT line_id, reversal_id, meter_id, CAST(volume AS DECIMAL(27, 3)) AS volume FROM billing_lines)
+WITH lines AS (
+    SELECT DISTINCT line_id, reversal_id, meter_id, CAST(volume AS DECIMAL(27, 3)) AS volume FROM billing_lines
+)
 SELECT r.line_id, r.reversal_id, r.meter_id,
        CASE WHEN p.line_id IS NULL THEN 'missing'
             WHEN r.meter_id IS DISTINCT FROM p.meter_id THEN 'other_meter'

@@ -16,7 +16,9 @@ from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
 from wattshed.storage import files
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import cached, checkpoint, new_folder
+from wattshed.storage.workspace import checkpoint, open_store
+
+REPORT_SCHEMA = f"{cells.SOLAR_SCHEMA}, run_no int"
 
 
 class BackfillRun:
@@ -26,10 +28,11 @@ class BackfillRun:
     of a month is replaced. Every month uses the meter dimension of the whole period.
     """
 
-    def __init__(self, tables: Tables, layer: Layer, period: Period, store_dir: str) -> None:
+    def __init__(self, tables: Tables, layer: Layer, period: Period, store_dir: str | None) -> None:
         self._tables, self._layer, self._period = tables, layer, period
-        self._folder = f"{store_dir}/{layer.name}_solar_{period.stamp}"
-        self.report = ParquetTable(tables.spark, f"{self._folder}/report", f"{cells.SOLAR_SCHEMA}, run_no int", ["the_month"])
+        self.store_dir = open_store(tables.spark, store_dir, "backfill")
+        self._folder = f"{self.store_dir}/{layer.name}_solar_{period.stamp}"
+        self.report = ParquetTable(tables.spark, f"{self._folder}/report", REPORT_SCHEMA, ["the_month"])
         self.run_no = max(self.finished().values(), default=0) + 1
 
     def finished(self) -> dict[date, int]:
@@ -48,8 +51,7 @@ class BackfillRun:
         """Write these months' rows in place of any that they have, reading only the readings that they span."""
         export = shared.export(self._tables, Period(min(months), month_end(max(months))))
         rows = cells.solar_cells(export.where(F.col("the_month").isin(*months)), self._dimension)
-        with cached(rows.withColumn("run_no", F.lit(self.run_no))) as numbered:
-            self.report.replace_partitions(numbered, [month.isoformat() for month in months])
+        self.report.replace_partitions(rows.withColumn("run_no", F.lit(self.run_no)), map(str, months))
 
     def record(self, months: Sequence[date]) -> None:
         """Record written months as finished."""
@@ -74,7 +76,7 @@ def fill_solar_report(
 ) -> DataFrame:
     """Fill in the months that the stored postcode solar report lacks, and return it with each row's ``run_no``."""
     tables = Tables(spark, source)
-    run = BackfillRun(tables, tables.postcode, period, store_dir or new_folder(spark, "backfill"))
+    run = BackfillRun(tables, tables.postcode, period, store_dir)
     run.complete(months_per_step)
     return run.report.read()
 
@@ -93,9 +95,8 @@ def solar_report_backfill(
     before recording it. A second run then has to finish the report from what it finds in storage.
     """
     tables = Tables(spark, source)
-    folder = store_dir or new_folder(spark, "backfill")
-    stopped = BackfillRun(tables, tables.postcode, period, folder)
+    stopped = BackfillRun(tables, tables.postcode, period, store_dir)
     if stopped.run_no == 1:
         stopped.write(period.months()[: months_per_step + 1])
         stopped.record(period.months()[:months_per_step])
-    return fill_solar_report(spark, source, months_per_step=months_per_step, period=period, store_dir=folder)
+    return fill_solar_report(spark, source, months_per_step=months_per_step, period=period, store_dir=stopped.store_dir)

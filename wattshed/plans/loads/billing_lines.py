@@ -11,7 +11,7 @@ from wattshed.functions.rules import first_failed
 from wattshed.operators import cells
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import cached, new_folder
+from wattshed.storage.workspace import cached, open_store
 
 METER_ID_PATTERN = r"\A[0-9A-Z]{10}\z"
 ACCEPTED = "accepted"
@@ -26,8 +26,9 @@ class BillingStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         line = f"{schemas.ddl('billing_lines')}, the_month date"
+        refused_line = f"{line}, line_count bigint, status string"
         self.accepted = ParquetTable(spark, f"{folder}/accepted", line, ["the_month"])
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{line}, line_count bigint, status string", ["status"])
+        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", refused_line, ["status"])
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that aren't stored yet."""
@@ -65,6 +66,6 @@ def validate(lines: DataFrame) -> DataFrame:
 
 def billing_lines_load(spark: SparkSession, source: Source, *, store_dir: str | None = None) -> DataFrame:
     """Load the source's billing lines, and return the stored lines and volume per status and month."""
-    store = BillingStore(spark, store_dir or new_folder(spark, "billing-lines"))
+    store = BillingStore(spark, open_store(spark, store_dir, "billing-lines"))
     store.load(Tables(spark, source).billing_lines)
     return store.summary()

@@ -8,26 +8,27 @@ from pyspark.sql import functions as F
 from wattshed.functions.geometry import area_moments
 from wattshed.sources import Source, Tables, shapefile
 from wattshed.sources.schemas import RINGS
-from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import checkpoint, new_folder
+from wattshed.storage.tables import ParquetTable, folder_name
+from wattshed.storage.workspace import checkpoint, open_store
 
 # Councils go by name and postcodes by code; the attributes' names end in the edition's year.
 REGION_ATTRIBUTES = "^(LGA_NAME|POA_CODE)"
 
 
 class BoundaryStore:
-    """The features of every usable data set, and the data sets that were rejected with their reasons."""
+    """The features of every usable data set, and those that the last load rejected, with their reasons."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        feature = f"dataset string, feature_id bigint, region_id string, rings {RINGS}"
-        self.features = ParquetTable(spark, f"{folder}/features", feature)
+        feature = f"dataset string, feature_id bigint, region_id string, rings {RINGS}, edition string"
+        self.features = ParquetTable(spark, f"{folder}/features", feature, ["edition"])
         self.rejected = ParquetTable(spark, f"{folder}/rejected", "dataset string, problem string")
 
     def load(self, files: DataFrame, attribute_pattern: str = REGION_ATTRIBUTES) -> None:
-        """Make the store hold these downloads, with their coordinates unchanged."""
+        """Store these downloads with their coordinates unchanged. Data sets of other names stay as they are."""
         datasets = checkpoint(shapefile.describe(files))
         self.rejected.replace(datasets.where("problem IS NOT NULL"))
-        self.features.replace(shapefile.read_features(files, datasets, attribute_pattern))
+        features = shapefile.read_features(files, datasets, attribute_pattern)
+        self.features.write_partitions(features.withColumn("edition", folder_name("dataset")))
 
 
 def boundary_shapefile_ingest(
@@ -37,7 +38,7 @@ def boundary_shapefile_ingest(
 
     The numbers of rings and points and the planar centroid let a load be checked against the publisher's.
     """
-    store = BoundaryStore(spark, store_dir or new_folder(spark, "boundaries"))
+    store = BoundaryStore(spark, open_store(spark, store_dir, "boundaries"))
     store.load(shapefile.read_folder(spark, shapefile_dir) if shapefile_dir else Tables(spark, source).boundary_files)
     return (
         store.features.read()

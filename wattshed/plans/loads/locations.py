@@ -13,7 +13,7 @@ from wattshed.operators import meters
 from wattshed.operators.joins import join_salted
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import new_folder
+from wattshed.storage.workspace import open_store
 
 REGISTER_DATE = date(2023, 8, 31)
 
@@ -33,9 +33,10 @@ class LocationStore:
 
     def merge(self, snapshot: DataFrame, as_of: date, updates: DataFrame) -> None:
         """Log the updates and write the register. ``snapshot`` is the register as it stood on ``as_of``."""
-        judged = updates.distinct().withColumns({"reason": refusal(as_of), "received_month": month_start("received_at")})
+        judged = updates.distinct().withColumn("reason", refusal(as_of))
+        usable = judged.where("reason IS NULL").withColumn("received_month", month_start("received_at"))
         self.quarantine.append_new(judged.where("reason IS NOT NULL"), ["update_id"])
-        self.updates.append_new(judged.where("reason IS NULL"), ["update_id"])
+        self.updates.append_new(usable, ["update_id"])
         self.register.replace(apply_updates(snapshot, self.updates.read()))
 
 
@@ -88,6 +89,6 @@ def meter_location_merge(
     ``expires_on`` is returned as text, since many clients cannot hold the year 9999.
     """
     tables = Tables(spark, source)
-    store = LocationStore(spark, store_dir or new_folder(spark, "locations"))
+    store = LocationStore(spark, open_store(spark, store_dir, "locations", as_of=as_of))
     store.merge(tables.meter_locations, as_of, tables.location_updates)
     return store.register.read().withColumn("expires_on", F.col("expires_on").cast("string"))

@@ -12,7 +12,7 @@ from wattshed.functions.clock import local_time, stretch_start
 from wattshed.operators import solar
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.storage.workspace import new_folder
+from wattshed.storage.workspace import open_store
 
 READING = tuple(schemas.COLUMNS["interval_reads"])
 DELIVERY_CUTOFFS = (date(2023, 1, 1), date(2023, 7, 1))
@@ -26,10 +26,10 @@ class ReadingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stretch: str = "month") -> None:
-        reading = schemas.ddl("interval_reads")
+        reading = f"{schemas.ddl('interval_reads')}, stretch date"
         self._stretch = stretch
-        self._readings = MergeTable(spark, f"{folder}/readings", f"{reading}, stretch date", "stretch")
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{reading}, copies bigint, stretch date", ["stretch"])
+        self._readings = MergeTable(spark, f"{folder}/readings", reading, "stretch")
+        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{reading}, copies bigint", ["stretch"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new readings and update corrected ones. The row received last wins, whichever delivery it is in."""
@@ -58,7 +58,7 @@ def interval_reads_upsert(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the source's readings into a store, in the deliveries between ``cutoffs`` of arrival, and return it."""
-    store = ReadingStore(spark, store_dir or new_folder(spark, "readings"), stretch)
+    store = ReadingStore(spark, open_store(spark, store_dir, "readings", stretch=stretch), stretch)
     undelivered = Tables(spark, source).interval_reads
     for cutoff in sorted(cutoffs):
         arrived = F.col("received_at") < local_time(cutoff)

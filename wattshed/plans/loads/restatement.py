@@ -13,7 +13,7 @@ from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.storage.tables import MergeTable
-from wattshed.storage.workspace import checkpoint, new_folder
+from wattshed.storage.workspace import checkpoint, open_store
 
 FIRST_ISSUED_AT = datetime(2023, 7, 8)
 
@@ -67,6 +67,6 @@ def late_bill_restatement(
     )
     billed = billing.fold_months(months, by=["issue"])
     issues = checkpoint(cells.consumption_cells(shared.place(billed, tables, tables.lga), by=["issue"]))
-    report = issued_report(spark, store_dir or new_folder(spark, "restatement"), period)
+    report = issued_report(spark, open_store(spark, store_dir, "restatement"), period)
     restate(report, issues.where("issue = 'first'"))
     return restate(report, issues.where("issue = 'restated'"))

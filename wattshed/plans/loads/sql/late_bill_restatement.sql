@@ -18,7 +18,9 @@ WITH early AS (
     GROUP BY the_month, region_id, customer_class
 )
 SELECT the_month, region_id, customer_class,
-       CASE WHEN old_count IS NULL THEN 'insert' WHEN meter_count IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+       CASE WHEN old_count IS NULL THEN 'insert'
+            WHEN meter_count IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
        old_kwh, kwh AS new_kwh, old_count, meter_count AS new_count
 FROM first_issue FULL JOIN lga_consumption USING (the_month, region_id, customer_class)
 WHERE old_kwh IS DISTINCT FROM kwh OR old_count IS DISTINCT FROM meter_count

@@ -10,10 +10,12 @@ WITH counting AS (
     FROM meter_locations l
     UNION ALL
     SELECT meter_id, substation_id, lat, lon, effective_on, DATE '9999-12-31', 'Y',
-           (SELECT min(u.effective_on) FROM counting u WHERE u.meter_id = m.meter_id AND u.effective_on > m.effective_on)
+           (SELECT min(u.effective_on) FROM counting u
+            WHERE u.meter_id = m.meter_id AND u.effective_on > m.effective_on)
     FROM counting m
     WHERE change_type = 'MOVE'
 )
-SELECT meter_id, substation_id, lat, lon, effective_on, CAST(coalesce(replaced_on - 1, expires_on) AS VARCHAR) AS expires_on,
+SELECT meter_id, substation_id, lat, lon, effective_on,
+       CAST(coalesce(replaced_on - 1, expires_on) AS VARCHAR) AS expires_on,
        CASE WHEN replaced_on IS NULL THEN current_flag ELSE 'N' END AS current_flag
 FROM versions

@@ -58,7 +58,8 @@ def daily_export_estimate(
         .withColumns({"day_sum": F.sum("area_sum").over(the_day), "day_count": F.sum("area_count").over(the_day)})
     )
     network_weather = _others_mean("day", F.lit(1.0), ORDINARY_DAY_WEIGHT)
-    weather = F.when(F.col("area").isNull(), network_weather).otherwise(_others_mean("area", network_weather, NETWORK_WEIGHT))
+    local_weather = _others_mean("area", network_weather, NETWORK_WEIGHT)
+    weather = F.when(F.col("area").isNull(), network_weather).otherwise(local_weather)
     return join_null_safe(judged, skies, ["read_date", "area"]).select(
         "meter_id", "read_date", "actual_kwh", (F.col("usual_kwh") * weather).alias("estimated_kwh")
     )
@@ -81,7 +82,8 @@ def complete_days(tables: Tables, period: Period) -> DataFrame:
 
 def _weather_areas(tables: Tables) -> DataFrame:
     area = F.expr(f"struct(floor(lon * {WEATHER_AREAS_PER_DEGREE}) AS x, floor(lat * {WEATHER_AREAS_PER_DEGREE}) AS y)")
-    return tables.meter_locations.where(meters.is_current() & on_globe()).groupBy("meter_id").agg(F.min(area).alias("area"))
+    located = tables.meter_locations.where(meters.is_current() & on_globe())
+    return located.groupBy("meter_id").agg(F.min(area).alias("area"))
 
 
 def _sun_height() -> Column:
@@ -91,9 +93,8 @@ def _sun_height() -> Column:
 
 def _seasonal_slope(days: DataFrame) -> float:
     """How the logarithm of export follows the sun, comparing each meter only with itself."""
-    per_meter = days.groupBy("meter_id").agg(
-        F.regr_sxy(F.ln("actual_kwh"), _sun_height()).alias("xy"), F.regr_sxx(F.ln("actual_kwh"), _sun_height()).alias("xx")
-    )
+    y, x = F.ln("actual_kwh"), _sun_height()
+    per_meter = days.groupBy("meter_id").agg(F.regr_sxy(y, x).alias("xy"), F.regr_sxx(y, x).alias("xx"))
     # The added 1 pulls the slope to 0 when the days span too little of the year to tell.
     return per_meter.selectExpr("round(sum(xy) / (sum(xx) + 1), 6)").first()[0] or 0.0
 

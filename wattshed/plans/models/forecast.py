@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.energy import kwh_or_zero, total_kwh
-from wattshed.operators import billing
+from wattshed.operators import billing, cells
 from wattshed.period import Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
@@ -32,42 +31,36 @@ def lga_consumption_forecast(
     """
     known_months = len(learn_from.months())
     if known_months < 12 or not 1 <= horizon <= 12:
-        raise ValueError("a forecast needs at least twelve months to learn from and reaches one to twelve months ahead")
+        raise ValueError("a forecast learns from at least twelve months and reaches one to twelve months ahead")
     tables = Tables(spark, source)
     span = Period.of_months(learn_from.from_date, known_months + horizon)
-    series = (
-        billing.monthly_consumption(tables.billing_lines, span)
-        .join(shared.regions(tables, tables.lga), "meter_id")
-        .groupBy("region_id", "the_month")
-        .agg(total_kwh("kwh").alias("kwh"))
-        .groupBy("region_id")
-        .agg(F.min("the_month").alias("since"), F.expr("map_from_entries(collect_list(struct(the_month, kwh))) AS billed"))
-        .where(F.col("since") <= learn_from.to_date)
-        .select("*", F.posexplode(F.lit(span.months())).alias("step", "the_month"))
-        .select(
-            "region_id",
-            "the_month",
-            (known_months - F.col("step")).alias("age"),
-            kwh_or_zero(F.expr("billed[the_month]")).alias("actual_kwh"),
-        )
-        # Everything below reads only ``known``, which is null in the months to be forecast.
-        .withColumn("known", F.expr("if(age > 0, double(actual_kwh), NULL)"))
-        .withColumn("network", F.sum("known").over(Window.partitionBy("the_month")))
-    )
+    consumption = billing.monthly_consumption(tables.billing_lines, span)
+    series = cells.monthly_series(consumption.join(shared.regions(tables, tables.lga), "meter_id"), span.months())
+    forecast = forecast_series(series, first_unknown=span.months()[known_months])
+    return forecast.selectExpr("region_id", "the_month", "kwh AS actual_kwh", "forecast_kwh")
+
+
+def forecast_series(series: DataFrame, first_unknown: date) -> DataFrame:
+    """The months from ``first_unknown`` on, with ``forecast_kwh``, of each region that was billed before then."""
     council = Window.partitionBy("region_id")
     cycle = Window.partitionBy("region_id", F.pmod("age", F.lit(BILLING_CYCLE_MONTHS)))
-    a_year_before = {f"{name}_before": F.lag(name, 12).over(council.orderBy("the_month")) for name in ("known", "network")}
 
     def grown(name: str) -> Column:
-        recent = F.expr(f"if(age <= {RECENT_MONTHS} AND {name} > 0 AND {name}_before > 0, {name} / {name}_before, NULL)")
+        now, before = F.col(name), F.col(f"{name}_before")
+        recent = F.when((F.col("age") <= RECENT_MONTHS) & (now > 0) & (before > 0), F.try_divide(now, before))
         growth = F.coalesce(F.median(recent).over(council), F.lit(1.0))
-        return F.col(f"{name}_before") * F.least(F.greatest(growth, F.lit(GROWTH_LIMITS[0])), F.lit(GROWTH_LIMITS[1]))
+        return before * F.least(F.greatest(growth, F.lit(GROWTH_LIMITS[0])), F.lit(GROWTH_LIMITS[1]))
 
-    usual_share = F.median(F.expr("if(age <= 12 AND network > 0, known / network, NULL)")).over(cycle)
+    usual_share = F.median(F.expr("if(age <= 12 AND network > 0, try_divide(known, network), NULL)")).over(cycle)
     estimates = F.array("known_before", grown("known"), F.coalesce(usual_share * grown("network"), "known_before"))
     return (
-        series.withColumns(a_year_before)
+        series.withColumn("age", F.months_between(F.lit(first_unknown), "the_month").cast("int"))
+        # The estimates read only ``known``, which is null in the months to be forecast.
+        .withColumn("known", F.expr("if(age > 0, double(kwh), NULL)"))
+        .withColumn("network", F.expr("double(sum(if(age > 0, kwh, NULL)) OVER (PARTITION BY the_month))"))
+        .withColumn("known_before", F.lag("known", 12).over(council.orderBy("the_month")))
+        .withColumn("network_before", F.lag("network", 12).over(council.orderBy("the_month")))
+        .withColumn("has_history", F.max(F.expr("billed AND age > 0")).over(council))
         .withColumn("forecast_kwh", F.greatest(F.sort_array(estimates)[1], F.lit(0.0)))
-        .where("age <= 0")
-        .select("region_id", "the_month", "actual_kwh", "forecast_kwh")
+        .where("has_history AND age <= 0")
     )

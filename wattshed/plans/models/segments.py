@@ -33,5 +33,6 @@ def seasonal_usage_segments(
     mean_shape = F.array(*[F.expr(f"avg(shape[{month}])") for month in range(len(period.months()))])
     # One row per segment.
     means = F.broadcast(grouped.groupBy("segment").agg(mean_shape.alias("mean")))
-    distance = "sqrt(aggregate(zip_with(shape, mean, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d)) AS distance"
-    return grouped.join(means, "segment").selectExpr("meter_id", "annual_kwh", "segment", distance)
+    squares = "aggregate(zip_with(shape, mean, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
+    measured = grouped.join(means, "segment").withColumn("distance", F.sqrt(F.expr(squares)))
+    return measured.select("meter_id", "annual_kwh", "segment", "distance")

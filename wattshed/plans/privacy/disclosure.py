@@ -31,11 +31,16 @@ def dominated_report_cells(
     keys = list(cells.CONSUMPTION_KEYS)
     entries = cells.consumption_entries(checkpoint(shared.billed_dimension(tables, tables.lga, period)))
     weighed = entries.select(*keys, "copies", kwh_or_zero(F.abs("kwh") * F.col("copies")).alias("weight"))
-    top_two = ranking.first_rows(weighed, keys, [F.desc("weight")], 2).groupBy(*keys).agg(total_kwh("weight").alias("top"))
+    heaviest = ranking.first_rows(weighed, keys, [F.desc("weight")], 2)
+    top_two = heaviest.groupBy(*keys).agg(total_kwh("weight").alias("top"))
     top, whole = F.col("top"), F.col("whole")
     return (
         weighed.groupBy(*keys)
-        .agg(F.sum("copies").alias("meter_count"), F.count("*").alias("distinct_meters"), total_kwh("weight").alias("whole"))
+        .agg(
+            F.sum("copies").alias("meter_count"),
+            F.count("*").alias("distinct_meters"),
+            total_kwh("weight").alias("whole"),
+        )
         .where(F.col("meter_count") >= threshold)
         .join(top_two, keys)
         .where((F.col("distinct_meters") < threshold) | (top > whole * max_share))
@@ -76,6 +81,7 @@ def cross_layer_disclosure(
         .withColumns({"lga_meters": size_of("lga_name"), "postcode_meters": size_of("postcode")})
         .withColumn("exposed_meters", F.expr("abs(lga_meters - postcode_meters)"))
         .dropna(subset=["lga_name", "postcode"])
-        .where(F.expr("common = least(lga_meters, postcode_meters)") & F.col("exposed_meters").between(1, threshold - 1))
+        .where("common = least(lga_meters, postcode_meters)")
+        .where(F.col("exposed_meters").between(1, threshold - 1))
         .drop("common")
     )

@@ -61,30 +61,33 @@ def pool_with_neighbours(features: DataFrame, counts: DataFrame, threshold: int)
     pick, so the steps are few. A group goes by its lowest region id. Only one without neighbours can
     stay below the threshold.
     """
-    numbered = features.dropna(subset=["region_id", "rings"]).withColumn(
-        "feature_id", F.min("feature_id").over(Window.partitionBy("region_id"))
-    )
-    borders = checkpoint(shared_borders(numbered).selectExpr("stack(2, feature_a, feature_b, feature_b, feature_a) AS (a, b)"))
-    members = checkpoint(
-        numbered.selectExpr("region_id", "feature_id AS node")
-        .distinct()
-        .join(counts, "region_id", "left")
-        .fillna({"meter_count": 0})
-    )
-    groups = members.selectExpr("node", "meter_count AS group_meters", "region_id AS group_id")
-    while True:
-        picks = checkpoint(
-            borders.join(groups.where(F.col("group_meters") < threshold).selectExpr("node AS a"), "a")
-            .join(groups.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min_by("b", F.struct("group_meters", "group_id")).alias("b"))
-        )
-        if picks.isEmpty():
-            break
-        merged = connected_components(picks)
-        members = checkpoint(relabel(members, "node", merged))
-        borders = checkpoint(relabel(relabel(borders, "a", merged), "b", merged).where("a <> b"))
-        groups = members.groupBy("node").agg(F.sum("meter_count").alias("group_meters"), F.min("region_id").alias("group_id"))
-    return members.join(groups, "node").select(
-        "region_id", "meter_count", "group_id", "group_meters", (F.col("group_meters") < threshold).alias("below_threshold")
+    # The features of one region become one node of a graph, under the lowest of their numbers.
+    node = F.min("feature_id").over(Window.partitionBy("region_id"))
+    regions = features.dropna(subset=["region_id", "rings"]).withColumn("feature_id", node)
+    both_ways = "stack(2, feature_a, feature_b, feature_b, feature_a) AS (a, b)"
+    borders = checkpoint(shared_borders(regions).selectExpr(both_ways))
+    alone = regions.selectExpr("region_id", "feature_id AS node", "feature_id AS group").distinct()
+    members = _with_groups(alone.join(counts, "region_id", "left").fillna({"meter_count": 0}))
+    while not (picks := checkpoint(_picks(members, borders, threshold))).isEmpty():
+        members = _with_groups(relabel(members, "group", connected_components(picks)))
+    flagged = members.withColumn("below_threshold", F.col("group_meters") < threshold)
+    return flagged.select("region_id", "meter_count", "group_id", "group_meters", "below_threshold")
+
+
+def _with_groups(members: DataFrame) -> DataFrame:
+    group = Window.partitionBy("group")
+    totals = {"group_id": F.min("region_id").over(group), "group_meters": F.sum("meter_count").over(group)}
+    return checkpoint(members.withColumns(totals))
+
+
+def _picks(members: DataFrame, borders: DataFrame, threshold: int) -> DataFrame:
+    """(a, b): each small group that has neighbours, and the one that it picks."""
+    picking = members.where(F.col("group_meters") < threshold).selectExpr("node AS a", "group AS picker")
+    return (
+        borders.join(picking, "a")
+        .join(members.withColumnRenamed("node", "b"), "b")
+        .where("picker <> group")
+        .groupBy("picker")
+        .agg(F.min_by("group", F.struct("group_meters", "group_id")))
+        .toDF("a", "b")
     )

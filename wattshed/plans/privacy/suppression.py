@@ -80,5 +80,9 @@ def report_figures(pieces: DataFrame) -> DataFrame:
         .withColumn("region_id", F.expr("explode(array(region_id, NULL))"))
         .withColumn("customer_class", F.expr("explode(array_distinct(array(customer_class, NULL)))"))
         .groupBy(*FIGURE)
-        .agg(total_kwh("kwh").alias("kwh"), F.sum("meter_count").alias("meter_count"), F.collect_list("piece").alias("pieces"))
+        .agg(
+            total_kwh("kwh").alias("kwh"),
+            F.sum("meter_count").alias("meter_count"),
+            F.collect_list("piece").alias("pieces"),
+        )
     )

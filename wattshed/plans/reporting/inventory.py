@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
@@ -11,6 +11,7 @@ from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.storage.csv_reports import CSV_OPTIONS
+from wattshed.storage.tables import folder_name
 from wattshed.storage.workspace import checkpoint, new_folder
 
 
@@ -46,9 +47,3 @@ def council_annual_inventory(
     folders = inventory.withColumn("council", folder_name("region_id")).write.partitionBy("council")
     folders.mode("overwrite").options(**CSV_OPTIONS, partitionOverwriteMode="static").csv(path)
     return inventory
-
-
-def folder_name(region: str) -> Column:
-    """A name that any file system takes. Its hash keeps apart regions that differ only in case or accents."""
-    readable = F.left(F.regexp_replace(region, "[^A-Za-z0-9]+", "-"), F.lit(60))
-    return F.concat_ws("-", readable, F.left(F.sha2(region, 256), F.lit(12)))

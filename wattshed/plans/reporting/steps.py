@@ -184,7 +184,8 @@ def sort_report(spark: SparkSession, source: Source, *, period: Period = REPORTI
 
 def fn_tariff_code(spark: SparkSession, source: Source) -> DataFrame:
     """The tariff code that is read from each billing line's block."""
-    return Tables(spark, source).billing_lines.select("line_id", "tariff_block", tariff_code("tariff_block").alias("tariff"))
+    lines = Tables(spark, source).billing_lines
+    return lines.select("line_id", "tariff_block", tariff_code("tariff_block").alias("tariff"))
 
 
 def fn_month_start(spark: SparkSession, source: Source) -> DataFrame:

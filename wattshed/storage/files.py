@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path, or only an empty folder."""
+    system, location = _resolve(spark, path)
+    return not system.exists(location) or len(system.listStatus(location)) == 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -9,11 +9,13 @@ from wattshed.functions.clock import SLOT_MINUTES, slot_start, stretch_start
 from wattshed.operators import meters, solar
 from wattshed.sources import Source, Tables
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.storage.workspace import cached, new_folder
+from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed, write_once
 
 ALERT_KEYS = ("substation_id", "hour_start")
-HOUR_SCHEMA = "substation_id bigint, hour_start timestamp_ntz, total_wh bigint, reading_count bigint, max_wh bigint, stretch date"
+HOUR_SCHEMA = (
+    "substation_id bigint, hour_start timestamp_ntz, total_wh bigint, reading_count bigint, max_wh bigint, stretch date"
+)
 
 
 class ExportAlerts:
@@ -24,9 +26,9 @@ class ExportAlerts:
     """
 
     def __init__(self, tables: Tables, folder: str, limit_wh: int = 10_000, stretch: str = "month") -> None:
-        spark = tables.spark
+        spark, current = tables.spark, tables.meter_locations.where(meters.is_current())
         self._limit_wh, self._stretch = limit_wh, stretch
-        self._locations = write_once(spark, f"{folder}/locations", lambda: tables.meter_locations.where(meters.is_current()))
+        self._locations = write_once(spark, f"{folder}/locations", lambda: current)
         self._sums = ParquetTable(spark, f"{folder}/sums", f"{HOUR_SCHEMA}, batch_id bigint", ["stretch", "batch_id"])
         self._alerts = MergeTable(spark, f"{folder}/alerts", HOUR_SCHEMA, "stretch")
 
@@ -53,9 +55,10 @@ class ExportAlerts:
         """Readings are summed per meter and half-hour before they are joined, which shrinks a gateway's rows."""
         slots = (
             reads.where(solar.is_exporting())
-            .select("meter_id", slot_start("read_at").alias("slot"), "export_wh")
+            .withColumn("slot", slot_start("read_at"))
+            .selectExpr("meter_id", "slot", "export_wh AS total_wh", "1 AS reading_count", "export_wh AS max_wh")
             .groupBy("meter_id", "slot")
-            .agg(F.sum("export_wh").alias("total_wh"), F.count("*").alias("reading_count"), F.max("export_wh").alias("max_wh"))
+            .agg(*_totals())
         )
         return (
             meters.with_substation(slots, self._locations)
@@ -76,11 +79,13 @@ def stream_substation_export_alerts(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored export alerts up to date with a stream of readings, and return them."""
-    tables, folder = Tables(spark, source), store_dir or new_folder(spark, "export-alerts")
+    tables = Tables(spark, source)
+    folder = open_store(spark, store_dir, "export-alerts", limit_wh=limit_wh, stretch=stretch)
     alerts = ExportAlerts(tables, folder, limit_wh, stretch)
     catch_up(feed(tables, "interval_reads", folder, landing_dir), alerts.apply, folder)
     return alerts.read()
 
 
 def _totals() -> list[Column]:
-    return [F.sum("total_wh").alias("total_wh"), F.sum("reading_count").alias("reading_count"), F.max("max_wh").alias("max_wh")]
+    combined_by = {"total_wh": F.sum, "reading_count": F.sum, "max_wh": F.max}
+    return [combine(name).alias(name) for name, combine in combined_by.items()]

@@ -9,7 +9,7 @@ from wattshed.functions.clock import minutes, stretch_start
 from wattshed.operators import solar
 from wattshed.sources import Source, Tables
 from wattshed.storage.tables import MergeTable
-from wattshed.storage.workspace import cached, new_folder
+from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed
 
 RUN_SCHEMA = "meter_id string, run_start timestamp_ntz, run_end timestamp_ntz, reading_count bigint, total_wh bigint"
@@ -52,14 +52,15 @@ class ExportRuns:
     def read(self) -> DataFrame:
         """All runs. Only those within a gap of the end of a stretch are shuffled to be joined up."""
         stored, gap = self._runs.read().drop("stretch"), minutes(self._max_gap_minutes)
-        whole = stretch_start(F.col("run_start") - gap, self._stretch) == stretch_start(F.col("run_end") + gap, self._stretch)
+        earliest, latest = F.col("run_start") - gap, F.col("run_end") + gap
+        whole = stretch_start(earliest, self._stretch) == stretch_start(latest, self._stretch)
         return stored.where(whole).unionByName(self._join_up(stored.where(~whole)))
 
     def _join_up(self, runs: DataFrame, *within: str) -> DataFrame:
         in_order = Window.partitionBy("meter_id", *within).orderBy("run_start")
-        reach = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + minutes(self._max_gap_minutes)
+        ended = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            runs.withColumn("after_gap", F.col("run_start") > reach)
+            runs.withColumn("after_gap", F.col("run_start") > ended + minutes(self._max_gap_minutes))
             .withColumn("run_no", F.count_if("after_gap").over(in_order))
             .groupBy("meter_id", *within, "run_no")
             .agg(
@@ -82,7 +83,7 @@ def stream_export_runs(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring each meter's stored runs of export up to date with a stream of readings, and return them."""
-    folder = store_dir or new_folder(spark, "export-runs")
+    folder = open_store(spark, store_dir, "export-runs", max_gap_minutes=max_gap_minutes, stretch=stretch)
     runs = ExportRuns(spark, folder, max_gap_minutes, stretch)
     catch_up(feed(Tables(spark, source), "interval_reads", folder, landing_dir), runs.apply, folder)
     return runs.read()

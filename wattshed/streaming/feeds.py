@@ -34,7 +34,8 @@ def feed(tables: Tables, table: str, store_dir: str, landing_dir: str | None = N
     if folder is None or len(rows.inputFiles()) < REPLAY_BATCHES:
         folder = f"{store_dir}/replay"
         parts = max(REPLAY_BATCHES, tables.spark.sparkContext.defaultParallelism)
-        rows = write_once(tables.spark, folder, lambda: tables.read(table).repartitionByRange(parts, ARRIVAL[table]))
+        by_arrival = rows.repartitionByRange(parts, ARRIVAL[table], *rows.columns)
+        rows = write_once(tables.spark, folder, lambda: by_arrival)
     return file_stream(tables.spark, table, folder, math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES))
 
 

@@ -9,7 +9,7 @@ from wattshed.functions.clock import day_of, minutes, stretch_start
 from wattshed.functions.rules import first_failed
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import new_folder
+from wattshed.storage.workspace import open_store
 from wattshed.streaming.feeds import catch_up, feed
 
 ON_TIME = "on_time"
@@ -58,7 +58,7 @@ def stream_reads_ingest(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Land a stream of readings without its resent rows, and return what is stored per route and day of arrival."""
-    folder = store_dir or new_folder(spark, "reading-inbox")
+    folder = open_store(spark, store_dir, "reading-inbox", late_after_hours=late_after_hours, stretch=stretch)
     inbox = ReadingInbox(spark, folder, late_after_hours, stretch)
     catch_up(feed(Tables(spark, source), "interval_reads", folder, landing_dir), inbox.apply, folder)
     return inbox.summary()

@@ -9,7 +9,7 @@ from wattshed.operators import meters
 from wattshed.operators.containment import RegionIndex
 from wattshed.sources import Source, Tables
 from wattshed.storage.tables import MergeTable
-from wattshed.storage.workspace import cached, new_folder
+from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed
 
 REGIONS_SCHEMA = "meter_id string, update_id bigint, effective_on date, lga_name string, postcode string"
@@ -60,10 +60,16 @@ class MeterRegions:
 
 
 def stream_meter_regions(
-    spark: SparkSession, source: Source, *, buckets: int = 8, landing_dir: str | None = None, store_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    buckets: int = 8,
+    landing_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored regions of meters up to date with a stream of location changes, and return them."""
-    tables, folder = Tables(spark, source), store_dir or new_folder(spark, "meter-regions")
+    tables = Tables(spark, source)
+    folder = open_store(spark, store_dir, "meter-regions", buckets=buckets)
     regions = MeterRegions(tables, folder, buckets)
     catch_up(deciding_updates(feed(tables, "location_updates", folder, landing_dir)), regions.apply, folder)
     return regions.read()

@@ -13,9 +13,11 @@ from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.storage.workspace import cached, new_folder
+from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed, write_once
 
+LEDGER_SCHEMA = f"{billing.MONTHS_SCHEMA}, batch_id bigint"
+
 
 class LiveConsumptionReport:
     """The consumption report over the billing lines seen so far.
@@ -30,19 +32,21 @@ class LiveConsumptionReport:
         self._period = period
         self._classes = write_once(spark, f"{folder}/classes", lambda: tables.tariff_classes)
         self._regions = write_once(spark, f"{folder}/regions", lambda: shared.regions(tables, layer))
-        self._ledger = ParquetTable(spark, f"{folder}/ledger", f"{billing.MONTHS_SCHEMA}, batch_id bigint", ["batch_id"])
+        self._ledger = ParquetTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, ["batch_id"])
         self.report = MergeTable(spark, f"{folder}/report", cells.CONSUMPTION_SCHEMA, "the_month")
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Insert, update and delete the cells that a batch of lines changes."""
-        self._ledger.write_partitions(billing.billing_months(lines, self._period).withColumn("batch_id", F.lit(batch_id)))
+        arrived = billing.billing_months(lines, self._period)
+        self._ledger.write_partitions(arrived.withColumn("batch_id", F.lit(batch_id)))
         before_and_after = (
             self._ledger.read()
             .join(self._ledger.read([str(batch_id)]).select("meter_id"), "meter_id", "left_semi")
             .withColumn("sign", F.expr(f"explode(if(batch_id < {batch_id}, array(-1, 1), array(1)))"))
         )
         billed = billing.fold_months(before_and_after, by=["sign"])
-        signed = meters.meter_dimension(billed, self._classes, self._regions).withColumn("copies", F.expr("copies * sign"))
+        placed = meters.meter_dimension(billed, self._classes, self._regions)
+        signed = placed.withColumn("copies", F.expr("copies * sign"))
         with cached(cells.consumption_cells(signed).where("kwh <> 0 OR meter_count <> 0")) as changes:
             self.report.merge(changes, partial(cells.add_changes, energy="kwh"), f"batch-{batch_id}")
 
@@ -55,9 +59,9 @@ class LiveSolarReport:
 
     def __init__(self, tables: Tables, layer: Layer, period: Period, folder: str) -> None:
         def eligible_and_placed() -> DataFrame:
-            eligible = solar.eligible_meter_months(tables.meter_history, period)
-            placed = shared.dimension(tables, layer, period).groupBy("meter_id")
-            return eligible.join(placed.agg(F.collect_list(F.struct("region_id", "copies")).alias("places")), "meter_id")
+            places = F.expr("collect_list(struct(region_id, copies)) AS places")
+            placed = shared.dimension(tables, layer, period).groupBy("meter_id").agg(places)
+            return solar.eligible_meter_months(tables.meter_history, period).join(placed, "meter_id")
 
         spark = tables.spark
         self._period = period
@@ -70,14 +74,11 @@ class LiveSolarReport:
 
         Meters are recorded as counted only after the report has them, so a replay finds the same changes.
         """
-        export = (
-            solar.metered_export(reads, self._period)
-            .join(self._reportable, solar.METER_MONTH)
-            .join(self._counted.read().withColumn("counted", F.lit(True)), solar.METER_MONTH, "left")
-        )
-        with cached(export):
+        with cached(solar.metered_export(reads, self._period).join(self._reportable, solar.METER_MONTH)) as export:
+            counted = self._counted.read(self._counted.partitions_of(export)).withColumn("counted", F.lit(True))
+            entries = export.join(counted, solar.METER_MONTH, "left")
             changes = (
-                export.select("*", F.inline("places"))
+                entries.select("*", F.inline("places"))
                 .groupBy(*cells.SOLAR_KEYS)
                 .agg(
                     total_kwh(F.expr("solar_kwh_export * copies")).alias("solar_kwh_export"),
@@ -85,7 +86,7 @@ class LiveSolarReport:
                 )
             )
             self.report.merge(changes, partial(cells.add_changes, energy="solar_kwh_export"), f"batch-{batch_id}")
-            self._counted.append(export.where("counted IS NULL"))
+            self._counted.append(entries.where("counted IS NULL"))
 
 
 def stream_lga_consumption(
@@ -97,7 +98,8 @@ def stream_lga_consumption(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored council consumption report up to date with a stream of billing lines, and return it."""
-    tables, folder = Tables(spark, source), store_dir or new_folder(spark, "live-consumption")
+    tables = Tables(spark, source)
+    folder = open_store(spark, store_dir, "live-consumption", period=period)
     live = LiveConsumptionReport(tables, tables.lga, period, folder)
     catch_up(feed(tables, "billing_lines", folder, landing_dir), live.apply, folder)
     return live.report.read()
@@ -112,7 +114,8 @@ def stream_lga_solar_export(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored council solar report up to date with a stream of readings, and return it."""
-    tables, folder = Tables(spark, source), store_dir or new_folder(spark, "live-solar")
+    tables = Tables(spark, source)
+    folder = open_store(spark, store_dir, "live-solar", period=period)
     live = LiveSolarReport(tables, tables.lga, period, folder)
     catch_up(feed(tables, "interval_reads", folder, landing_dir), live.apply, folder)
     return live.report.read()
