@@ -40,29 +40,12 @@ def daily_export_estimate(
     """
     tables = Tables(spark, source)
     days = checkpoint(complete_days(tables, period).join(_weather_areas(tables), "meter_id", "left"))
-    learning = (F.col("read_date") < test_from) & (F.col("actual_kwh") > 0)
-    season = F.exp(_seasonal_slope(days.where(learning)) * _sun_height())
-    meter = Window.partitionBy("meter_id")
-    size = F.coalesce(F.median(F.when(learning, F.col("actual_kwh") / season)).over(meter), F.lit(0.0))
-    # As a decimal, a meter's own day can be taken out of a sum again without a trace.
-    brightness = f"CAST(least(actual_kwh / usual_kwh, {BRIGHTEST_DAY}) AS decimal(8,6))"
-    judged = checkpoint(
-        days.withColumns({"usual_kwh": size * season, "first_day": F.min("read_date").over(meter)})
-        .where((F.col("first_day") < test_from) & (F.col("read_date") >= test_from))
-        .withColumn("brightness", F.expr(f"if(actual_kwh > 0 AND usual_kwh > 0, {brightness}, NULL)"))
-    )
-    the_day = Window.partitionBy("read_date")
-    skies = (
-        judged.groupBy("read_date", "area")
-        .agg(F.sum("brightness").alias("area_sum"), F.count("brightness").alias("area_count"))
-        .withColumns({"day_sum": F.sum("area_sum").over(the_day), "day_count": F.sum("area_count").over(the_day)})
-    )
-    network_weather = _others_mean("day", F.lit(1.0), ORDINARY_DAY_WEIGHT)
-    local_weather = _others_mean("area", network_weather, NETWORK_WEIGHT)
-    weather = F.when(F.col("area").isNull(), network_weather).otherwise(local_weather)
-    return join_null_safe(judged, skies, ["read_date", "area"]).select(
-        "meter_id", "read_date", "actual_kwh", (F.col("usual_kwh") * weather).alias("estimated_kwh")
-    )
+    earlier = days.where(F.col("read_date") < test_from)
+    season = F.exp(_seasonal_slope(earlier) * _sun_height())
+    # A meter that was seen on a few dull days looks small, so sizes are learned again once the weather is known.
+    sizes = _system_sizes(_with_weather(earlier, _system_sizes(earlier, season), season), season * F.col("weather"))
+    later = _with_weather(days.where(F.col("read_date") >= test_from), sizes, season)
+    return later.selectExpr("meter_id", "read_date", "actual_kwh", "usual_kwh * weather AS estimated_kwh")
 
 
 def complete_days(tables: Tables, period: Period) -> DataFrame:
@@ -99,6 +82,32 @@ def _seasonal_slope(days: DataFrame) -> float:
     return per_meter.selectExpr("round(sum(xy) / (sum(xx) + 1), 6)").first()[0] or 0.0
 
 
+def _system_sizes(days: DataFrame, conditions: Column) -> DataFrame:
+    """(meter_id, size): the median of its exporting days' kWh per unit of ``conditions``; 0 if it never exported."""
+    per_unit = F.when(F.col("actual_kwh") > 0, F.col("actual_kwh") / conditions)
+    return days.groupBy("meter_id").agg(F.coalesce(F.median(per_unit), F.lit(0.0)).alias("size"))
+
+
+def _with_weather(days: DataFrame, sizes: DataFrame, season: Column) -> DataFrame:
+    """The days of meters with a size, with their ``usual_kwh`` and the ``weather`` by all other meters."""
+    # As a decimal, a meter's own day can be taken out of a sum again without a trace.
+    brightness = f"CAST(least(actual_kwh / usual_kwh, {BRIGHTEST_DAY}) AS decimal(8,6))"
+    judged = checkpoint(
+        days.join(sizes, "meter_id")
+        .withColumn("usual_kwh", F.col("size") * season)
+        .withColumn("brightness", F.expr(f"if(actual_kwh > 0 AND usual_kwh > 0, {brightness}, NULL)"))
+    )
+    the_day = Window.partitionBy("read_date")
+    skies = (
+        judged.groupBy("read_date", "area")
+        .agg(F.sum("brightness").alias("area_sum"), F.count("brightness").alias("area_count"))
+        .withColumns({"day_sum": F.sum("area_sum").over(the_day), "day_count": F.sum("area_count").over(the_day)})
+    )
+    overall = _others_mean("day", F.lit(1.0), ORDINARY_DAY_WEIGHT)
+    weather = F.when(F.col("area").isNull(), overall).otherwise(_others_mean("area", overall, NETWORK_WEIGHT))
+    return join_null_safe(judged, skies, ["read_date", "area"]).withColumn("weather", weather)
+
+
 def _others_mean(group: str, prior: Column, prior_weight: float) -> Column:
     """The mean brightness of the group's other meters, drawn towards ``prior`` when they are few."""
     total = F.expr(f"double(coalesce({group}_sum, 0) - coalesce(brightness, 0))")
