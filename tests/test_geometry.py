@@ -53,6 +53,33 @@ def test_containment_matches_brute_force(spark, source, seed, arrange, edge_limi
     assert_same_rows(rows(located.select("meter_id", "region_id")), expected)
 
 
+def test_a_crowded_point_is_split_over_tasks_when_the_layer_is_not_broadcast(spark, source, settings, capsys):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    mostly_one_place = [f"if(id % 100 = 0, 3D, 1D) AS {axis}" for axis in ("lon", "lat")]
+    points = spark.range(0, 30_000, numPartitions=8).selectExpr("id", *mostly_one_place)
+    located = RegionIndex.build(Tables(spark, source()).lga.features, edge_limit=0).locate(points)
+    assert [row.region_id for row in located.collect()] == ["West"] * 30_000
+    located.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_coast_of_many_vertices_leaves_few_edges_to_test_per_point(spark, source):
+    steps = 2**18
+    coast = [(step % 2 / 4, step / steps) for step in range(steps + 1)]
+    meters = [location("in a bay", 0.125, 1 / steps), location("on a cape", 0.125, 2 / steps)]
+    layer = features(("Coast", [[*coast, (1, 1), (1, 0), coast[0]]]))
+    tables = Tables(spark, source(meter_locations=meters, lga_boundaries=layer))
+    index = RegionIndex.build(tables.lga.features).stored()
+    assert rows(index.locate(tables.meter_locations, "inner").select("meter_id")) == [("on a cape",)]
+    assert index.cells.selectExpr("max(size(edges))").first()[0] < 12
+
+
 def test_rounding_never_puts_a_point_on_both_sides_of_a_shared_border(spark, source):
     a, b = (144.1, -38.7), (145.3, -37.1)
     halves = features(("north-west", [[a, (144.1, -37.1), b, a]]), ("south-east", [[a, b, (145.3, -38.7), a]]))

@@ -24,7 +24,7 @@ def few(spark):
 def many(spark):
     """A hot key, a hot null key, a hot key of identical rows, a hot key without a partner, and ordinary keys."""
     key = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 3 THEN 1 WHEN 4 THEN -9 ELSE id END AS key"
-    return spark.range(3000).selectExpr(key, "if(id % 5 = 3, 0, id) AS value")
+    return spark.range(12_000).selectExpr(key, "if(id % 5 = 3, 0, id) AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right"])

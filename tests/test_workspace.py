@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from wattshed.storage.workspace import new_folder, shared_folder
+from wattshed.workspace import new_folder, shared_folder
 
 
 def session_without_a_shared_folder(master):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.session import ship_with_tasks
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 ship_with_tasks(__name__)
 

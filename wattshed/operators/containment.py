@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.geometry import eastward_crossings, point
 from wattshed.operators.edges import Grid
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 # An indexed edge takes 48 bytes, so the grid's size bound keeps a broadcast under about 240 MB.
 BROADCAST_EDGE_LIMIT = 1_000_000

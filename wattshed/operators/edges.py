@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.geometry import EDGE, edge_length
 
+# A detailed layer often comes as one file, which is spread out before it is taken apart.
+EDGES_PER_TASK = 200_000
+
 
 def feature_edges(features: DataFrame) -> DataFrame:
     """One row per pair of successive ring points, with (x1, y1, x2, y2) in place of ``rings``."""
@@ -88,6 +91,8 @@ class Grid:
     def strips(self, features: DataFrame, tasks: int | None = None) -> DataFrame:
         """One row per feature and ``band``: the ``edges`` that touch it, reaching from ``west`` to ``east``."""
         strip = [*(name for name in features.columns if name != "rings"), "band"]
+        if self.edge_count > EDGES_PER_TASK:
+            features = features.repartition(math.ceil(self.edge_count / EDGES_PER_TASK), "feature_id")
         bands = F.sequence(self.band(F.col("y1")), self.band(F.col("y2")))
         edges = feature_edges(features).withColumn("band", F.explode(bands))
         if tasks:

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.bits import bit_set
-
 BROADCAST_ROW_LIMIT = 100_000
 HOT_KEYS = 1_000
-SALTS = 64
+ROWS_PER_SALT = 32
+MAX_SALTS = 4_096
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -38,17 +37,19 @@ def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], how: str =
     so it is broadcast. ``how`` is "inner", "left" (keep all of ``few``) or "right" (keep all of ``many``).
     """
     if how != "right":
-        many = many.dropna(subset=list(keys))
-    salted = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(SALTS)))
+        many = many.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     hot = F.broadcast(
-        salted.groupBy(*keys)
-        .agg(F.count("*").alias("rows"), bit_set(F.col("_salt")).alias("_in_use"))
-        .where(F.col("rows") > SALTS)
-        .orderBy(F.desc("rows"), *keys)
+        many.groupBy(*keys)
+        .count()
+        .where(f"count > {ROWS_PER_SALT}")
+        .orderBy(F.desc("count"), *keys)
         .limit(HOT_KEYS)
-        .drop("rows")
+        .selectExpr(*keys, f"int(least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts")
+    )
+    copied = join_null_safe(few, hot, keys, "left").selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
+    spread = join_null_safe(many, hot, keys, "left").selectExpr(
+        *many.columns, f"nvl(pmod(hash({', '.join(many.columns)}), _salts), 0) AS _salt", "true AS _matched"
     )
-    salts = f"if(_in_use IS NULL, array(0), filter(sequence(0, {SALTS - 1}), salt -> bit_get(_in_use, salt) = 1))"
-    copied = join_null_safe(few, hot, keys, "left").selectExpr(*few.columns, f"explode({salts}) AS _salt")
-    spread = join_null_safe(salted, hot, keys, "left").selectExpr(*many.columns, "nvl2(_in_use, _salt, 0) AS _salt")
-    return copied.join(spread, [*keys, "_salt"], how).drop("_salt")
+    # A hot key has partners, so a copy that found none only drew an unused salt.
+    joined = copied.join(spread, [*keys, "_salt"], how).where("_matched OR _salts IS NULL")
+    return joined.drop("_salt", "_salts", "_matched")

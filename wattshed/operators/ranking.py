@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import ratio
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 # Values within about 1/128 of each other share a bucket, so the whole range of doubles has a fixed number of them.
 BUCKETS_PER_LOG = 128

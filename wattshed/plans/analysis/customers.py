@@ -10,7 +10,7 @@ from wattshed.operators import billing, cells, ranking, solar
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 
 def top_consumers_by_lga(

@@ -10,8 +10,8 @@ from wattshed.operators import cells, ranking, solar
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import open_store
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 kB.
 HLL_LOG_REGISTERS = 14

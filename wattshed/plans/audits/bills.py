@@ -10,7 +10,7 @@ from wattshed.functions.rules import first_failed
 from wattshed.operators import billing, intervals
 from wattshed.operators.joins import broadcast_if_small, join_salted
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 BROADCAST_ID_LIMIT = 2_000_000
 

@@ -15,7 +15,7 @@ from wattshed.operators.joins import join_salted
 from wattshed.operators.proximity import border_distances
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 # Distances in degrees that differ by no more than this are equal but for rounding.
 DISTANCE_TOLERANCE = 1e-12

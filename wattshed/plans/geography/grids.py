@@ -16,7 +16,7 @@ from wattshed.operators.joins import join_salted
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 # A cell's number is cell_x * COLUMN_STRIDE + cell_y, so a neighbour's number is a fixed step away.
 COLUMN_STRIDE = 2**32

@@ -12,7 +12,7 @@ from wattshed.operators.edges import shared_borders
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables, shapefile
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 
 def substation_region_map(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,8 +15,9 @@ from wattshed.period import REPORTING_YEAR, Period, month_end
 from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
 from wattshed.storage import files
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import checkpoint, open_store
+from wattshed.workspace import checkpoint
 
 REPORT_SCHEMA = f"{cells.SOLAR_SCHEMA}, run_no int"
 

@@ -10,8 +10,9 @@ from wattshed.functions.energy import total_kwh
 from wattshed.functions.rules import first_failed
 from wattshed.operators import cells
 from wattshed.sources import Source, Tables, schemas
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import cached, open_store
+from wattshed.workspace import cached
 
 METER_ID_PATTERN = r"\A[0-9A-Z]{10}\z"
 ACCEPTED = "accepted"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wattshed.functions.geometry import area_moments
 from wattshed.sources import Source, Tables, shapefile
 from wattshed.sources.schemas import RINGS
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable, folder_name
-from wattshed.storage.workspace import checkpoint, open_store
+from wattshed.workspace import checkpoint
 
 # Councils go by name and postcodes by code; the attributes' names end in the edition's year.
 REGION_ATTRIBUTES = "^(LGA_NAME|POA_CODE)"

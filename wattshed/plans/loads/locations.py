@@ -12,8 +12,8 @@ from wattshed.functions.rules import first_failed
 from wattshed.operators import meters
 from wattshed.operators.joins import join_salted
 from wattshed.sources import Source, Tables, schemas
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import open_store
 
 REGISTER_DATE = date(2023, 8, 31)
 

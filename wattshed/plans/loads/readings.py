@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import local_time, stretch_start
 from wattshed.operators import solar
 from wattshed.sources import Source, Tables, schemas
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.storage.workspace import open_store
 
 READING = tuple(schemas.COLUMNS["interval_reads"])
 DELIVERY_CUTOFFS = (date(2023, 1, 1), date(2023, 7, 1))

@@ -12,8 +12,9 @@ from wattshed.operators import billing, cells
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable
-from wattshed.storage.workspace import checkpoint, open_store
+from wattshed.workspace import checkpoint
 
 FIRST_ISSUED_AT = datetime(2023, 7, 8)
 

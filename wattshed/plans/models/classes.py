@@ -11,7 +11,7 @@ from wattshed.functions.tariffs import SECTORS
 from wattshed.operators import billing, meters
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 # Aggregates over a meter's bills. Logarithms keep a few absurd volumes from deciding anything.
 FEATURES = {

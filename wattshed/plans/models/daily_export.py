@@ -19,7 +19,7 @@ from wattshed.operators import meters, solar
 from wattshed.operators.joins import join_null_safe
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 COMPLETE_DAY_SLOTS = 44
 WEATHER_AREAS_PER_DEGREE = 2

@@ -9,7 +9,7 @@ from wattshed.functions.energy import total_kwh
 from wattshed.operators import billing, kmeans
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 
 def seasonal_usage_segments(

@@ -12,7 +12,7 @@ from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.plans.reporting.runs import write_both
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint, new_folder
+from wattshed.workspace import checkpoint, new_folder
 
 
 def pooled_report_release(

@@ -21,7 +21,7 @@ from wattshed.operators.withholding import PUBLISHED, with_status
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 PIECE = ("customer_class", "councils", "postcodes")
 FIGURE = ("layer", "measure", "the_month", "region_id", "customer_class")

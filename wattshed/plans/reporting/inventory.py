@@ -12,7 +12,7 @@ from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.storage.csv_reports import CSV_OPTIONS
 from wattshed.storage.tables import folder_name
-from wattshed.storage.workspace import checkpoint, new_folder
+from wattshed.workspace import checkpoint, new_folder
 
 
 def council_annual_inventory(

@@ -20,7 +20,7 @@ from wattshed.plans import shared
 from wattshed.plans.reporting import extracts, reports
 from wattshed.sources import Source, Tables, shapefile
 from wattshed.storage import csv_reports
-from wattshed.storage.workspace import new_folder
+from wattshed.workspace import new_folder
 
 # What the location extract's columns are called when it is handed to other systems.
 LOCATION_HEADINGS = {"meter_id": "nmi", "lat": "lat", "lon": "long"}

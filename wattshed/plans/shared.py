@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattshed.operators import billing, cells, meters, solar
 from wattshed.period import Period
 from wattshed.sources import Layer, Tables
-from wattshed.storage.workspace import cached, checkpoint
+from wattshed.workspace import cached, checkpoint
 
 # The edition of the council boundaries that follows the stored one, and the attribute that names its regions.
 NEW_LGA_DATASET = "lga/LGA_2024"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.binary import bytes_at, doubles, integer_at, integers, text_at
 from wattshed.functions.rules import first_failed
 from wattshed.sources.tables import Layer
-from wattshed.storage.workspace import checkpoint
+from wattshed.workspace import checkpoint
 
 REQUIRED_EXTENSIONS = ("shp", "shx", "dbf", "prj")
 # No shape, and polygons: plain, with heights and with measures.

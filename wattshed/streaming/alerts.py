@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import SLOT_MINUTES, slot_start, stretch_start
 from wattshed.operators import meters, solar
 from wattshed.sources import Source, Tables
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed, write_once
+from wattshed.workspace import cached
 
 ALERT_KEYS = ("substation_id", "hour_start")
 HOUR_SCHEMA = (

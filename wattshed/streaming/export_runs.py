@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import minutes, stretch_start
 from wattshed.operators import solar
 from wattshed.sources import Source, Tables
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable
-from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed
+from wattshed.workspace import cached
 
 RUN_SCHEMA = "meter_id string, run_start timestamp_ntz, run_end timestamp_ntz, reading_count bigint, total_wh bigint"
 

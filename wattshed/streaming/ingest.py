@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import day_of, minutes, stretch_start
 from wattshed.functions.rules import first_failed
 from wattshed.sources import Source, Tables, schemas
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable
-from wattshed.storage.workspace import open_store
 from wattshed.streaming.feeds import catch_up, feed
 
 ON_TIME = "on_time"

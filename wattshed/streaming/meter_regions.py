@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattshed.operators import meters
 from wattshed.operators.containment import RegionIndex
 from wattshed.sources import Source, Tables
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable
-from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed
+from wattshed.workspace import cached
 
 REGIONS_SCHEMA = "meter_id string, update_id bigint, effective_on date, lga_name string, postcode string"
 

@@ -12,9 +12,10 @@ from wattshed.operators import billing, cells, meters, solar
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
+from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.storage.workspace import cached, open_store
 from wattshed.streaming.feeds import catch_up, feed, write_once
+from wattshed.workspace import cached
 
 LEDGER_SCHEMA = f"{billing.MONTHS_SCHEMA}, batch_id bigint"
 
