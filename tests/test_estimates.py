@@ -23,7 +23,7 @@ def assert_quantiles_hold(spark, folder):
     regions, values = defaultdict(list), defaultdict(list)
     for meter, region in sql_rows(folder, "meter_councils"):
         regions[meter].append(region)
-    for meter, read_at, wh, _ in sql_rows(folder, "filter_positive_export"):
+    for meter, read_at, wh, _ in sql_rows(folder, "exporting_readings"):
         for region in regions[meter] if read_at else []:
             values[region, read_at.date().replace(day=1)].append(wh)
     result = rows(estimates.approx_export_quantiles(spark, folder))

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import shapefiles
+from tests.support.compare import text_rows
+from tests.support.network import DEFAULTS, line, location, reading, status, write_table
 from wattshed.cli import jobs
 from wattshed.sources.schemas import COLUMNS
 
@@ -57,6 +59,18 @@ def test_the_consumption_report_scans_only_the_period_s_energy_lines_and_only_on
     assert not re.search("line_id|start_date|posted_at", scan)
 
 
+def test_a_report_opens_only_its_own_months_of_partitioned_tables(spark, tmp_path):
+    small = {"meter_locations": [location()], "meter_history": [status()], **DEFAULTS}
+    for table, rows in small.items():
+        write_table(tmp_path / f"{table}.parquet", table, rows)
+    for table, row in {"billing_lines": line(), "interval_reads": reading()}.items():
+        write_table(tmp_path / f"{table}.parquet/the_month=2022-07-01/part.parquet", table, [row])
+        # A file of another year, deliberately corrupted for the test: opening it would fail the job.
+        (tmp_path / f"{table}.parquet/the_month=2021-07-01").mkdir()
+        (tmp_path / f"{table}.parquet/the_month=2021-07-01/part.parquet").write_text("not Parquet")
+    assert text_rows(jobs()["lga_solar_export"](spark, str(tmp_path))) == ["2022-07-01 West 1.000 1"]
+
+
 def test_a_report_is_the_same_when_nothing_is_broadcast_unasked(spark, awkward_dir, settings):
     expected = sorted(jobs()["lga_solar_export"](spark, awkward_dir).collect())
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})

@@ -135,7 +135,9 @@ def test_pooling_keeps_totals_and_flags_a_pool_that_is_still_small(spark):
     ]
 
 
-@pytest.mark.parametrize("job", [extracts.meter_monthly_consumption, extracts.meter_monthly_export, steps.sort_report])
+@pytest.mark.parametrize(
+    "job", [extracts.meter_monthly_consumption, extracts.meter_monthly_export, steps.sorted_lga_consumption]
+)
 def test_extracts_and_reports_come_in_key_order(spark, awkward_dir, job):
     result = job(spark, awkward_dir)
     assert [tuple(row) for row in result.collect()] == rows(result)

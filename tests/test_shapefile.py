@@ -11,7 +11,7 @@ from tests.support.network import box
 from tests.support.shapefiles import METRES, as_rows, read_named_rings, shapefile
 from wattshed.plans.geography.layers import boundary_edition_changes
 from wattshed.plans.loads.boundaries import BoundaryStore, boundary_shapefile_ingest
-from wattshed.plans.reporting.steps import source_boundaries
+from wattshed.plans.reporting.steps import shapefile_vertices
 from wattshed.sources import Tables
 from wattshed.sources.shapefile import ShapefileError, read_layer
 
@@ -101,7 +101,7 @@ def test_the_sample_downloads_match_a_record_by_record_reader(spark, sample_dir)
     postcodes = read_named_rings(files["postcode/POA_2026.shp"], files["postcode/POA_2026.DBF"], "POA_CODE26")
     expected = described("lga/LGA_2024", councils) + described("postcode/POA_2026", postcodes)
     assert_same_rows(rows(boundary_shapefile_ingest(spark, sample_dir)), expected)
-    assert rows(source_boundaries(spark, sample_dir)) == [
+    assert rows(shapefile_vertices(spark, sample_dir)) == [
         (feature_id, name, ring_no, point_no, *point)
         for feature_id, (name, rings) in enumerate(councils, start=1)
         for ring_no, ring in enumerate(rings or [])

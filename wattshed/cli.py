@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wattshed import plans, streaming
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source, save_to = jobs()[options.pop("job")], options.pop("source"), options.pop("save_to")
     try:
         result = job(build_session(), source, **options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         raise SystemExit(f"wattshed: {error}") from error
     if save_to:
         result.write.parquet(save_to)

@@ -114,7 +114,7 @@ def consumption_by_monthly_class(spark: SparkSession, source: Source, *, period:
     """
     tables = Tables(spark, source)
     both_ways = (
-        billing.combine_months(billing.billing_months(tables.billing_lines, period))
+        billing.combine_months(billing.billing_months(tables.lines_for(period), period))
         .withColumn("year_claim", F.min("claim").over(Window.partitionBy("meter_id")))
         .where("consumed")
         .selectExpr("*", "stack(2, true, claim, false, year_claim) AS (monthly, chosen)")
@@ -151,6 +151,6 @@ def consumption_at_historic_location(
         .groupBy("meter_id", "region_id", "months_there")
         .agg(F.count("*").alias("placements"))
     )
-    placed = meters.meter_dimension(billing.billed_meters(tables.billing_lines, period), tables.tariff_classes, regions)
+    placed = meters.meter_dimension(shared.billed_meters(tables, period), tables.tariff_classes, regions)
     entries = cells.consumption_entries(placed).where("array_contains(months_there, the_month)")
     return cells.summarise(entries, cells.CONSUMPTION_KEYS, "kwh")

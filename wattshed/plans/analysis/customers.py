@@ -18,7 +18,7 @@ def top_consumers_by_lga(
 ) -> DataFrame:
     """Each council's largest users, with their share of all its meters' positive consumption."""
     tables = Tables(spark, source)
-    totals = billing.period_consumption(tables.billing_lines, period).where(F.col("kwh") > 0)
+    totals = shared.period_consumption(tables, period).where(F.col("kwh") > 0)
     users = checkpoint(totals.join(shared.regions(tables, tables.lga), "meter_id").drop("placements"))
     council_totals = users.groupBy("region_id").agg(F.sum("kwh").alias("total"))
     return (
@@ -47,20 +47,21 @@ def household_consumption_percentiles(
 
 def tariff_migration(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """How many meters joined, left, kept or changed each tariff since the same period a year earlier."""
-    before = period.year_before()
-    lines = billing.energy_lines(Tables(spark, source).billing_lines).where("meter_id IS NOT NULL")
+    tables = Tables(spark, source)
+
+    def claims_of(year: Period, name: str) -> DataFrame:
+        lines = billing.energy_lines(tables.lines_for(year)).where(billing.ends_in(year)).where("meter_id IS NOT NULL")
+        return billing.tariff_claims(lines, year).withColumnRenamed("claim", name)
+
     movement = """CASE
         WHEN old IS NULL THEN 'joined'
         WHEN new IS NULL THEN 'left'
         WHEN old.tariff <=> new.tariff THEN 'kept'
         ELSE 'changed'
     END AS movement"""
-    claims = cells.append(
-        billing.tariff_claims(lines.where(billing.ends_in(year)), year).withColumnRenamed("claim", name)
-        for name, year in (("old", before), ("new", period))
-    )
     return (
-        claims.groupBy("meter_id")
+        cells.append([claims_of(period.year_before(), "old"), claims_of(period, "new")])
+        .groupBy("meter_id")
         .agg(F.min("old").alias("old"), F.min("new").alias("new"))
         .selectExpr(movement, "old.tariff AS old_tariff", "new.tariff AS new_tariff")
         .groupBy("movement", "old_tariff", "new_tariff")

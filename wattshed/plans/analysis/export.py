@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.bits import bit_set
 from wattshed.functions.clock import during, month_start, slot_of_day, slot_start
 from wattshed.functions.energy import KWH, ratio, total_kwh, wh_to_kwh
-from wattshed.operators import billing, cells, meters, solar
+from wattshed.operators import cells, meters, solar
 from wattshed.period import REPORTING_YEAR, Period, month_after
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
@@ -47,7 +47,8 @@ def export_daily_profile(spark: SparkSession, source: Source, *, period: Period
     """
     tables = Tables(spark, source)
     meter_slots = (
-        tables.interval_reads.where((F.col("export_wh") >= 0) & during("read_at", period.whole_months()))
+        tables.reads_for(period)
+        .where((F.col("export_wh") >= 0) & during("read_at", period.whole_months()))
         .groupBy("meter_id", month_start("read_at").alias("the_month"), slot_of_day("read_at").alias("slot"))
         .agg(F.sum("export_wh").alias("wh"), F.bit_count(bit_set(F.dayofmonth("read_at"))).alias("days"))
     )
@@ -64,7 +65,7 @@ def export_daily_profile(spark: SparkSession, source: Source, *, period: Period
 def substation_monthly_energy(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Billed consumption against solar export per substation and month. An exporter needs no bill."""
     tables = Tables(spark, source)
-    facts = cells.append([billing.monthly_consumption(tables.billing_lines, period), shared.export(tables, period)])
+    facts = cells.append([shared.monthly_consumption(tables, period), shared.monthly_export(tables, period)])
     return (
         meters.with_substation(facts, tables.meter_locations)
         .groupBy("substation_id", "the_month")

@@ -34,7 +34,7 @@ def consumption_reconciliation(spark: SparkSession, source: Source, *, period: P
         no_meter=F.col("meter_id").isNotNull(),
     )
     claims = billing.tariff_claims(
-        tables.billing_lines.where(billing.ends_in(period.whole_months())),
+        tables.lines_for(period).where(billing.ends_in(period.whole_months())),
         period,
         [month_start("end_date").alias("the_month"), line_outcome.alias("outcome")],
         line_count=F.count("*"),
@@ -67,12 +67,13 @@ def export_reconciliation(spark: SparkSession, source: Source, *, period: Period
         no_meter=F.col("meter_id").isNotNull(), not_positive=solar.is_exporting(), after_cutoff=solar.is_before_cutoff()
     )
     groups = (
-        tables.interval_reads.where(during("read_at", period.whole_months()))
+        tables.reads_for(period)
+        .where(during("read_at", period.whole_months()))
         .groupBy("meter_id", month_start("read_at").alias("the_month"), reading_outcome.alias("outcome"))
         .agg(F.count("*").alias("reading_count"), wh_to_kwh(F.sum("export_wh")).alias("kwh"))
     )
     eligible = solar.eligible_meter_months(tables.meter_history, period).withColumn("eligible", F.lit(True))
-    billed = _with_multipliers(billing.latest_tariffs(tables.billing_lines, period), tables)
+    billed = _with_multipliers(shared.latest_tariffs(tables, period), tables)
     meter_outcome = first_failed(
         not_eligible=F.col("eligible"), unbilled=F.col("billed"), no_region=F.col("placements") > 0
     )
@@ -107,7 +108,7 @@ def unmapped_meters(spark: SparkSession, source: Source, *, period: Period = REP
         )
     )
     return (
-        billing.billed_meters(tables.billing_lines, period)
+        shared.billed_meters(tables, period)
         .join(whereabouts, "meter_id", "left")
         .fillna({"placements": 0, "reason": "no_location"})
         .where("placements = 0")
@@ -119,7 +120,7 @@ def double_counted_meters(spark: SparkSession, source: Source, *, period: Period
     """Meters that the council report counts several times, through the class list or their places, and the excess."""
     tables = Tables(spark, source)
     return (
-        _with_multipliers(billing.billed_meters(tables.billing_lines, period), tables)
+        _with_multipliers(shared.billed_meters(tables, period), tables)
         .selectExpr("meter_id", "class_rows", "placements", "class_rows * placements AS copies", "kwh")
         .where("copies > 1")
         .withColumn("kwh", kwh_or_zero("kwh"))
@@ -131,7 +132,7 @@ def tariff_map_problems(spark: SparkSession, source: Source, *, period: Period =
     """Tariffs in use that the class list misses or lists more than once, with the meters and energy affected."""
     tables = Tables(spark, source)
     in_use = (
-        billing.billed_meters(tables.billing_lines, period)
+        shared.billed_meters(tables, period)
         .groupBy("tariff")
         .agg(F.count("*").alias("meter_count"), total_kwh("kwh").alias("kwh"))
     )

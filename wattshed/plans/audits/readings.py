@@ -93,7 +93,8 @@ def silent_solar_meters(
     """
     tables = Tables(spark, source)
     observed = (
-        tables.interval_reads.where(during("read_at", period.whole_months()) & F.col("export_wh").isNotNull())
+        tables.reads_for(period)
+        .where(during("read_at", period.whole_months()) & F.col("export_wh").isNotNull())
         .where(F.hour("read_at").between(*MIDDAY_HOURS))
         .groupBy("meter_id", day_of("read_at").alias("day"))
         .agg(F.max(solar.is_exporting()).alias("exported"))
@@ -120,7 +121,8 @@ def unregistered_solar_exporters(spark: SparkSession, source: Source, *, period:
     """Months in which a meter exported without being registered as energised solar, so that the reports miss it."""
     tables = Tables(spark, source)
     exported = (
-        tables.interval_reads.where(solar.is_identified() & solar.is_exporting())
+        tables.reads_for(period)
+        .where(solar.is_identified() & solar.is_exporting())
         .where(during("read_at", period.whole_months()))
         .groupBy(month_start("read_at").alias("the_month"), "meter_id")
         .agg(

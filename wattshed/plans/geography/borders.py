@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
 from wattshed.functions.geometry import has_point
-from wattshed.operators import billing, meters
+from wattshed.operators import meters
 from wattshed.operators.containment import RegionIndex
 from wattshed.operators.joins import join_salted
 from wattshed.operators.proximity import border_distances
 from wattshed.period import REPORTING_YEAR, Period
+from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.workspace import checkpoint
 
@@ -57,7 +58,7 @@ def near_border_energy(
         join_salted(distances, points, ["lon", "lat"])
         .groupBy("meter_id", "region_id")
         .agg(F.min("distance").alias("distance"))
-        .join(billing.period_consumption(tables.billing_lines, period), "meter_id", "left")
+        .join(shared.period_consumption(tables, period), "meter_id", "left")
         .withColumn("margin_millidegrees", F.explode(F.lit(list(margins_millidegrees))))
         .where("distance <= margin_millidegrees / 1000")
         .groupBy("region_id", "margin_millidegrees")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
 from wattshed.functions.geometry import on_globe
-from wattshed.operators import billing, cells, meters, solar
+from wattshed.operators import cells, meters, solar
 from wattshed.operators.components import connected_components, relabel
 from wattshed.operators.joins import join_salted
 from wattshed.period import REPORTING_YEAR, Period
@@ -39,7 +39,7 @@ def energy_grid_map(
     """
     tables = Tables(spark, source)
     energy = (
-        cells.append([billing.period_consumption(tables.billing_lines, period), shared.export(tables, period)])
+        cells.append([shared.period_consumption(tables, period), shared.monthly_export(tables, period)])
         .groupBy("meter_id")
         .agg(total_kwh("kwh").alias("kwh"), total_kwh("solar_kwh_export").alias("solar_kwh_export"))
     )
@@ -69,12 +69,13 @@ def solar_zones(
     """
     tables = Tables(spark, source)
     solar_meters = solar.eligible_meter_months(tables.meter_history, Period.of_months(month, 1))
+    meter_cells = _mappable(tables).select("meter_id", *_cell(F.lit(cells_per_degree))).distinct()
+    cell_number = F.col("cell_x") * COLUMN_STRIDE + F.col("cell_y")
     occupied = checkpoint(
-        _mappable(tables)
-        .join(solar_meters, "meter_id", "left_semi")
-        .groupBy(*_cell(F.lit(cells_per_degree)))
-        .agg(F.count_distinct("meter_id").alias("meter_count"))
-        .withColumn("zone", F.col("cell_x") * COLUMN_STRIDE + F.col("cell_y"))
+        join_salted(solar_meters, meter_cells, ["meter_id"])
+        .groupBy("cell_x", "cell_y")
+        .agg(F.count("*").alias("meter_count"))
+        .withColumn("zone", cell_number)
     )
     neighbour = F.explode(F.array(*[F.col("zone") + step for step in NEIGHBOUR_STEPS]))
     links = occupied.select(F.col("zone").alias("a"), neighbour.alias("b")).join(
@@ -83,7 +84,7 @@ def solar_zones(
     zoned = relabel(occupied, "zone", connected_components(links))
     zones = zoned.groupBy("zone").agg(
         F.min("cell_x").alias("zone_x"),
-        F.min_by("cell_y", F.col("cell_x") * COLUMN_STRIDE + F.col("cell_y")).alias("zone_y"),
+        F.min_by("cell_y", cell_number).alias("zone_y"),
         F.count("*").alias("zone_cells"),
         F.sum("meter_count").alias("zone_meters"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import ratio, total_kwh
-from wattshed.operators import billing, cells, meters, overlay
+from wattshed.operators import cells, meters, overlay
 from wattshed.operators.containment import RegionIndex
 from wattshed.operators.edges import shared_borders
 from wattshed.period import REPORTING_YEAR, Period
@@ -115,7 +115,7 @@ def boundary_edition_changes(
         .distinct()
     )
     return (
-        moves.join(billing.period_consumption(tables.billing_lines, period), "meter_id", "left")
+        moves.join(shared.period_consumption(tables, period), "meter_id", "left")
         .groupBy("old_region", "new_region")
         .agg(F.count("*").alias("meter_count"), total_kwh("kwh").alias("kwh"))
     )

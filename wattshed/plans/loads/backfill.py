@@ -50,7 +50,7 @@ class BackfillRun:
 
     def write(self, months: Sequence[date]) -> None:
         """Write these months' rows in place of any that they have, reading only the readings that they span."""
-        export = shared.export(self._tables, Period(min(months), month_end(max(months))))
+        export = shared.monthly_export(self._tables, Period(min(months), month_end(max(months))))
         rows = cells.solar_cells(export.where(F.col("the_month").isin(*months)), self._dimension)
         self.report.replace_partitions(rows.withColumn("run_no", F.lit(self.run_no)), map(str, months))
 

@@ -62,7 +62,7 @@ def late_bill_restatement(
     another class. Both issues come from one scan of the lines.
     """
     tables = Tables(spark, source)
-    lines = tables.billing_lines.withColumn("on_time", F.col("posted_at") < local_time(first_issued_at))
+    lines = tables.lines_for(period).withColumn("on_time", F.col("posted_at") < local_time(first_issued_at))
     months = billing.billing_months(lines, period, by=["on_time"]).withColumn(
         "issue", F.expr("explode(if(on_time, array('first', 'restated'), array('restated')))")
     )

@@ -51,7 +51,8 @@ def daily_export_estimate(
 def complete_days(tables: Tables, period: Period) -> DataFrame:
     """(meter_id, read_date, actual_kwh) where an eligible meter has values in nearly all of a day's half-hours."""
     days = (
-        tables.interval_reads.where(during("read_at", period.whole_months()) & F.col("export_wh").isNotNull())
+        tables.reads_for(period)
+        .where(during("read_at", period.whole_months()) & F.col("export_wh").isNotNull())
         .groupBy("meter_id", day_of("read_at").alias("read_date"))
         .agg(
             F.bit_count(bit_set(slot_of_day("read_at"))).alias("slots"),

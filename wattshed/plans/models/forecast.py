@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators import billing, cells
+from wattshed.operators import cells
 from wattshed.period import Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
@@ -34,7 +34,7 @@ def lga_consumption_forecast(
         raise ValueError("a forecast learns from at least twelve months and reaches one to twelve months ahead")
     tables = Tables(spark, source)
     span = Period.of_months(learn_from.from_date, known_months + horizon)
-    consumption = billing.monthly_consumption(tables.billing_lines, span)
+    consumption = shared.monthly_consumption(tables, span)
     series = cells.monthly_series(consumption.join(shared.regions(tables, tables.lga), "meter_id"), span.months())
     forecast = forecast_series(series, first_unknown=span.months()[known_months])
     return forecast.selectExpr("region_id", "the_month", "kwh AS actual_kwh", "forecast_kwh")

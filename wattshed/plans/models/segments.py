@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
-from wattshed.operators import billing, kmeans
+from wattshed.operators import kmeans
 from wattshed.period import REPORTING_YEAR, Period
+from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.workspace import checkpoint
 
@@ -22,7 +23,7 @@ def seasonal_usage_segments(
     """
     tables = Tables(spark, source)
     shapes = (
-        billing.monthly_consumption(tables.billing_lines, period)
+        shared.monthly_consumption(tables, period)
         .where("meter_id IS NOT NULL AND kwh > 0")
         .groupBy("meter_id")
         .agg(total_kwh("kwh").alias("annual_kwh"), F.expr("sort_array(collect_list(struct(the_month, kwh))) AS months"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import kwh_or_zero, ratio, total_kwh
-from wattshed.operators import billing, cells, ranking
+from wattshed.operators import cells, ranking
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
@@ -59,7 +59,7 @@ def cross_layer_disclosure(
     """
     tables = Tables(spark, source)
     layers = (tables.lga, tables.postcode)
-    dimension = shared.place_in_layers(billing.billed_meters(tables.billing_lines, period), tables, layers)
+    dimension = shared.place_in_layers(shared.billed_meters(tables, period), tables, layers)
     # The null at the end of each list stands for "wherever it is in this layer".
     per_meter = dimension.groupBy("meter_id", "customer_class").agg(
         F.first("months").alias("months"),

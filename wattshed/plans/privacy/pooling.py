@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.operators import billing, cells
+from wattshed.operators import cells
 from wattshed.operators.components import connected_components, relabel
 from wattshed.operators.edges import shared_borders
 from wattshed.period import REPORTING_YEAR, Period
@@ -42,10 +42,10 @@ def neighbour_pooling(
 ) -> DataFrame:
     """Group postcodes with too few solar exporters with adjoining ones, which keeps a map that one pool would lose."""
     tables = Tables(spark, source)
-    billed = billing.latest_tariffs(tables.billing_lines, period)
+    billed = shared.latest_tariffs(tables, period)
     exporters = (
         shared.regions(tables, tables.postcode)
-        .join(shared.export(tables, period), "meter_id", "left_semi")
+        .join(shared.monthly_export(tables, period), "meter_id", "left_semi")
         .join(billed, "meter_id", "left_semi")
         .groupBy("region_id")
         .agg(F.count("*").alias("meter_count"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
-from wattshed.operators import billing, cells, meters
+from wattshed.operators import cells, meters
 from wattshed.operators.containment import RegionIndex
 from wattshed.operators.withholding import PUBLISHED, with_status
 from wattshed.period import REPORTING_YEAR, Period
@@ -62,9 +62,9 @@ def report_pieces(tables: Tables, period: Period) -> DataFrame:
     points = RegionIndex.build(tables.lga.features).with_names(points, "councils")
     points = RegionIndex.build(tables.postcode.features).with_names(points, "postcodes")
     places = points.groupBy("meter_id", "councils", "postcodes").agg(F.count("*").alias("placements"))
-    billed = billing.billed_meters(tables.billing_lines, period)
+    billed = shared.billed_meters(tables, period)
     dimension = checkpoint(meters.meter_dimension(billed, tables.tariff_classes, places))
-    exported = cells.with_region(shared.export(tables, period), dimension)
+    exported = cells.with_region(shared.monthly_export(tables, period), dimension)
     return cells.stack_measures(
         cells.summarise(cells.consumption_entries(dimension), ["the_month", *PIECE], "kwh"),
         cells.summarise(exported, ["the_month", "councils", "postcodes"], "solar_kwh_export"),

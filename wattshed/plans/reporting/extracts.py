@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.operators import billing, meters, solar
+from wattshed.operators import meters, solar
 from wattshed.operators.containment import RegionIndex
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
@@ -24,7 +24,7 @@ BILLING_EXTRACT_COLUMNS = (
 )
 
 
-def billing_period_extract(
+def database_billing_extract(
     spark: SparkSession, lines: DatabaseTable, *, period: Period = REPORTING_YEAR, readers: int = 12
 ) -> DataFrame:
     """A period's billing lines out of a database, which is asked only for these rows and columns."""
@@ -33,17 +33,17 @@ def billing_period_extract(
 
 def meter_latest_tariff(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each meter's tariff code from its most recent bill of the period, in meter order."""
-    return billing.latest_tariffs(Tables(spark, source).billing_lines, period).orderBy("meter_id")
+    return shared.latest_tariffs(Tables(spark, source), period).orderBy("meter_id")
 
 
 def meter_monthly_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Billed kWh per month and meter, in that order."""
-    return billing.monthly_consumption(Tables(spark, source).billing_lines, period).orderBy("the_month", "meter_id")
+    return shared.monthly_consumption(Tables(spark, source), period).orderBy("the_month", "meter_id")
 
 
 def meter_monthly_export(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Solar kWh sent to the grid per month and eligible meter, in that order."""
-    return shared.export(Tables(spark, source), period).orderBy("the_month", "meter_id")
+    return shared.monthly_export(Tables(spark, source), period).orderBy("the_month", "meter_id")
 
 
 def current_meter_locations(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,7 +59,7 @@ def solar_eligible_meter_months(spark: SparkSession, source: Source, *, period:
 def meter_standing_data(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The customer class and coordinates of every meter billed in the period, null where unknown."""
     tables = Tables(spark, source)
-    tariffs = billing.latest_tariffs(tables.billing_lines, period)
+    tariffs = shared.latest_tariffs(tables, period)
     return meters.standing_data(tariffs, tables.tariff_classes, tables.meter_locations)
 
 

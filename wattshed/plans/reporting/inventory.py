@@ -28,7 +28,8 @@ def council_annual_inventory(
     Export earns no credit. A folder holds one council's figures only, so it can be handed over as it is.
     """
     tables = Tables(spark, source)
-    exported = shared.export(tables, period).groupBy("meter_id").agg(total_kwh("solar_kwh_export").alias("exported"))
+    monthly_export = shared.monthly_export(tables, period)
+    exported = monthly_export.groupBy("meter_id").agg(total_kwh("solar_kwh_export").alias("exported"))
     used, sector = F.col("kwh") * F.col("copies"), F.col("customer_class")
     inventory = checkpoint(
         shared.billed_dimension(tables, tables.lga, period)

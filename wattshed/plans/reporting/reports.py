@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.operators import billing, cells
+from wattshed.operators import cells
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
@@ -62,7 +62,7 @@ def multi_year_consumption(
     """
     tables = Tables(spark, source)
     billed = cells.append(
-        billing.billed_meters(tables.billing_lines, period).withColumn("period_start", F.lit(period.from_date))
+        shared.billed_meters(tables, period).withColumn("period_start", F.lit(period.from_date))
         for period in periods
     )
     return cells.consumption_cells(shared.place(billed, tables, tables.lga), by=["period_start"])

@@ -26,12 +26,12 @@ from wattshed.workspace import new_folder
 LOCATION_HEADINGS = {"meter_id": "nmi", "lat": "lat", "lon": "long"}
 
 
-def source_period_scan(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def period_billing_extract(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The period's billing extract, with its bounds and columns pushed down to the source."""
-    return filter_billing_period(spark, source, period=period).select(*extracts.BILLING_EXTRACT_COLUMNS)
+    return period_lines(spark, source, period=period).select(*extracts.BILLING_EXTRACT_COLUMNS)
 
 
-def source_boundaries(
+def shapefile_vertices(
     spark: SparkSession,
     source: Source,
     *,
@@ -45,7 +45,7 @@ def source_boundaries(
     return vertices.select("*", "vertex.*").drop("vertex")
 
 
-def sink_report_csv(
+def postcode_consumption_csv(
     spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """The postcode consumption report alone, written as CSV and read back."""
@@ -53,153 +53,143 @@ def sink_report_csv(
     return csv_reports.write_report(report, output_dir or new_folder(spark, "reports"), layer, "consumption", period)
 
 
-def project_alias(spark: SparkSession, source: Source) -> DataFrame:
+def renamed_locations(spark: SparkSession, source: Source) -> DataFrame:
     """The meter and coordinates of every location version, under their outside names."""
     return Tables(spark, source).meter_locations.select(*LOCATION_HEADINGS).withColumnsRenamed(LOCATION_HEADINGS)
 
 
-def project_drop(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def meter_classes(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each billed meter's classes, without the tariff that led to them."""
-    return join_tariff_class(spark, source, period=period).drop("tariff")
+    return tariffs_with_classes(spark, source, period=period).drop("tariff")
 
 
-def project_report_header(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def headed_lga_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The council consumption report under the headings of its CSV file."""
     return csv_reports.with_headings(reports.lga_consumption(spark, source, period=period), Tables(spark, source).lga)
 
 
-def filter_billing_period(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def period_lines(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The billing lines that end in the period."""
-    return Tables(spark, source).billing_lines.where(billing.ends_in(period))
+    return Tables(spark, source).lines_for(period).where(billing.ends_in(period))
 
 
-def filter_energy_lines(spark: SparkSession, source: Source) -> DataFrame:
+def energy_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The billing lines that charge for energy."""
     return Tables(spark, source).billing_lines.where(billing.is_energy())
 
 
-def filter_unreversed(spark: SparkSession, source: Source) -> DataFrame:
+def unreversed_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The billing lines that carry no reversal id."""
     return Tables(spark, source).billing_lines.where(billing.is_unreversed())
 
 
-def filter_time_blocks(spark: SparkSession, source: Source) -> DataFrame:
+def usage_block_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The billing lines with a time block that is not one of feed-in."""
     return Tables(spark, source).billing_lines.where(billing.is_consumption_block())
 
 
-def filter_current_version(spark: SparkSession, source: Source) -> DataFrame:
+def current_location_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The location versions that are both open-ended and flagged as current."""
     return Tables(spark, source).meter_locations.where(meters.is_current()).drop("expires_on", "current_flag")
 
 
-def filter_connected_solar(spark: SparkSession, source: Source) -> DataFrame:
+def connected_solar_versions(spark: SparkSession, source: Source) -> DataFrame:
     """The status versions of energised meters with solar."""
     return _end_as_text(Tables(spark, source).meter_history.where(solar.is_connected() & solar.has_solar()))
 
 
-def filter_validity_overlap(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def period_status_versions(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The status versions that touch the period."""
     return _end_as_text(Tables(spark, source).meter_history.where(solar.is_valid_during(period)))
 
 
-def filter_reading_window(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def period_readings(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The readings from the start of each month of the period to 23:59:00 on its last day."""
-    return Tables(spark, source).interval_reads.where(solar.in_reading_window(period))
+    return Tables(spark, source).reads_for(period).where(solar.in_reading_window(period))
 
 
-def filter_positive_export(spark: SparkSession, source: Source) -> DataFrame:
+def exporting_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The readings that sent energy to the grid."""
     return Tables(spark, source).interval_reads.where(solar.is_exporting())
 
 
-def filter_unmapped(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def reportable_meter_months(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The meter-months of consumption that have both a council and a class."""
-    return cells.drop_unmapped(join_consumption_region(spark, source, period=period), cells.CONSUMPTION_KEYS)
+    return cells.drop_unmapped(placed_consumption(spark, source, period=period), cells.CONSUMPTION_KEYS)
 
 
-def join_tariff_class(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def tariffs_with_classes(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each billed meter and its tariff with every class listed for it, or a null one."""
     tables = Tables(spark, source)
-    return meters.with_class(billing.latest_tariffs(tables.billing_lines, period), tables.tariff_classes)
+    return meters.with_class(shared.latest_tariffs(tables, period), tables.tariff_classes)
 
 
-def join_meter_location(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def tariffs_with_locations(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each billed meter and its tariff with every current point, or null coordinates."""
     tables = Tables(spark, source)
-    return meters.with_location(billing.latest_tariffs(tables.billing_lines, period), tables.meter_locations)
+    return meters.with_location(shared.latest_tariffs(tables, period), tables.meter_locations)
 
 
-def join_point_in_lga(spark: SparkSession, source: Source) -> DataFrame:
+def locations_in_lgas(spark: SparkSession, source: Source) -> DataFrame:
     """Each current location with every council area that strictly contains it, or a null region."""
     return RegionIndex.build(Tables(spark, source).lga.features).locate(extracts.current_meter_locations(spark, source))
 
 
-def join_point_in_postcode(spark: SparkSession, source: Source) -> DataFrame:
+def locations_in_postcodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each current location with every postcode that strictly contains it, or a null region."""
     index = RegionIndex.build(Tables(spark, source).postcode.features)
     return index.locate(extracts.current_meter_locations(spark, source))
 
 
-def join_consumption_region(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def placed_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each meter-month of consumption with its class, council and number of copies, or nulls if it has no council."""
     tables = Tables(spark, source)
-    consumption = billing.monthly_consumption(tables.billing_lines, period)
+    consumption = shared.monthly_consumption(tables, period)
     return cells.with_region(consumption, shared.dimension(tables, tables.lga, period))
 
 
-def join_export_region(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def placed_export(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each meter-month of export with its class, council and number of copies, or nulls if it has no council."""
     tables = Tables(spark, source)
-    return cells.with_region(shared.export(tables, period), shared.dimension(tables, tables.lga, period))
+    return cells.with_region(shared.monthly_export(tables, period), shared.dimension(tables, tables.lga, period))
 
 
-def join_eligible_solar(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def eligible_readings(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The readings of meters that are eligible in the reading's month."""
     tables = Tables(spark, source)
-    return solar.eligible_readings(tables.interval_reads, tables.meter_history, period)
+    return solar.eligible_readings(tables.reads_for(period), tables.meter_history, period)
 
 
-def agg_meter_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Billed kWh per month and meter, in no order."""
-    return billing.monthly_consumption(Tables(spark, source).billing_lines, period)
-
-
-def agg_meter_export(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Solar kWh per month and eligible meter, in no order."""
-    return shared.export(Tables(spark, source), period)
-
-
-def agg_pool_small_cells(
+def pooled_lga_consumption(
     spark: SparkSession, source: Source, *, threshold: int = cells.MIN_METERS, period: Period = REPORTING_YEAR
 ) -> DataFrame:
     """The council consumption report with its small cells pooled as 'Other'."""
     return cells.pool_small_cells(reports.lga_consumption(spark, source, period=period), "kwh", threshold)
 
 
-def sort_report(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def sorted_lga_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The council consumption report in the order of its CSV file."""
     return csv_reports.in_report_order(reports.lga_consumption(spark, source, period=period))
 
 
-def fn_tariff_code(spark: SparkSession, source: Source) -> DataFrame:
+def line_tariff_codes(spark: SparkSession, source: Source) -> DataFrame:
     """The tariff code that is read from each billing line's block."""
     lines = Tables(spark, source).billing_lines
     return lines.select("line_id", "tariff_block", tariff_code("tariff_block").alias("tariff"))
 
 
-def fn_month_start(spark: SparkSession, source: Source) -> DataFrame:
+def line_months(spark: SparkSession, source: Source) -> DataFrame:
     """The month that each billing line is reported in."""
     return Tables(spark, source).billing_lines.select("line_id", "end_date", month_start("end_date").alias("the_month"))
 
 
-def fn_month_windows(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+def status_months(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
     """The first and last day of each of the period's months that a status version touches."""
     months = solar.version_months(Tables(spark, source).meter_history, period)
     return months.select("meter_id", "valid_from", "the_month", F.last_day("the_month").alias("month_end"))
 
 
-def fn_period_bounds(spark: SparkSession, source: Source) -> DataFrame:
+def reading_month_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """For each month with readings: its bounds as text and as times, and the readings within them."""
     return (
         Tables(spark, source)
@@ -217,13 +207,13 @@ def fn_period_bounds(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def fn_wh_to_kwh(spark: SparkSession, source: Source) -> DataFrame:
+def meter_reading_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each meter's total of all readings, in watt-hours and as exact kilowatt-hours."""
     totals = Tables(spark, source).interval_reads.groupBy("meter_id").agg(F.sum("export_wh").alias("total_wh"))
     return totals.withColumn("kwh", wh_to_kwh(F.col("total_wh")))
 
 
-def fn_point(spark: SparkSession, source: Source) -> DataFrame:
+def location_points(spark: SparkSession, source: Source) -> DataFrame:
     """The point (x, y) of every location version; both are null unless both coordinates are finite."""
     return Tables(spark, source).meter_locations.withColumn("point", point()).select("meter_id", "point.x", "point.y")
 

@@ -17,6 +17,31 @@ NEW_LGA_DATASET = "lga/LGA_2024"
 NEW_LGA_ATTRIBUTE = "LGA_NAME24"
 
 
+def latest_tariffs(tables: Tables, period: Period) -> DataFrame:
+    """(meter_id, tariff) of the meters billed in the period."""
+    return billing.latest_tariffs(tables.lines_for(period), period)
+
+
+def billed_meters(tables: Tables, period: Period) -> DataFrame:
+    """(meter_id, tariff, kwh, months) of the identified meters billed in the period."""
+    return billing.billed_meters(tables.lines_for(period), period)
+
+
+def period_consumption(tables: Tables, period: Period) -> DataFrame:
+    """(meter_id, kwh) over all of the period's months."""
+    return billing.period_consumption(tables.lines_for(period), period)
+
+
+def monthly_consumption(tables: Tables, period: Period) -> DataFrame:
+    """(the_month, meter_id, kwh)."""
+    return billing.monthly_consumption(tables.lines_for(period), period)
+
+
+def monthly_export(tables: Tables, period: Period) -> DataFrame:
+    """(the_month, meter_id, solar_kwh_export) of eligible meters."""
+    return solar.monthly_export(tables.reads_for(period), tables.meter_history, period)
+
+
 def regions(tables: Tables, layer: Layer) -> DataFrame:
     """(meter_id, region_id, placements) of every located meter, billed or not."""
     return meters.meter_regions(tables.meter_locations, layer.features)
@@ -35,17 +60,12 @@ def place_in_layers(billed: DataFrame, tables: Tables, layers: Sequence[Layer])
 
 def dimension(tables: Tables, layer: Layer, period: Period) -> DataFrame:
     """(meter_id, customer_class, region_id, copies) of the located meters billed in the period."""
-    return place(billing.latest_tariffs(tables.billing_lines, period), tables, layer)
+    return place(latest_tariffs(tables, period), tables, layer)
 
 
 def billed_dimension(tables: Tables, layer: Layer, period: Period) -> DataFrame:
     """:func:`dimension` with each meter's ``kwh`` and ``months``, from the same scan of the lines."""
-    return place(billing.billed_meters(tables.billing_lines, period), tables, layer)
-
-
-def export(tables: Tables, period: Period) -> DataFrame:
-    """(the_month, meter_id, solar_kwh_export) of eligible meters."""
-    return solar.monthly_export(tables.interval_reads, tables.meter_history, period)
+    return place(billed_meters(tables, period), tables, layer)
 
 
 def consumption_report(tables: Tables, layer: Layer, period: Period) -> DataFrame:
@@ -55,7 +75,7 @@ def consumption_report(tables: Tables, layer: Layer, period: Period) -> DataFram
 
 def solar_report(tables: Tables, layer: Layer, period: Period) -> DataFrame:
     """The monthly solar report by any layer."""
-    return cells.solar_cells(export(tables, period), dimension(tables, layer, period))
+    return cells.solar_cells(monthly_export(tables, period), dimension(tables, layer, period))
 
 
 def all_reports(tables: Tables, layers: Sequence[Layer], period: Period) -> DataFrame:
@@ -63,7 +83,7 @@ def all_reports(tables: Tables, layers: Sequence[Layer], period: Period) -> Data
 
     They are computed at once, from one meter dimension and one scan of each large table.
     """
-    with cached(place_in_layers(billing.billed_meters(tables.billing_lines, period), tables, layers)) as placed:
+    with cached(place_in_layers(billed_meters(tables, period), tables, layers)) as placed:
         consumption = cells.consumption_cells(placed, by=["layer"])
-        exported = cells.solar_cells(export(tables, period), placed, by=["layer"])
+        exported = cells.solar_cells(monthly_export(tables, period), placed, by=["layer"])
         return checkpoint(cells.stack_measures(consumption, exported))

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A single micro-batch generates more classes than the default of 100, and would compile all of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,8 @@ from wattshed.sources import schemas
 
 # A folder that holds ``<table>.parquet`` for each table, or the tables themselves by name.
 Source = str | Mapping[str, DataFrame]
+# The two large tables may be partitioned by this column: the first day of the month of end_date or read_at.
+MONTH_PARTITION = "the_month"
 
 
 @dataclass(frozen=True)
@@ -44,11 +46,26 @@ class Tables:
         """Where a table's Parquet data lies; None if it was handed over as a DataFrame."""
         return None if isinstance(self.source, Mapping) else f"{self.source}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        """A table with its declared columns and types. Nothing is inferred from the data."""
+    def read(self, table: str, period: Period | None = None) -> DataFrame:
+        """A table with its declared columns and types. Nothing is inferred from the data.
+
+        Given a period, a folder that is partitioned by ``the_month`` is read only for that period's
+        months. This saves work but is no filter: any other source still returns all of its rows.
+        """
         if isinstance(self.source, Mapping):
             return schemas.conform(self.source[table], table)
-        return self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table)).select(*schemas.COLUMNS[table])
+        rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
+        if period and MONTH_PARTITION in rows.columns:
+            rows = rows.where(F.col(MONTH_PARTITION).between(period.from_date.replace(day=1), period.to_date))
+        return rows.select(*schemas.COLUMNS[table])
+
+    def lines_for(self, period: Period) -> DataFrame:
+        """At least the billing lines that end in the period's months."""
+        return self.read("billing_lines", period)
+
+    def reads_for(self, period: Period) -> DataFrame:
+        """At least the readings of the period's months."""
+        return self.read("interval_reads", period)
 
     @property
     def billing_lines(self) -> DataFrame:
