@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, also when they are stopped in mid-batch."""
 
+import os
+import time
 from random import Random
 
 import pyarrow.parquet as pq
@@ -91,6 +93,15 @@ def test_an_older_move_does_not_revive_a_retired_meter(spark, source, folders, l
     assert regions_after(update("A", "2023-09-15")) == []
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_lands(spark, source, folders, land):
+    land("interval_reads", [reading("A")])
+    ingest.stream_reads_ingest(spark, source(), **folders)
+    land("interval_reads", [reading("B")])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(f"{folders['landing_dir']}/1.parquet", (a_year_ago, a_year_ago))
+    assert text_rows(ingest.stream_reads_ingest(spark, source(), **folders)) == ["on_time 2022-07-16 2 2000"]
+
+
 def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, tmp_path):
     for day in range(1, 7):
         file = tmp_path / f"interval_reads.parquet/{day}.parquet"

@@ -43,7 +43,8 @@ def is_exporting() -> Column:
 
 def is_before_cutoff() -> Column:
     """Whether a reading is no later than 23:59:00 on the last day of its month."""
-    return F.col("read_at") <= month_cutoff("read_at")
+    # The hour settles nearly every row, at a fraction of the cost of finding its month's end.
+    return (F.hour("read_at") < 23) | (F.col("read_at") <= month_cutoff("read_at"))
 
 
 def in_reading_window(period: Period) -> Column:

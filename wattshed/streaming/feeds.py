@@ -13,11 +13,13 @@ from wattshed.storage import files
 # The column of each table that says when a row arrived.
 ARRIVAL = {"billing_lines": "posted_at", "interval_reads": "received_at", "location_updates": "received_at"}
 REPLAY_BATCHES = 3
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+OLDEST_FILE = "36500d"
 
 
 def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(schemas.ddl(table))
+    reader = spark.readStream.schema(schemas.ddl(table)).option("maxFileAge", OLDEST_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder).select(*schemas.COLUMNS[table])
