@@ -93,6 +93,13 @@ def test_an_older_move_does_not_revive_a_retired_meter(spark, source, folders, l
     assert regions_after(update("A", "2023-09-15")) == []
 
 
+def test_a_resent_row_is_stored_once_even_if_it_is_all_nulls_but_a_correction_is_kept(spark, source, folders, land):
+    for batch in ([{}], [{}, reading()], [reading(), reading(export_wh=1)]):
+        land("interval_reads", batch)
+        stored = ingest.stream_reads_ingest(spark, source(), **folders)
+    assert text_rows(stored) == ["invalid None 1 0", "on_time 2022-07-16 2 1001"]
+
+
 def test_a_file_that_was_written_long_ago_still_counts_when_it_lands(spark, source, folders, land):
     land("interval_reads", [reading("A")])
     ingest.stream_reads_ingest(spark, source(), **folders)

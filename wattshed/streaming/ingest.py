@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import day_of, minutes, stretch_start
+from wattshed.functions.clock import day_of, local_time, minutes, stretch_start
 from wattshed.functions.rules import first_failed
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.stores import open_store
-from wattshed.storage.tables import ParquetTable
+from wattshed.storage.tables import NULL_PARTITION, ParquetTable
 from wattshed.streaming.feeds import catch_up, feed
 
 ON_TIME = "on_time"
@@ -18,8 +18,8 @@ ON_TIME = "on_time"
 class ReadingInbox:
     """On-time readings in one table, and 'late' and 'invalid' ones set aside in folders of their own.
 
-    A resent row has the same arrival time as the original, so only that stretch of arrivals is
-    searched for it. That finds a repeat after any delay, without holding every reading as state.
+    A resent row has the same arrival time as the original, so only the batch's span of arrivals
+    is searched. That finds a repeat after any delay, without holding every reading as state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 168, stretch: str = "month") -> None:
@@ -34,9 +34,12 @@ class ReadingInbox:
             invalid=F.expr("meter_id IS NOT NULL AND export_wh >= 0 AND received_at >= read_at"),
             late=F.col("received_at") <= F.col("read_at") + minutes(self._late_after_hours * 60),
         )
-        routed = reads.distinct().withColumns({"route": route, "stretch": stretch_start("received_at", self._stretch)})
-        self.on_time.append_new(routed.where("route IS NULL"), reads.columns)
-        self.set_aside.append_new(routed.where("route IS NOT NULL"), reads.columns)
+        dated = reads.withColumn("stretch", stretch_start("received_at", self._stretch))
+        stretches, *span = dated.selectExpr("collect_set(stretch)", "min(received_at)", "max(received_at)").first()
+        in_span = F.col("received_at").between(*map(local_time, span)) if stretches else F.lit(False)
+        for table, belongs in ((self.on_time, route.isNull()), (self.set_aside, route.isNotNull())):
+            stored = table.read([*map(str, stretches), NULL_PARTITION]).where(in_span | F.col("received_at").isNull())
+            table.append(_distinct_except(dated.where(belongs), stored).withColumn("route", route))
 
     def summary(self) -> DataFrame:
         """(route, received_date, row_count, total_wh) of all that is stored."""
@@ -62,3 +65,9 @@ def stream_reads_ingest(
     inbox = ReadingInbox(spark, folder, late_after_hours, stretch)
     catch_up(feed(Tables(spark, source), "interval_reads", folder, landing_dir), inbox.apply, folder)
     return inbox.summary()
+
+
+def _distinct_except(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows.subtract(stored)`` as a single aggregate, which shuffles once and combines copies map-side."""
+    both = rows.withColumn("is_new", F.lit(True)).union(stored.select(*rows.columns, F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
