@@ -2,6 +2,8 @@
 
 import csv
 from datetime import date
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import pytest
@@ -9,11 +11,14 @@ import pytest
 from tests.support import awkward, shapefiles
 from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.network import box, features, line, location, reading, status
-from wattshed import Period
+from wattshed import REPORTING_YEAR, Period
+from wattshed.operators import cells
 from wattshed.plans.privacy.pooling import pooled_report_release
 from wattshed.plans.reporting import runs
 from wattshed.plans.reporting.inventory import council_annual_inventory
+from wattshed.sources import Tables
 from wattshed.sources.shapefile import ShapefileError
+from wattshed.storage.csv_reports import write_report
 
 
 def lines_of(report):
@@ -45,6 +50,17 @@ def test_council_files_are_sorted_and_quoted_with_plain_decimals(spark, three_me
     ]
 
 
+def test_a_report_of_several_parts_keeps_code_point_order_and_every_name(spark, source, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    names = ["😀", "\uffff", "zebra", "Zebra", 'a\\"b\\', "two\nlines", "cr\r\nlf", "#1", '""', "\tTab\t", " ", ""]
+    report = spark.createDataFrame([(date(2022, 7, 1), name, Decimal(1), 1) for name in names], cells.SOLAR_SCHEMA)
+    read_back = write_report(report, str(tmp_path), Tables(spark, source()).lga, "solar", REPORTING_YEAR)
+    assert rows(read_back) == rows(report)
+    parts = [StringIO(part.read_bytes().decode()) for part in sorted(tmp_path.glob("*/part-*.csv"))]
+    assert len(parts) > 1
+    assert [row["LGA_NAME23"] for part in parts for row in csv.DictReader(part)] == sorted(names)
+
+
 def test_a_rerun_replaces_what_a_stopped_run_left_and_nothing_else(spark, three_meters, tmp_path):
     report, other = tmp_path / "postcode_solar_kwh_20220701_20230630.csv", tmp_path / "covering_letter.txt"
     report.mkdir()

@@ -81,6 +81,15 @@ def test_each_unusable_data_set_is_rejected_with_its_reason(spark, downloads, tm
     }
 
 
+def test_a_later_load_replaces_its_own_data_sets_and_keeps_the_others(spark, source, tmp_path):
+    def load(files):
+        return rows(boundary_shapefile_ingest(spark, source(boundary_files=as_rows(files)), store_dir=str(tmp_path)))
+
+    load(shapefile("2021", "POA_CODE21", SHAPES) | shapefile("2026", "POA_CODE26", SHAPES))
+    stored = load(shapefile("2026", "POA_CODE26", SHAPES[:1]))
+    assert_same_rows(stored, described("2021", SHAPES) + described("2026", SHAPES[:1]))
+
+
 @pytest.mark.parametrize(
     "dataset, message",
     [
