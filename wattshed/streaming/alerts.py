@@ -10,7 +10,7 @@ from wattshed.operators import meters, solar
 from wattshed.sources import Source, Tables
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.streaming.feeds import catch_up, feed, write_once
+from wattshed.streaming.feeds import catch_up, export_feed, write_once
 from wattshed.workspace import cached
 
 ALERT_KEYS = ("substation_id", "hour_start")
@@ -83,7 +83,7 @@ def stream_substation_export_alerts(
     tables = Tables(spark, source)
     folder = open_store(spark, store_dir, "export-alerts", limit_wh=limit_wh, stretch=stretch)
     alerts = ExportAlerts(tables, folder, limit_wh, stretch)
-    catch_up(feed(tables, "interval_reads", folder, landing_dir), alerts.apply, folder)
+    catch_up(export_feed(tables, folder, landing_dir), alerts.apply, folder)
     return alerts.read()
 
 

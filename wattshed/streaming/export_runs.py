@@ -10,7 +10,7 @@ from wattshed.operators import solar
 from wattshed.sources import Source, Tables
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable
-from wattshed.streaming.feeds import catch_up, feed
+from wattshed.streaming.feeds import catch_up, export_feed
 from wattshed.workspace import cached
 
 RUN_SCHEMA = "meter_id string, run_start timestamp_ntz, run_end timestamp_ntz, reading_count bigint, total_wh bigint"
@@ -86,5 +86,5 @@ def stream_export_runs(
     """Bring each meter's stored runs of export up to date with a stream of readings, and return them."""
     folder = open_store(spark, store_dir, "export-runs", max_gap_minutes=max_gap_minutes, stretch=stretch)
     runs = ExportRuns(spark, folder, max_gap_minutes, stretch)
-    catch_up(feed(Tables(spark, source), "interval_reads", folder, landing_dir), runs.apply, folder)
+    catch_up(export_feed(Tables(spark, source), folder, landing_dir), runs.apply, folder)
     return runs.read()

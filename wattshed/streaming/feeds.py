@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattshed.operators import billing, solar
+from wattshed.period import Period
 from wattshed.sources import Tables, schemas
 from wattshed.storage import files
 
@@ -41,6 +43,17 @@ def feed(tables: Tables, table: str, store_dir: str, landing_dir: str | None = N
     return file_stream(tables.spark, table, folder, math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES))
 
 
+def export_feed(tables: Tables, store_dir: str, landing_dir: str | None) -> DataFrame:
+    """The :func:`feed` of positive readings. Only filters and projections on the stream itself reach its files."""
+    return feed(tables, "interval_reads", store_dir, landing_dir).where(solar.is_exporting()).drop("received_at")
+
+
+def energy_feed(tables: Tables, period: Period, store_dir: str, landing_dir: str | None) -> DataFrame:
+    """The :func:`feed` of a period's energy lines, without the columns that no report reads."""
+    lines = billing.energy_lines(feed(tables, "billing_lines", store_dir, landing_dir))
+    return lines.where(billing.ends_in(period.whole_months())).drop("line_id", "start_date", "posted_at")
+
+
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Rows that are built and stored when a stream first starts, so that every restart sees the same ones."""
     if not files.exists(spark, f"{path}/_COMPLETE"):

@@ -14,7 +14,7 @@ from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.streaming.feeds import catch_up, feed, write_once
+from wattshed.streaming.feeds import catch_up, energy_feed, export_feed, write_once
 from wattshed.workspace import cached
 
 LEDGER_SCHEMA = f"{billing.MONTHS_SCHEMA}, batch_id bigint"
@@ -102,7 +102,7 @@ def stream_lga_consumption(
     tables = Tables(spark, source)
     folder = open_store(spark, store_dir, "live-consumption", period=period)
     live = LiveConsumptionReport(tables, tables.lga, period, folder)
-    catch_up(feed(tables, "billing_lines", folder, landing_dir), live.apply, folder)
+    catch_up(energy_feed(tables, period, folder, landing_dir), live.apply, folder)
     return live.report.read()
 
 
@@ -118,5 +118,5 @@ def stream_lga_solar_export(
     tables = Tables(spark, source)
     folder = open_store(spark, store_dir, "live-solar", period=period)
     live = LiveSolarReport(tables, tables.lga, period, folder)
-    catch_up(feed(tables, "interval_reads", folder, landing_dir), live.apply, folder)
+    catch_up(export_feed(tables, folder, landing_dir), live.apply, folder)
     return live.report.read()
