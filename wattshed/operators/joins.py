@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 100_000
+# At most this many keys are salted, each with one salt per so many of its rows.
 HOT_KEYS = 1_000
 ROWS_PER_SALT = 32
 MAX_SALTS = 4_096

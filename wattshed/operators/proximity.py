@@ -9,6 +9,7 @@ from wattshed.functions.geometry import EDGE, distance_to_edge, has_point
 from wattshed.operators.edges import feature_edges
 from wattshed.operators.joins import broadcast_if_small
 
+# At about 100 bytes for an edge in a cell, this keeps a broadcast near 200 MB.
 BROADCAST_EDGE_LIMIT = 2_000_000
 
 

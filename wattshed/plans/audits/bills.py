@@ -12,6 +12,7 @@ from wattshed.operators.joins import broadcast_if_small, join_salted
 from wattshed.sources import Source, Tables
 from wattshed.workspace import checkpoint
 
+# Line ids are longs, so this many make a broadcast of a few tens of megabytes.
 BROADCAST_ID_LIMIT = 2_000_000
 
 

@@ -15,6 +15,7 @@ from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable
 
+# The day as of which the source's register stands. Only updates for later days can be applied to it.
 REGISTER_DATE = date(2023, 8, 31)
 
 
