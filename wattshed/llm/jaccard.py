@@ -66,7 +66,8 @@ def near_duplicate_groups(
         )
         first_ids = sets.selectExpr("set_id AS node", "first_id AS component")
         links = relabel(relabel(missed.union(grouped.select("set_id", "key")), "a", first_ids), "b", first_ids)
-        components = smallest_reachable(scratch.store(links.union(members.select("doc_id", "first_id")).where("a <> b")))
+        copies = members.where("size > 0").select("doc_id", "first_id")
+        components = smallest_reachable(scratch.store(links.union(copies).where("a <> b")))
         result = members.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
         return checkpoint(relabel(result, "component_id", components))
 
