@@ -21,6 +21,7 @@ from wattshed.llm.training import labelled_sample
 from wattshed.llm.words import code_points, is_space, word_grams, word_hashes
 
 PORTION_BYTES = 1 << 16
+DITTO = 1
 # A small sample is passed over more often than asked, until the descent has taken this many steps.
 MIN_STEPS = 2_000
 
@@ -37,9 +38,13 @@ class Subwords:
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature: the table rows of all its occurrences, and the texts' bounds among them."""
         shift = 64 - self.bucket_bits
-        words = word_hashes(texts, lower_case=False)
+        words, word_bounds = word_hashes(texts, lower_case=False)
+        # A word that repeats the one before it is read as a ditto mark, so all stuttering texts share features.
+        repeats = np.append(words == np.roll(words, 1), False)
+        repeats[word_bounds] = False
+        words[repeats[:-1]] = DITTO
         for width in range(1, self.word_grams + 1):
-            grams, bounds = word_grams(*words, width)
+            grams, bounds = word_grams(words, word_bounds, width)
             yield (grams >> shift).view(np.int64), bounds
 
         # A character n-gram may begin or end with the space around its word, but has none inside.
