@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, words
 from wattshed.llm.quality import Subwords, fit_quality, score_quality
 from wattshed.llm.queries import is_held_out, quality_scores, read_table, toxicity_scores
-from wattshed.llm.string_kernel import MAX_ORDER, WIDTH, Nystrom, SubsequenceKernel
+from wattshed.llm.string_kernel import EDGE, ORDERS, WIDTH, Nystrom, SubsequenceKernel
 from wattshed.llm.toxicity import fit_toxicity, score_toxicity
 from wattshed.llm.training import labelled_sample
 
@@ -60,14 +60,14 @@ def test_quality_is_the_softmax_of_the_mean_embedding(documents, labels):
 def test_the_kernel_counts_gapped_subsequences_and_landmarks_reproduce_it():
     def features(word):
         weights = Counter()
-        for pick in (pick for order in range(2, MAX_ORDER + 1) for pick in combinations(range(len(word)), order)):
+        for pick in (pick for order in ORDERS for pick in combinations(range(len(word)), order)):
             weights[tuple(word[i] for i in pick)] += 0.5 ** (pick[-1] - pick[0] + 1 - len(pick))
         return weights
 
     draw = random.Random(0)
-    spelled = [draw.choices([1, 2, 3, 55], k=length) for length in range(2, WIDTH + 1)]
+    spelled = [draw.choices([1, 2, 3, 55], k=length) for length in range(1, WIDTH + 1)]
     padded = np.array([word + [0] * (WIDTH - len(word)) for word in spelled], np.uint8)
-    listed = [features(word) for word in spelled]
+    listed = [features([EDGE, *word, EDGE]) for word in spelled]
     gram = np.array([[sum(weight * b[key] for key, weight in a.items()) for b in listed] for a in listed])
     gram /= np.sqrt(np.outer(gram.diagonal(), gram.diagonal()))
     space = Nystrom(SubsequenceKernel(0.5), padded)
@@ -84,7 +84,7 @@ def test_disguised_insults_are_caught_wherever_they_stand(documents, labels):
     clean = [*ODD_TEXTS, prose("long", 50_000), *(prose(3000 + n, 60) for n in range(40))]
     found = scores(score_toxicity(with_clashes(documents(toxic + clean), "score"), model))
     assert [score >= 0.3 for score in found] == [True] * len(toxic) + [False] * len(clean)
-    assert found[len(toxic) :][:3] == [0, 0, 0]
+    assert max(found[len(toxic) :][:3]) < 0.01
 
 
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])

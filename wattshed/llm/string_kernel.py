@@ -2,7 +2,8 @@
 
 Two words are alike by the subsequences that they share, each weighted down for the letters that it
 skips (Lodhi et al., "Text classification using string kernels", 2002). An inserted letter therefore
-only dims the likeness. A word is a row of ``WIDTH`` symbols from 1 to ``SYMBOLS - 1``, padded with 0.
+only dims the likeness. A word is a row of ``WIDTH`` symbols from 1 to below ``EDGE``, padded with 0.
+The kernel reads it between two edge marks, which tell a short word from a part of a longer one.
 """
 
 from __future__ import annotations
@@ -12,35 +13,40 @@ from itertools import combinations
 
 import numpy as np
 
-from wattshed.llm.arrays import ranges, run_bounds
+from wattshed.llm.arrays import owners, ranges, run_bounds
 
-SYMBOLS = 56
+SYMBOLS = 57
+EDGE = SYMBOLS - 1
 WIDTH = 16
-MAX_ORDER = 4
+# The lengths of the subsequences that count.
+ORDERS = 3, 4
 FEATURES_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 512
+DENSE_CODES = 2048
 
 
 class SubsequenceKernel:
-    """The normalised sum of the kernels on subsequences of 2 to ``MAX_ORDER`` symbols."""
+    """The normalised sum of the kernels on subsequences of each of the ``ORDERS``."""
 
     def __init__(self, decay: float) -> None:
         self._places, self._weights = {}, {}
-        for length in range(2, WIDTH + 1):
-            picks = [pick for order in range(2, MAX_ORDER + 1) for pick in combinations(range(length), order)]
+        for length in range(3, WIDTH + 3):
+            picks = [pick for order in ORDERS for pick in combinations(range(length), order)]
             self._weights[length] = np.float32([decay ** (pick[-1] - pick[0] + 1 - len(pick)) for pick in picks])
             self._places[length] = np.zeros((length, len(picks)), np.float32)
             for column, pick in enumerate(picks):
                 self._places[length][pick, column] = SYMBOLS ** np.arange(len(pick))
-        skipped = np.arange(WIDTH)[:, None] - np.arange(WIDTH) - 1
+        skipped = np.arange(WIDTH + 2)[:, None] - np.arange(WIDTH + 2) - 1
         self._steps = np.where(skipped >= 0, decay ** np.abs(skipped), 0).astype(np.float32)
 
     def features(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For words of one length at a time: their rows, subsequence codes, those codes' weights, and their norms."""
-        lengths = np.count_nonzero(words, axis=1)
+        lengths = np.count_nonzero(words, axis=1) + 2
         for length, weights in self._weights.items():
-            of_length, count = np.flatnonzero(lengths == length), FEATURES_AT_ONCE // len(weights)
+            of_length, count = np.flatnonzero(lengths == length), min(FEATURES_AT_ONCE // len(weights), WORDS_AT_ONCE)
             for rows in (of_length[start : start + count] for start in range(0, len(of_length), count)):
-                symbols = words[rows, :length]
+                symbols = np.full((len(rows), length), EDGE, np.uint8)
+                symbols[:, 1:-1] = words[rows, : length - 2]
                 # A code reads a subsequence as a number in base SYMBOLS, which a 32-bit float holds exactly.
                 codes = (symbols.astype(np.float32) @ self._places[length]).astype(np.int64)
                 yield rows, codes, weights, self._norms(symbols)
@@ -50,9 +56,10 @@ class SubsequenceKernel:
         steps = self._steps[: symbols.shape[1], : symbols.shape[1]]
         matches = (symbols[:, :, None] == symbols[:, None, :]).astype(np.float32)
         ending, total = matches, np.zeros_like(matches)
-        for _ in range(MAX_ORDER - 1):
+        for order in range(2, max(ORDERS) + 1):
             ending = matches * (steps @ ending @ np.ascontiguousarray(steps.T))
-            total += ending
+            if order in ORDERS:
+                total += ending
         return np.sqrt(total.sum(axis=(1, 2)))
 
 
@@ -71,8 +78,18 @@ class Nystrom:
         codes, holders, values = (np.concatenate(part) for part in zip(*parts))
         order = np.lexsort((holders, codes))
         firsts = run_bounds(codes[order], holders[order])[:-1]
-        self._codes, self._holders = codes[order[firsts]], holders[order[firsts]]
-        self._values = np.add.reduceat(values[order], firsts)
+        codes, self._holders = codes[order[firsts]], holders[order[firsts]]
+        self._values, self._lists = np.add.reduceat(values[order], firsts), run_bounds(codes)
+        self._codes = codes[self._lists[:-1]]
+        # The subsequences that most landmarks have are multiplied as a dense matrix, and the others by their lists.
+        self._lengths = np.append(np.diff(self._lists), 0)
+        common = np.argsort(-self._lengths[:-1], kind="stable")[:DENSE_CODES]
+        self._dense_rows = np.full(len(self._lengths), len(common))
+        self._dense_rows[common] = np.arange(len(common))
+        self._dense = np.zeros((len(common) + 1, self.count), np.float32)
+        self._dense[self._dense_rows[owners(self._lists)], self._holders] = self._values
+        self._dense[-1] = self._lengths[common] = 0
+
         strengths, directions = np.linalg.eigh(self.likeness(landmarks))
         solid = strengths > 1e-5 * strengths[-1]
         self._whitening = directions[:, solid] / np.sqrt(strengths[solid])
@@ -81,12 +98,14 @@ class Nystrom:
         """The kernel between each word and each landmark."""
         result = np.zeros((len(words), self.count), np.float32)
         for rows, codes, weights, norms in self.kernel.features(words):
-            starts = np.searchsorted(self._codes, codes.ravel())
-            counts = np.searchsorted(self._codes, codes.ravel(), "right") - starts
-            shared, own = ranges(starts, counts), np.repeat(np.arange(codes.size), counts)
-            cells = own // len(weights) * self.count + self._holders[shared]
-            products = (weights / norms[:, None]).ravel()[own] * self._values[shared]
-            result[rows] = np.bincount(cells, products, len(rows) * self.count).reshape(len(rows), self.count)
+            lists = np.searchsorted(self._codes, codes.ravel())
+            lists[self._codes.take(lists, mode="clip") != codes.ravel()] = -1
+            word, values = np.repeat(np.arange(len(rows)), len(weights)), (weights / norms[:, None]).ravel()
+            result[rows] = _summed(word, self._dense_rows[lists], values, (len(rows), len(self._dense))) @ self._dense
+            lengths = self._lengths[lists]
+            listed = ranges(self._lists[lists], lengths)
+            products = np.repeat(values, lengths) * self._values[listed]
+            result[rows] += _summed(np.repeat(word, lengths), self._holders[listed], products, (len(rows), self.count))
         return result
 
     def coordinates(self, words: np.ndarray) -> np.ndarray:
@@ -95,6 +114,9 @@ class Nystrom:
 
     def expand(self, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A direction in the coordinates as (codes, weights) of subsequences, which scores words without landmarks."""
-        firsts = run_bounds(self._codes)[:-1]
-        weights = np.add.reduceat((self._whitening @ direction)[self._holders] * self._values, firsts)
-        return self._codes[firsts], weights.astype(np.float32)
+        weights = np.add.reduceat((self._whitening @ direction)[self._holders] * self._values, self._lists[:-1])
+        return self._codes, weights.astype(np.float32)
+
+
+def _summed(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows * shape[1] + columns, values, shape[0] * shape[1]).reshape(shape)

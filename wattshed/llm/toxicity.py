@@ -2,8 +2,9 @@
 
 The machine is trained on labelled sentences. A sentence is as toxic as its worst word, so a clean
 sentence keeps all its words below the margin and a toxic one needs a single witness above it
-(Andrews et al., "Support vector machines for multiple-instance learning", 2003). A document is as
-toxic as its worst sentence, so one insult counts however long the text is.
+(Andrews et al., "Support vector machines for multiple-instance learning", 2003). A document's score
+is a logistic function of its few highest margins. One insult is enough, however long the text is,
+unless the labels show that such words also stray singly into clean texts.
 
 The kernel forgives inserted and doubled letters. Words that are broken up by punctuation or spelled
 out letter by letter are also read joined together. Scoring is one pass without a shuffle.
@@ -33,7 +34,7 @@ from wattshed.llm.arrays import (
     text_portions,
     true_runs,
 )
-from wattshed.llm.string_kernel import SYMBOLS, WIDTH, Nystrom, SubsequenceKernel
+from wattshed.llm.string_kernel import EDGE, SYMBOLS, WIDTH, Nystrom, SubsequenceKernel
 from wattshed.llm.training import labelled_sample
 from wattshed.llm.words import code_points, shingle_sets
 
@@ -43,11 +44,15 @@ DIGIT = 27
 # Words are cut from small portions of text, and the distinct ones of a large portion are scored once.
 CUT_BYTES = 1 << 17
 SCORED_BYTES = 8 << 20
-# A margin of 1, where the training examples lie, becomes a score of 0.998.
-SLOPE = 6.0
+# Until labels say otherwise: the log-odds of a clean text, and what each of its three highest margins adds to them.
+PRIOR_ODDS = -6.0, 6.0, 0.0, 0.0
 # A string is evidence of toxicity only if toxic texts have it this many times as often as clean ones.
-MIN_LIFT = 10
-FIT_PASSES = 4
+MIN_LIFT = 5
+# The machine's bias is held here, so that a word which resembles no landmark lies on the clean margin.
+CLEAN_MARGIN = -1.0
+# A witness weighs its evidence, as a share of what is beyond chance, to this power.
+DOUBT = 4
+FIT_PASSES = 3
 MISSPELLINGS = 2
 
 
@@ -71,6 +76,16 @@ class Words:
         bounds = bounds_of(sentence_lengths), bounds_of(text_lengths)
         return cls(spellings.reshape(-1, WIDTH), coded.indices.to_numpy(), *bounds)
 
+    def peaks(self, margins: np.ndarray) -> np.ndarray:
+        """For each text a 1, and how far its highest margins rise above the clean one, given each spelling's."""
+        raised = np.flatnonzero((margins > CLEAN_MARGIN)[self.occurrences])
+        texts = np.searchsorted(self.text_bounds, raised, "right") - 1
+        heights = margins[self.occurrences[raised]] - CLEAN_MARGIN
+        heights, places = heights[np.lexsort((-heights, texts))], ranges(1, np.diff(run_bounds(texts)))
+        peaks, top = np.zeros((len(self.text_bounds) - 1, len(PRIOR_ODDS))), places < len(PRIOR_ODDS)
+        peaks[:, 0], peaks[texts[top], places[top]] = 1, heights[top]
+        return peaks
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -80,7 +95,7 @@ class ToxicityModel:
     kernel: SubsequenceKernel
     codes: np.ndarray
     weights: np.ndarray
-    bias: float
+    odds: np.ndarray
 
     def word_scorer(self) -> Callable[[np.ndarray], np.ndarray]:
         """The function from spellings to their margins."""
@@ -88,7 +103,7 @@ class ToxicityModel:
         table[self.codes] = self.weights
 
         def margins(spellings: np.ndarray) -> np.ndarray:
-            result = np.full(len(spellings), self.bias)
+            result = np.full(len(spellings), CLEAN_MARGIN)
             for rows, codes, weights, norms in self.kernel.features(spellings):
                 result[rows] += (table.take(codes, mode="clip") * weights).sum(axis=1) / norms
             return result
@@ -114,55 +129,55 @@ def fit_toxicity(
     The fit sees at most ``rows_per_class`` whole texts of each class and ``max_bytes`` of text; see
     ``labelled_sample``. Unless it finds words of both classes, the model calls everything clean.
     """
-    model = ToxicityModel(_alphabet(), SubsequenceKernel(decay), np.zeros(0, np.int64), np.zeros(0, np.float32), -1.0)
+    model = ToxicityModel(_alphabet(), SubsequenceKernel(decay), np.zeros(0, int), np.zeros(0), np.array(PRIOR_ODDS))
     texts, toxic = _without_near_copies(*labelled_sample(docs, labels, rows_per_class, max_bytes))
     if toxic.all() or not toxic.any():
         return model
     words = Words.of(texts, model.alphabet)
-    margins, clean = _evidence(words, toxic)
-    sentences = _toxic_sentences(words, toxic, margins)
+    evidence, clean_texts = _evidence(words, toxic)
+    sentences, clean = _toxic_sentences(words, toxic, evidence), np.flatnonzero((clean_texts > 0) & (evidence < 1))
     if not len(sentences) or not len(clean):
         return model
 
     random = np.random.default_rng(seed)
-    negatives = random.permutation(clean)[: 2 * landmarks]
+    margins, negatives = evidence, clean[np.argsort(-clean_texts[clean], kind="stable")[: 2 * landmarks]]
     for _ in range(FIT_PASSES):
         witnesses, counts = np.unique(_worst_words(words, sentences, margins), return_counts=True)
-        common = np.argsort(-counts, kind="stable")[: 4 * landmarks]
-        positives, weights = words.spellings[witnesses[common]], np.log2(1 + counts[common])
+        # A mistake costs more for a word of many sentences, and little for a witness whose evidence is doubtful.
+        weights = np.sqrt(counts) * np.minimum(evidence[witnesses] / min(evidence.max(), 1), 1) ** DOUBT
+        weightiest = np.argsort(-weights, kind="stable")[: 4 * landmarks]
+        positives, weights = words.spellings[witnesses[weightiest]], weights[weightiest]
         space = Nystrom(model.kernel, np.vstack([positives[: landmarks // 2], words.spellings[negatives]])[:landmarks])
         misspelt = [_with_extra_letter(positives, random) for _ in range(MISSPELLINGS)]
         examples = np.vstack([positives, *misspelt, words.spellings[negatives]])
-        signed = np.concatenate([weights, np.tile(weights, MISSPELLINGS) / (4 * MISSPELLINGS), -np.ones(len(negatives))])
-        direction, bias = _support_vector_machine(space.coordinates(examples), cost * signed)
-        codes, code_weights = space.expand(direction)
-        model = replace(model, codes=codes, weights=code_weights, bias=bias)
+        misspelt_weights = np.tile(weights, MISSPELLINGS) / (4 * MISSPELLINGS)
+        signed = np.concatenate([weights, misspelt_weights, -np.sqrt(clean_texts[negatives])])
+        codes, code_weights = space.expand(_support_vector_machine(space.coordinates(examples), cost * signed))
+        model = replace(model, codes=codes, weights=code_weights)
 
         # The next pass adds the clean words that come closest to the margin, and takes its landmarks from them.
         margins = model.word_scorer()(words.spellings)
         negatives = distinct(np.append(negatives, clean[np.argsort(-margins[clean], kind="stable")[: 2 * landmarks]]))
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
-    return model
+    return replace(model, odds=_logistic_regression(words.peaks(margins), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, for the worst sentence of the whole ``text``; an existing ``score`` is replaced.
+    """Add ``score``, the probability that the whole ``text`` is toxic; an existing ``score`` is replaced.
 
-    The score is a logistic function of the margin, with 0.5 on the machine's boundary. Every row is
-    scored on its text alone, so repeated rows and null ids need no special care. A text that is null,
-    empty or without letters and digits scores 0.
+    Every row is scored on its text alone, so repeated rows and null ids need no special care. A text
+    that is null, empty or without letters and digits scores like one whose words are all clean.
     """
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         margins = model.word_scorer()
         for texts in batches:
-            worst = np.empty(len(texts))
+            scores = np.empty(len(texts))
             for portion in text_portions(texts, SCORED_BYTES):
                 words = Words.of(texts[portion], model.alphabet)
-                found = margins(words.spellings)[words.occurrences]
-                worst[portion] = reduce_rows(np.maximum, found, words.text_bounds, -np.inf)
-            yield pa.array(np.exp(-np.logaddexp(0, -SLOPE * worst)))
+                scores[portion] = _logistic((words.peaks(margins(words.spellings)) * model.odds).sum(axis=1))
+            yield pa.array(scores)
 
     return docs.withColumn("score", toxicity("text"))
 
@@ -175,7 +190,7 @@ def _alphabet() -> np.ndarray:
         if "a" <= plain <= "z":
             return ord(plain) - ord("a") + 1
         if plain.isalnum():
-            return DIGIT + 1 + ord(plain) % (SYMBOLS - DIGIT - 1) if plain.isalpha() else DIGIT
+            return DIGIT + 1 + ord(plain) % (EDGE - DIGIT - 1) if plain.isalpha() else DIGIT
         if character.isspace():
             return SENTENCE_END if character == "\n" else SPACE
         return FULL_STOP if plain in ".!?" else PUNCTUATION
@@ -222,7 +237,7 @@ def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array,
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly each spelling, or four letters of it, sets toxic texts apart; and the spellings that are clean.
+    """How strongly each spelling, or four letters of it, sets toxic texts apart; and how many clean texts have it.
 
     Evidence is a log-likelihood ratio, scaled so that chance alone seldom brings any string to 1.
     """
@@ -239,12 +254,11 @@ def _evidence(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     grams = np.ascontiguousarray(sliding_window_view(words.spellings, 4, axis=1)).view("<u4")[..., 0]
     holders, places = np.nonzero(words.spellings[:, 3:])
-    gram = np.unique(grams[holders, places], return_inverse=True)[1]
-    evidence = own = ratio(in_toxic, in_clean)
+    gram = np.unique(2 * grams[holders, places].astype(np.int64) + (places == 0), return_inverse=True)[1]
+    evidence = ratio(in_toxic, in_clean)
     by_gram = ratio(np.bincount(gram, in_toxic[holders]), np.bincount(gram, in_clean[holders]))[gram]
-    np.maximum.at(evidence, holders, np.where(own[holders] > 0, by_gram, 0))
-    has_subsequences = words.spellings[:, 1] > 0
-    return evidence * has_subsequences, np.flatnonzero((in_clean > 0) & (evidence < 1) & has_subsequences)
+    np.maximum.at(evidence, holders, np.where(evidence[holders] > 0, by_gram, 0))
+    return evidence, in_clean
 
 
 def _toxic_sentences(words: Words, toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -272,18 +286,29 @@ def _with_extra_letter(spellings: np.ndarray, random: np.random.Generator) -> np
     return np.where(columns == place, random.integers(1, DIGIT, place.shape, np.uint8), longer)
 
 
-def _support_vector_machine(points: np.ndarray, signed_costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The direction and bias of least squared hinge loss, by Newton's method in the primal (Chapelle, 2007).
-
-    The bias is held at -1, so that a word which resembles no landmark lies on the clean margin.
-    """
+def _support_vector_machine(points: np.ndarray, signed_costs: np.ndarray) -> np.ndarray:
+    """The direction of least squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
     signs, costs = np.sign(signed_costs), np.abs(signed_costs)
     support = np.ones(len(points), bool)
     for _ in range(50):
         weighted = points[support] * np.sqrt(costs[support, None], dtype=np.float32)
         curvature = weighted.T @ weighted + np.eye(points.shape[1]) / 2
-        direction = np.linalg.solve(curvature, (costs * (signs + 1) * support).astype(np.float32) @ points)
-        support, before = signs * (points @ direction.astype(np.float32) - 1) < 1, support
+        direction = np.linalg.solve(curvature, (costs * (signs - CLEAN_MARGIN) * support).astype(np.float32) @ points)
+        support, before = signs * (points @ direction.astype(np.float32) + CLEAN_MARGIN) < 1, support
         if (support == before).all():
             break
-    return direction, -1.0
+    return direction
+
+
+def _logistic_regression(peaks: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The weights that turn peaks into log-odds, drawn towards ``PRIOR_ODDS`` (after Platt, 1999)."""
+    odds = np.array(PRIOR_ODDS)
+    # Steps by this bound on the curvature never overshoot.
+    step = np.linalg.inv(peaks.T @ peaks / 4 + np.eye(len(odds)))
+    for _ in range(2_000):
+        odds -= step @ (peaks.T @ (_logistic(peaks @ odds) - toxic) + odds - PRIOR_ODDS)
+    return odds
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
