@@ -25,10 +25,11 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_a_hot_group_cut_into_blocks_matches_brute_force(embeddings):
+@pytest.mark.parametrize("noise", [0.05, 0.2])
+def test_a_hot_group_cut_into_blocks_matches_brute_force(embeddings, noise):
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 16))
-    vectors = centres[np.append(np.zeros(200, int), random.integers(40, size=300))] + random.normal(0, 0.2, (500, 16))
+    vectors = centres[np.append(np.zeros(200, int), random.integers(40, size=300))] + random.normal(0, noise, (500, 16))
     vectors = np.vstack([vectors, vectors[[0] * 30 + [300] * 3]])
     labels = np.append(random.integers(2, size=500), [0] * 33)
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
@@ -50,6 +51,14 @@ def test_pairs_just_over_the_threshold_are_recalled_and_none_under_it(embeddings
     assert links[:2000].mean() >= 0.97 and links.max() == 1 and not links[2000:].any()
 
 
+def test_a_third_of_all_vectors_as_near_copies_keep_every_link(embeddings):
+    random = np.random.default_rng(2)
+    vectors = np.vstack([random.normal(size=64) + random.normal(0, 0.1, (2000, 64)), random.normal(size=(4000, 64))])
+    frame = embeddings([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    result = find_near_duplicates(frame, cell_rows=32, block_rows=100).select(*RESULT)
+    assert rows(result) == [(n, 1999, 0, n == 0) if n < 2000 else (n, 0, n, True) for n in range(6000)]
+
+
 def test_odd_vectors_link_with_nothing(embeddings):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INFINITY, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -4,6 +4,9 @@ Only vectors that share a cell are compared (Abbas et al., "SemDeDup", 2023). Ea
 its few nearest cells, so that a pair on a cell border is still found, and a pair counts only in the
 lowest cell that it shares. Equal vectors are compared once, large cells are compared block by
 block, and a block returns counts and a spanning forest, never its pairs.
+
+Vectors within half the threshold's angle of their centre are its *core*. By the triangle inequality
+they all link with each other, so a huge group of near copies is counted instead of compared.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import flat_lists, list_column, matrix, owners, ranges, roots
 from wattshed.llm.frames import is_finite, smallest_reachable, tiles, unwrapped, wrapped
+from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
 FIT_ROWS_PER_CELL = 32
@@ -58,21 +62,12 @@ def find_near_duplicates(
     nodes = rows.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first_id"), F.count("*"))
     nodes = checkpoint(nodes.toDF("content", "first_id", "copies").withColumn("node", F.monotonically_increasing_id()))
     points = nodes.select("node", "first_id", "copies", "content.*")
-    centres = fit_centres(points, cell_rows, fit_values)
-    members = checkpoint(
-        points.withColumn("cells", _nearest_cells(centres, probes)("vector"))
-        .withColumn("cell", F.explode_outer("cells"))
-        .withColumn("key", F.struct("scope", F.size("vector"), "cell"))
-        .drop("scope")
-    )
-    found = checkpoint(
-        tiles(members, members, F.lit(1), block_rows, "node").applyInArrow(
-            lambda left, right: _compare(left, right, threshold), "node long, links long, a long, b long"
-        )
-    )
+    placement = _placement(fit_centres(points, cell_rows, fit_values, threshold), probes, threshold)
+    points = checkpoint(points.withColumn("place", placement("vector")).select(*points.columns, "place.*"))
+    found = checkpoint(_compared(points, threshold, block_rows).union(_within_cores(points)))
 
-    linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = nodes.join(linked, "node", "left").selectExpr("content", "first_id", "nvl(links, 0) + copies - 1 AS links")
+    linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    counted = linked.selectExpr("content", "first_id", "nvl(links, 0) + copies - 1 AS links")
     rows = checkpoint(rows.join(checkpoint(counted), "content", "left").drop("content"))
     components = smallest_reachable(found.select("a", "b").union(rows.select("id", "first_id")))
     component = F.coalesce("component", "id")
@@ -84,8 +79,11 @@ def find_near_duplicates(
     )
 
 
-def fit_centres(points: DataFrame, cell_rows: int, fit_values: int) -> np.ndarray:
-    """Unit centres by spherical k-means on a sample of the column ``vector``, drawn by hash."""
+def fit_centres(points: DataFrame, cell_rows: int, fit_values: int, threshold: float) -> np.ndarray:
+    """Unit centres by spherical k-means on a sample of the column ``vector``, drawn by hash.
+
+    Of centres that reach ``threshold`` with each other one is kept, or they would tear a dense group apart.
+    """
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return np.ones((1, 1), np.float32)
@@ -97,23 +95,55 @@ def fit_centres(points: DataFrame, cell_rows: int, fit_values: int) -> np.ndarra
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
         centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
-    return centres
-
-
-def _nearest_cells(centres: np.ndarray, probes: int) -> Callable[..., Column]:
-    probes = min(probes, len(centres))
-
-    @F.arrow_udf("array<long>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = _nearest(_unit(_padded(vectors, centres.shape[1])), centres, probes)
-        return list_column(cells.ravel(), probes * np.arange(len(cells) + 1))
-
-    return nearest_cells
+    kept = np.ones(len(centres), bool)
+    for number, centre in enumerate(centres):
+        if kept[number]:
+            kept[number + 1 :] &= centres[number + 1 :] @ centre < threshold
+    return centres[kept]
+
+
+def _placement(centres: np.ndarray, probes: int, threshold: float) -> Callable[..., Column]:
+    """The function from a vector to its nearest ``cells`` and its ``core``, which is -1 if it lies in none."""
+    probes, core_cosine = min(probes, len(centres)), np.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("cells array<long>, core long")
+    def placement(vectors: pa.Array) -> pa.Array:
+        units = _unit(_padded(vectors, centres.shape[1]))
+        cells = _nearest(units, centres, probes)
+        in_core = (units * _unit(centres[cells[:, 0]].astype(np.float64))).sum(axis=1) >= core_cosine
+        columns = list_column(cells.ravel(), probes * np.arange(len(cells) + 1)), np.where(in_core, cells[:, 0], -1)
+        return pa.StructArray.from_arrays(columns, ["cells", "core"])
+
+    return placement
+
+
+def _within_cores(points: DataFrame) -> DataFrame:
+    """(node, links, a, b) for the links within each core."""
+    inside = points.where("core >= 0").withColumn("key", F.struct("scope", F.size("vector"), "core"))
+    cores = checkpoint(inside.groupBy("key").agg(F.sum("copies").alias("total"), F.min("first_id").alias("smallest")))
+    return inside.join(broadcast_if_small(cores), "key").selectExpr("node", "total - copies", "first_id", "smallest")
+
+
+def _compared(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """(node, links, a, b) for all other links. A core that crowds a cell meets only the rest of that cell."""
+    members = points.withColumn("cell", F.explode("cells"))
+    members = members.withColumn("key", F.struct("scope", F.size("vector"), "cell")).drop("scope")
+    crowds = members.where("core >= 0").groupBy("key", "core").count().where(F.col("count") > block_rows)
+    crowds = checkpoint(crowds.groupBy("key").agg(F.max_by("core", "count").alias("crowd")))
+    members = members.join(broadcast_if_small(crowds), "key", "left")
+    sides = (
+        members.withColumn("of_crowd", F.expr(rule)).withColumn("key", F.struct("key", "of_crowd"))
+        for rule in ("core <=> crowd", "explode(if(core <=> crowd, array(false), array(false, true)))")
+    )
+    return tiles(*sides, F.lit(1), block_rows, "node").applyInArrow(
+        lambda left, right: _compare(left, right, threshold), "node long, links long, a long, b long"
+    )
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """Each vector's ``count`` nearest centres, the very nearest first."""
     parts = np.array_split(vectors, len(vectors) * len(centres) // PRODUCT_VALUES + 1)
-    return np.concatenate([np.argpartition(-part @ centres.T, count - 1, axis=1)[:, :count].copy() for part in parts])
+    return np.concatenate([np.argpartition(-part @ centres.T, [0, count - 1])[:, :count].copy() for part in parts])
 
 
 def _compare(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
@@ -122,7 +152,8 @@ def _compare(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
     if len(left) and len(right):
         linked = _unit(matrix(left["vector"])) @ _unit(matrix(right["vector"])).T >= threshold
         linked &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
-        rows, columns = np.nonzero(linked)
+        cores = left["core"].to_numpy()[:, None]
+        rows, columns = np.nonzero(linked & ((cores < 0) | (cores != right["core"].to_numpy())))
         for own in matrix(left["cells"]).T:
             lower = np.where(own < left["cell"][0].as_py(), own, -1)
             for other in matrix(right["cells"]).T:
