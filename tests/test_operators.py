@@ -36,6 +36,7 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(few, many, settings):
     settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
     joined = join_salted(few, many, ["key"]).select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in joined if key == 0}) == 8
+    assert len({task for key, task in joined if key == 1}) == 8
 
 
 @pytest.mark.parametrize("row_limit, broadcast", [(10, True), (9, False)])

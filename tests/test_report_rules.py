@@ -153,3 +153,13 @@ def test_tables_can_be_handed_over_as_dataframes_with_only_the_needed_columns(sp
         "lga_boundaries": tables.read("lga_boundaries"),
     }
     assert text_rows(reports.lga_consumption(spark, frames)) == ["2022-07-01 West Residential 10.000 1"]
+
+
+def test_a_classed_meter_at_sea_keeps_its_class_beside_a_null_council(spark, source):
+    standing = {"meter_locations": [location(lon=50.0)], "meter_history": [status()]}
+    folder = source(billing_lines=[line(), line("unlocated")], interval_reads=[reading()], **standing)
+    assert text_rows(steps.placed_export(spark, folder)) == ["A 2022-07-01 1.000 Residential None 1"]
+    assert text_rows(steps.placed_consumption(spark, folder)) == [
+        "A 2022-07-01 10.000 Residential None 1",
+        "unlocated 2022-07-01 10.000 Residential None 1",
+    ]

@@ -29,13 +29,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    few: DataFrame, many: DataFrame, keys: Sequence[str], how: str = "inner", *, repeats: bool = True
+) -> DataFrame:
     """Join a side with boundedly few rows per key to one where a single key may hold much of the table.
 
     The hottest keys of ``many`` are spread over salts by a hash of its rows, which a retried task
     repeats exactly, and ``few`` is copied to those salts. Every other key is joined in the ordinary
     way and holds at most a ``HOT_KEYS``-th of the rows. The list of hot keys is short by construction,
     so it is broadcast. ``how`` is "inner", "left" (keep all of ``few``) or "right" (keep all of ``many``).
+
+    Identical rows would share a hash, so they are counted, cross the join in lots, and are repeated after
+    it. That costs a shuffle, which ``repeats=False`` saves where the rows are known to be distinct.
     """
     if how != "right":
         many = many.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
@@ -48,9 +53,16 @@ def join_salted(few: DataFrame, many: DataFrame, keys: Sequence[str], how: str =
         .selectExpr(*keys, f"int(least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts")
     )
     copied = join_null_safe(few, hot, keys, "left").selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
-    spread = join_null_safe(many, hot, keys, "left").selectExpr(
-        *many.columns, f"nvl(pmod(hash({', '.join(many.columns)}), _salts), 0) AS _salt", "true AS _matched"
-    )
+    counted = many.groupBy(*many.columns).agg(F.count("*").alias("_copies")) if repeats else many
+    lots = join_null_safe(counted, hot, keys, "left").withColumn("_lot", F.lit(0))
+    if repeats:
+        count = "least(_copies, nvl(_salts, 1))"
+        lots = lots.withColumn("_lot", F.expr(f"explode(sequence(0, {count} - 1))"))
+        lots = lots.withColumn("_copies", F.expr(f"(_copies + _lot) div {count}"))
+    salt = f"nvl(int(pmod(hash({', '.join(many.columns)}) + bigint(_lot), _salts)), 0)"
+    spread = lots.selectExpr(*counted.columns, f"{salt} AS _salt", "true AS _matched")
     # A hot key has partners, so a copy that found none only drew an unused salt.
     joined = copied.join(spread, [*keys, "_salt"], how).where("_matched OR _salts IS NULL")
-    return joined.drop("_salt", "_salts", "_matched")
+    if repeats:
+        joined = joined.withColumn("_copies", F.expr("explode_outer(sequence(1, _copies))"))
+    return joined.drop("_salt", "_salts", "_matched", "_copies")

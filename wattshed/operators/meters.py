@@ -51,7 +51,7 @@ def meter_points(locations: DataFrame) -> DataFrame:
 def with_substation(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Each per-meter fact once for every distinct ``substation_id`` that supplies its meter today."""
     supplies = locations.where(is_current()).select("meter_id", "substation_id").dropna().distinct()
-    return join_salted(facts, supplies, ["meter_id"])
+    return join_salted(facts, supplies, ["meter_id"], repeats=False)
 
 
 def with_class(meters: DataFrame, classes: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def with_class(meters: DataFrame, classes: DataFrame) -> DataFrame:
 
 def with_location(meters: DataFrame, locations: DataFrame) -> DataFrame:
     """Each row once per current (lat, lon) of its meter, or once with nulls if there is none."""
-    return join_salted(meters, meter_points(locations), ["meter_id"], "left")
+    return join_salted(meters, meter_points(locations), ["meter_id"], "left", repeats=False)
 
 
 def standing_data(tariffs: DataFrame, classes: DataFrame, locations: DataFrame) -> DataFrame:
@@ -87,17 +87,17 @@ def class_weights(classes: DataFrame) -> DataFrame:
     return classes.groupBy("tariff", "customer_class").agg(F.count("*").alias("class_rows"))
 
 
-def meter_dimension(meters: DataFrame, classes: DataFrame, regions: DataFrame) -> DataFrame:
+def meter_dimension(meters: DataFrame, classes: DataFrame, regions: DataFrame, how: str = "inner") -> DataFrame:
     """Rows that have a meter_id and a tariff, once per ``customer_class`` and ``region_id``.
 
     ``copies`` says how often the row enters a report: once per entry in the class list, point and
     containing feature. Weighing repeats instead of repeating rows keeps every later join's fan-out
-    within classes times regions. Meters without a region are dropped. Those without a class stay,
-    because the solar report needs none.
+    within classes times regions. Meters that ``regions`` lacks are dropped unless ``how`` is "left".
+    Those without a class stay, because the solar report needs none.
     """
     return (
         with_class(meters, class_weights(classes))
-        .join(regions, "meter_id")
-        .withColumn("copies", F.coalesce("class_rows", F.lit(1)) * F.col("placements"))
+        .join(regions, "meter_id", how)
+        .withColumn("copies", F.coalesce("class_rows", F.lit(1)) * F.coalesce("placements", F.lit(1)))
         .drop("tariff", "class_rows", "placements")
     )

@@ -1,5 +1,4 @@
 -- uses: meter_lga_dimension
 SELECT meter_id, customer_class, region_id, count(*) AS copies
 FROM meter_lga_dimension
-WHERE region_id IS NOT NULL
 GROUP BY meter_id, customer_class, region_id

@@ -142,16 +142,22 @@ def locations_in_postcodes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def placed_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each meter-month of consumption with its class, council and number of copies, or nulls if it has no council."""
+    """Each meter-month of consumption with its class, council and number of copies, each null where unknown."""
     tables = Tables(spark, source)
-    consumption = shared.monthly_consumption(tables, period)
-    return cells.with_region(consumption, shared.dimension(tables, tables.lga, period))
+    return cells.with_region(shared.monthly_consumption(tables, period), _billed_in_councils(tables, period))
 
 
 def placed_export(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
-    """Each meter-month of export with its class, council and number of copies, or nulls if it has no council."""
+    """Each meter-month of export with its class, council and number of copies, each null where unknown."""
     tables = Tables(spark, source)
-    return cells.with_region(shared.monthly_export(tables, period), shared.dimension(tables, tables.lga, period))
+    return cells.with_region(shared.monthly_export(tables, period), _billed_in_councils(tables, period))
+
+
+def _billed_in_councils(tables: Tables, period: Period) -> DataFrame:
+    """The dimension of every billed meter. A point in no council, or no point at all, gives a null region."""
+    placed = RegionIndex.build(tables.lga.features).locate(meters.meter_points(tables.meter_locations))
+    regions = placed.groupBy("meter_id", "region_id").agg(F.count("*").alias("placements"))
+    return meters.meter_dimension(shared.latest_tariffs(tables, period), tables.tariff_classes, regions, "left")
 
 
 def eligible_readings(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
