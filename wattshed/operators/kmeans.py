@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PASSES = 50
 # A start has settled when a pass lowers its squared distances by less than this share.
 TOLERANCE = 1e-4
 # Sums differ in their last digits with the order of rows; only this many digits are used.
@@ -34,13 +33,12 @@ def with_cluster(points: DataFrame, vector: str, clusters: int, starts: int) ->
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
     moving, settled = [_Start(math.inf, seeds) for seeds in _seeds(points, vector, clusters, starts)], []
-    for _ in range(MAX_PASSES):
+    # A start only goes on while its cost falls by a fixed share, so every start settles.
+    while moving:
         passes, moving = zip(moving, _lloyd_pass(points, vector, moving)), []
         for before, after in passes:
             (moving if after.cost < before.cost * (1 - TOLERANCE) else settled).append(after)
-        if not moving:
-            break
-    return _nearest(points, vector, [min(settled + moving).centres]).select(*points.columns, "cluster")
+    return _nearest(points, vector, [min(settled).centres]).select(*points.columns, "cluster")
 
 
 def _seeds(points: DataFrame, vector: str, clusters: int, starts: int) -> list[Centres]:
