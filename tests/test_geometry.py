@@ -98,6 +98,21 @@ def test_the_index_stays_within_its_size_bound_in_any_unit(spark, source, scale)
     assert index.cells.selectExpr("sum(size(edges))").first()[0] <= 5 * index.grid.edge_count
 
 
+def test_a_feature_with_a_distant_island_hardly_adds_candidates(spark, source, sample_dir):
+    def candidates(layer):
+        index, grid = RegionIndex.build(layer), overlay.overlay_grid(layer)
+        cell = {"band": index.grid.band(points.lat), "column": index.grid.column(points.lon)}
+        slabs_per_cell = grid.cells(overlay.slabs(layer, grid)).groupBy(*cell).count()
+        slab_pairs = slabs_per_cell.selectExpr("sum(count * count)").first()[0]
+        return points.withColumns(cell).join(index.cells, list(cell)).count(), slab_pairs
+
+    tables = Tables(spark, sample_dir)
+    points, postcodes = tables.meter_locations, tables.postcode.features
+    islands = features(("Islands", [box(96.8, -12.2, 96.9, -12.1), box(167.9, -29.1, 168, -29)]))
+    far_flung = Tables(spark, source(postcode_boundaries=islands)).postcode.features
+    assert candidates(postcodes.union(far_flung)) == pytest.approx(candidates(postcodes), rel=0.1)
+
+
 @pytest.mark.parametrize(
     "councils, postcodes, arrange",
     [(ragged_layer(5), ragged_layer(6), list), (awkward.COUNCILS, awkward.POSTCODES, turned)],

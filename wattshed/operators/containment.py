@@ -16,8 +16,8 @@ from wattshed.functions.geometry import eastward_crossings, point
 from wattshed.operators.edges import Grid
 from wattshed.workspace import checkpoint
 
-# An indexed edge takes 48 bytes, so the grid's size bound keeps a broadcast under about 240 MB.
-BROADCAST_EDGE_LIMIT = 1_000_000
+# An indexed edge takes 48 bytes, so the grid's size bound keeps a broadcast under about 220 MB.
+BROADCAST_EDGE_LIMIT = 500_000
 
 
 @dataclass(frozen=True)

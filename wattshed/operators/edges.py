@@ -16,6 +16,8 @@ from wattshed.functions.geometry import EDGE, edge_length
 
 # A detailed layer often comes as one file, which is spread out before it is taken apart.
 EDGES_PER_TASK = 200_000
+# Features that span many columns may add this many copies of the average edge.
+SPANNING_COPIES = 4
 
 
 def feature_edges(features: DataFrame) -> DataFrame:
@@ -62,8 +64,9 @@ class Grid:
     """Flat bands of latitude, cut into columns, sized to fit one set of features.
 
     Bands follow the detail of the borders, so a feature has only a few edges in each of them even
-    if its coast has thousands. Columns are at least as wide as the widest feature. Both sizes are
-    powers of two, which makes cell numbers and cell limits exact.
+    if its coast has thousands. Columns are as wide as a typical feature, so one with far-flung islands
+    does not coarsen the grid for the rest. Both sizes are powers of two, which makes cell numbers and
+    cell limits exact.
     """
 
     band_height: float
@@ -74,11 +77,15 @@ class Grid:
     def fit(cls, features: DataFrame, rises_per_band: float = 2) -> Grid:
         """Measure the features with one aggregate. A band is at least ``rises_per_band`` average edges high.
 
-        All cells together then hold at most ``2 * (2 + 1 / rises_per_band) * edge_count`` edges.
+        A wide feature is listed in every column that it spans. Columns are widened only as far as it takes to
+        keep all cells together within ``2 * (2 + 1 / rises_per_band) + SPANNING_COPIES`` times the edges.
         """
         measured = features.selectExpr("rings", "array_max(flatten(rings).x) - array_min(flatten(rings).x) AS width")
-        rise, width, count = feature_edges(measured).selectExpr("avg(y2 - y1)", "max(width)", "count(*)").first()
-        return cls(_power_of_two(rises_per_band * (rise or 1)), _power_of_two(width or 1), count)
+        measures = "avg(y2 - y1)", "percentile(width, 0.5)", "avg(width)", "avg(width * (y2 - y1))", "count(*)"
+        rise, typical_width, width, area, count = feature_edges(measured).selectExpr(*measures).fillna(0).first()
+        band_height = _power_of_two(rises_per_band * (rise or 1))
+        affordable_width = (2 * width + area / band_height) / SPANNING_COPIES
+        return cls(band_height, _power_of_two(max(typical_width, affordable_width) or 1), count)
 
     def band(self, y: Column) -> Column:
         """The number of the band that holds a latitude."""
@@ -104,7 +111,7 @@ class Grid:
         )
 
     def cells(self, shapes: DataFrame) -> DataFrame:
-        """Each row once for every ``column`` between its ``west`` and ``east``: two at most."""
+        """Each row once for every ``column`` between its ``west`` and ``east``."""
         columns = F.sequence(self.column(F.col("west")), self.column(F.col("east")))
         return shapes.withColumn("column", F.explode(columns))
 
