@@ -2,24 +2,21 @@
 
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows, sql_rows, text_rows
+from tests.support.folders import changed_folders, data_files
 from tests.support.network import line, location, reading, status, update
 from tests.support.stops import Stopped, stop_once
 from wattshed import REPORTING_YEAR, Period
 from wattshed.plans.loads import backfill, billing_lines, locations, readings, restatement
 from wattshed.sources import Tables
+from wattshed.storage import stores
 from wattshed.storage.tables import MergeTable, ParquetTable
 
 
-def data_files(folder):
-    return sorted(Path(folder).rglob("*.parquet"))
-
-
 @pytest.fixture
 def totals(spark, tmp_path):
     """A merge table, and a way to add amounts to it under a change id."""
@@ -62,13 +59,31 @@ def test_the_next_merge_finishes_one_stopped_with_a_partition_gone(totals, tmp_p
     assert rows(table.read()) == [("a", total, 1), ("b", 2, 2), ("c", 3, None)]
 
 
+def test_a_read_finishes_a_stopped_merge(totals, tmp_path, monkeypatch):
+    table, add = totals
+    stop_once(monkeypatch, ParquetTable, "write_partitions", before=True)
+    with pytest.raises(Stopped):
+        add("second", ("a", 10, 1))
+    shutil.rmtree(tmp_path / "data/part=1")
+    assert rows(table.read()) == [("a", 11, 1), ("b", 2, 2), ("c", 3, None)]
+
+
+def test_buckets_are_sized_by_their_first_use_and_then_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 100)
+    for count in (700, 7000):
+        keyed = spark.range(count).selectExpr("id", "id % 2 AS day")
+        assert stores.Buckets(spark, str(tmp_path)).added_to(keyed, "id", "day").select("bucket").distinct().count() == 4
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        stores.Buckets(spark, str(tmp_path), 5)
+
+
 def test_a_job_refuses_a_folder_of_foreign_files_or_of_other_settings(spark, source, tmp_path):
     (tmp_path / "register").mkdir()
     with pytest.raises(ValueError, match="neither empty nor a store"):
         locations.meter_location_merge(spark, source(), store_dir=str(tmp_path))
     readings.interval_reads_upsert(spark, source(), cutoffs=[], store_dir=str(tmp_path / "store"))
-    with pytest.raises(ValueError, match="not of 'readings stretch=day'"):
-        readings.interval_reads_upsert(spark, source(), stretch="day", store_dir=str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="not of 'readings stretch=month'"):
+        readings.interval_reads_upsert(spark, source(), stretch="month", store_dir=str(tmp_path / "store"))
 
 
 def test_lines_are_stored_by_month_or_quarantined_and_never_twice(spark, source, tmp_path):
@@ -88,6 +103,42 @@ def test_lines_are_stored_by_month_or_quarantined_and_never_twice(spark, source,
     assert months == ["the_month=2022-07-01", "the_month=2022-08-01"]
 
 
+def test_a_line_counts_with_the_most_copies_that_any_load_had(spark, source, tmp_path):
+    july = line("0000000001")
+    for copies, total in ((2, 2), (5, 5), (3, 5)):
+        stored = billing_lines.billing_lines_load(spark, source(billing_lines=[july] * copies), store_dir=str(tmp_path))
+        assert sum(row.line_count for row in stored.collect()) == total
+
+
+def test_a_delivery_rewrites_only_the_day_and_bucket_of_a_correction(spark, source, tmp_path):
+    def folders_after(*delivery):
+        before = data_files(tmp_path / "readings/data")
+        store.merge(Tables(spark, source(interval_reads=delivery)).interval_reads)
+        return changed_folders(before, data_files(tmp_path / "readings/data"))
+
+    store = readings.ReadingStore(spark, str(tmp_path), buckets=4)
+    week = [reading(f"meter {meter}", f"2022-07-0{day} 12:00") for meter in range(30) for day in range(1, 8)]
+    assert [len(folders) for folders in folders_after(*week)] == [28, 0]
+    assert folders_after(*week) == (set(), set())
+    written, rewritten = folders_after(*week[1:], week[0] | {"export_wh": 2000}, reading("meter 1", "2022-07-03 12:30"))
+    assert len(written) == 2 and [folder.parent.name for folder in rewritten] == ["stretch=2022-07-01"]
+    assert tuple(store.read().selectExpr("count(*)", "sum(export_wh)").first()) == (211, 212_000)
+
+
+def test_an_update_remakes_only_its_bucket_and_a_stop_leaves_a_whole_register(spark, source, tmp_path, monkeypatch):
+    def merge(meters, *updates):
+        folder = source(meter_locations=[location(f"meter {n}") for n in range(meters)], location_updates=updates)
+        before = data_files(tmp_path / "register/data")
+        count = locations.meter_location_merge(spark, folder, buckets=4, store_dir=str(tmp_path)).count()
+        return count, len(changed_folders(before, data_files(tmp_path / "register/data"))[0])
+
+    assert [merge(40), merge(40), merge(40, update("meter 1")), merge(41)] == [(40, 4), (40, 0), (41, 1), (42, 1)]
+    stop_once(monkeypatch, ParquetTable, "write_partitions", before=True)
+    with pytest.raises(Stopped):
+        merge(41, update("meter 2"))
+    assert locations.LocationStore(spark, str(tmp_path)).register.read().count() == 43 == merge(41)[0]
+
+
 def test_deliveries_give_the_same_readings_in_any_order_and_however_often(spark, awkward_dir, tmp_path):
     reads, store = Tables(spark, awkward_dir).interval_reads, readings.ReadingStore(spark, str(tmp_path), "day")
     for part in (2, 0, 2, 1):
@@ -116,7 +167,7 @@ def test_updates_merge_the_same_when_resent_or_overtaken(spark, source, tmp_path
     assert text_rows(quarantine.select("reason")) == ["backdated", "no_meter", "unknown_change"]
 
 
-def test_a_late_bill_moves_a_year_and_the_stored_report_follows(spark, source, tmp_path):
+def test_a_late_bill_moves_a_year_and_the_stored_report_follows(spark, source, tmp_path, monkeypatch):
     late = {"posted_at": "2023-07-08 00:00:00"}
     folder = source(
         billing_lines=[
@@ -137,6 +188,9 @@ def test_a_late_bill_moves_a_year_and_the_stored_report_follows(spark, source, t
             "2022-09-01 West Residential delete 10.000 None 1 None",
             "2023-06-01 West Commercial insert None 7.000 None 1",
         ]
+    stop_once(monkeypatch, restatement, "restate")
+    with pytest.raises(Stopped):
+        restatement.late_bill_restatement(spark, folder, store_dir=str(tmp_path))
     stored = restatement.issued_report(spark, str(tmp_path), REPORTING_YEAR).read()
     assert_same_rows(rows(stored), sql_rows(folder, "lga_consumption"))
 
@@ -158,5 +212,5 @@ def test_a_backfill_keeps_finished_months_and_replaces_what_a_stopped_one_left(s
     assert text_rows(resumed) == ["2022-07-01 0800 0.001 1 1", "2022-08-01 0800 0.002 1 2", "2022-10-01 0800 0.002 1 2"]
     finished = data_files(tmp_path)
     assert july in finished
-    backfill.solar_report_backfill(spark, corrected, period=period, store_dir=str(tmp_path))
+    backfill.fill_solar_report(spark, corrected, period=period, store_dir=str(tmp_path))
     assert data_files(tmp_path) == finished

@@ -88,6 +88,8 @@ def test_a_later_load_replaces_its_own_data_sets_and_keeps_the_others(spark, sou
     load(shapefile("2021", "POA_CODE21", SHAPES) | shapefile("2026", "POA_CODE26", SHAPES))
     stored = load(shapefile("2026", "POA_CODE26", SHAPES[:1]))
     assert_same_rows(stored, described("2021", SHAPES) + described("2026", SHAPES[:1]))
+    assert_same_rows(load(without(shapefile("2026", "POA_CODE26", SHAPES), "dbf")), described("2021", SHAPES))
+    assert load(shapefile("2021", "POA_CODE21", [])) == []
 
 
 @pytest.mark.parametrize(

@@ -11,31 +11,37 @@ from wattshed.functions.rules import first_failed
 from wattshed.operators import cells
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.stores import open_store
-from wattshed.storage.tables import ParquetTable
-from wattshed.workspace import cached
+from wattshed.storage.tables import MergeTable, ParquetTable
+from wattshed.workspace import cached, checkpoint
 
 METER_ID_PATTERN = r"\A[0-9A-Z]{10}\z"
 ACCEPTED = "accepted"
+REFUSAL = ["line_id", "status"]
 
 
 class BillingStore:
     """Accepted lines by the month they end in, and refused lines with their ``status``.
 
     The surplus copies of a line are one quarantine row whose ``line_count`` says how many they are,
-    so a line that was sent a billion times takes no more room or time than any other.
+    so a line that was sent a billion times takes no more room or time than any other. Of several
+    loads that have a line, the one with the most copies counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         line = f"{schemas.ddl('billing_lines')}, the_month date"
         refused_line = f"{line}, line_count bigint, status string"
         self.accepted = ParquetTable(spark, f"{folder}/accepted", line, ["the_month"])
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", refused_line, ["status"])
+        self.quarantine = MergeTable(spark, f"{folder}/quarantine", refused_line, "status", "the_month")
 
     def load(self, lines: DataFrame) -> None:
         """Store the lines that aren't stored yet."""
         with cached(validate(lines)) as judged:
             self.accepted.append_new(judged.where(F.col("status") == ACCEPTED), ["line_id"])
-            self.quarantine.append_new(judged.where(F.col("status") != ACCEPTED), ["line_id", "status"])
+            refused = judged.where(F.col("status") != ACCEPTED)
+            stored = self.quarantine.read_around(refused).selectExpr(*REFUSAL, "line_count AS stored_count")
+            changes = checkpoint(refused.join(stored, REFUSAL, "left").where("line_count > nvl(stored_count, 0)"))
+        self.quarantine.upsert(changes.where("stored_count IS NOT NULL"), REFUSAL)
+        self.quarantine.insert(changes.where("stored_count IS NULL"))
 
     def summary(self) -> DataFrame:
         """(status, the_month, line_count, volume) of all that is stored."""

@@ -25,11 +25,16 @@ class BoundaryStore:
         self.rejected = ParquetTable(spark, f"{folder}/rejected", "dataset string, problem string")
 
     def load(self, files: DataFrame, attribute_pattern: str = REGION_ATTRIBUTES) -> None:
-        """Store these downloads with their coordinates unchanged. Data sets of other names stay as they are."""
+        """Store these downloads with their coordinates unchanged. Data sets of other names stay as they are.
+
+        A download takes the place of the stored one of its name, also if it is rejected or has no records.
+        """
         datasets = checkpoint(shapefile.describe(files))
         self.rejected.replace(datasets.where("problem IS NOT NULL"))
         features = shapefile.read_features(files, datasets, attribute_pattern)
-        self.features.write_partitions(features.withColumn("edition", folder_name("dataset")))
+        edition = {"edition": folder_name("dataset")}
+        editions = self.features.partitions_of(datasets.withColumns(edition))
+        self.features.replace_partitions(features.withColumns(edition), editions)
 
 
 def boundary_shapefile_ingest(

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import month_start
 from wattshed.functions.rules import first_failed
 from wattshed.operators import meters
 from wattshed.operators.joins import join_salted
 from wattshed.sources import Source, Tables, schemas
-from wattshed.storage.stores import open_store
-from wattshed.storage.tables import ParquetTable
+from wattshed.storage.stores import Buckets, open_store
+from wattshed.storage.tables import MergeTable, ParquetTable
+from wattshed.workspace import checkpoint
 
 # The day as of which the source's register stands. Only updates for later days can be applied to it.
 REGISTER_DATE = date(2023, 8, 31)
@@ -22,23 +22,41 @@ REGISTER_DATE = date(2023, 8, 31)
 class LocationStore:
     """All usable updates so far, the refused ones, and the register with the usable ones applied.
 
-    The merged register is always made from the snapshot and the whole log of updates. So an update
-    that is resent, or overtaken by one for an earlier day, ends up exactly as if all had come in order.
+    A bucket of the register is always made from its part of the snapshot and its whole log of updates.
+    So an update that is resent, or overtaken by one for an earlier day, ends up exactly as if all had
+    come in order. Only buckets whose snapshot or log has changed are made again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        update = schemas.ddl("location_updates")
-        self.updates = ParquetTable(spark, f"{folder}/updates", f"{update}, received_month date", ["received_month"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0) -> None:
+        update, version = schemas.ddl("location_updates"), schemas.ddl("meter_locations")
+        self._buckets = Buckets(spark, folder, buckets)
+        self._made_from = MergeTable(spark, f"{folder}/made_from", "bucket int, checksum decimal(38,0)", "bucket")
+        self.updates = ParquetTable(spark, f"{folder}/updates", f"{update}, bucket int", ["bucket"])
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{update}, reason string", ["reason"])
-        self.register = ParquetTable(spark, f"{folder}/register", schemas.ddl("meter_locations"))
+        self.register = MergeTable(spark, f"{folder}/register", f"{version}, bucket int", "bucket")
 
     def merge(self, snapshot: DataFrame, as_of: date, updates: DataFrame) -> None:
         """Log the updates and write the register. ``snapshot`` is the register as it stood on ``as_of``."""
-        judged = updates.distinct().withColumn("reason", refusal(as_of))
-        usable = judged.where("reason IS NULL").withColumn("received_month", month_start("received_at"))
+        snapshot = self._buckets.added_to(snapshot, "meter_id")
+        judged = self._buckets.added_to(updates.distinct(), "meter_id").withColumn("reason", refusal(as_of))
         self.quarantine.append_new(judged.where("reason IS NOT NULL"), ["update_id"])
-        self.updates.append_new(usable, ["update_id"])
-        self.register.replace(apply_updates(snapshot, self.updates.read()))
+        self.updates.append_new(judged.where("reason IS NULL"), ["update_id"])
+
+        made_from = self._made_from.read().withColumnRenamed("checksum", "made_from")
+        stale = _checksums(snapshot, self.updates.read()).join(made_from, "bucket", "full")
+        stale = checkpoint(stale.where("NOT checksum <=> made_from"))
+        buckets = self.updates.partitions_of(stale)
+        in_stale = snapshot.where(F.col("bucket").isin([*map(int, buckets)])).drop("bucket")
+        remade = apply_updates(in_stale, self.updates.read(buckets))
+        self.register.merge(stale, lambda stored, changes: self._buckets.added_to(remade, "meter_id"))
+        self._made_from.upsert(stale, ["bucket"])
+
+
+def _checksums(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """(bucket, checksum) over all rows of both tables, in any order."""
+    versions = snapshot.selectExpr("bucket", "to_json(struct(*)) AS row")
+    rows = versions.union(updates.selectExpr("bucket", "string(update_id)"))
+    return rows.groupBy("bucket").agg(F.sum(F.xxhash64("row").cast("decimal(28,0)")).alias("checksum"))
 
 
 def refusal(as_of: date) -> Column:
@@ -83,13 +101,13 @@ def apply_updates(register: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def meter_location_merge(
-    spark: SparkSession, source: Source, *, as_of: date = REGISTER_DATE, store_dir: str | None = None
+    spark: SparkSession, source: Source, *, as_of: date = REGISTER_DATE, buckets: int = 0, store_dir: str | None = None
 ) -> DataFrame:
     """Merge the source's updates into its register and return the stored result.
 
     ``expires_on`` is returned as text, since many clients cannot hold the year 9999.
     """
     tables = Tables(spark, source)
-    store = LocationStore(spark, open_store(spark, store_dir, "locations", as_of=as_of))
+    store = LocationStore(spark, open_store(spark, store_dir, "locations", as_of=as_of), buckets)
     store.merge(tables.meter_locations, as_of, tables.location_updates)
     return store.register.read().withColumn("expires_on", F.col("expires_on").cast("string"))

@@ -11,54 +11,60 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import local_time, stretch_start
 from wattshed.operators import solar
 from wattshed.sources import Source, Tables, schemas
-from wattshed.storage.stores import open_store
+from wattshed.storage.stores import Buckets, open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
+from wattshed.workspace import cached, checkpoint
 
 READING = tuple(schemas.COLUMNS["interval_reads"])
+KEY = ["meter_id", "read_at"]
 DELIVERY_CUTOFFS = (date(2023, 1, 1), date(2023, 7, 1))
 
 
 class ReadingStore:
     """The latest value of every reading, and a quarantine of rows without a meter or a time.
 
-    A delivery rewrites only the stretches of time that it has readings for. ``stretch`` is "day", "week"
-    or "month", and must stay the same for the life of a store.
+    The table is partitioned by a ``stretch`` of time ("day", "week" or "month") and a bucket of meters.
+    A delivery reads only the partitions that it has readings for. New readings are appended, and only
+    a partition with a corrected reading is rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stretch: str = "month") -> None:
+    def __init__(self, spark: SparkSession, folder: str, stretch: str = "day", buckets: int = 0) -> None:
         reading = f"{schemas.ddl('interval_reads')}, stretch date"
-        self._stretch = stretch
-        self._readings = MergeTable(spark, f"{folder}/readings", reading, "stretch")
+        self._stretch, self._buckets = stretch, Buckets(spark, folder, buckets)
+        self._readings = MergeTable(spark, f"{folder}/readings", f"{reading}, bucket int", "stretch", "bucket")
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{reading}, copies bigint", ["stretch"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new readings and update corrected ones. The row received last wins, whichever delivery it is in."""
-
-        def latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            return self._in_stretches(solar.latest_readings(stored.unionByName(delivered)), "read_at")
-
         refused = delivery.where(~solar.is_identified()).groupBy(*READING).agg(F.count("*").alias("copies"))
-        self.quarantine.append_new(self._in_stretches(refused, "received_at"), READING)
-        self._readings.merge(self._in_stretches(delivery.where(solar.is_identified()), "read_at"), latest)
+        self.quarantine.append_new(refused.withColumn("stretch", stretch_start("received_at", "month")), READING)
+
+        version = F.struct("received_at", "export_wh")
+        latest = solar.latest_readings(delivery).withColumn("stretch", stretch_start("read_at", self._stretch))
+        with cached(latest):
+            delivered = self._buckets.added_to(latest, "meter_id", "stretch")
+            stored = self._readings.read_around(delivered).select(*KEY, version.alias("stored"))
+            compared = delivered.join(stored, KEY, "left").withColumn("is_new", F.col("stored").isNull())
+            changes = checkpoint(compared.where(F.col("is_new") | (version > F.col("stored"))).drop("stored"))
+        self._readings.upsert(changes.where("NOT is_new"), KEY)
+        self._readings.insert(changes.where("is_new"))
 
     def read(self) -> DataFrame:
         """(meter_id, read_at, export_wh, received_at)."""
         return self._readings.read().select(*READING)
 
-    def _in_stretches(self, rows: DataFrame, moment: str) -> DataFrame:
-        return rows.withColumn("stretch", stretch_start(moment, self._stretch))
-
 
 def interval_reads_upsert(
     spark: SparkSession,
     source: Source,
     *,
     cutoffs: Sequence[date] = DELIVERY_CUTOFFS,
-    stretch: str = "month",
+    stretch: str = "day",
+    buckets: int = 0,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Merge the source's readings into a store, in the deliveries between ``cutoffs`` of arrival, and return it."""
-    store = ReadingStore(spark, open_store(spark, store_dir, "readings", stretch=stretch), stretch)
+    store = ReadingStore(spark, open_store(spark, store_dir, "readings", stretch=stretch), stretch, buckets)
     undelivered = Tables(spark, source).interval_reads
     for cutoff in sorted(cutoffs):
         arrived = F.col("received_at") < local_time(cutoff)

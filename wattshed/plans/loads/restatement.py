@@ -13,7 +13,7 @@ from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.storage.stores import open_store
-from wattshed.storage.tables import MergeTable
+from wattshed.storage.tables import MergeTable, ParquetTable
 from wattshed.workspace import checkpoint
 
 FIRST_ISSUED_AT = datetime(2023, 7, 8)
@@ -36,16 +36,14 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def restate(report: MergeTable, issue: DataFrame) -> DataFrame:
-    """Bring a stored report to a new issue by inserts, updates and deletes, and return these changes."""
-    report.recover()
+def restate(report: MergeTable, issue: DataFrame) -> None:
+    """Bring a stored report to a new issue by inserts, updates and deletes."""
     changes = checkpoint(changed_cells(report.read(), issue))
     report.upsert(
         changes.withColumnsRenamed({"new_kwh": "kwh", "new_count": "meter_count"}),
         cells.CONSUMPTION_KEYS,
         delete_when=F.col("change_kind") == "delete",
     )
-    return changes
 
 
 def late_bill_restatement(
@@ -59,7 +57,8 @@ def late_bill_restatement(
     """Store the report as first issued, restate it from all lines, and return the cells that changed.
 
     Each issue picks tariffs from its own lines, so one late bill can move a meter's whole year to
-    another class. Both issues come from one scan of the lines.
+    another class. Both issues come from one scan of the lines. The first issue is kept in a table of
+    its own, so the live report only ever moves forward, however often this is run or stopped.
     """
     tables = Tables(spark, source)
     lines = tables.lines_for(period).withColumn("on_time", F.col("posted_at") < local_time(first_issued_at))
@@ -68,6 +67,11 @@ def late_bill_restatement(
     )
     billed = billing.fold_months(months, by=["issue"])
     issues = checkpoint(cells.consumption_cells(shared.place(billed, tables, tables.lga), by=["issue"]))
-    report = issued_report(spark, open_store(spark, store_dir, "restatement"), period)
-    restate(report, issues.where("issue = 'first'"))
-    return restate(report, issues.where("issue = 'restated'"))
+    folder, restated = open_store(spark, store_dir, "restatement"), issues.where("issue = 'restated'")
+    first_issue = ParquetTable(spark, f"{folder}/first_issue_{period.stamp}", cells.CONSUMPTION_SCHEMA)
+    first_issue.replace(issues.where("issue = 'first'"))
+    report = issued_report(spark, folder, period)
+    if report.read().isEmpty():
+        restate(report, first_issue.read())
+    restate(report, restated)
+    return checkpoint(changed_cells(first_issue.read(), restated))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.storage import files
 from wattshed.workspace import new_folder
 
 STORE_LABEL = "_STORE"
+ROWS_PER_BUCKET = 2_000_000
 
 
 def open_store(spark: SparkSession, store_dir: str | None, purpose: str, **settings: object) -> str:
@@ -27,3 +29,25 @@ def open_store(spark: SparkSession, store_dir: str | None, purpose: str, **setti
     if not found:
         files.write_text(spark, label_path, label)
     return folder
+
+
+class Buckets:
+    """The hash buckets of a store's tables. Their number is settled on first use, and kept in the store.
+
+    Unless ``count`` is given, there is one for every ``ROWS_PER_BUCKET`` rows that the first use brings.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, count: int = 0) -> None:
+        self._spark, self._path = spark, f"{folder}/_BUCKETS"
+        self._settled = int(files.read_text(spark, self._path) or 0)
+        if count and self._settled not in (0, count):
+            raise ValueError(f"{folder} has {self._settled} buckets, not {count}")
+        self._asked = count
+
+    def added_to(self, rows: DataFrame, key: str, *within: str) -> DataFrame:
+        """The rows with the ``bucket`` of their key. ``within`` names columns that partition them first."""
+        if not self._settled:
+            largest = rows.groupBy(*within).count().agg(F.max("count"))
+            self._settled = self._asked or (largest.first()[0] or 0) // ROWS_PER_BUCKET + 1
+            files.write_text(self._spark, self._path, str(self._settled))
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self._settled)).cast("int"))
