@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, also when they are stopped in mid-batch."""
 
 import os
+import shutil
 import time
 from random import Random
 
@@ -9,8 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, rows, sql_rows, text_rows
+from tests.support.folders import changed_folders, data_files
 from tests.support.network import line, location, reading, update, write_table
 from tests.support.stops import stop_once
+from wattshed import REPORTING_YEAR
+from wattshed.sources import Tables
 from wattshed.storage.tables import MergeTable, ParquetTable
 from wattshed.streaming import alerts, export_runs, ingest, meter_regions, reports
 
@@ -109,11 +113,72 @@ def test_a_file_that_was_written_long_ago_still_counts_when_it_lands(spark, sour
     assert text_rows(ingest.stream_reads_ingest(spark, source(), **folders)) == ["on_time 2022-07-16 2 2000"]
 
 
-def test_a_table_of_many_files_is_replayed_in_batches_without_a_copy(spark, tmp_path):
+def test_a_backlog_is_worked_off_in_batches_without_a_copy(spark, tmp_path):
     for day in range(1, 7):
-        file = tmp_path / f"interval_reads.parquet/{day}.parquet"
+        file = tmp_path / f"interval_reads.parquet/the_month=2022-07-01/{day}.parquet"
         write_table(file, "interval_reads", [reading("A", f"2022-07-0{day}")])
+    options = {"batch_bytes": 5 * file.stat().st_size // 2, "store_dir": str(tmp_path / "store")}
     for _ in range(2):
-        assert ingest.stream_reads_ingest(spark, str(tmp_path), store_dir=str(tmp_path / "store")).count() == 6
+        assert ingest.stream_reads_ingest(spark, str(tmp_path), **options).count() == 6
     assert not (tmp_path / "store/replay").exists()
     assert sorted(batch.name for batch in (tmp_path / "store/progress/commits").glob("[0-9]")) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("job, table", [case[:2] for case in STOPS], ids=[job.__name__ for job, _, _ in STOPS])
+def test_a_stream_follows_a_source_that_grows_file_by_file(spark, awkward_dir, tmp_path, job, table):
+    arrivals = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+    growing = shutil.copytree(awkward_dir, tmp_path / "growing", ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    so_far, arrived = shutil.copytree(growing, tmp_path / "so_far"), []
+    for part in range(3):
+        arrived += arrivals[part::3]
+        write_table(growing / f"{table}.parquet/{part}.parquet", table, arrivals[part::3])
+        write_table(so_far / f"{table}.parquet", table, arrived)
+        result = job(spark, str(growing), store_dir=str(tmp_path / "store"))
+        assert_same_rows(rows(result), sql_rows(so_far, job.__name__))
+
+
+def test_a_stream_needs_files(spark, source):
+    with pytest.raises(ValueError, match="landing_dir"):
+        ingest.stream_reads_ingest(spark, {"interval_reads": Tables(spark, source()).interval_reads})
+
+
+def test_state_does_not_grow_with_batches_on_the_same_keys(spark, source, tmp_path):
+    tables = Tables(spark, source(billing_lines=[line()], interval_reads=[reading()], meter_locations=[location()]))
+    report = reports.LiveConsumptionReport(tables, tables.lga, REPORTING_YEAR, str(tmp_path / "report"))
+    raised, sizes = alerts.ExportAlerts(tables, str(tmp_path / "alerts"), limit_wh=0), set()
+    for batch_id in range(5):
+        report.apply(tables.billing_lines, batch_id)
+        raised.apply(tables.interval_reads, batch_id)
+        stored = [file for file in data_files(tmp_path) if "data" in file.relative_to(tmp_path).parts]
+        sizes.add((len(stored), sum(pq.read_metadata(file).num_rows for file in stored)))
+    assert len(sizes) == 1
+    assert text_rows(report.report.read()) == ["2022-07-01 West Residential 50.000 1"]
+    assert text_rows(raised.read()) == [f"1 2022-07-15 {start}:00 5000 5 1000" for start in ("11:30", "12:00")]
+
+
+def test_a_reading_rewrites_only_the_runs_of_its_day_and_bucket(spark, source, folders, land):
+    def files_after(*reads):
+        land("interval_reads", reads)
+        export_runs.stream_export_runs(spark, source(), buckets=4, **folders)
+        return data_files(f"{folders['store_dir']}/runs/data")
+
+    before = files_after(*[reading(f"meter {n}", f"2022-07-0{day} 12:00") for n in range(30) for day in range(1, 8)])
+    written, rewritten = changed_folders(before, files_after(reading("meter 1", "2022-07-03 12:30")))
+    assert len(before) == 28 and len(written) == 1 and rewritten == written
+
+
+def test_region_changes_rewrite_nothing_until_the_journal_is_full(spark, source, folders, land, monkeypatch):
+    def regions_after(*updates):
+        land("location_updates", updates)
+        regions = meter_regions.stream_meter_regions(spark, source(), journal_batches=2, **folders)
+        return rows(regions.select("meter_id", "lga_name"))
+
+    regions_after(update("A"), update("B"), update("C"))
+    assert regions_after(update("B", "2023-10-01", "RETIRE")) == [("A", "East"), ("C", "East")]
+    merged = data_files(f"{folders['store_dir']}/meters/data")
+    assert regions_after(update("A", "2023-10-01", lon=1.0), update("C", "2023-10-01", "RETIRE")) == [("A", "West")]
+    assert data_files(f"{folders['store_dir']}/meters/data") == merged != []
+    stop_once(monkeypatch, MergeTable, "merge")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        regions_after(update("D"))
+    assert regions_after(update(None)) == [("A", "West"), ("D", "East")]

@@ -8,49 +8,48 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import SLOT_MINUTES, slot_start, stretch_start
 from wattshed.operators import meters, solar
 from wattshed.sources import Source, Tables
-from wattshed.storage.stores import open_store
-from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.streaming.feeds import catch_up, export_feed, write_once
+from wattshed.storage.stores import Buckets, open_store
+from wattshed.storage.tables import MergeTable
+from wattshed.streaming.feeds import BATCH_BYTES, catch_up, export_feed, write_once
 from wattshed.workspace import cached
 
 ALERT_KEYS = ("substation_id", "hour_start")
-HOUR_SCHEMA = (
-    "substation_id bigint, hour_start timestamp_ntz, total_wh bigint, reading_count bigint, max_wh bigint, stretch date"
-)
+HOUR_SCHEMA = "substation_id bigint, hour_start timestamp_ntz, total_wh bigint, reading_count bigint, max_wh bigint"
 
 
 class ExportAlerts:
     """One alert per substation and hour above ``limit_wh``. Hours start on every hour and half hour.
 
-    A late reading can tip any past hour over the limit, so every batch's sums per hour are kept.
-    They are only ever added to; what a batch rewrites is the far smaller table of alerts.
+    A late reading can tip any past hour over the limit, so one row of totals is kept for every hour.
+    A batch opens only the stretches of time and buckets of substations that it has readings for.
     """
 
-    def __init__(self, tables: Tables, folder: str, limit_wh: int = 10_000, stretch: str = "month") -> None:
+    def __init__(
+        self, tables: Tables, folder: str, limit_wh: int = 10_000, stretch: str = "day", buckets: int = 0
+    ) -> None:
         spark, current = tables.spark, tables.meter_locations.where(meters.is_current())
-        self._limit_wh, self._stretch = limit_wh, stretch
+        self._limit_wh, self._stretch, self._buckets = limit_wh, stretch, Buckets(spark, folder, buckets)
         self._locations = write_once(spark, f"{folder}/locations", lambda: current)
-        self._sums = ParquetTable(spark, f"{folder}/sums", f"{HOUR_SCHEMA}, batch_id bigint", ["stretch", "batch_id"])
-        self._alerts = MergeTable(spark, f"{folder}/alerts", HOUR_SCHEMA, "stretch")
+        hour = f"{HOUR_SCHEMA}, stretch date, bucket int"
+        self._hours = MergeTable(spark, f"{folder}/hours", hour, "stretch", "bucket")
+        self._alerts = MergeTable(spark, f"{folder}/alerts", hour, "stretch", "bucket")
 
     def apply(self, reads: DataFrame, batch_id: int) -> None:
-        """Raise or update the alerts of the hours that a batch has readings for."""
-        self._sums.write_partitions(self._hourly(reads).withColumn("batch_id", F.lit(batch_id)))
-        sums = self._sums.read()
-        touched = sums.where(F.col("batch_id") == batch_id)
-        alerts = (
-            sums.where(F.col("stretch").isin(self._sums.partitions_of(touched)))
-            .join(touched.select(*ALERT_KEYS), list(ALERT_KEYS), "left_semi")
-            .groupBy(*ALERT_KEYS, "stretch")
-            .agg(*_totals())
-            .where(F.col("total_wh") > self._limit_wh)
-        )
-        with cached(alerts):
-            self._alerts.upsert(alerts, ALERT_KEYS)
+        """Add a batch to its hours' totals, and raise or update those hours' alerts."""
+
+        def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy(*ALERT_KEYS, "stretch", "bucket").agg(*_totals())
+
+        with cached(self._hourly(reads)) as hourly:
+            hours = self._buckets.added_to(hourly, "substation_id", "stretch")
+            self._hours.merge(hours, added, f"batch-{batch_id}")
+            over = self._hours.read_around(hours).where(F.col("total_wh") > self._limit_wh)
+            with cached(over.join(hours, list(ALERT_KEYS), "left_semi")) as alerts:
+                self._alerts.upsert(alerts, ALERT_KEYS)
 
     def read(self) -> DataFrame:
         """(substation_id, hour_start, total_wh, reading_count, max_wh)."""
-        return self._alerts.read().drop("stretch")
+        return self._alerts.read().drop("stretch", "bucket")
 
     def _hourly(self, reads: DataFrame) -> DataFrame:
         """Readings are summed per meter and half-hour before they are joined, which shrinks a gateway's rows."""
@@ -75,15 +74,17 @@ def stream_substation_export_alerts(
     source: Source,
     *,
     limit_wh: int = 10_000,
-    stretch: str = "month",
+    stretch: str = "day",
+    buckets: int = 0,
     landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored export alerts up to date with a stream of readings, and return them."""
     tables = Tables(spark, source)
     folder = open_store(spark, store_dir, "export-alerts", limit_wh=limit_wh, stretch=stretch)
-    alerts = ExportAlerts(tables, folder, limit_wh, stretch)
-    catch_up(export_feed(tables, folder, landing_dir), alerts.apply, folder)
+    alerts = ExportAlerts(tables, folder, limit_wh, stretch, buckets)
+    catch_up(export_feed(tables, landing_dir, batch_bytes), alerts.apply, folder)
     return alerts.read()
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import minutes, stretch_start
 from wattshed.operators import solar
 from wattshed.sources import Source, Tables
-from wattshed.storage.stores import open_store
+from wattshed.storage.stores import Buckets, open_store
 from wattshed.storage.tables import MergeTable
-from wattshed.streaming.feeds import catch_up, export_feed
+from wattshed.streaming.feeds import BATCH_BYTES, catch_up, export_feed
 from wattshed.workspace import cached
 
 RUN_SCHEMA = "meter_id string, run_start timestamp_ntz, run_end timestamp_ntz, reading_count bigint, total_wh bigint"
@@ -19,13 +19,15 @@ RUN_SCHEMA = "meter_id string, run_start timestamp_ntz, run_end timestamp_ntz, r
 class ExportRuns:
     """Runs of positive readings at most ``max_gap_minutes`` apart. A late reading can extend a run or unite two.
 
-    Runs are stored cut at the ends of each ``stretch`` of time, so that a batch needs only the
-    stretches that it has readings for. They are joined up again when they are read.
+    Runs are stored cut at the ends of each ``stretch`` of time, so that a batch needs only the stretches
+    and buckets of meters that it has readings for. They are joined up again when they are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap_minutes: int = 45, stretch: str = "month") -> None:
-        self._max_gap_minutes, self._stretch = max_gap_minutes, stretch
-        self._runs = MergeTable(spark, f"{folder}/runs", f"{RUN_SCHEMA}, stretch date", "stretch")
+    def __init__(
+        self, spark: SparkSession, folder: str, max_gap_minutes: int = 45, stretch: str = "day", buckets: int = 0
+    ) -> None:
+        self._max_gap_minutes, self._stretch, self._buckets = max_gap_minutes, stretch, Buckets(spark, folder, buckets)
+        self._runs = MergeTable(spark, f"{folder}/runs", f"{RUN_SCHEMA}, stretch date, bucket int", "stretch", "bucket")
 
     def apply(self, reads: DataFrame, batch_id: int) -> None:
         """Merge a batch into the stored runs.
@@ -46,17 +48,21 @@ class ExportRuns:
             .drop("window")
         )
         with cached(fragments):
-            self._runs.merge(
-                fragments, lambda stored, new: self._join_up(stored.unionByName(new), "stretch"), f"batch-{batch_id}"
-            )
+            self._runs.merge(self._buckets.added_to(fragments, "meter_id", "stretch"), self._added, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         """All runs. Only those within a gap of the end of a stretch are shuffled to be joined up."""
-        stored, gap = self._runs.read().drop("stretch"), minutes(self._max_gap_minutes)
+        stored, gap = self._runs.read().drop("stretch", "bucket"), minutes(self._max_gap_minutes)
         earliest, latest = F.col("run_start") - gap, F.col("run_end") + gap
         whole = stretch_start(earliest, self._stretch) == stretch_start(latest, self._stretch)
         return stored.where(whole).unionByName(self._join_up(stored.where(~whole)))
 
+    def _added(self, stored: DataFrame, fragments: DataFrame) -> DataFrame:
+        """Only the runs of the batch's own meters are joined up again."""
+        touched = fragments.select("meter_id", "stretch")
+        own, others = (stored.join(touched, touched.columns, how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(self._join_up(own.unionByName(fragments), "stretch", "bucket"))
+
     def _join_up(self, runs: DataFrame, *within: str) -> DataFrame:
         in_order = Window.partitionBy("meter_id", *within).orderBy("run_start")
         ended = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -79,12 +85,14 @@ def stream_export_runs(
     source: Source,
     *,
     max_gap_minutes: int = 45,
-    stretch: str = "month",
+    stretch: str = "day",
+    buckets: int = 0,
     landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring each meter's stored runs of export up to date with a stream of readings, and return them."""
     folder = open_store(spark, store_dir, "export-runs", max_gap_minutes=max_gap_minutes, stretch=stretch)
-    runs = ExportRuns(spark, folder, max_gap_minutes, stretch)
-    catch_up(export_feed(Tables(spark, source), folder, landing_dir), runs.apply, folder)
+    runs = ExportRuns(spark, folder, max_gap_minutes, stretch, buckets)
+    catch_up(export_feed(Tables(spark, source), landing_dir, batch_bytes), runs.apply, folder)
     return runs.read()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,45 +11,33 @@ from wattshed.period import Period
 from wattshed.sources import Tables, schemas
 from wattshed.storage import files
 
-# The column of each table that says when a row arrived.
-ARRIVAL = {"billing_lines": "posted_at", "interval_reads": "received_at", "location_updates": "received_at"}
-REPLAY_BATCHES = 3
+# A backlog is worked off in batches of whole files with about this many bytes.
+BATCH_BYTES = 16 << 30
 # By default Spark silently skips a file that was written a week before the newest one it has seen.
 OLDEST_FILE = "36500d"
 
 
-def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(schemas.ddl(table)).option("maxFileAge", OLDEST_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*schemas.COLUMNS[table])
+def feed(tables: Tables, table: str, landing_dir: str | None, batch_bytes: int) -> DataFrame:
+    """The Parquet files that land in ``landing_dir``, or else in the source's own table, as a stream.
 
+    The files are read where they lie, so a later run takes exactly those that have come since.
+    """
+    path = landing_dir or tables.path(table)
+    if path is None:
+        raise ValueError(f"a stream reads files, so give a landing_dir or a source folder for {table}")
+    reader = tables.spark.readStream.schema(schemas.ddl(table))
+    stream = reader.options(maxFileAge=OLDEST_FILE, maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    return stream.parquet(path)
 
-def feed(tables: Tables, table: str, store_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """New files in ``landing_dir`` or, without one, the source's table played back in several batches.
 
-    A table of many files is streamed where it lies. Any other is first split by arrival time.
-    """
-    if landing_dir:
-        return file_stream(tables.spark, table, landing_dir)
-    rows, folder = tables.read(table), tables.path(table)
-    if folder is None or len(rows.inputFiles()) < REPLAY_BATCHES:
-        folder = f"{store_dir}/replay"
-        parts = max(REPLAY_BATCHES, tables.spark.sparkContext.defaultParallelism)
-        by_arrival = rows.repartitionByRange(parts, ARRIVAL[table], *rows.columns)
-        rows = write_once(tables.spark, folder, lambda: by_arrival)
-    return file_stream(tables.spark, table, folder, math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES))
-
-
-def export_feed(tables: Tables, store_dir: str, landing_dir: str | None) -> DataFrame:
+def export_feed(tables: Tables, landing_dir: str | None, batch_bytes: int) -> DataFrame:
     """The :func:`feed` of positive readings. Only filters and projections on the stream itself reach its files."""
-    return feed(tables, "interval_reads", store_dir, landing_dir).where(solar.is_exporting()).drop("received_at")
+    return feed(tables, "interval_reads", landing_dir, batch_bytes).where(solar.is_exporting()).drop("received_at")
 
 
-def energy_feed(tables: Tables, period: Period, store_dir: str, landing_dir: str | None) -> DataFrame:
+def energy_feed(tables: Tables, period: Period, landing_dir: str | None, batch_bytes: int) -> DataFrame:
     """The :func:`feed` of a period's energy lines, without the columns that no report reads."""
-    lines = billing.energy_lines(feed(tables, "billing_lines", store_dir, landing_dir))
+    lines = billing.energy_lines(feed(tables, "billing_lines", landing_dir, batch_bytes))
     return lines.where(billing.ends_in(period.whole_months())).drop("line_id", "start_date", "posted_at")
 
 

@@ -10,7 +10,7 @@ from wattshed.functions.rules import first_failed
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import NULL_PARTITION, ParquetTable
-from wattshed.streaming.feeds import catch_up, feed
+from wattshed.streaming.feeds import BATCH_BYTES, catch_up, feed
 
 ON_TIME = "on_time"
 
@@ -58,12 +58,13 @@ def stream_reads_ingest(
     late_after_hours: int = 168,
     stretch: str = "month",
     landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Land a stream of readings without its resent rows, and return what is stored per route and day of arrival."""
     folder = open_store(spark, store_dir, "reading-inbox", late_after_hours=late_after_hours, stretch=stretch)
     inbox = ReadingInbox(spark, folder, late_after_hours, stretch)
-    catch_up(feed(Tables(spark, source), "interval_reads", folder, landing_dir), inbox.apply, folder)
+    catch_up(feed(Tables(spark, source), "interval_reads", landing_dir, batch_bytes), inbox.apply, folder)
     return inbox.summary()
 
 

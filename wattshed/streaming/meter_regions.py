@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wattshed.operators import meters
 from wattshed.operators.containment import RegionIndex
+from wattshed.operators.ranking import first_rows
 from wattshed.sources import Source, Tables
-from wattshed.storage.stores import open_store
-from wattshed.storage.tables import MergeTable
-from wattshed.streaming.feeds import catch_up, feed
+from wattshed.storage.stores import Buckets, open_store
+from wattshed.storage.tables import MergeTable, ParquetTable
+from wattshed.streaming.feeds import BATCH_BYTES, catch_up, feed
 from wattshed.workspace import cached
 
 REGIONS_SCHEMA = "meter_id string, update_id bigint, effective_on date, lga_name string, postcode string"
@@ -32,45 +33,62 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
 
 
 class MeterRegions:
-    """The regions of every meter that is in service, in ``buckets`` partitions by a hash of its id.
+    """The regions of every meter that is in service. A point in several features goes by the lowest name.
 
-    A point in several features goes by the lowest name.
+    Changes are scattered over all meters, so merging each batch would rewrite most of the table. A batch
+    is only written to a page of a journal, which readers lay over the table. Once in ``journal_batches``
+    batches the journal is merged in, and its pages are used again.
     """
 
-    def __init__(self, tables: Tables, folder: str, buckets: int = 8) -> None:
-        self._buckets = buckets
+    def __init__(self, tables: Tables, folder: str, journal_batches: int = 32, buckets: int = 0) -> None:
+        spark, entry = tables.spark, f"{REGIONS_SCHEMA}, retired boolean, batch_id bigint, page int"
+        self._pages, self._buckets = journal_batches, Buckets(spark, folder, buckets)
         self._councils = RegionIndex.build(tables.lga.features).stored()
         self._postcodes = RegionIndex.build(tables.postcode.features).stored()
-        self._meters = MergeTable(tables.spark, f"{folder}/meters", f"{REGIONS_SCHEMA}, bucket int", "bucket")
+        self._meters = MergeTable(spark, f"{folder}/meters", f"{REGIONS_SCHEMA}, bucket int", "bucket")
+        self._journal = ParquetTable(spark, f"{folder}/journal", entry, ["page"])
 
     def apply(self, decided: DataFrame, batch_id: int) -> None:
         """Insert, move or delete the meters of a batch of :func:`deciding_updates`."""
+        page = batch_id % self._pages
         placed = self._postcodes.with_names(self._councils.with_names(decided, "councils"), "postcodes")
         changes = placed.selectExpr(
             "*",
             "array_min(councils) AS lga_name",
             "array_min(postcodes) AS postcode",
-            f"int(pmod(xxhash64(meter_id), {self._buckets})) AS bucket",
+            f"change_type = '{meters.RETIRE}' AS retired",
+            f"{batch_id} AS batch_id",
+            f"{page} AS page",
         )
         with cached(changes):
-            self._meters.upsert(changes, ["meter_id"], delete_when=F.col("change_type") == meters.RETIRE)
+            self._journal.replace_partitions(changes, [str(page)])
+        if page == self._pages - 1:
+            with cached(self._latest_changes()) as latest:
+                self._meters.upsert(self._buckets.added_to(latest, "meter_id"), ["meter_id"], F.col("retired"))
 
     def read(self) -> DataFrame:
         """(meter_id, update_id, effective_on, lga_name, postcode)."""
-        return self._meters.read().drop("bucket")
+        latest = self._latest_changes()
+        unchanged = self._meters.read().drop("bucket").join(latest, "meter_id", "left_anti")
+        return unchanged.unionByName(latest.where("NOT retired").select(*unchanged.columns))
+
+    def _latest_changes(self) -> DataFrame:
+        return first_rows(self._journal.read(), ["meter_id"], [F.desc("batch_id")], 1)
 
 
 def stream_meter_regions(
     spark: SparkSession,
     source: Source,
     *,
-    buckets: int = 8,
+    journal_batches: int = 32,
+    buckets: int = 0,
     landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored regions of meters up to date with a stream of location changes, and return them."""
     tables = Tables(spark, source)
-    folder = open_store(spark, store_dir, "meter-regions", buckets=buckets)
-    regions = MeterRegions(tables, folder, buckets)
-    catch_up(deciding_updates(feed(tables, "location_updates", folder, landing_dir)), regions.apply, folder)
+    folder = open_store(spark, store_dir, "meter-regions", journal_batches=journal_batches)
+    regions = MeterRegions(tables, folder, journal_batches, buckets)
+    catch_up(deciding_updates(feed(tables, "location_updates", landing_dir, batch_bytes)), regions.apply, folder)
     return regions.read()

@@ -12,38 +12,48 @@ from wattshed.operators import billing, cells, meters, solar
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
-from wattshed.storage.stores import open_store
+from wattshed.storage.stores import Buckets, open_store
 from wattshed.storage.tables import MergeTable, ParquetTable
-from wattshed.streaming.feeds import catch_up, energy_feed, export_feed, write_once
+from wattshed.streaming.feeds import BATCH_BYTES, catch_up, energy_feed, export_feed, write_once
 from wattshed.workspace import cached
 
-LEDGER_SCHEMA = f"{billing.MONTHS_SCHEMA}, batch_id bigint"
-
 
 class LiveConsumptionReport:
     """The consumption report over the billing lines seen so far.
 
-    A ledger keeps each batch's sums per meter and month. For the meters in a batch, the report takes
-    back what they had contributed and adds what they contribute now. A change of tariff so moves all
-    of a meter's months to its new class, and no other meter is classed or placed again.
+    A ledger keeps one row of sums per meter and month, so it does not grow with the number of batches.
+    For the meters in a batch, the report takes back what they had contributed and adds what they
+    contribute now. A change of tariff so moves all of a meter's months to its new class, and no other
+    meter is classed or placed again.
     """
 
-    def __init__(self, tables: Tables, layer: Layer, period: Period, folder: str) -> None:
+    def __init__(self, tables: Tables, layer: Layer, period: Period, folder: str, buckets: int = 0) -> None:
         spark = tables.spark
         self._period = period
         self._classes = write_once(spark, f"{folder}/classes", lambda: tables.tariff_classes)
         self._regions = write_once(spark, f"{folder}/regions", lambda: shared.regions(tables, layer))
-        self._ledger = ParquetTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, ["batch_id"])
+        self._buckets = Buckets(spark, folder, buckets)
+        self._ledger = MergeTable(spark, f"{folder}/ledger", f"{billing.MONTHS_SCHEMA}, bucket int", "bucket")
         self.report = MergeTable(spark, f"{folder}/report", cells.CONSUMPTION_SCHEMA, "the_month")
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Insert, update and delete the cells that a batch of lines changes."""
-        arrived = billing.billing_months(lines, self._period)
-        self._ledger.write_partitions(arrived.withColumn("batch_id", F.lit(batch_id)))
-        before_and_after = (
-            self._ledger.read()
-            .join(self._ledger.read([str(batch_id)]).select("meter_id"), "meter_id", "left_semi")
-            .withColumn("sign", F.expr(f"explode(if(batch_id < {batch_id}, array(-1, 1), array(1)))"))
+        """Insert, update and delete the cells that a batch of lines changes.
+
+        The ledger takes the batch only after the report has it, so a replay finds the same changes.
+        """
+
+        def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return billing.combine_months(stored.unionByName(new), by=["bucket"])
+
+        with cached(billing.billing_months(lines, self._period)) as months:
+            arrived = self._buckets.added_to(months, "meter_id")
+            self._update_report(arrived, batch_id)
+            self._ledger.merge(arrived, summed, f"batch-{batch_id}")
+
+    def _update_report(self, arrived: DataFrame, batch_id: int) -> None:
+        before = self._ledger.read_around(arrived).join(arrived.select("meter_id"), "meter_id", "left_semi")
+        before_and_after = before.withColumn("sign", F.expr("explode(array(-1, 1))")).unionByName(
+            arrived.withColumn("sign", F.lit(1))
         )
         billed = billing.fold_months(before_and_after, by=["sign"])
         placed = meters.meter_dimension(billed, self._classes, self._regions)
@@ -95,14 +105,16 @@ def stream_lga_consumption(
     source: Source,
     *,
     period: Period = REPORTING_YEAR,
+    buckets: int = 0,
     landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored council consumption report up to date with a stream of billing lines, and return it."""
     tables = Tables(spark, source)
     folder = open_store(spark, store_dir, "live-consumption", period=period)
-    live = LiveConsumptionReport(tables, tables.lga, period, folder)
-    catch_up(energy_feed(tables, period, folder, landing_dir), live.apply, folder)
+    live = LiveConsumptionReport(tables, tables.lga, period, folder, buckets)
+    catch_up(energy_feed(tables, period, landing_dir, batch_bytes), live.apply, folder)
     return live.report.read()
 
 
@@ -112,11 +124,12 @@ def stream_lga_solar_export(
     *,
     period: Period = REPORTING_YEAR,
     landing_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored council solar report up to date with a stream of readings, and return it."""
     tables = Tables(spark, source)
     folder = open_store(spark, store_dir, "live-solar", period=period)
     live = LiveSolarReport(tables, tables.lga, period, folder)
-    catch_up(export_feed(tables, folder, landing_dir), live.apply, folder)
+    catch_up(export_feed(tables, landing_dir, batch_bytes), live.apply, folder)
     return live.report.read()
