@@ -1,7 +1,7 @@
 """Neighbour pooling against a step-by-step version, and suppression against an attacker with linear algebra."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
@@ -11,10 +11,10 @@ import pytest
 from tests.support.compare import assert_same_rows, rows, sql_rows
 from tests.support.graphs import groups_of
 from tests.support.network import box, features, line, location
+from wattshed import REPORTING_YEAR
 from wattshed.plans.privacy.pooling import neighbour_pooling
-from wattshed.plans.privacy.suppression import linked_report_suppression
-
-STATUSES = ("published", "small", "protective")
+from wattshed.plans.privacy.suppression import linked_report_suppression, report_pieces, with_blocks
+from wattshed.sources import Tables
 
 
 def pooled_step_by_step(folder, threshold=10):
@@ -59,26 +59,57 @@ def town(source, meters_at, **layers):
 
 
 def attack(folder, release):
-    """Checks July's consumption figures as sums over single meters, without the library's notion of pieces."""
-    entries = {layer: sql_rows(folder, f"{layer}_entries") for layer in ("lga", "postcode")}
-    unknowns = sorted({(meter, kind) for found in entries.values() for _, _, kind, meter, _ in found})
-    figures = [f for f in release if f.measure == "consumption" and f.the_month.month == 7]
-
-    def terms(figure):
-        counted = Counter(
-            (meter, kind)
-            for month, region, kind, meter, _ in entries[figure.layer]
-            if month.month == 7 and figure.region_id in (None, region) and figure.customer_class in (None, kind)
-        )
-        return [counted[unknown] for unknown in unknowns]
-
-    sums = {status: np.array([terms(f) for f in figures if f.status == status]) for status in STATUSES}
-    known = np.linalg.pinv(sums["published"], 1e-10) @ sums["published"]
-    secret, protective = (sums[status] - sums[status] @ known for status in ("small", "protective"))
-    assert np.linalg.norm(secret, axis=1).min() > 1e-6, "a small cell can be worked out"
-    lengths = np.outer(np.linalg.norm(protective, axis=1), np.linalg.norm(secret, axis=1))
-    alignment = abs(protective @ secret.T) / lengths
-    assert np.allclose(alignment.max(axis=1), 1), "a figure is withheld for nothing"
+    """Checks every month's figures as sums over single meters, without the library's notion of pieces."""
+    entries, exported = defaultdict(list), defaultdict(list)
+    for month, meter, _ in sql_rows(folder, "meter_monthly_export"):
+        exported[meter].append(month)
+    for layer in ("lga", "postcode"):
+        for month, region, kind, meter, _ in sql_rows(folder, f"{layer}_entries"):
+            entries["consumption", month].append((layer, region, kind, meter))
+        for meter, _, region in sql_rows(folder, f"meter_{layer}_dimension"):
+            for month in exported[meter] if region is not None else ():
+                entries["solar", month].append((layer, region, None, meter))
+    for report, listed in entries.items():
+        figures = [figure for figure in release if (figure.measure, figure.the_month) == report]
+        row_of = {(f.layer, f.region_id, f.customer_class): row for row, f in enumerate(figures)}
+        column_of = {unknown: column for column, unknown in enumerate({entry[2:] for entry in listed})}
+        sums = np.zeros((len(figures), len(column_of)))
+        for layer, region, kind, meter in listed:
+            for key in set(product([layer], (region, None), (kind, None))):
+                sums[row_of[key], column_of[kind, meter]] += 1
+        attack_report(figures, sums)
+
+
+def attack_report(figures, sums):
+    """The attacker even knows which figures are small, and so that each has 1 to 9 meters."""
+    counts, published = sums.sum(axis=1), np.array([figure.status == "published" for figure in figures])
+    large = [(f, terms) for f, terms in zip(figures, sums) if f.region_id is not None and terms.sum() >= 10]
+    differences = [
+        a - b
+        for (f, a), (g, b) in product(large, repeat=2)
+        if f.layer != g.layer and f.customer_class == g.customer_class
+        if a[b > 0].all() and 0 < np.count_nonzero(a) - np.count_nonzero(b) < 10
+    ]
+    secrets = beyond(np.vstack([sums[counts < 10], *differences]), sums[published])
+    assert (np.linalg.norm(secrets, axis=1) > 1e-6).all(), "a secret can be worked out"
+
+    # No count is pinned if the meters can be shifted, unseen, so that all cells on a bound leave it.
+    extremes = beyond(np.vstack([sums[counts == 1], -sums[counts == 9]]), sums[published])
+    reachable, inward = extremes @ np.linalg.pinv(extremes, 1e-10), np.ones(len(extremes))
+    for _ in range(1000):
+        inward = reachable @ np.maximum(inward, 1)
+    assert (inward > 1e-6).all(), "the bounds pin a count"
+
+    protective = beyond(sums[~published & (counts >= 10)], sums[published])
+    lengths = np.outer(np.linalg.norm(protective, axis=1), np.linalg.norm(secrets, axis=1))
+    reveals = np.isclose(abs(protective @ secrets.T), lengths).any(axis=1)
+    pins = np.linalg.norm(beyond(protective, extremes), axis=1) < 1e-6
+    assert (lengths > 1e-9).all() and (reveals | pins).all(), "a figure is withheld for nothing"
+
+
+def beyond(sums, known):
+    """What no linear combination of the known sums explains of each sum."""
+    return sums - sums @ np.linalg.pinv(known, 1e-10) @ known
 
 
 def test_a_small_postcode_is_not_given_away_by_the_council_around_it(spark, source):
@@ -87,7 +118,28 @@ def test_a_small_postcode_is_not_given_away_by_the_council_around_it(spark, sour
     folder = town(source, sizes, postcode_boundaries=postcodes)
     release = linked_report_suppression(spark, folder).collect()
     withheld = {(f.region_id, f.status) for f in release if f.status != "published"}
-    assert withheld == {("3000", "small"), ("3001", "protective")}
+    assert withheld == {("3000", "withheld"), ("3001", "withheld")}
+    attack(folder, release)
+
+
+@pytest.mark.parametrize("first, second, is_pinned", [(1, 1, True), (9, 9, True), (1, 2, False), (4, 5, False)])
+def test_a_remainder_that_pins_its_small_cells_is_not_published(spark, source, first, second, is_pinned):
+    postcodes = features(*[(f"300{x}", [box(x, 0, x + 1, 4)]) for x in range(4)])
+    sizes = {(x + 0.5, 1.0, "HOME"): size for x, size in enumerate([first, second, 20, 30])}
+    folder = town(source, sizes, postcode_boundaries=postcodes)
+    release = linked_report_suppression(spark, folder).collect()
+    assert {f.region_id for f in release if f.status != "published"} == {"3000", "3001", *["3002"] * is_pinned}
+    attack(folder, release)
+
+
+@pytest.mark.parametrize("east, total", [(30, "withheld"), (1, "withheld"), (4, "published")])
+def test_a_total_is_withheld_only_if_it_gives_away_one_of_its_separate_blocks(spark, source, east, total):
+    layer = features(*[(f"300{x}", [box(x, 0, x + 1, 4)]) for x in range(3)])
+    sizes = {(x + 0.5, 1.0, "HOME"): size for x, size in enumerate([1, 20, east])}
+    folder = town(source, sizes, lga_boundaries=layer, postcode_boundaries=layer)
+    release = linked_report_suppression(spark, folder).collect()
+    assert {figure.status for figure in release if figure.region_id is None} == {total}
+    assert with_blocks(report_pieces(Tables(spark, folder), REPORTING_YEAR)).select("block").distinct().count() == 3
     attack(folder, release)
 
 
@@ -119,5 +171,11 @@ def test_the_sample_release_is_safe_and_shows_the_reports_own_numbers(spark, sam
     assert Counter(figure[:5] for figure in release) == Counter(list(expected))
     for figure in release:
         kwh, meters = expected[figure[:5]]
-        assert (figure.status == "small") == (meters < 10)
+        assert figure.status == "withheld" or meters >= 10
         assert (figure.kwh, figure.meter_count) == ((kwh, meters) if figure.status == "published" else (None, None))
+    published = {figure[:5] for figure in release if figure.status == "published"}
+    pairs = sql_rows(sample_dir, "cross_layer_disclosure")
+    assert pairs
+    for month, kind, council, postcode, *_ in pairs:
+        regions = {"lga": council, "postcode": postcode}
+        assert {(layer, "consumption", month, region, kind) for layer, region in regions.items()} - published

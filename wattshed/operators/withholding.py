@@ -1,80 +1,140 @@
 """Secondary suppression by Gaussian elimination.
 
 Figures are offered for publication in order of preference. Each is published unless that would put
-a small figure into the linear span of the published ones (Langsrud, "Secondary cell suppression by
+a secret into the linear span of the published ones (Langsrud, "Secondary cell suppression by
 Gaussian elimination", 2024). The fewest possible suppressions are NP-hard to find; this leaves none
 that could be undone.
+
+Bounds can give a secret away as well: if three withheld cells add up to 3 meters, each has exactly
+one. That takes a published sum of nothing but secrets that sit on a bound, so such sums are refused too.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.session import ship_with_tasks
+from wattshed.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
-PUBLISHED, SMALL, PROTECTIVE = "published", "small", "protective"
+# A figure's role: never to be known, the same with its count on a bound, free to publish, or a block's part of a total.
+SECRET, EXTREME, OFFERED, SUBTOTAL = "secret", "extreme", "offered", "subtotal"
 # Arithmetic is modulo this prime, so it is exact and numbers stay short.
 PRIME = 2**61 - 1
 
+Terms = dict[int, int]
+
 
-def with_status(
-    figures: DataFrame, group: Sequence[str], is_small: Column, preference: Sequence[Column | str]
-) -> DataFrame:
-    """Add ``status`` to figures that are sums of the unknowns named in their array ``pieces``.
+def publishable(figures: DataFrame, group: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:
+    """The figures and totals that can be published, without their ``block``, ``role`` and ``terms``.
 
-    Figures of different groups must share no unknown. A group is decided in one task, so its size
-    has to follow from the layout of the report and not from the amount of data.
+    A figure is the sum of its ``terms``, an array of (piece, weight). Figures of different blocks of a
+    group share no piece, so the blocks are decided side by side. Totals come last. Each is given as one
+    subtotal for every block, all alike in their other columns, and a block hands on only a few terms for it.
     """
+    described = [name for name in figures.columns if name not in ("block", "role", "terms")]
+    blocks = checkpoint(_decided(figures.withColumn("inner_terms", F.col("terms")), [*group, "block"], preference))
+    totals = (
+        blocks.where(F.col("role") == SUBTOTAL)
+        .groupBy(*described)
+        .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("terms", "inner_terms")])
+    )
+    at_risk = blocks.where(F.col("role").isin(SECRET, EXTREME) & (F.size("terms") > 0)).select(*totals.columns)
+    last = totals.withColumn("role", F.lit(OFFERED)).union(at_risk.withColumn("role", F.lit(SECRET)))
+    decided = blocks.unionByName(_decided(last, group, preference), allowMissingColumns=True)
+    return decided.where("published").select(*described)
+
+
+def _decided(figures: DataFrame, group: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy(*group).orderBy(*preference))
     # The rows are few but costly, so the number of tasks is fixed rather than left to follow their size.
     spread = figures.repartition(figures.sparkSession.sparkContext.defaultParallelism, *group)
-    offered = spread.withColumns({"status": F.when(is_small, SMALL), "turn": turn})
-    return offered.groupBy(*group).applyInArrow(_decide_group, offered.schema).drop("turn")
+    offered = spread.withColumns({"published": F.lit(False), "turn": turn})
+    return offered.groupBy(*group).applyInArrow(_decide_group, offered.schema.toNullable()).drop("turn")
+
+
+class _Unknowns:
+    """What remains unknown of each of some sums, as others become known."""
+
+    def __init__(self, sums: pa.ChunkedArray) -> None:
+        self.left: list[Terms] = []
+        self._occurs_in = defaultdict(set)
+        for figure, terms in enumerate(sums.to_pylist()):
+            weights = Counter()
+            for term in terms:
+                weights[term["piece"]] += term["weight"]
+            self.left.append({piece: weight % PRIME for piece, weight in weights.items() if weight})
+            for piece in self.left[-1]:
+                self._occurs_in[piece].add(figure)
+
+    def pivot(self, figure: int) -> int | None:
+        """The piece that knowing a figure settles: the one that the fewest sums have."""
+        return min(self.left[figure], key=lambda piece: len(self._occurs_in[piece]), default=None)
+
+    def given_away_by(self, figure: int) -> list[int]:
+        """The sums that would be known with a figure, because what is left of them is a multiple of it."""
+        known, pivot = self.left[figure], self.pivot(figure)
+        alike = (other for other in self._occurs_in[pivot] if self.left[other].keys() == known.keys())
+        return [other for other in alike if not _eliminate(dict(self.left[other]), known, pivot)]
+
+    def learn(self, figure: int) -> int | None:
+        """Take a figure as known, and return its pivot."""
+        known, pivot = dict(self.left[figure]), self.pivot(figure)
+        for other in list(self._occurs_in[pivot]):
+            left = _eliminate(self.left[other], known, pivot)
+            for piece in known:
+                if piece in left:
+                    self._occurs_in[piece].add(other)
+                else:
+                    self._occurs_in[piece].discard(other)
+        return pivot
+
+    def as_seen_by(self, figures: Iterable[int]) -> list[list[tuple[int, int]]]:
+        """For each sum that the figures would settle, its terms in their pivots, which keep all linear relations."""
+        before = [dict(terms) for terms in self.left]
+        pivots = {self.learn(figure) for figure in figures}
+        return [
+            [] if left else [(piece, terms[piece]) for piece in pivots & terms.keys()]
+            for terms, left in zip(before, self.left)
+        ]
 
 
 def _decide_group(figures: pa.Table) -> pa.Table:
+    """Offer the figures in turn. ``inner`` follows what would be unknown even to someone who knew all extremes."""
     figures = figures.sort_by("turn")
-    statuses = figures["status"].to_pylist()
-    # What remains unknown of each figure, given those published so far, and where each piece still occurs.
-    unknown = [dict(Counter(pieces)) for pieces in figures["pieces"].to_pylist()]
-    occurs_in = defaultdict(set)
-    for figure, terms in enumerate(unknown):
-        for piece in terms:
-            occurs_in[piece].add(figure)
-
-    for figure, status in enumerate(statuses):
-        if status == SMALL:
-            continue
-        terms = unknown[figure]
-        pivot = min(terms, key=lambda piece: len(occurs_in[piece]), default=None)
-        rest = {other: _eliminate(unknown[other], terms, pivot) for other in occurs_in[pivot]}
-        if any(statuses[other] == SMALL and not left for other, left in rest.items()):
-            statuses[figure] = PROTECTIVE
+    roles = figures["role"].to_pylist()
+    with_role = {role: [n for n, own in enumerate(roles) if own == role] for role in (EXTREME, OFFERED, SUBTOTAL)}
+    unknown, inner = _Unknowns(figures["terms"]), _Unknowns(figures["inner_terms"])
+    for figure in with_role[EXTREME]:
+        inner.learn(figure)
+
+    published = [False] * len(roles)
+    for figure in with_role[OFFERED]:
+        sums_up_extremes = unknown.left[figure] and not inner.left[figure]
+        if sums_up_extremes or any(roles[other] in (SECRET, EXTREME) for other in unknown.given_away_by(figure)):
             continue
-        statuses[figure] = PUBLISHED
-        for other, left in rest.items():
-            unknown[other] = left
-            for piece in terms:
-                if piece in left:
-                    occurs_in[piece].add(other)
-                else:
-                    occurs_in[piece].discard(other)
-    return figures.set_column(figures.column_names.index("status"), "status", pa.array(statuses, pa.string()))
+        published[figure] = True
+        unknown.learn(figure)
+        inner.learn(figure)
+
+    results = {"published": published}
+    for name, unknowns in (("terms", unknown), ("inner_terms", inner)):
+        term = pa.struct({"piece": pa.int64(), "weight": pa.int64()})
+        results[name] = pa.array(unknowns.as_seen_by(with_role[SUBTOTAL]), pa.list_(term))
+    return pa.table({name: results.get(name, figures[name]) for name in figures.column_names})
 
 
-def _eliminate(terms: dict[str, int], known: dict[str, int], pivot: str) -> dict[str, int]:
-    """``terms`` minus the multiple of ``known`` that cancels ``pivot``."""
+def _eliminate(terms: Terms, known: Terms, pivot: int) -> Terms:
+    """Subtract from ``terms``, in place, the multiple of ``known`` that cancels ``pivot``."""
     factor = terms[pivot] * pow(known[pivot], -1, PRIME)
-    left = dict(terms)
     for piece, weight in known.items():
-        left[piece] = (left.get(piece, 0) - factor * weight) % PRIME
-        if not left[piece]:
-            del left[piece]
-    return left
+        terms[piece] = (terms.get(piece, 0) - factor * weight) % PRIME
+        if not terms[piece]:
+            del terms[piece]
+    return terms

@@ -31,7 +31,7 @@ def pooled_report_release(
     tables = Tables(spark, source)
     layers = (tables.lga, tables.postcode)
     folder = f"{output_dir or new_folder(spark, 'release')}/pooled"
-    pooled = cells.pool_small_cells(shared.all_reports(tables, layers, period), "kwh", threshold)
+    pooled = checkpoint(cells.pool_small_cells(shared.all_reports(tables, layers, period), "kwh", threshold))
     return cells.append(
         write_both(pooled, folder, layer, period).select(F.lit(layer.name).alias("layer"), "*") for layer in layers
     )

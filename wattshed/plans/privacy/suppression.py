@@ -5,8 +5,8 @@ council minus the postcodes that it consists of. All such sums have one form. Me
 class, councils and postcodes make up a *piece*, and every figure is a sum of pieces. A small cell can
 be worked out exactly if its sum is a linear combination of published ones.
 
-Spark reduces the meters to pieces and builds every figure from them. No figure links two months or
-measures, so each of those is then decided by itself, on as many rows as it has figures.
+Spark reduces the meters to pieces and builds every figure from them. Councils and postcodes that
+share meters in a month form a *block*. Only totals link two blocks, so each is decided by itself.
 """
 
 from __future__ import annotations
@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.energy import total_kwh
 from wattshed.operators import cells, meters
-from wattshed.operators.containment import RegionIndex
-from wattshed.operators.withholding import PUBLISHED, with_status
+from wattshed.operators.components import connected_components, relabel
+from wattshed.operators.joins import join_null_safe
+from wattshed.operators.withholding import EXTREME, OFFERED, SECRET, SUBTOTAL, publishable
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Source, Tables
 from wattshed.workspace import checkpoint
 
-PIECE = ("customer_class", "councils", "postcodes")
-FIGURE = ("layer", "measure", "the_month", "region_id", "customer_class")
+PUBLISHED, WITHHELD = "published", "withheld"
+REPORT = ("measure", "the_month")
+FIGURE = ("layer", *REPORT, "region_id", "customer_class")
+EACH_AND_ALL_CLASSES = "explode(array_distinct(array(customer_class, NULL)))"
 
 
 def linked_report_suppression(
@@ -33,56 +36,104 @@ def linked_report_suppression(
     """All four reports and their monthly totals, with the numbers of unsafe figures blanked.
 
     A null region is the total over a layer's regions, and a null class the total over classes.
-    ``status`` is 'small' for a figure of fewer than ``threshold`` meters, 'protective' for one that
-    would give a small one away, and otherwise 'published'. No protective figure could be released
-    without that happening. Totals and large cells are kept in preference to small ones.
+    ``status`` is 'published' or 'withheld', and does not tell why. Secret are the figures of fewer than
+    ``threshold`` meters, and the difference between a council and a postcode of which one holds the
+    other and only so few more. A further figure is withheld if it would give a secret away, or be a
+    sum of cells that have the least or the most meters that a small cell can have. Large cells are
+    kept in preference to small ones, and cells to totals.
 
-    The guarantee is against exact recovery from these rows. It does not cover estimates from
-    bounds, or quarterly and yearly sums published elsewhere.
+    The guarantee is against exact recovery from these rows. It does not cover narrowing a secret down
+    to a range, or quarterly and yearly sums published elsewhere.
     """
-    figures = report_figures(report_pieces(Tables(spark, source), period))
-    detail = F.col("region_id").isNotNull().cast("int") + F.col("customer_class").isNotNull().cast("int")
-    decided = with_status(
-        figures,
-        group=["measure", "the_month"],
-        is_small=F.col("meter_count") < threshold,
-        preference=[detail, F.desc("meter_count"), "layer", "region_id", "customer_class"],
+    pieces = with_blocks(checkpoint(report_pieces(Tables(spark, source), period)))
+    parts = checkpoint(block_figures(pieces))
+    figures = parts.groupBy(*FIGURE).agg(total_kwh("kwh").alias("kwh"), F.sum("meter_count").alias("meter_count"))
+    role = (
+        F.when(F.col("region_id").isNull(), SUBTOTAL)
+        .when(F.col("meter_count") >= threshold, OFFERED)
+        .when(F.col("meter_count").isin(1, threshold - 1), EXTREME)
+        .otherwise(SECRET)
     )
-    shown = [F.when(F.col("status") == PUBLISHED, F.col(number)).alias(number) for number in ("kwh", "meter_count")]
-    return decided.select(*FIGURE, "status", *shown)
+    sums = join_null_safe(parts.select(*FIGURE, "block", "terms"), figures, FIGURE).withColumn("role", role)
+    sums = sums.where((F.col("role") != SUBTOTAL) | (F.col("meter_count") >= threshold))
+    secrets = small_differences(pieces, parts, threshold).withColumn("role", F.lit(SECRET))
+    published = publishable(
+        sums.unionByName(secrets, allowMissingColumns=True),
+        group=REPORT,
+        preference=[F.col("customer_class").isNotNull(), F.desc("meter_count"), *FIGURE],
+    )
+    status = F.when(F.col("meter_count").isNull(), WITHHELD).otherwise(PUBLISHED)
+    release = join_null_safe(figures.select(*FIGURE), published, FIGURE, "left")
+    return release.select(*FIGURE, status.alias("status"), "kwh", "meter_count")
 
 
 def report_pieces(tables: Tables, period: Period) -> DataFrame:
-    """(measure, the_month, customer_class, councils, postcodes, kwh, meter_count).
+    """(measure, the_month, customer_class, places, kwh, meter_count, meters, piece).
 
-    ``councils`` and ``postcodes`` name the features around the meters' point: usually one of each,
-    none in a gap and several in an overlap.
+    ``places`` lists the (layer, region_id, placements) of the piece's meters: usually one council and one
+    postcode, none in a gap, and more in an overlap or with several locations. ``meters`` counts each once.
     """
-    points = meters.meter_points(tables.meter_locations)
-    points = RegionIndex.build(tables.lga.features).with_names(points, "councils")
-    points = RegionIndex.build(tables.postcode.features).with_names(points, "postcodes")
-    places = points.groupBy("meter_id", "councils", "postcodes").agg(F.count("*").alias("placements"))
-    billed = shared.billed_meters(tables, period)
-    dimension = checkpoint(meters.meter_dimension(billed, tables.tariff_classes, places))
-    exported = cells.with_region(shared.monthly_export(tables, period), dimension)
-    return cells.stack_measures(
-        cells.summarise(cells.consumption_entries(dimension), ["the_month", *PIECE], "kwh"),
-        cells.summarise(exported, ["the_month", "councils", "postcodes"], "solar_kwh_export"),
+    layers = (tables.lga, tables.postcode)
+    places = (
+        cells.append(shared.regions(tables, layer).withColumn("layer", F.lit(layer.name)) for layer in layers)
+        .groupBy("meter_id")
+        .agg(F.expr("sort_array(collect_list(struct(layer, region_id, placements))) AS places"))
+        .withColumn("placements", F.lit(1))
+    )
+    dimension = checkpoint(meters.meter_dimension(shared.billed_meters(tables, period), tables.tariff_classes, places))
+    exporters = dimension.groupBy("meter_id", "places").agg(F.sum("copies").alias("copies"))
+    exported = shared.monthly_export(tables, period).withColumnRenamed("solar_kwh_export", "kwh")
+    consumption = cells.consumption_entries(dimension).withColumn("measure", F.lit("consumption"))
+    solar = exported.join(exporters, "meter_id").withColumn("measure", F.lit("solar"))
+    return (
+        consumption.unionByName(solar, allowMissingColumns=True)
+        .groupBy(*REPORT, "customer_class", "places")
+        .agg(
+            total_kwh(F.expr("kwh * copies")).alias("kwh"),
+            F.sum("copies").alias("meter_count"),
+            F.count("*").alias("meters"),
+        )
+        .withColumn("piece", F.monotonically_increasing_id())
     )
 
 
-def report_figures(pieces: DataFrame) -> DataFrame:
-    """Every cell and total with its kwh, meter_count and ``pieces``, where a piece counted twice is listed twice."""
+def with_blocks(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``block``: the regions that shared pieces connect within one month and measure."""
+    nodes = "transform(places, place -> xxhash64(measure, the_month, place.layer, place.region_id))"
+    blocks = connected_components(pieces.selectExpr(f"{nodes}[0] AS a", f"explode({nodes}) AS b"))
+    return relabel(pieces.withColumn("block", F.expr(nodes)[0]), "block", blocks)
+
+
+def block_figures(pieces: DataFrame) -> DataFrame:
+    """Every cell, and each block's part of every total, with its kwh, meter_count, meters and ``terms``."""
     return (
-        pieces.withColumn("piece", F.to_json(F.struct(*PIECE)))
-        .selectExpr("*", "stack(2, 'lga', councils, 'postcode', postcodes) AS (layer, regions)")
-        .withColumn("region_id", F.explode("regions"))
+        pieces.select("*", F.inline("places"))
         .withColumn("region_id", F.expr("explode(array(region_id, NULL))"))
-        .withColumn("customer_class", F.expr("explode(array_distinct(array(customer_class, NULL)))"))
-        .groupBy(*FIGURE)
+        .withColumn("customer_class", F.expr(EACH_AND_ALL_CLASSES))
+        .groupBy(*FIGURE, "block")
         .agg(
-            total_kwh("kwh").alias("kwh"),
-            F.sum("meter_count").alias("meter_count"),
-            F.collect_list("piece").alias("pieces"),
+            total_kwh(F.expr("kwh * placements")).alias("kwh"),
+            F.expr("sum(meter_count * placements) AS meter_count"),
+            F.sum("meters").alias("meters"),
+            F.expr("collect_list(struct(piece, placements AS weight)) AS terms"),
         )
     )
+
+
+def small_differences(pieces: DataFrame, figures: DataFrame, threshold: int) -> DataFrame:
+    """The ``terms`` of each council minus a postcode, where one holds the other and under ``threshold`` more."""
+    keys = [*REPORT, "customer_class"]
+    pairs = pieces.withColumn("customer_class", F.expr(EACH_AND_ALL_CLASSES))
+    for layer in ("lga", "postcode"):
+        pairs = pairs.withColumn(layer, F.expr(f"explode(filter(places, place -> place.layer = '{layer}').region_id)"))
+    pairs = pairs.groupBy(*keys, "block", "lga", "postcode").agg(F.sum("meters").alias("common"))
+    for layer in ("lga", "postcode"):
+        large = figures.where((F.col("layer") == layer) & (F.col("meter_count") >= threshold))
+        side = large.selectExpr(*keys, f"region_id AS {layer}", f"meters AS {layer}_meters", f"terms AS {layer}_terms")
+        pairs = join_null_safe(pairs, side, [*keys, layer])
+    subtracted = "transform(postcode_terms, term -> struct(term.piece AS piece, -term.weight AS weight))"
+    return (
+        pairs.where("common = least(lga_meters, postcode_meters)")
+        .where(F.expr("abs(lga_meters - postcode_meters)").between(1, threshold - 1))
+        .selectExpr(*REPORT, "block", f"concat(lga_terms, {subtracted}) AS terms")
+    )
