@@ -28,7 +28,15 @@ def database_billing_extract(
     spark: SparkSession, lines: DatabaseTable, *, period: Period = REPORTING_YEAR, readers: int = 12
 ) -> DataFrame:
     """A period's billing lines out of a database, which is asked only for these rows and columns."""
-    return lines.read_period(spark, "end_date", period, readers).select(*BILLING_EXTRACT_COLUMNS)
+    return lines.read_period(spark, "end_date", period, readers, BILLING_EXTRACT_COLUMNS)
+
+
+def database_reading_extract(
+    spark: SparkSession, reads: DatabaseTable, *, period: Period = REPORTING_YEAR, readers: int = 12
+) -> DataFrame:
+    """The readings of a period's monthly reports out of a database, which is asked only for the period's days."""
+    fetched = reads.read_period(spark, "read_at", period.whole_months(), readers, ("meter_id", "read_at", "export_wh"))
+    return fetched.where(solar.is_before_cutoff())
 
 
 def meter_latest_tariff(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
