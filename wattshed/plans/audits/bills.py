@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.energy import KWH, ratio
+from wattshed.functions.clock import day_count, day_of
+from wattshed.functions.energy import KWH, ratio, total_kwh, wh_to_kwh
 from wattshed.functions.rules import first_failed
 from wattshed.operators import billing, intervals
 from wattshed.operators.joins import broadcast_if_small, join_salted
+from wattshed.period import REPORTING_YEAR, Period
 from wattshed.sources import Source, Tables
 from wattshed.workspace import checkpoint
 
@@ -37,7 +39,7 @@ def reversal_pair_audit(spark: SparkSession, source: Source) -> DataFrame:
         unbalanced=F.expr("volume + partner.volume = 0"),
         one_sided=F.expr("partner.reversal_id = line_id"),
     )
-    paired = join_salted(partners, reversals, ["reversal_id"], "right")
+    paired = join_salted(partners, reversals, ["reversal_id"], "right", repeats=False)
     return paired.withColumn("partner", F.expr("if(reversal_id = line_id, NULL, partner)")).select(
         "line_id",
         "reversal_id",
@@ -74,3 +76,40 @@ def bill_outliers(spark: SparkSession, source: Source, *, factor: float = 4.0, m
         .where((F.col("bills") >= min_bills) & (median > 0) & F.col("direction").isNotNull())
         .drop("bills")
     )
+
+
+def feed_in_credit_check(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
+    """The solar energy credited on each of the period's bills, against the meter's readings on the bill's days.
+
+    A positive ``gap_kwh`` is export that reports built on readings miss, and ``unread_days`` often says
+    why. Readings are summed per day and accumulated per meter, and a bill takes the difference between
+    its two ends. Bills and days are never paired, however long or overlapping the bills are.
+    """
+    tables, bill = Tables(spark, source), ["meter_id", "start_date", "end_date"]
+    bill_ends = (
+        billing.energy_lines(tables.lines_for(period))
+        .where(billing.ends_in(period) & F.col("time_block").isin(*billing.FEED_IN_BLOCKS))
+        .where("meter_id IS NOT NULL AND start_date <= end_date")
+        .groupBy(*bill)
+        .agg(total_kwh("volume").alias("credited_kwh"))
+        .selectExpr("*", "stack(2, unix_date(start_date) - 1, -1, unix_date(end_date), 1) AS (day, sign)")
+    )
+    days = (
+        tables.interval_reads.where("meter_id IS NOT NULL AND read_at IS NOT NULL AND export_wh IS NOT NULL")
+        .groupBy("meter_id", F.unix_date(day_of("read_at")).alias("day"))
+        .agg(F.expr("sum(greatest(export_wh, 0)) AS wh"))
+    )
+    so_far = Window.partitionBy("meter_id").orderBy("day")
+    return (
+        bill_ends.unionByName(days, allowMissingColumns=True)
+        .withColumns({"wh_so_far": F.sum("wh").over(so_far), "days_so_far": F.count("wh").over(so_far)})
+        .where("sign IS NOT NULL")
+        .groupBy(*bill, "credited_kwh")
+        .agg(
+            wh_to_kwh(F.expr("sum(sign * nvl(wh_so_far, 0))")).alias("metered_kwh"),
+            F.expr("sum(sign * days_so_far) AS read_days"),
+        )
+        .withColumn("gap_kwh", F.expr("credited_kwh - metered_kwh").cast(KWH))
+        .withColumn("unread_days", day_count("start_date", "end_date") - F.col("read_days"))
+        .drop("read_days")
+    )
