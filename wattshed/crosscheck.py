@@ -22,11 +22,16 @@ def statements() -> dict[str, str]:
 
 
 def standalone_sql(name: str) -> str:
-    """A statement with all that it builds on, as one query over the raw tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in _in_order(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The named statement with all that it builds on, as one query over the raw tables."""
+    return with_uses(f"-- uses: {name}\nSELECT * FROM {name}")
 
 
-def _in_order(name: str) -> list[str]:
-    used = [step for line in _USES.findall(statements()[name]) for step in line.split(", ")]
-    return list(dict.fromkeys([*(earlier for step in used for earlier in _in_order(step)), name]))
+def with_uses(sql: str) -> str:
+    """A query, preceded by the statements that it builds on."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in _in_order(sql))
+    return f"WITH {steps}\n{sql}"
+
+
+def _in_order(sql: str) -> list[str]:
+    used = [step for line in _USES.findall(sql) for step in line.split(", ")]
+    return list(dict.fromkeys(name for step in used for name in (*_in_order(statements()[step]), step)))

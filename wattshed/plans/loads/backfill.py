@@ -80,24 +80,3 @@ def fill_solar_report(
     run = BackfillRun(tables, tables.postcode, period, store_dir)
     run.complete(months_per_step)
     return run.report.read()
-
-
-def solar_report_backfill(
-    spark: SparkSession,
-    source: Source,
-    *,
-    months_per_step: int = 6,
-    period: Period = REPORTING_YEAR,
-    store_dir: str | None = None,
-) -> DataFrame:
-    """:func:`fill_solar_report` as a recovery drill.
-
-    In a new store, a first run finishes one step and is stopped after writing the next month but
-    before recording it. A second run then has to finish the report from what it finds in storage.
-    """
-    tables = Tables(spark, source)
-    stopped = BackfillRun(tables, tables.postcode, period, store_dir)
-    if stopped.run_no == 1:
-        stopped.write(period.months()[: months_per_step + 1])
-        stopped.record(period.months()[:months_per_step])
-    return fill_solar_report(spark, source, months_per_step=months_per_step, period=period, store_dir=stopped.store_dir)
