@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import flat_lists, list_column, matrix, owners, ranges, roots
-from wattshed.llm.frames import is_finite, smallest_reachable, tiles, unwrapped, wrapped
+from wattshed.llm.frames import is_finite, may_be_drawn, smallest_reachable, tiles, unwrapped, wrapped
 from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
@@ -88,7 +88,8 @@ def fit_centres(points: DataFrame, cell_rows: int, fit_values: int, threshold: f
     if not count:
         return np.ones((1, 1), np.float32)
     sample_rows = min(-(-count // cell_rows) * FIT_ROWS_PER_CELL, max(fit_values // width, 1))
-    sample = points.select("vector").orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
+    likely = points.select("vector").where(may_be_drawn(F.xxhash64("vector"), sample_rows, F.lit(count)))
+    sample = likely.orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
     sample = _unit(_padded(sample["vector"], width)).astype(np.float32)
     centres = sample[: -(-sample_rows // FIT_ROWS_PER_CELL)]
     for _ in range(FIT_PASSES):

@@ -37,6 +37,14 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
 
+def may_be_drawn(draw: Column, wanted: int, count: Column) -> Column:
+    """Whether a 64-bit hash can be among the ``wanted`` smallest of ``count``, beyond all reasonable doubt.
+
+    Filtering by this first leaves a sort that picks a sample only a few times the sample to work on.
+    """
+    return draw / 2.0**64 + 0.5 <= (2 * wanted + 100) / count
+
+
 def with_start(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add ``start``, the weight of the group's earlier rows, and ``group_size``, the weight of all of them.
 
