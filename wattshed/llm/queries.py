@@ -82,13 +82,16 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place among shards of near-equal bytes, which hold texts of like length, lines and script."""
+    """Each document's place among shards of near-equal bytes, which hold texts of like length, lines and script.
+
+    A null text has the size and checksum of an empty one.
+    """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long")
     described = read_table(spark, folder, "documents").select(
         "doc_id",
         (size + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         (size - F.octet_length(F.replace(text, F.lit("\n"))) + 1).alias("lines"),
         F.try_divide(size, F.length(text)).alias("bytes_per_character"),
     )
