@@ -78,7 +78,8 @@ def test_the_kernel_counts_gapped_subsequences_and_landmarks_reproduce_it():
 def test_disguised_insults_are_caught_wherever_they_stand(documents, labels):
     sentences = [f"{prose(n, 5)} {INSULTS[n % 3] if n % 4 == 0 else 'friend'} {prose(-n, 4)}." for n in range(400)]
     model = fit_toxicity(documents(sentences), labels((n, int(n % 4 == 0)) for n in range(400)), landmarks=128)
-    disguised = ["NITWIT!", "n i t w i t", "d.i.m.b.u.l.b", "block-head", "nittwit", "dimxbulb", "bl0ckhead", "so,nitwit"]
+    disguised = ["NITWIT!", "n i t w i t", "d.i.m.b.u.l.b", "block-head", "so,nitwit"]
+    disguised += ["nittwit", "dimxbulb", "bl0ckhead"]
     toxic = [f"{prose(1000 + n, 30)} {insult} {prose(2000 + n, 30)}" for n, insult in enumerate(disguised)]
     toxic += [f"{prose('long', 50_000)} dimbulb"]
     clean = [*ODD_TEXTS, prose("long", 50_000), *(prose(3000 + n, 60) for n in range(40))]
@@ -109,5 +110,6 @@ def test_the_queries_are_accurate_on_held_out_documents(spark, sample_dir, query
 def test_held_out_labels_and_metadata_have_no_influence(spark, sample_dir, tmp_path, query):
     flipped = {name: F.when(is_held_out(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
     read_table(spark, sample_dir, "labels").withColumns(flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    bare = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    bare.write.parquet(str(tmp_path / "documents.parquet"))
     assert scores(query(spark, str(tmp_path))) == pytest.approx(scores(query(spark, sample_dir)), abs=1e-6)

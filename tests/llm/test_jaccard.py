@@ -80,7 +80,8 @@ def test_derived_answers_are_exact_and_save_probes(monkeypatch, threshold):
     monkeypatch.setattr(SkipIndex, "probe", lambda *arguments: probes.append(1) or probe(*arguments))
     for number, similar, overlaps in index.answers(flat, threshold):
         own = set(sets[number])
-        expected = {n: len(own & set(s)) for n, s in enumerate(sets) if len(own & set(s)) >= threshold * len(own | set(s))}
+        common = {n: len(own.intersection(other)) for n, other in enumerate(sets)}
+        expected = {n: count for n, count in common.items() if count >= threshold * len(own.union(sets[n]))}
         assert dict(zip(similar, overlaps)) == expected
     assert len(probes) < len(sets) / 2
 

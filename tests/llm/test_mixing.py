@@ -60,15 +60,17 @@ def test_blocks_texts_and_usage_tell_of_the_same_words(documents):
 
     in_blocks = Counter(word for block in blocks for word in block.words)
     assert in_blocks == Counter(word for row in mix.texts().collect() for word in row.text.split())
-    assert Counter(int(word.split(":")[0]) for word in in_blocks.elements()) == Counter({r.doc_id: r.taken for r in usage})
+    per_document = Counter(int(word.split(":")[0]) for word in in_blocks.elements())
+    assert per_document == Counter({row.doc_id: row.taken for row in usage})
     assert max(in_blocks.values()) == 2 and sum(len(block.words) != 16 for block in blocks) <= 2 * len(weights)
     for source in set(sources):
         own = [row for row in usage if row.source == source]
         assert sum(row.taken for row in own) == int(own[0].target) <= 2 * own[0].source_size
         assert (own[0].target == 0) == (source == "unlisted")
 
-    again = with_clashes(documents(docs[::-1], partitions=5), "doc", "start", "epoch", "words")
-    assert rows(mix_sources(again, weights, total_share=0.8, block_words=16, shard_blocks=8).usage()) == rows(mix.usage())
+    reordered = with_clashes(documents(docs[::-1], partitions=5), "doc", "start", "epoch", "words")
+    again = mix_sources(reordered, weights, total_share=0.8, block_words=16, shard_blocks=8)
+    assert rows(again.usage()) == rows(mix.usage())
 
 
 def test_odd_and_repeated_rows_count_like_any_others(documents):

@@ -65,7 +65,8 @@ def test_odd_vectors_link_with_nothing(embeddings):
     alone += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
     linked = [(30, [1e200, 1e200], 1), (31, [1e-200, 1e-200], 1), (31, [1e-200, 1e-200], 1)]
     frame = with_clashes(embeddings([*alone, *linked, (None, [1.0, 1.0], 1)]), "kept", "content", "links", "component")
-    expected = [(None, 0, None, True), *((n, 0, n, True) for n, *_ in alone), (30, 2, 30, True), *[(31, 2, 30, False)] * 2]
+    expected = [(None, 0, None, True), *((n, 0, n, True) for n, *_ in alone)]
+    expected += [(30, 2, 30, True), (31, 2, 30, False), (31, 2, 30, False)]
     assert rows(find_near_duplicates(frame, within=F.col("label")).select(*RESULT)) == expected
 
 

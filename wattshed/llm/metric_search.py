@@ -154,10 +154,10 @@ class Search:
                 self._offer(active, page.ids[entries], products.astype(np.int64))
                 continue
             for entry, distances in zip(entries, self._distances(active, products.T)):
-                near = distances - page.radii[entry] <= self._limit[active]
-                if near.any():
-                    bound = distances[near].min() - page.radii[entry]
-                    heapq.heappush(agenda, (bound, page.children[entry], active[near], distances[near], page.radii[entry]))
+                child, radius = page.children[entry], page.radii[entry]
+                if (near := distances - radius <= self._limit[active]).any():
+                    bound = distances[near].min() - radius
+                    heapq.heappush(agenda, (bound, child, active[near], distances[near], radius))
 
     def _distances(self, active: np.ndarray, products: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self._squares[active] - 2.0 * products, 0))
