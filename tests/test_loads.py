@@ -72,7 +72,8 @@ def test_buckets_are_sized_by_their_first_use_and_then_stay(spark, tmp_path, mon
     monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 100)
     for count in (700, 7000):
         keyed = spark.range(count).selectExpr("id", "id % 2 AS day")
-        assert stores.Buckets(spark, str(tmp_path)).added_to(keyed, "id", "day").select("bucket").distinct().count() == 4
+        bucketed = stores.Buckets(spark, str(tmp_path)).added_to(keyed, "id", "day")
+        assert bucketed.select("bucket").distinct().count() == 4
     with pytest.raises(ValueError, match="has 4 buckets"):
         stores.Buckets(spark, str(tmp_path), 5)
 
