@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.frames import digest, unwrapped, wrapped
+from wattshed.workspace import checkpoint
 
 # What one unit matches, with the line breaks that end it. Java and Python read these patterns alike.
 UNITS = {
@@ -65,7 +66,9 @@ def remove_repeated_units(
         .groupBy(F.col("earliest.doc").alias("doc"))
         .agg(F.collect_list("earliest.number").alias("kept"))
     )
-    cut = keyed.join(kept, "doc", "left").select("row", _cutter(UNITS[unit])("row.text", "kept").alias("cut"))
+    # A stored side lets adaptive execution split the join's partition of a row that is repeated very often.
+    joined = keyed.join(checkpoint(kept), "doc", "left")
+    cut = joined.select("row", _cutter(UNITS[unit])("row.text", "kept").alias("cut"))
     return unwrapped(cut, text=F.col("cut.text"), n_units=F.col("cut.n_units"), removed=F.col("cut.removed"))
 
 

@@ -76,14 +76,17 @@ def top_products(
     """
     if min(k, shard_rows, query_rows, page_entries - 1) < 1:
         raise ValueError("k and the block sizes must be positive, and a page must hold two entries")
-    queries, vectors = checkpoint(_searchable(queries).distinct()), checkpoint(_searchable(vectors))
+    queries, vectors = (
+        checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        for rows in (_searchable(queries).distinct(), _searchable(vectors))
+    )
     shards, query_blocks = block_counts(vectors, F.lit(1), shard_rows), block_counts(queries, F.lit(1), query_rows)
     pages = (
-        in_one_block(vectors, shards, "shard", "id")
+        in_one_block(vectors, shards, "shard", "row_no")
         .groupBy("key", "shard")
         .applyInArrow(lambda shard: _bulk_load(shard, page_entries), PAGES)
     )
-    blocks = in_every_block(in_one_block(queries, query_blocks, "block", "id"), shards, "shard")
+    blocks = in_every_block(in_one_block(queries, query_blocks, "block", "row_no"), shards, "shard")
     found = cogrouped(blocks, in_every_block(pages, query_blocks, "block"), "key", "shard", "block").applyInArrow(
         lambda block, tree: _search_tile(block, tree, k, skip_own_id), "query_id long, vec_id long, score long"
     )

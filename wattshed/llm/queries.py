@@ -59,8 +59,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that occurred before, and where in the original those were."""
-    return remove_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Each document without the lines that occurred before, with their offsets and number of characters."""
+    cut = remove_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.withColumn("n_removed", _removed_length())
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,16 +120,19 @@ def mix_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _removed_length().alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 
+def _removed_length() -> Column:
+    return F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
