@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def calendarised_consumption(spark: SparkSession, source: Source, *, period: Per
     days_in_month = day_count(F.greatest("first_day", "the_month"), F.least("end_date", F.last_day("the_month")))
     share = F.coalesce(F.col("volume").cast("double"), F.lit(0.0)) * days_in_month / day_count("first_day", "end_date")
     meter_months = (
-        billing.consumption_lines(tables.billing_lines)
+        billing.consumption_lines(tables.lines_for(Period(period.from_date, date.max)))
         .where(F.col("end_date") >= period.from_date)
         .withColumn("first_day", F.least("start_date", "end_date"))
         .withColumn("the_month", F.explode(months_touched("first_day", "end_date", period)))
