@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,19 +14,22 @@ from wattshed.llm.line_dedup import remove_repeated_units
 from wattshed.llm.queries import line_deduplication, read_table
 
 
-def brute_force(docs, min_chars=20):
-    seen = set()
+def brute_force(docs, sentences=False):
+    def is_repeat(kind, unit, min_chars):
+        normal = " ".join(re.findall(r"[^\W_]+", unit.lower()))
+        seen[kind, normal] += 1
+        return len(normal) >= min_chars and seen[kind, normal] > 1
+
+    seen = Counter()
     for doc_id, text in sorted(docs):
-        kept, removed, start = [], [], 0
-        for line in re.findall(r"[^\n]*\n|[^\n]+", text or ""):
-            normal = " ".join(re.findall(r"[^\W_]+", line.lower()))
-            if len(normal) >= min_chars and normal in seen:
-                removed.append((start, start + len(line)))
-            else:
-                kept.append(line)
-            seen.add(normal)
-            start += len(line)
-        yield doc_id, text and "".join(kept), removed
+        removed = []
+        for line in re.finditer(r"[^\n]*\n|[^\n]+", text or ""):
+            body = line[0].removesuffix("\n")
+            cuts = sorted({0, len(body), *(end.end() for end in re.finditer(r"[.!?] +", body))}) if sentences else []
+            inner = [(a + line.start(), b + line.start()) for a, b in pairwise(cuts) if is_repeat(".", body[a:b], 40)]
+            removed += [line.span()] if is_repeat("line", line[0], 20) else inner
+        edges = [0, *(edge for span in removed for edge in span), None]
+        yield doc_id, text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
 
 def found(result):
@@ -40,18 +45,27 @@ def test_common_lines_and_odd_texts_match_brute_force(documents):
     frame = with_clashes(documents(docs), "doc", "kept", "removed", "cut")
     result = remove_repeated_units(frame)
     assert_same_rows(found(result), list(brute_force(docs)))
-    assert result.columns == [*frame.columns, "n_units"]
+    assert result.columns == frame.columns
+
+
+def test_a_passage_pasted_into_a_line_goes_by_its_sentences(documents):
+    passage = prose("passage", 60)
+    texts = [*(f"{prose(n, 24)} {passage} {prose(-n, 5)}\nend" for n in (1, 2)), "a.b" * 100_000, "Wait... what?!  Oh."]
+    docs = list(enumerate([*texts, *ODD_TEXTS, *texts]))
+    result = found(remove_repeated_units(documents(docs), {"line": 20, "sentence": 40}))
+    assert_same_rows(result, list(brute_force(docs, sentences=True)))
+    assert [text for _, text, _ in sorted(result)[:2]] == [texts[0], f"{prose(2, 24)} {prose(-2, 5)}\nend"]
 
 
 def test_paragraphs_go_by_rank_before_id(documents):
     docs = documents([(1, "own\n\nOne\ntwo.\n \n\nend", "forum"), (2, "one two\n\n  last", "books"), (0, "end", None)])
-    result = remove_repeated_units(docs, unit="paragraph", min_chars=1, rank=F.col("source"))
+    result = remove_repeated_units(docs, {"paragraph": 1}, rank=F.col("source"))
     assert sorted(found(result)) == [(0, "", [(0, 3)]), (1, "own\n\nend", [(5, 17)]), (2, "one two\n\n  last", [])]
 
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(documents):
     docs = documents([(None, "a\nb"), (5, "a\na"), (5, "a\na"), (7, "c\nd"), (7, "c\ne")])
-    result = found(remove_repeated_units(docs, min_chars=1))
+    result = found(remove_repeated_units(docs, {"line": 1}))
     assert_same_rows([row[:2] for row in result if row[0] != 7], [(None, "b"), (5, "a\n"), (5, "a\n")])
     assert sum(text.count("c") for _, text, _ in result) == 1
 
@@ -59,9 +73,9 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(documents):
 def test_no_rows_give_no_rows_and_unknown_units_are_refused(documents):
     assert remove_repeated_units(documents([])).count() == 0
     with pytest.raises(ValueError, match="unit"):
-        remove_repeated_units(documents([]), unit="word")
+        remove_repeated_units(documents([]), {"word": 1})
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     docs = [tuple(row) for row in read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()]
-    assert_same_rows(found(line_deduplication(spark, sample_dir)), list(brute_force(docs)))
+    assert_same_rows(found(line_deduplication(spark, sample_dir)), list(brute_force(docs, sentences=True)))

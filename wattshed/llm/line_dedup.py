@@ -4,12 +4,15 @@ Each unit is normalised and hashed, the digests are grouped globally, and only t
 occurrence of each stays. The grouping is a minimum, which tasks take before they shuffle, and its
 result travels to the one document that keeps the unit. A line that a third of all documents share
 therefore costs no more than any other.
+
+A passage that was pasted into the middle of a line makes no repeated line. To catch it, the
+sentences within lines can be hashed as further units in the same pass.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,12 +21,13 @@ from pyspark.sql import functions as F
 from wattshed.llm.frames import digest, unwrapped, wrapped
 from wattshed.workspace import checkpoint
 
-# What one unit matches, with the line breaks that end it. Java and Python read these patterns alike.
+# What one unit matches, with the breaks that end it. Java and Python read these patterns alike.
 UNITS = {
     "line": r"[^\n]++\n?|\n",
     "paragraph": r"(?s).+?(?:\n[ \t\r]*+\n(?:[ \t\r\n]*\n)?|(?!.))",
+    "sentence": r"(?=[^\n])(?:[^.!?\n]++|[.!?](?! ))*+(?:[.!?] ++)?",
 }
-CUT = "text string, n_units long, removed array<struct<start: long, end: long>>"
+LINES = {"line": 20}
 
 
 def normalised(unit: Column) -> Column:
@@ -32,59 +36,62 @@ def normalised(unit: Column) -> Column:
 
 
 def remove_repeated_units(
-    docs: DataFrame, *, unit: str = "line", min_chars: int = 20, rank: Column | None = None
+    docs: DataFrame, units: Mapping[str, int] = LINES, *, rank: Column | None = None
 ) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without the lines or paragraphs that occurred earlier.
+    """``docs`` (doc_id, text, ...) without the lines, paragraphs or sentences that occurred earlier.
 
+    ``units`` maps each kind to hash to the fewest normalised characters that it must have. Shorter ones,
+    such as blank lines, closing braces and one-word replies, repeat by chance and are left alone.
     Documents are ordered by ``rank``, if given, and then by ``doc_id``, both with nulls last; a hash
     of the text settles what is still tied. Within a document, the first occurrence is the earliest.
-    Units with fewer than ``min_chars`` normalised characters, such as blank lines, closing braces and
-    one-word replies, repeat by chance and always stay.
 
-    Every input row gives one row. ``text`` is what remains, ``n_units`` counts the original's units,
-    and ``removed`` lists the (start, end) of each removed one in characters of the original, from 0
-    and with the end excluded. These replace input columns of their names. Null and empty texts stay as
-    they are. Rows that agree in rank, id and text are one document, and each gets its result.
+    Every input row gives one row. ``text`` is what remains, and ``removed`` lists the (start, end) of each
+    removed unit that lies in no other, in characters of the original, from 0 and with the end excluded.
+    Both replace input columns of their names. Null and empty texts stay as they are. Rows that agree in
+    rank, id and text are one document, and each gets its result. No rows give no rows.
     """
-    if unit not in UNITS:
-        raise ValueError(f"unit must be one of {sorted(UNITS)}, not {unit!r}")
+    if not units or units.keys() - UNITS.keys():
+        raise ValueError(f"units must be some of {sorted(UNITS)}, not {sorted(units)}")
     order = [F.col("doc_id")] if rank is None else [rank, F.col("doc_id")]
-    keyed = wrapped(
-        docs,
-        doc=F.struct(*[part for key in order for part in (key.isNull(), key)], F.xxhash64("text")),
-        text=F.col("text"),
-    )
-    units = (
-        keyed.select("doc", F.posexplode(F.regexp_extract_all("text", F.lit(UNITS[unit]), 0)).alias("number", "unit"))
-        .select("doc", "number", normalised(F.col("unit")).alias("normal"))
-        .select(F.struct("doc", "number").alias("place"), "normal")
-    )
+    keyed = wrapped(docs, doc=F.struct(*[part for key in order for part in (key.isNull(), key)], F.xxhash64("text")))
+    patterns, min_chars = [UNITS[kind] for kind in units], F.lit(list(units.values()))[F.col("kind")]
+    by_kind = F.array(*[F.regexp_extract_all("row.text", F.lit(pattern), 0) for pattern in patterns])
     kept = (
+        keyed.select("doc", F.posexplode(by_kind).alias("kind", "units"))
+        .select("doc", "kind", F.posexplode_outer("units").alias("number", "unit"))
+        .select("kind", F.struct("doc", "kind", "number").alias("place"), normalised(F.col("unit")).alias("normal"))
         # A short unit is grouped by its own place, so that it is always the earliest of its group.
-        units.groupBy(digest("normal"), F.when(F.length("normal") < min_chars, F.col("place")))
+        .groupBy("kind", digest("normal"), F.when(F.length("normal") < min_chars, F.col("place")))
         .agg(F.min("place").alias("earliest"))
         .groupBy(F.col("earliest.doc").alias("doc"))
-        .agg(F.collect_list("earliest.number").alias("kept"))
+        .agg(F.collect_list(F.col("earliest.number") * len(units) + F.col("earliest.kind")).alias("kept"))
     )
     # A stored side lets adaptive execution split the join's partition of a row that is repeated very often.
     joined = keyed.join(checkpoint(kept), "doc", "left")
-    cut = joined.select("row", _cutter(UNITS[unit])("row.text", "kept").alias("cut"))
-    return unwrapped(cut, text=F.col("cut.text"), n_units=F.col("cut.n_units"), removed=F.col("cut.removed"))
-
-
-def _cutter(pattern: str) -> Callable[..., Column]:
-    def cut_one(text: str | None, kept: set[int]) -> dict:
-        units = list(re.finditer(pattern, text or ""))
-        return {
-            "text": text and "".join(unit[0] for number, unit in enumerate(units) if number in kept),
-            "n_units": len(units),
-            "removed": [unit.span() for number, unit in enumerate(units) if number not in kept],
-        }
-
-    @F.arrow_udf(CUT)
+    cut = joined.select("row", _cutter(patterns)("row.text", "kept").alias("cut"))
+    return unwrapped(cut, text=F.col("cut.text"), removed=F.col("cut.removed"))
+
+
+def _cutter(patterns: Sequence[str]) -> Callable[..., Column]:
+    def cut_one(text: str | None, kept: set[int]) -> tuple[str | None, list[tuple[int, int]]]:
+        spans = [
+            unit.span()
+            for kind, pattern in enumerate(patterns)
+            for number, unit in enumerate(re.finditer(pattern, text or ""))
+            if number * len(patterns) + kind not in kept
+        ]
+        removed, parts, reached = [], [], 0
+        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if start >= reached:
+                removed.append((start, end))
+                parts.append(text[reached:start])
+                reached = end
+        return text and "".join(parts) + text[reached:], removed
+
+    @F.arrow_udf("text string, removed array<struct<start: long, end: long>>")
     def cut(texts: pa.Array, kept: pa.Array) -> pa.Array:
         spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
         rows = (cut_one(text.as_py(), set(numbers.as_py() or ())) for text, numbers in zip(texts, kept))
-        return pa.array(rows, pa.struct({"text": pa.string(), "n_units": pa.int64(), "removed": spans}))
+        return pa.array(rows, pa.struct({"text": pa.string(), "removed": spans}))
 
     return cut

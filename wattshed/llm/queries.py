@@ -59,9 +59,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that occurred before, with their offsets and number of characters."""
-    cut = remove_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cut.withColumn("n_removed", _removed_length())
+    """Each document without the lines, and long sentences within lines, that occurred before; and where they were."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_units(docs, {"line": 20, "sentence": 40}).withColumn("n_removed", _removed_length())
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
