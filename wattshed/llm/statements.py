@@ -43,11 +43,12 @@ FROM sets LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROU
 """
 
 REPEATED_BYTES_SQL = """
-WITH spelled AS MATERIALIZED (
-    SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes FROM documents
+WITH spelled AS (
+    SELECT doc_id, generate_subscripts(bytes, 1) AS place, unnest(bytes) AS byte
+    FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS bytes FROM documents)
 ), places AS (
-    SELECT doc_id, unnest(range(len(bytes))) AS place, unnest(bytes) AS byte,
-        unnest([array_to_string(bytes[i + 1:i + 50], '') FOR i IN range(len(bytes))]) AS string
+    SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+        AS string
     FROM spelled
 ), repeats AS (
     SELECT doc_id, place, byte, len(string) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY string) AS is_repeat
