@@ -5,9 +5,9 @@
 2. Sets that agree in a min-hash are brought into one tile and joined there. One set of each group
    goes on to meet others under the next min-hash. This links up a large group of near copies in
    linear time, but may miss links.
-3. The global index lists groups rather than sets. Each set probes it with its prefix, skips its own
-   group and all that size or position rule out, and is joined with the rest tile by tile. This
-   finds every link that step 2 missed.
+3. The global index lists groups rather than sets. Each set probes it with its prefix for groups
+   larger than its own, skips all that size or position rule out, and is joined with the rest tile
+   by tile. This finds every link that step 2 missed.
 
 Every link comes from the set-relation skipping of ``skip_index``. Shingles are compared by 56-bit hashes.
 """
@@ -172,7 +172,7 @@ def _ordered_sets(block: pa.Table, totals: pa.Table, width: int, ratio: Fraction
 
 
 def _grouped(sets: DataFrame, ratio: Fraction, tile_tokens: int, scratch: Scratch) -> DataFrame:
-    """The sets with a ``key`` that only linked sets share, though linked sets may still differ in it."""
+    """The sets with the ``key`` of a connected group and its number of ``members``. Groups may still link up."""
     leaders, steps = sets, []
     for number in range(MIN_HASHES):
         order = F.col("min_hashes")[number], F.col("set_id")
@@ -188,7 +188,9 @@ def _grouped(sets: DataFrame, ratio: Fraction, tile_tokens: int, scratch: Scratc
     keys = sets.selectExpr("set_id", "set_id AS key")
     for step in steps:
         keys = relabel(keys, "key", step)
-    return scratch.store(sets.drop("min_hashes").join(keys, "set_id"))
+    keys = scratch.store(keys)
+    counted = keys.join(scratch.store(keys.groupBy("key").agg(F.count("*").alias("members"))), "key")
+    return scratch.store(sets.drop("min_hashes").join(counted, "set_id"))
 
 
 def _leaders(batches: Iterator[pa.RecordBatch], ratio: Fraction, tile_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -219,26 +221,27 @@ def _merge(groups: np.ndarray, members: np.ndarray) -> np.ndarray:
 def _candidate_tiles(
     sets: DataFrame, ratio: Fraction, tile_tokens: int, scratch: Scratch, *, skip_own_group: bool
 ) -> PandasCogroupedOps:
-    """Tiles of probes and indexed sets, in which every set meets all similar ones that are no larger.
+    """Tiles of probes and indexed sets, in which any two similar sets meet.
 
+    Probes travel from the smaller group to the larger, so a few outliers do not each draw a crowd.
     A token's ``reach`` is the largest partner that can be similar if this is the first token they share.
     """
     top, bottom = ratio.numerator, ratio.denominator
     prefixes = sets.selectExpr(
         "set_id",
-        "key",
+        "struct(members, key) AS home",
         "size",
         "bigint(size(tokens)) AS listed",
         f"posexplode(slice(tokens, 1, int(size(tokens) - (size * {top} - 1) div {bottom}))) AS (position, token)",
     ).withColumn("reach", F.expr(f"(listed - position) * {top + bottom} div {top} - size"))
     lists = scratch.store(
-        prefixes.where("reach >= size")
-        .groupBy("token", F.col("key").alias("target"))
-        .agg(F.min("size").alias("smallest"), F.max("reach").alias("target_reach"))
+        prefixes.groupBy("token", F.col("home").alias("target")).agg(
+            F.min("size").alias("smallest"), F.max("reach").alias("target_reach")
+        )
     )
-    hits = prefixes.join(lists, "token").where("smallest <= least(size, reach) AND size <= target_reach")
-    hits = hits.where("key <> target") if skip_own_group else hits
-    visits = scratch.store(hits.selectExpr("set_id", "target AS key").distinct())
+    hits = prefixes.join(lists, "token").where("smallest <= reach AND size <= target_reach")
+    hits = hits.where("home < target" if skip_own_group else "home <= target")
+    visits = scratch.store(hits.selectExpr("set_id", "target.key", "home = target AS is_home").distinct())
     indexed = sets.join(broadcast_if_small(scratch.store(visits.select("key").distinct())), "key")
     return tiles(sets.drop("key").join(visits, "set_id"), indexed, F.col("size") + SET_WEIGHT, tile_tokens, "set_id")
 
@@ -262,7 +265,7 @@ def _spanning_links(probes: pa.Table, indexed: pa.Table, ratio: Fraction) -> pa.
 
 
 def _all_links(probes: pa.Table, indexed: pa.Table, ratio: Fraction) -> pa.Table:
-    """The tile's links between first ids, each found from the larger set or else from the later one."""
+    """The tile's links between first ids. Within a group each is found from both ends, and kept from one."""
     found = [np.broadcast_arrays(*answer) for answer in _answers(probes, indexed, ratio)]
     left, right, overlaps = np.hstack([np.zeros((3, 0), np.int64), *found])
     sizes, set_ids, ids = (
@@ -270,4 +273,4 @@ def _all_links(probes: pa.Table, indexed: pa.Table, ratio: Fraction) -> pa.Table
         for name in ("size", "set_id", "first_id")
     )
     links = pa.table({"a": ids.min(axis=0), "b": ids.max(axis=0), "similarity": overlaps / (sum(sizes) - overlaps)})
-    return links.filter(np.where(sizes[0] == sizes[1], set_ids[0] > set_ids[1], sizes[0] > sizes[1]))
+    return links.filter(~probes["is_home"].to_numpy()[left] | (set_ids[0] > set_ids[1]))
