@@ -110,4 +110,4 @@ def meter_location_merge(
     tables = Tables(spark, source)
     store = LocationStore(spark, open_store(spark, store_dir, "locations", as_of=as_of), buckets)
     store.merge(tables.meter_locations, as_of, tables.location_updates)
-    return store.register.read().withColumn("expires_on", F.col("expires_on").cast("string"))
+    return store.register.read().drop("bucket").withColumn("expires_on", F.col("expires_on").cast("string"))
