@@ -21,15 +21,16 @@ from wattshed.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
+# Thinly spread links are gathered until a task has about a full Arrow batch of them.
+LINKS_PER_TASK = 10_000
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of the links (a, b). All are longs; a component goes by one of its nodes.
 
-    The links are read up to twice, so they should be stored or cheap to compute.
-    """
-    moves = []
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b). All are longs; a component goes by one of its nodes."""
+    links, moves = checkpoint(links.select("a", "b")), []
     for seed in count():
-        prioritised = links.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
+        gathered = links.coalesce(links.count() // LINKS_PER_TASK + 1)
+        prioritised = gathered.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
         move = checkpoint(
             prioritised.mapInArrow(_roots_within_batches, "node long, root long, priority long")
             .groupBy("node")
