@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import single
 from wattshed.llm.frames import may_be_drawn
-from wattshed.operators.ranking import first_rows
 from wattshed.workspace import checkpoint
 
 
@@ -25,12 +24,12 @@ def labelled_sample(
     marks = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
     known = marks.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id").distinct(), "doc_id")
     counted = known.join(F.broadcast(known.groupBy("label").count()), "label")
-    likely = counted.where(may_be_drawn(F.xxhash64("doc_id"), rows_per_class, F.col("count")))
-    chosen = checkpoint(first_rows(likely, ["label"], [F.xxhash64("doc_id")], rows_per_class).select("doc_id", "label"))
+    likely = checkpoint(counted.where(may_be_drawn(F.xxhash64("doc_id"), rows_per_class, F.col("count"))))
+    zeros, ones = (likely.where(f"label = {n}").orderBy(F.xxhash64("doc_id")).limit(rows_per_class) for n in (0, 1))
     texts = (
         docs.select("doc_id", "text")
         .where("text IS NOT NULL")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(zeros.union(ones)), "doc_id")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
     )
