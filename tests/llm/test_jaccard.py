@@ -11,7 +11,9 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows
 from tests.support.graphs import groups_of
+from wattshed.llm import jaccard
 from wattshed.llm.arrays import bounds_of
+from wattshed.llm.frames import tiles
 from wattshed.llm.jaccard import near_duplicate_groups, similar_pairs
 from wattshed.llm.queries import shingle_groups
 from wattshed.llm.skip_index import Sets, SkipIndex
@@ -54,13 +56,22 @@ def test_groups_and_odd_rows_match_brute_force(documents):
 
 
 def test_links_that_no_min_hash_brings_together_are_found(documents):
-    # With a tile for about every set, only the global index can bring two sets together.
+    # At a low threshold, and with a tile for about every set, most links are left to the global index.
     draw = random.Random(3)
     docs = [(n, " ".join(draw.sample("abcdefghijklmnopqrst", draw.randint(1, 8)))) for n in range(70)]
     result = near_duplicate_groups(documents(docs), threshold=0.5, shingle_words=1, tile_tokens=120)
     assert_same_rows(rows(result), all_groups(docs, 0.5, 1))
 
 
+def test_copies_that_link_only_through_their_original_are_grouped_before_the_global_search(documents, monkeypatch):
+    original, visited = prose("star", 150).split(" "), []
+    places = [random.Random(n).sample(range(5, 145, 5), 3) for n in range(600)]
+    copies = [[f"own{n}" if i in places[n] else word for i, word in enumerate(original)] for n in range(600)]
+    monkeypatch.setattr(jaccard, "tiles", lambda probes, *rest: visited.append(probes.count()) or tiles(probes, *rest))
+    result = near_duplicate_groups(documents([" ".join(words) for words in (*copies, original)]), tile_tokens=8_000)
+    assert {row.component_id for row in result.collect()} == {0} and visited[0] < 50
+
+
 def test_pairs_hold_every_link_between_different_texts(documents):
     docs = corpus()
     first_ids = {text: doc_id for doc_id, text in sorted(docs, reverse=True)}

@@ -92,7 +92,7 @@ def cogrouped(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedO
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of the stored links (a, b); a component goes by its smallest node."""
+    """(node, component) for every node of the links (a, b); a component goes by its smallest node."""
     labels = checkpoint(connected_components(links.where("a <> b")))
     # A stored side lets adaptive execution split the join's partition of a very large component.
     smallest = checkpoint(labels.groupBy("component").agg(F.min("node").alias("smallest")))

@@ -2,9 +2,9 @@
 
 1. Equal texts are folded into one set, and all shingles are counted. A set with too many shingles
    of its own cannot reach the threshold and leaves here; the others sort theirs from rare to common.
-2. Sets that agree in a min-hash are brought into one tile and joined there. One set of each group
-   goes on to meet others under the next min-hash. This links up a large group of near copies in
-   linear time, but may miss links.
+2. Sets that agree in a min-hash are brought into one tile and joined there; if they fill several
+   tiles, the most typical of them goes to each. One set of each group goes on to meet others under
+   the next min-hash. This links up a large group of near copies in linear time, but may miss links.
 3. The global index lists groups rather than sets. Each set probes it with its prefix for groups
    larger than its own, skips all that size or position rule out, and is joined with the rest tile
    by tile. This finds every link that step 2 missed.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from wattshed.llm.arrays import bounds_of, list_column, mix, portions, run_bounds, single, text_portions
-from wattshed.llm.frames import cogrouped, digest, smallest_reachable, tiles
+from wattshed.llm.arrays import bounds_of, list_column, mix, run_bounds, single, text_portions
+from wattshed.llm.frames import block_counts, cogrouped, digest, in_every_block, in_one_block, smallest_reachable, tiles
 from wattshed.llm.parcels import PARCELS, address_count, pack, records_of, unpack
 from wattshed.llm.scratch import Scratch
 from wattshed.llm.skip_index import Sets, SkipIndex
@@ -36,13 +37,14 @@ from wattshed.workspace import checkpoint
 BLOCK_BYTES = 2 << 20
 PORTION_BYTES = 1 << 17
 BYTES_PER_WORD = 6
-MIN_HASHES = 3
+# Another min-hash is tried as long as the last one brought some group this many new members.
+WORTHWHILE_MERGE = 16
 # A set weighs its tokens and this much more, which also bounds the number of small sets in a tile.
 SET_WEIGHT = 128
 # An address and 32 more bits tell shingles apart for counting. A rare clash only makes a count too high.
 TALLY = np.dtype([("key", "<u4"), ("count", "<u4")])
 TOTAL = np.dtype("<u4")
-SETS = "digest binary, first_id long, size long, tokens array<long>, min_hashes array<long>"
+SETS = "digest binary, first_id long, size long, tokens array<long>, typicality long"
 
 
 def near_duplicate_groups(
@@ -67,7 +69,7 @@ def near_duplicate_groups(
         first_ids = sets.selectExpr("set_id AS node", "first_id AS component")
         links = relabel(relabel(missed.union(grouped.select("set_id", "key")), "a", first_ids), "b", first_ids)
         copies = members.where("size > 0").select("doc_id", "first_id")
-        components = smallest_reachable(scratch.store(links.union(copies).where("a <> b")))
+        components = smallest_reachable(links.union(copies))
         result = members.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
         return checkpoint(relabel(result, "component_id", components))
 
@@ -113,7 +115,7 @@ def _shingled(docs: DataFrame, ratio: Fraction, width: int, scratch: Scratch) ->
     sets = scratch.store(sets.withColumn("set_id", F.monotonically_increasing_id()))
     scratch.discard(blocks, totals)
     members = keyed.drop("text").join(sets.select("digest", "first_id", "size"), "digest").drop("digest")
-    return scratch.store(members), sets.where("min_hashes IS NOT NULL").drop("digest")
+    return scratch.store(members), sets.where("typicality IS NOT NULL").drop("digest")
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +153,11 @@ def _totals(parcels: pa.Table) -> pa.Table:
 
 
 def _ordered_sets(block: pa.Table, totals: pa.Table, width: int, ratio: Fraction) -> pa.Table:
-    """A row for each text of a block. Its tokens are its shared shingles, led by the logarithm of their counts."""
+    """A row for each text of a block. Its tokens are its shared shingles, led by the logarithm of their counts.
+
+    ``typicality`` counts the shingles that are about as common as the set's median one, less all others.
+    Among near copies it is highest for the text that they were made from.
+    """
     texts = single(block["texts"]).flatten()
     shingles, bounds = _block_shingles(texts.field("text"), width)
     counts = unpack(totals, TOTAL)[0][np.unique(shingles, return_inverse=True)[1]]
@@ -161,52 +167,64 @@ def _ordered_sets(block: pa.Table, totals: pa.Table, width: int, ratio: Fraction
     may_link = (sizes > 0) & (np.diff(token_bounds) * ratio.denominator >= sizes * ratio.numerator)
     may_link &= texts.field("first_id").is_valid().to_numpy(zero_copy_only=False)
 
-    seeds = mix(np.arange(MIN_HASHES))[:, None]
-    lists, min_hashes = [None] * len(texts), [None] * len(texts)
+    lists, typicality = [None] * len(texts), [None] * len(texts)
     for number in np.flatnonzero(may_link):
-        lists[number] = np.sort(tokens[token_bounds[number] : token_bounds[number + 1]])
-        min_hashes[number] = mix(lists[number].view(np.uint64) ^ seeds).min(axis=1).view(np.int64)
+        own = slice(token_bounds[number], token_bounds[number + 1])
+        lists[number], own_counts = np.sort(tokens[own]), np.sort(counts[shared[own]])
+        typicality[number] = 2 * np.count_nonzero(own_counts > own_counts[len(own_counts) // 2] // 2) - sizes[number]
     columns = {"digest": texts.field("digest"), "first_id": texts.field("first_id"), "size": sizes}
-    longs = pa.list_(pa.int64())
-    return pa.table(columns | {"tokens": pa.array(lists, longs), "min_hashes": pa.array(min_hashes, longs)})
+    columns |= {"tokens": pa.array(lists, pa.list_(pa.int64())), "typicality": pa.array(typicality, pa.int64())}
+    return pa.table(columns)
 
 
 def _grouped(sets: DataFrame, ratio: Fraction, tile_tokens: int, scratch: Scratch) -> DataFrame:
     """The sets with the ``key`` of a connected group and its number of ``members``. Groups may still link up."""
-    leaders, steps = sets, []
-    for number in range(MIN_HASHES):
-        order = F.col("min_hashes")[number], F.col("set_id")
-        tiled = leaders.select("set_id", "size", "tokens", "min_hashes").repartitionByRange(*order)
-        step = scratch.store(
-            tiled.sortWithinPartitions(*order).mapInArrow(
-                lambda batches: _leaders(batches, ratio, tile_tokens),
-                "set_id long, size long, tokens array<long>, min_hashes array<long>, leader long",
-            )
-        )
-        steps.append(step.selectExpr("set_id AS node", "leader AS component").where("node <> component"))
-        leaders = step.where("set_id = leader")
-    keys = sets.selectExpr("set_id", "set_id AS key")
-    for step in steps:
-        keys = relabel(keys, "key", step)
+    leaders, keys = sets.drop("first_id"), sets.selectExpr("set_id", "set_id AS key")
+    for seed in count():
+        step = scratch.store(_led(leaders, seed, ratio, tile_tokens))
+        moves = step.selectExpr("set_id AS node", "leader AS component").where("node <> component")
+        leaders, keys = step.where("set_id = leader").drop("leader"), relabel(keys, "key", moves)
+        if moves.groupBy("component").count().where(F.col("count") >= WORTHWHILE_MERGE).isEmpty():
+            break
     keys = scratch.store(keys)
     counted = keys.join(scratch.store(keys.groupBy("key").agg(F.count("*").alias("members"))), "key")
-    return scratch.store(sets.drop("min_hashes").join(counted, "set_id"))
+    return scratch.store(sets.drop("typicality").join(counted, "set_id"))
+
+
+def _led(sets: DataFrame, seed: int, ratio: Fraction, tile_tokens: int) -> DataFrame:
+    """The sets, each with the ``leader`` of the group that it falls into among those with its min-hash."""
+    weight = F.col("size") + SET_WEIGHT
+    keyed = sets.withColumn("key", F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, F.lit(seed)))))
+    blocks = block_counts(keyed, weight, tile_tokens)
+    most_typical = F.max_by(F.struct(*sets.columns), F.struct("typicality", "set_id")).alias("hub")
+    hubs = keyed.join(blocks, "key").groupBy("key").agg(most_typical).select("hub.*", "key")
+    residents = in_one_block(keyed, blocks, "block", "set_id").withColumn("is_guest", F.lit(False))
+    guests = in_every_block(hubs, blocks, "block").withColumn("is_guest", F.lit(True))
+    # Most min-hashes have a few sets only, so many of them share a tile.
+    tile_count = (sets.agg(F.sum(weight)).first()[0] or 0) // tile_tokens + 1
+    return (
+        residents.unionByName(guests)
+        .withColumn("tile", F.pmod(F.xxhash64("key", "block"), F.lit(tile_count)))
+        .groupBy("tile")
+        .applyInArrow(
+            lambda tile: _with_leaders(tile, ratio),
+            "set_id long, size long, tokens array<long>, typicality long, leader long",
+        )
+    )
 
 
-def _leaders(batches: Iterator[pa.RecordBatch], ratio: Fraction, tile_tokens: int) -> Iterator[pa.RecordBatch]:
-    """Join each tile with itself. A group's most linked set leads it, and only leaders keep their tokens."""
-    for batch in batches:
-        for portion in portions(batch["tokens"].value_lengths().to_numpy() + SET_WEIGHT, tile_tokens):
-            tile = batch[portion]
-            sets, numbers = Sets.of(tile), np.arange(len(tile))
-            groups, degrees = numbers.copy(), np.zeros(len(tile), np.int64)
-            for probe, similar, _ in SkipIndex(sets).answers(sets, ratio):
-                degrees[probe] = len(similar)
-                _merge(groups, np.append(similar, probe))
-            by_degree = np.lexsort((-degrees, groups))
-            leaders = by_degree[np.searchsorted(groups[by_degree], groups)]
-            tokens = tile["tokens"].take(pa.array(numbers, mask=leaders != numbers))
-            yield tile.set_column(2, "tokens", tokens).append_column("leader", pa.array(sets.ids[leaders]))
+def _with_leaders(tile: pa.Table, ratio: Fraction) -> pa.Table:
+    """Join a tile with itself. A group's most typical set leads it, and only leaders keep their tokens."""
+    tile = tile.sort_by([(name, "descending") for name in ("key", "typicality", "set_id")])
+    sets, numbers = Sets.of(tile), np.arange(len(tile))
+    groups = numbers.copy()
+    for probe, similar, _ in SkipIndex(sets).answers(sets, ratio):
+        _merge(groups, np.append(similar, probe))
+    ranked = np.lexsort((-sets.ids, -tile["typicality"].to_numpy(), groups))
+    leaders = ranked[np.searchsorted(groups[ranked], groups)]
+    columns = {name: tile[name] for name in ("set_id", "size", "typicality")}
+    columns |= {"tokens": tile["tokens"].take(pa.array(numbers, mask=leaders != numbers)), "leader": sets.ids[leaders]}
+    return pa.table(columns).filter(~tile["is_guest"].to_numpy())
 
 
 def _merge(groups: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -225,6 +243,7 @@ def _candidate_tiles(
 
     Probes travel from the smaller group to the larger, so a few outliers do not each draw a crowd.
     A token's ``reach`` is the largest partner that can be similar if this is the first token they share.
+    It comes ``late`` if it does not reach the set's own size, and it cannot come late in both sets.
     """
     top, bottom = ratio.numerator, ratio.denominator
     prefixes = sets.selectExpr(
@@ -234,12 +253,13 @@ def _candidate_tiles(
         "bigint(size(tokens)) AS listed",
         f"posexplode(slice(tokens, 1, int(size(tokens) - (size * {top} - 1) div {bottom}))) AS (position, token)",
     ).withColumn("reach", F.expr(f"(listed - position) * {top + bottom} div {top} - size"))
+    prefixes = prefixes.withColumn("late", F.col("reach") < F.col("size"))
     lists = scratch.store(
-        prefixes.groupBy("token", F.col("home").alias("target")).agg(
-            F.min("size").alias("smallest"), F.max("reach").alias("target_reach")
-        )
+        prefixes.groupBy("token", F.col("home").alias("target"))
+        .agg(F.min("size").alias("smallest"), F.max("reach").alias("target_reach"), F.every("late").alias("late"))
+        .withColumn("late", F.expr("explode(if(late, array(false), array(false, true)))"))
     )
-    hits = prefixes.join(lists, "token").where("smallest <= reach AND size <= target_reach")
+    hits = prefixes.join(lists, ["token", "late"]).where("smallest <= reach AND size <= target_reach")
     hits = hits.where("home < target" if skip_own_group else "home <= target")
     visits = scratch.store(hits.selectExpr("set_id", "target.key", "home = target AS is_home").distinct())
     indexed = sets.join(broadcast_if_small(scratch.store(visits.select("key").distinct())), "key")
