@@ -128,7 +128,8 @@ def mix_sources(
 
     goals = np.array([int(target) for target in targets], np.int64)
     schedule = Schedule(np.array(sizes, np.int64), goals, block_words, shard_blocks, seed)
-    slots = spark.range(schedule.draws).mapInArrow(schedule.slots, SLOTS)
+    # Spark would judge the slots by the few draws that they come from, and broadcast them.
+    slots = spark.range(schedule.draws).mapInArrow(schedule.slots, SLOTS).hint("merge")
     touched = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     block_start = F.col("block") * block_words
     begin = F.greatest("start", block_start)
