@@ -50,25 +50,28 @@ def find_near_duplicates(
 
     A row links with nothing if its id is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows link with each other,
-    and rows that share an id share a component. No rows give no rows.
+    and rows that share an id share a component. No rows give no rows. The input is read three times.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Floats travel as they are, and are only widened where they are multiplied.
+    is_float = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
     scope = F.lit(0) if within is None else within
     usable = F.forall(vector, is_finite) & F.exists(vector, lambda value: value != 0)
     usable &= scope.isNotNull() & F.col("vec_id").isNotNull()
-    content = F.when(usable, F.struct(scope.alias("scope"), vector.alias("vector")))
-    rows = wrapped(vectors, id=F.col("vec_id").cast("long"), content=content)
+    content = F.when(usable, F.struct(*[F.xxhash64(F.lit(seed), scope, vector) for seed in range(2)]))
+    rows = wrapped(vectors, id=F.col("vec_id").cast("long"), content=content, scope=scope, vector=vector)
 
-    nodes = rows.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first_id"), F.count("*"))
-    nodes = checkpoint(nodes.toDF("content", "first_id", "copies").withColumn("node", F.monotonically_increasing_id()))
-    points = nodes.select("node", "first_id", "copies", "content.*")
+    distinct = rows.where("content IS NOT NULL").groupBy("content", "scope", "vector")
+    nodes = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = checkpoint(nodes.withColumn("node", F.monotonically_increasing_id()))
+    points = nodes.drop("content")
     placement = _placement(fit_centres(points, cell_rows, fit_values, threshold), probes, threshold)
     points = checkpoint(points.withColumn("place", placement("vector")).select(*points.columns, "place.*"))
     found = checkpoint(_compared(points, threshold, block_rows).union(_within_cores(points)))
 
     linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     counted = linked.selectExpr("content", "first_id", "nvl(links, 0) + copies - 1 AS links")
-    rows = checkpoint(rows.join(checkpoint(counted), "content", "left").drop("content"))
+    rows = rows.join(checkpoint(counted), "content", "left")
     components = smallest_reachable(found.select("a", "b").union(rows.select("id", "first_id")))
     component = F.coalesce("component", "id")
     return unwrapped(
@@ -95,7 +98,7 @@ def fit_centres(points: DataFrame, cell_rows: int, fit_values: int, threshold: f
     for _ in range(FIT_PASSES):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
-        centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+        centres = np.where(sums.any(axis=1, keepdims=True), _unit(sums).astype(np.float32), centres)
     kept = np.ones(len(centres), bool)
     for number, centre in enumerate(centres):
         if kept[number]:
@@ -111,7 +114,7 @@ def _placement(centres: np.ndarray, probes: int, threshold: float) -> Callable[.
     def placement(vectors: pa.Array) -> pa.Array:
         units = _unit(_padded(vectors, centres.shape[1]))
         cells = _nearest(units, centres, probes)
-        in_core = (units * _unit(centres[cells[:, 0]].astype(np.float64))).sum(axis=1) >= core_cosine
+        in_core = (units * _unit(centres[cells[:, 0]])).sum(axis=1) >= core_cosine
         columns = list_column(cells.ravel(), probes * np.arange(len(cells) + 1)), np.where(in_core, cells[:, 0], -1)
         return pa.StructArray.from_arrays(columns, ["cells", "core"])
 
@@ -134,7 +137,7 @@ def _compared(points: DataFrame, threshold: float, block_rows: int) -> DataFrame
     members = members.join(broadcast_if_small(crowds), "key", "left")
     sides = (
         members.withColumn("of_crowd", F.expr(rule)).withColumn("key", F.struct("key", "of_crowd"))
-        for rule in ("core <=> crowd", "explode(if(core <=> crowd, array(false), array(false, true)))")
+        for rule in ("core <=> crowd", "explode(if(core <> crowd, array(false, true), array(false)))")
     )
     return tiles(*sides, F.lit(1), block_rows, "node").applyInArrow(
         lambda left, right: _compare(left, right, threshold), "node long, links long, a long, b long"
@@ -175,6 +178,6 @@ def _padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    """Rows at length 1. Scaling by a power of two first is exact, and keeps the squares in range."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """Rows at length 1, as doubles. Scaling by a power of two first is exact, and keeps the squares in range."""
+    scaled = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 0.5)
