@@ -4,7 +4,7 @@ Filters: ``quality`` and ``toxicity``. Deduplication: ``line_dedup``, ``suffix_d
 and ``embedding_dedup``. Search: ``metric_search``. Output: ``mixing``, ``sharding`` and
 ``segmentation``. ``queries`` applies each of them to a folder of tables.
 
-The rest of the library does not depend on this package.
+Every operator works on whole texts of any length. The rest of the library does not depend on this package.
 """
 
 from wattshed.session import ship_with_tasks

@@ -68,7 +68,8 @@ class Mix:
     def texts(self) -> DataFrame:
         """The input rows once for each pass over their source that takes any of them, numbered in ``epoch``.
 
-        ``text`` holds the words that the pass takes, with the spacing that followed them.
+        ``text`` holds the words that the pass takes, with the spacing that followed them. Other columns
+        pass through, except one named ``epoch``.
         """
         passes = self.pieces.groupBy("doc", "row_no", "epoch").agg(
             F.sort_array(F.collect_list(F.struct("first", "length"))).alias("pieces"),
@@ -103,7 +104,7 @@ def mix_sources(
 
     Null, empty and blank texts have size 0 and are never taken. Repeated rows and rows without an id
     count like any others. No rows give an empty mix. The same rows and ``seed`` give the same mix,
-    whatever their order or partitioning.
+    whatever their order or partitioning. A long text spans as many blocks as it needs.
     """
     if min(total_share, max_epochs) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("shares must not be negative, and blocks and shards must not be empty")

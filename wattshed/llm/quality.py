@@ -123,7 +123,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is good; an existing ``score`` is replaced.
 
     Every row is scored on its text alone, so repeated rows and null ids need no special care. A text
-    that is null, empty or blank has no features and is scored by the bias.
+    that is null, empty or blank has no features and is scored by the bias. No rows give no rows.
     """
     # Averaging commutes with the output layer, so tasks need only two logits for each table row.
     subwords, logits, bias = model.subwords, model.embeddings @ model.output, model.bias

@@ -73,6 +73,7 @@ def sample_segmentations(
     A text with fewer segmentations gives them all, each with ``log_inclusion`` 0. An empty text has one,
     without ids, and a null text gives one row with null ids. The draw depends only on the text,
     ``seed`` and ``key``, which defaults to doc_id and may be null, so repeated rows draw alike.
+    No rows give no rows.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")

@@ -167,6 +167,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every row is scored on its text alone, so repeated rows and null ids need no special care. A text
     that is null, empty or without letters and digits scores like one whose words are all clean.
+    No rows give no rows.
     """
 
     @F.arrow_udf("double")
