@@ -73,7 +73,8 @@ def remove_repeats(
         losses = checkpoint(losses.where("spans IS NOT NULL"))
 
     original, is_cut = F.col("row.text"), F.col("spans").isNotNull()
-    cut = F.arrow_udf(_cut, f"removed {SPANS}, kept binary, text string")
+    # Marked like this, the function is not run a second time for a filter on its result.
+    cut = F.arrow_udf(_cut, f"removed {SPANS}, kept binary, text string").asNondeterministic()
     result = rows.join(losses, ["id", "digest"], "left").withColumn("cut", cut(F.when(is_cut, original), "spans"))
     return unwrapped(
         result,
