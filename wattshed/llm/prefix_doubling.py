@@ -114,12 +114,13 @@ class Screening:
     """A cheap first step that finds most unique windows, and never drops one that repeats.
 
     Equal windows have the same smallest hash among their strings of ``anchor`` bytes. Neighbouring
-    windows mostly share that hash, so one key stands for about ten of them (Schleimer et al., 2003).
+    windows mostly share that hash, so one key stands for about ten of them (Schleimer et al., 2003). Its address
+    and 32 more bits are enough, since a clash only keeps a few windows for the next step.
     """
 
     window: int
     anchor: int
-    layout = np.dtype([("key", "<u8"), ("offset", "<u4")])
+    layout = np.dtype([("key", "<u4"), ("offset", "<u4")])
 
     def expected_keys(self) -> Column:
         return F.col("windows") * 2 / (self.window - self.anchor + 2) + F.size("starts")
@@ -242,7 +243,7 @@ def _answer(parcels: pa.Table, layout: np.dtype) -> pa.Table:
     """Tell each sender of a key that came more than once how far back the earliest position lies."""
     records, senders = unpack(parcels, layout)
     positions = senders + records["offset"]
-    order, groups = _sorted_groups([np.ascontiguousarray(records[name]) for name in layout.names[:-1]])
+    order, groups = _sorted_groups([records[name].astype(np.uint64) for name in layout.names[:-1]])
     sizes, ranks = np.diff(groups), np.empty(len(records), np.int64)
     ranks[order] = np.repeat(np.where(sizes > 1, positions[order[groups[:-1]]], UNIQUE), sizes)
     shared = np.flatnonzero(ranks != UNIQUE)
