@@ -1,5 +1,7 @@
 """Near-duplicate embeddings and top-k search, against products of all pairs."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import with_clashes
 from tests.support.compare import assert_same_rows, rows
 from tests.support.graphs import groups_of
-from wattshed.llm.embedding_dedup import find_near_duplicates
+from wattshed.llm.embedding_dedup import find_near_duplicates, place_in_cells
 from wattshed.llm.metric_search import Search, build_tree, quantised, top_products
 from wattshed.llm.queries import embedding_groups, top_inner_products
 from wattshed.llm.statements import TOP_INNER_PRODUCTS_SQL
@@ -51,14 +53,37 @@ def test_pairs_just_over_the_threshold_are_recalled_and_none_under_it(embeddings
     assert links[:2000].mean() >= 0.97 and links.max() == 1 and not links[2000:].any()
 
 
-def test_a_third_of_all_vectors_as_near_copies_keep_every_link(embeddings):
+def test_cells_stay_small_when_one_fit_cannot_place_them_all(embeddings):
+    random = np.random.default_rng(3)
+    firsts, aside = unit(random.normal(size=(4000, 64))), random.normal(size=(4000, 64))
+    aside = unit(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
+    vectors = np.vstack([firsts, 0.93 * firsts + np.sqrt(1 - 0.93**2) * aside])
+    points = embeddings([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]).toDF("node", "vector", "scope")
+    # One fit places 16 centres, and 125 are needed.
+    placed = place_in_cells(points, cell_rows=64, probes=4, fit_values=16 * 32 * 64, threshold=0.93)
+    cells = dict(placed.select("node", "cells").collect())
+    sizes = Counter(own[0] for own in cells.values())
+    assert len(cells) == 8000 and len(sizes) >= 125 and max(sizes.values()) <= 3 * 64
+    assert np.mean([bool(set(cells[n]) & set(cells[n + 4000])) for n in range(4000)]) >= 0.97
+
+
+@pytest.mark.parametrize("fit_values", [1 << 24, 1 << 14])
+def test_a_third_of_all_vectors_as_near_copies_keep_every_link(embeddings, fit_values):
     random = np.random.default_rng(2)
     vectors = np.vstack([random.normal(size=64) + random.normal(0, 0.1, (2000, 64)), random.normal(size=(4000, 64))])
     frame = embeddings([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
-    result = find_near_duplicates(frame, cell_rows=32, block_rows=100).select(*RESULT)
+    result = find_near_duplicates(frame, cell_rows=32, fit_values=fit_values, block_rows=100).select(*RESULT)
     assert rows(result) == [(n, 1999, 0, n == 0) if n < 2000 else (n, 0, n, True) for n in range(6000)]
 
 
+def test_fewer_child_cells_than_probes_count_each_link_once(embeddings):
+    vectors = np.random.default_rng(4).normal(size=(300, 3))
+    links = (unit(vectors) @ unit(vectors).T >= 0.93).sum(axis=1) - 1
+    frame = embeddings([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    result = find_near_duplicates(frame, cell_rows=100, probes=8, fit_values=1)
+    assert rows(result.select("vec_id", "n_links")) == list(enumerate(links))
+
+
 def test_odd_vectors_link_with_nothing(embeddings):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [INFINITY, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -5,21 +5,33 @@ its few nearest cells, so that a pair on a cell border is still found, and a pai
 lowest cell that it shares. Equal vectors are compared once, large cells are compared block by
 block, and a block returns counts and a spanning forest, never its pairs.
 
+One fit can place only so many centres. Where more cells are needed, tasks cut each cell up by a
+k-means of its own, level by level, so cells stay equally small however many vectors there are.
+
 Vectors within half the threshold's angle of their centre are its *core*. By the triangle inequality
 they all link with each other, so a huge group of near copies is counted instead of compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import flat_lists, list_column, matrix, owners, ranges, roots
-from wattshed.llm.frames import is_finite, may_be_drawn, smallest_reachable, tiles, unwrapped, wrapped
+from wattshed.llm.frames import (
+    block_counts,
+    cogrouped,
+    in_every_block,
+    in_one_block,
+    is_finite,
+    may_be_drawn,
+    smallest_reachable,
+    tiles,
+    unwrapped,
+    wrapped,
+)
 from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
@@ -45,8 +57,8 @@ def find_near_duplicates(
     and ``kept`` (whether that is the row's own), replacing input columns of those names. Given
     ``within``, only rows with equal, non-null values of it are compared. Cosines are computed in
     double precision, so no link is false; a link is missed if its ends share none of their ``probes``
-    cells. There is a cell for every ``cell_rows`` vectors, as far as a sample of at most
-    ``fit_values`` components can place the centres, and every vector is assigned.
+    cells. There is a cell for about every ``cell_rows`` vectors, and every vector is assigned. Each fit
+    of centres sees a sample of at most ``fit_values`` components, or else the 64 vectors that two cells need.
 
     A row links with nothing if its id is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows link with each other,
@@ -64,9 +76,7 @@ def find_near_duplicates(
     distinct = rows.where("content IS NOT NULL").groupBy("content", "scope", "vector")
     nodes = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     nodes = checkpoint(nodes.withColumn("node", F.monotonically_increasing_id()))
-    points = nodes.drop("content")
-    placement = _placement(fit_centres(points, cell_rows, fit_values, threshold), probes, threshold)
-    points = checkpoint(points.withColumn("place", placement("vector")).select(*points.columns, "place.*"))
+    points = place_in_cells(nodes.drop("content"), cell_rows, probes, fit_values, threshold)
     found = checkpoint(_compared(points, threshold, block_rows).union(_within_cores(points)))
 
     linked = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -82,19 +92,28 @@ def find_near_duplicates(
     )
 
 
-def fit_centres(points: DataFrame, cell_rows: int, fit_values: int, threshold: float) -> np.ndarray:
-    """Unit centres by spherical k-means on a sample of the column ``vector``, drawn by hash.
+def place_in_cells(points: DataFrame, cell_rows: int, probes: int, fit_values: int, threshold: float) -> DataFrame:
+    """``points`` (node, scope, vector, ...) with their nearest ``cells`` and their ``core``, which is -1 for none."""
+    count, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    wanted, fan_out = -(-count // cell_rows), max(fit_values // width // FIT_ROWS_PER_CELL, 2)
+    cells = min(wanted, fan_out)
+    placed = checkpoint(_in_top_cells(points, _top_centres(points, count, width, cells, threshold), probes))
+    while cells < wanted:
+        cells = min(wanted, cells * fan_out)
+        centres = _child_centres(placed, cells / count, fan_out, width, threshold)
+        placed = checkpoint(_in_child_cells(placed, centres, probes, width))
+    nearest = F.col("near")[0]
+    core = F.when(nearest["cosine"] >= ((1 + threshold) / 2) ** 0.5 + 1e-9, nearest["cell"]).otherwise(-1)
+    return placed.select(*points.columns, F.col("near.cell").alias("cells"), core.alias("core"))
+
+
+def spherical_k_means(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """A unit centre for every ``FIT_ROWS_PER_CELL`` vectors of a sample that is in random order.
 
     Of centres that reach ``threshold`` with each other one is kept, or they would tear a dense group apart.
     """
-    count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not count:
-        return np.ones((1, 1), np.float32)
-    sample_rows = min(-(-count // cell_rows) * FIT_ROWS_PER_CELL, max(fit_values // width, 1))
-    likely = points.select("vector").where(may_be_drawn(F.xxhash64("vector"), sample_rows, F.lit(count)))
-    sample = likely.orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
-    sample = _unit(_padded(sample["vector"], width)).astype(np.float32)
-    centres = sample[: -(-sample_rows // FIT_ROWS_PER_CELL)]
+    sample = _unit(sample).astype(np.float32)
+    centres = sample[: -(-len(sample) // FIT_ROWS_PER_CELL)]
     for _ in range(FIT_PASSES):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
@@ -106,19 +125,69 @@ def fit_centres(points: DataFrame, cell_rows: int, fit_values: int, threshold: f
     return centres[kept]
 
 
-def _placement(centres: np.ndarray, probes: int, threshold: float) -> Callable[..., Column]:
-    """The function from a vector to its nearest ``cells`` and its ``core``, which is -1 if it lies in none."""
-    probes, core_cosine = min(probes, len(centres)), np.sqrt((1 + threshold) / 2) + 1e-9
+def _top_centres(points: DataFrame, count: int, width: int, cells: int, threshold: float) -> np.ndarray:
+    """The centres of the first level, from a sample that is drawn by hash."""
+    if not count:
+        return np.ones((1, 1), np.float32)
+    draw, sample_rows = F.xxhash64("vector"), cells * FIT_ROWS_PER_CELL
+    likely = points.select("vector").where(may_be_drawn(draw, sample_rows, F.lit(count)))
+    return spherical_k_means(_padded(likely.orderBy(draw).limit(sample_rows).toArrow()["vector"], width), threshold)
+
+
+def _in_top_cells(points: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """Add ``near``, the (cosine, cell) of each point's nearest centres, the very nearest first."""
+
+    @F.arrow_udf("array<struct<cosine: double, cell: long>>")
+    def near(vectors: pa.Array) -> pa.Array:
+        cosines, cells = _probed(vectors, centres, probes)
+        found = pa.StructArray.from_arrays([cosines.ravel(), cells.ravel()], ["cosine", "cell"])
+        return list_column(found, cells.shape[1] * np.arange(len(cells) + 1))
+
+    return points.withColumn("near", near("vector"))
+
+
+def _child_centres(placed: DataFrame, cells_per_row: float, fan_out: int, width: int, threshold: float) -> DataFrame:
+    """(key, cell, centre): up to ``fan_out`` children for each cell ``key``, in proportion to its own points."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        key, sample = drawn["key"][0].as_py(), drawn.sort_by("draw")["vector"][: drawn["sample_rows"][0].as_py()]
+        centres = spherical_k_means(_padded(sample, width), threshold)
+        cells = key * fan_out + np.arange(len(centres))
+        return pa.table({"key": np.full(len(cells), key), "cell": cells, "centre": list(centres)})
+
+    own = placed.selectExpr("near[0].cell AS key", "vector", "xxhash64(vector, scope, near[0].cell) AS draw")
+    children = F.least(F.ceil(F.col("count") * cells_per_row), F.lit(fan_out))
+    sizes = checkpoint(own.groupBy("key").count().withColumn("sample_rows", children * FIT_ROWS_PER_CELL))
+    is_likely = may_be_drawn(F.col("draw"), F.col("sample_rows"), F.col("count"))
+    likely = own.join(broadcast_if_small(sizes), "key").where(is_likely)
+    return likely.groupBy("key").applyInArrow(fit, "key long, cell long, centre array<float>")
+
+
+def _in_child_cells(placed: DataFrame, centres: DataFrame, probes: int, width: int) -> DataFrame:
+    """Replace ``near`` with the nearest children of its cells. If these are too few, the last one is repeated."""
+
+    def probe(block: pa.Table, children: pa.Table) -> pa.Table:
+        if not len(block) or not len(children):
+            return pa.schema({"node": pa.int64(), "cosine": pa.float64(), "cell": pa.int64()}).empty_table()
+        children = children.sort_by("cell")
+        cosines, numbers = _probed(block["vector"], matrix(children["centre"]), probes)
+        nodes = np.repeat(block["node"].to_numpy(), numbers.shape[1])
+        return pa.table({"node": nodes, "cosine": cosines.ravel(), "cell": children["cell"].take(numbers.ravel())})
+
+    visitors = placed.select("node", "vector", F.explode(F.array_distinct("near.cell")).alias("key"))
+    blocks = block_counts(visitors, F.lit(width), PRODUCT_VALUES)
+    sides = in_one_block(visitors, blocks, "block", "node"), in_every_block(centres, blocks, "block")
+    found = cogrouped(*sides, "key", "block").applyInArrow(probe, "node long, cosine double, cell long")
+    ranked = found.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("cosine", "cell")), False).alias("near"))
+    nearest = F.slice(F.concat("near", F.array_repeat(F.element_at("near", -1), probes)), 1, probes)
+    return placed.drop("near").join(ranked.withColumn("near", nearest), "node")
 
-    @F.arrow_udf("cells array<long>, core long")
-    def placement(vectors: pa.Array) -> pa.Array:
-        units = _unit(_padded(vectors, centres.shape[1]))
-        cells = _nearest(units, centres, probes)
-        in_core = (units * _unit(centres[cells[:, 0]])).sum(axis=1) >= core_cosine
-        columns = list_column(cells.ravel(), probes * np.arange(len(cells) + 1)), np.where(in_core, cells[:, 0], -1)
-        return pa.StructArray.from_arrays(columns, ["cells", "core"])
 
-    return placement
+def _probed(vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cosines and the numbers of each vector's nearest centres."""
+    units = _unit(_padded(vectors, centres.shape[1]))
+    numbers = _nearest(units, centres, min(probes, len(centres)))
+    return np.column_stack([(units * _unit(centres[nth])).sum(axis=1) for nth in numbers.T]), numbers
 
 
 def _within_cores(points: DataFrame) -> DataFrame:
@@ -130,7 +199,7 @@ def _within_cores(points: DataFrame) -> DataFrame:
 
 def _compared(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """(node, links, a, b) for all other links. A core that crowds a cell meets only the rest of that cell."""
-    members = points.withColumn("cell", F.explode("cells"))
+    members = points.withColumn("cell", F.explode(F.array_distinct("cells")))
     members = members.withColumn("key", F.struct("scope", F.size("vector"), "cell")).drop("scope")
     crowds = members.where("core >= 0").groupBy("key", "core").count().where(F.col("count") > block_rows)
     crowds = checkpoint(crowds.groupBy("key").agg(F.max_by("core", "count").alias("crowd")))

@@ -37,7 +37,7 @@ def is_finite(number: Column) -> Column:
     return F.coalesce(F.abs(number) < float("inf"), F.lit(False))
 
 
-def may_be_drawn(draw: Column, wanted: int, count: Column) -> Column:
+def may_be_drawn(draw: Column, wanted: Column | int, count: Column) -> Column:
     """Whether a 64-bit hash can be among the ``wanted`` smallest of ``count``, beyond all reasonable doubt.
 
     Filtering by this first leaves a sort that picks a sample only a few times the sample to work on.
