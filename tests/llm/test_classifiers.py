@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, words
+from wattshed.llm import quality
 from wattshed.llm.quality import Subwords, fit_quality, score_quality
 from wattshed.llm.queries import is_held_out, quality_scores, read_table, toxicity_scores
 from wattshed.llm.string_kernel import EDGE, ORDERS, WIDTH, Nystrom, SubsequenceKernel
@@ -113,3 +114,14 @@ def test_held_out_labels_and_metadata_have_no_influence(spark, sample_dir, tmp_p
     bare = read_table(spark, sample_dir, "documents").select("doc_id", "text")
     bare.write.parquet(str(tmp_path / "documents.parquet"))
     assert scores(query(spark, str(tmp_path))) == pytest.approx(scores(query(spark, sample_dir)), abs=1e-6)
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 100])
+def test_a_text_has_the_same_features_when_it_is_hashed_in_stretches(monkeypatch, stretch):
+    def features():
+        texts = pa.array([*ODD_TEXTS, prose(0, 60)])
+        return [(rows.tolist(), shares.tolist()) for rows, shares in Subwords().shares(texts)]
+
+    whole = features()
+    monkeypatch.setattr(quality, "STRETCH_CHARS", stretch)
+    assert features() == whole

@@ -21,6 +21,8 @@ from wattshed.llm.training import labelled_sample
 from wattshed.llm.words import code_points, is_space, word_grams, word_hashes
 
 PORTION_BYTES = 1 << 16
+# Character n-grams take far more room than their text, so those of a long one are hashed a stretch at a time.
+STRETCH_CHARS = 1 << 18
 DITTO = 1
 # A small sample is passed over more often than asked, until the descent has taken this many steps.
 MIN_STEPS = 2_000
@@ -36,7 +38,7 @@ class Subwords:
     bucket_bits: int = 19
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of feature: the table rows of all its occurrences, and the texts' bounds among them."""
+        """All features, in several lots: the table rows of a lot's occurrences, and the texts' bounds among them."""
         shift = 64 - self.bucket_bits
         words, word_bounds = word_hashes(texts, lower_case=False)
         # A word that repeats the one before it is read as a ditto mark, so all stuttering texts share features.
@@ -47,19 +49,28 @@ class Subwords:
             grams, bounds = word_grams(words, word_bounds, width)
             yield (grams >> shift).view(np.int64), bounds
 
-        # A character n-gram may begin or end with the space around its word, but has none inside.
         codes, bounds = code_points(texts)
+        for first in range(0, len(codes), STRETCH_CHARS):
+            for starts, grams in self._character_grams(codes[first : first + STRETCH_CHARS + self.max_chars]):
+                yield (grams * MULTIPLIERS[0] >> shift).view(np.int64), np.searchsorted(starts, bounds - first)
+
+    def _character_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each width: the starts and hashes of the n-grams that begin in the first ``STRETCH_CHARS`` codes.
+
+        An n-gram may begin or end with the space around its word, but has none inside.
+        """
+        count = min(len(codes), STRETCH_CHARS)
         spaces = np.append(is_space(codes), np.ones(self.max_chars, bool))
         padded = np.where(spaces, np.uint64(0x20), np.resize(codes, len(spaces)))
-        grams, within_word = np.zeros(len(codes), np.uint64), ~(spaces[:-1] & spaces[1:])[: len(codes)]
+        grams, within_word = np.zeros(count, np.uint64), ~(spaces[:-1] & spaces[1:])[:count]
         for width in range(1, self.max_chars + 1):
             grams *= GOLDEN
-            grams += padded[width - 1 :][: len(codes)]
+            grams += padded[width - 1 :][:count]
             if width > 2:
-                within_word &= ~spaces[width - 2 :][: len(codes)]
+                within_word &= ~spaces[width - 2 :][:count]
             if width >= self.min_chars:
                 starts = np.flatnonzero(within_word)
-                yield (grams[starts] * MULTIPLIERS[0] >> shift).view(np.int64), np.searchsorted(starts, bounds)
+                yield starts, grams[starts]
 
     def shares(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text: its distinct table rows, and the share of its features that falls on each."""
