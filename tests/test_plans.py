@@ -59,6 +59,11 @@ def test_the_consumption_report_scans_only_the_period_s_energy_lines_and_only_on
     assert not re.search("line_id|start_date|posted_at", scan)
 
 
+def test_the_calendarised_report_scans_the_lines_once(plan_of):
+    (scan,) = filter(LARGE_SCAN.search, plan_of("calendarised_consumption").splitlines())
+    assert "GreaterThanOrEqual(end_date,2022-07-01)" in scan
+
+
 def test_a_report_opens_only_its_own_months_of_partitioned_tables(spark, tmp_path):
     small = {"meter_locations": [location()], "meter_history": [status()], **DEFAULTS}
     for table, rows in small.items():

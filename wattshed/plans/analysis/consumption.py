@@ -87,20 +87,28 @@ def calendarised_consumption(spark: SparkSession, source: Source, *, period: Per
     """The council report with each line spread evenly over its days, so that quarterly bills cause no peaks.
 
     Bills that end after the period contribute their days within it. A line without a usable start
-    date falls wholly on its end date.
+    date falls wholly on its end date. One scan of the lines gives both the shares and the tariffs.
     """
     tables = Tables(spark, source)
     days_in_month = day_count(F.greatest("first_day", "the_month"), F.least("end_date", F.last_day("the_month")))
     share = F.coalesce(F.col("volume").cast("double"), F.lit(0.0)) * days_in_month / day_count("first_day", "end_date")
-    meter_months = (
-        billing.consumption_lines(tables.lines_for(Period(period.from_date, date.max)))
-        .where(F.col("end_date") >= period.from_date)
+    line_months = (
+        billing.energy_lines(tables.lines_for(Period(period.from_date, date.max)))
+        .where(F.col("meter_id").isNotNull() & (F.col("end_date") >= period.from_date))
         .withColumn("first_day", F.least("start_date", "end_date"))
         .withColumn("the_month", F.explode(months_touched("first_day", "end_date", period)))
+    )
+    consumed = F.sum(F.when(billing.is_consumption_block(), share))
+    meter_months = (
+        billing.tariff_claims(line_months, period, ["the_month"], kwh=consumed)
+        .repartition("meter_id")
         .groupBy("meter_id", "the_month")
-        .agg(F.sum(share).alias("kwh"))
+        .agg(F.sum("kwh").alias("kwh"), F.min("claim").alias("claim"))
+        .withColumn("claim", F.min("claim").over(Window.partitionBy("meter_id")))
+        .where("kwh IS NOT NULL AND claim IS NOT NULL")
+        .select("meter_id", "the_month", "kwh", "claim.tariff")
     )
-    entries = cells.with_region(meter_months, shared.dimension(tables, tables.lga, period))
+    entries = shared.place(meter_months, tables, tables.lga)
     return (
         cells.drop_unmapped(entries, cells.CONSUMPTION_KEYS)
         .groupBy(*cells.CONSUMPTION_KEYS)
