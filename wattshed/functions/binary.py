@@ -31,13 +31,6 @@ def integers(content: str, width: int, order: ByteOrder) -> str:
     return f"transform({words}, word -> bigint(conv(word, 16, -10)))"
 
 
-def doubles(content: str, order: ByteOrder) -> str:
-    """Bytes as an array of finite IEEE 754 doubles. Each is an integer times a power of two, so none is rounded."""
-    exponent, fraction = f"(shiftright(bits, 52) & {2**11 - 1})", f"(bits & {2**52 - 1})"
-    magnitude = f"if({exponent} = 0, {fraction} * pow(2, -1074), ({fraction} + {2**52}) * pow(2, {exponent} - 1075))"
-    return f"transform({integers(content, 8, order)}, bits -> if(bits < 0, -1, 1) * {magnitude})"
-
-
 def _hex_digits(content: str, width: int, order: ByteOrder) -> str:
     if order == "big":
         return f"hex({content})"

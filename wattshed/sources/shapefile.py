@@ -2,27 +2,34 @@
 
 The input has one row per downloaded file: (file_path, content). Data sets are judged from their
 files' headers alone. The usable ones are cut into records, and the records are spread over the
-cluster before they are decoded, all in the JVM. Offsets are those of the published format (ESRI
+cluster and decoded in Arrow batches. Offsets are those of the published format (ESRI
 Shapefile Technical Description, 1998) and of dBASE III.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.binary import bytes_at, doubles, integer_at, integers, text_at
+from wattshed.functions.binary import bytes_at, integer_at, integers, text_at
 from wattshed.functions.rules import first_failed
+from wattshed.session import ship_with_tasks
 from wattshed.sources.tables import Layer
 from wattshed.workspace import checkpoint
 
+ship_with_tasks(__name__)
+
 REQUIRED_EXTENSIONS = ("shp", "shx", "dbf", "prj")
 # No shape, and polygons: plain, with heights and with measures.
 SHAPE_TYPES = (0, 5, 15, 25)
 SHAPE_HEADER_BYTES = 100
 RECORD_HEADER_BYTES = 8
+POLYGON_HEADER_BYTES = 44
 INDEX_ENTRY_BYTES = 8
 FIELD_BYTES = 32
 LONGEST_HEADER_BYTES = 65_535
@@ -72,7 +79,8 @@ def read_features(files: DataFrame, datasets: DataFrame, attribute_pattern: str)
     usable, record = datasets.where("problem IS NULL AND record_count > 0"), ["dataset", "position"]
     records = _shape_records(files, usable).join(_attribute_values(files, usable, attribute_pattern), record, "left")
     spread = records.repartition(files.sparkSession.sparkContext.defaultParallelism, *record)
-    return _with_rings(spread).selectExpr("dataset", "position + 1 AS feature_id", "region_id", "rings")
+    rings = F.arrow_udf(_decode_rings, "array<array<struct<x: double, y: double>>>")("record")
+    return spread.select("dataset", (F.col("position") + 1).alias("feature_id"), "region_id", rings.alias("rings"))
 
 
 def read_layer(files: DataFrame, dataset: str, region_attribute: str, name: str) -> Layer:
@@ -126,18 +134,24 @@ def _shape_records(files: DataFrame, datasets: DataFrame) -> DataFrame:
     return _per_record(_with_content(indexes, files, "shp")).selectExpr("dataset", "position", f"{record} AS record")
 
 
-def _with_rings(records: DataFrame) -> DataFrame:
+def _decode_rings(records: pa.Array) -> pa.Array:
+    """The rings of each record, or null if it has none."""
+    shapes = [_rings_of(record.as_py() or b"") for record in records]
+    rings = [ring for shape in shapes for ring in shape]
+    points = pa.StructArray.from_arrays(list(np.concatenate([np.zeros((0, 2)), *rings]).T), ["x", "y"])
+    ring_bounds, shape_bounds = (np.cumsum([0, *map(len, parts)], dtype=np.int32) for parts in (rings, shapes))
+    is_empty = pa.array(np.diff(shape_bounds) == 0)
+    return pa.ListArray.from_arrays(shape_bounds, pa.ListArray.from_arrays(ring_bounds, points), mask=is_empty)
+
+
+def _rings_of(record: bytes) -> list[np.ndarray]:
     """A polygon record holds its type, a bounding box, two counts, each ring's first point and the points."""
-    shape_type, ring_count, point_count = (integer_at("record", offset, 4, "little") for offset in (0, 36, 40))
-    starts = integers(bytes_at("record", 44, "4 * ring_count"), 4, "little")
-    numbers = doubles(bytes_at("record", "44 + 4 * ring_count", "16 * point_count"), "little")
-    rings = """transform(sequence(0, ring_count - 1), ring -> transform(
-        sequence(starts[ring], starts[ring + 1] - 1), i -> struct(numbers[2 * i] AS x, numbers[2 * i + 1] AS y)))"""
-    return (
-        records.selectExpr("*", f"if({shape_type} = 0, 0, {ring_count}) AS ring_count", f"{point_count} AS point_count")
-        .selectExpr("*", f"array_append({starts}, point_count) AS starts", f"{numbers} AS numbers")
-        .selectExpr("*", f"if(ring_count > 0, {rings}, NULL) AS rings")
-    )
+    shape_type, ring_count, point_count = struct.unpack_from("<i32xii", record.ljust(POLYGON_HEADER_BYTES, b"\0"))
+    if not shape_type or not ring_count:
+        return []
+    starts = np.frombuffer(record, "<i4", ring_count, POLYGON_HEADER_BYTES)
+    points = np.frombuffer(record, "<f8", 2 * point_count, POLYGON_HEADER_BYTES + starts.nbytes)
+    return np.split(points.reshape(-1, 2), starts)[1:]
 
 
 def _attribute_values(files: DataFrame, datasets: DataFrame, pattern: str) -> DataFrame:
