@@ -15,19 +15,37 @@ from wattshed.llm.queries import line_deduplication, read_table
 
 
 def brute_force(docs, sentences=False):
-    def is_repeat(kind, unit, min_chars):
-        normal = " ".join(re.findall(r"[^\W_]+", unit.lower()))
-        seen[kind, normal] += 1
-        return len(normal) >= min_chars and seen[kind, normal] > 1
-
-    seen = Counter()
+    def normal(unit):
+        return " ".join(re.findall(r"(?:[^\W_]|\u0307)+", unit.lower()))
+
+    def lines_of(text):
+        return list(re.finditer(r"[^\n]*\n|[^\n]+", text or ""))
+
+    def sentences_of(line):
+        body = line[0].removesuffix("\n")
+        cuts = sorted({0, len(body), *(end.end() for end in re.finditer(r"[.!?] +", body))}) if sentences else []
+        return [(a + line.start(), b + line.start()) for a, b in pairwise(cuts)]
+
+    def repeats(kind, text, spans, min_chars):
+        normals, states, gone = [normal(text[a:b]) for a, b in spans], "", set()
+        for span, unit in zip(spans, normals):
+            seen[kind, unit] += 1
+            states += " " if not unit else "r" if seen[kind, unit] > 1 else "n"
+            if kind == "line" and states[-1] == "r" and " " in unit and totals[unit] >= 10:
+                gone.add(span)
+        for run in re.finditer(r"r(?: *r)*", states):
+            if seen["text", text] > 1 or len(normal(" ".join(normals[run.start() : run.end()]))) >= min_chars:
+                gone.update(spans[run.start() : run.end()] if "n" in states else spans)
+        return gone
+
+    seen, totals = Counter(), Counter(normal(line[0]) for _, text in docs for line in lines_of(text))
     for doc_id, text in sorted(docs):
-        removed = []
-        for line in re.finditer(r"[^\n]*\n|[^\n]+", text or ""):
-            body = line[0].removesuffix("\n")
-            cuts = sorted({0, len(body), *(end.end() for end in re.finditer(r"[.!?] +", body))}) if sentences else []
-            inner = [(a + line.start(), b + line.start()) for a, b in pairwise(cuts) if is_repeat(".", body[a:b], 40)]
-            removed += [line.span()] if is_repeat("line", line[0], 20) else inner
+        seen["text", text] += 1
+        lines, removed = lines_of(text), []
+        whole = repeats("line", text, [line.span() for line in lines], 20)
+        inner = repeats(".", text, [span for line in lines for span in sentences_of(line)], 40)
+        for line in lines:
+            removed += [line.span()] if line.span() in whole else sorted(inner.intersection(sentences_of(line)))
         edges = [0, *(edge for span in removed for edge in span), None]
         yield doc_id, text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), removed
 
@@ -57,6 +75,35 @@ def test_a_passage_pasted_into_a_line_goes_by_its_sentences(documents):
     assert [text for _, text, _ in sorted(result)[:2]] == [texts[0], f"{prose(2, 24)} {prose(-2, 5)}\nend"]
 
 
+def remaining(docs, units):
+    return [text for _, text, _ in sorted(found(remove_repeated_units(docs, units)))]
+
+
+@pytest.mark.parametrize("units", [{"line": 20}, {"line": 20, "sentence": 40}])
+def test_a_copied_list_of_short_lines_goes_and_a_lone_repeat_stays(documents, units):
+    menu = "Soup\nBread\n\nApple pie\n---\nTea\n"
+    texts = [f"one\n{menu}two", f"three\n\n{menu}\nfour", "five\nTea\nsix\nSoup\nBread\nseven", "Tea"]
+    assert remaining(documents(texts), units) == [texts[0], "three\n\n\nfour", *texts[2:]]
+
+
+def test_short_sentences_go_with_the_passage_that_they_are_in(documents):
+    passage = "It rained. We ran. The bus had left. So we walked home. "
+    texts = [f"One. {passage}Two.", f"Three. {passage}Four.", "Five. We ran. Six."]
+    assert remaining(documents(texts), {"line": 20, "sentence": 40}) == [texts[0], "Three. Four.", texts[2]]
+
+
+def test_an_exact_copy_goes_whole_however_short(documents):
+    texts = ["hi", "{\na\nb\n}\n", "\n\n"]
+    assert remaining(documents(texts * 2), {"line": 20, "sentence": 40}) == [*texts, "", "", "\n\n"]
+
+
+def test_a_short_phrase_goes_once_it_is_boilerplate(documents):
+    docs = [(n, f"a{n}\nAll rights reserved.\nb{n}\nyes\nc{n}" + "\nsee you" * (n > 0)) for n in range(10)]
+    docs += [docs[-1]] * 3
+    expected = [text.replace("All rights reserved.\n", "") if n else text for n, text in docs]
+    assert remaining(documents(docs), {"sentence": 40, "line": 20}) == expected
+
+
 def test_paragraphs_go_by_rank_before_id(documents):
     docs = documents([(1, "own\n\nOne\ntwo.\n \n\nend", "forum"), (2, "one two\n\n  last", "books"), (0, "end", None)])
     result = remove_repeated_units(docs, {"paragraph": 1}, rank=F.col("source"))

@@ -5,6 +5,9 @@ occurrence of each stays. The grouping is a minimum, which tasks take before the
 result travels to the one document that keeps the unit. A line that a third of all documents share
 therefore costs no more than any other.
 
+A short unit can repeat by chance, so each document judges its repeats in runs of adjacent ones: a
+copied list of short lines goes, and a lone "yes" stays.
+
 A passage that was pasted into the middle of a line makes no repeated line. To catch it, the
 sentences within lines can be hashed as further units in the same pass.
 """
@@ -12,13 +15,15 @@ sentences within lines can be hashed as further units in the same pass.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.frames import digest, unwrapped, wrapped
+from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
 # What one unit matches, with the breaks that end it. Java and Python read these patterns alike.
@@ -28,6 +33,7 @@ UNITS = {
     "sentence": r"(?=[^\n])(?:[^.!?\n]++|[.!?](?! ))*+(?:[.!?] ++)?",
 }
 LINES = {"line": 20}
+BOILERPLATE_FROM = 10
 
 
 def normalised(unit: Column) -> Column:
@@ -36,12 +42,19 @@ def normalised(unit: Column) -> Column:
 
 
 def remove_repeated_units(
-    docs: DataFrame, units: Mapping[str, int] = LINES, *, rank: Column | None = None
+    docs: DataFrame,
+    units: Mapping[str, int] = LINES,
+    *,
+    rank: Column | None = None,
+    boilerplate_from: int = BOILERPLATE_FROM,
 ) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines, paragraphs or sentences that occurred earlier.
 
-    ``units`` maps each kind to hash to the fewest normalised characters that it must have. Shorter ones,
-    such as blank lines, closing braces and one-word replies, repeat by chance and are left alone.
+    ``units`` maps each kind to hash to the fewest normalised characters that a run of adjacent repeats must
+    have to go. Blank units, such as empty lines and closing braces, don't end a run, and go if they lie within
+    it or are all that it would leave. However short, an exact copy of an earlier text with words goes, and so
+    does each repeat of a line or paragraph of several words that occurs ``boilerplate_from`` times or more.
+
     Documents are ordered by ``rank``, if given, and then by ``doc_id``, both with nulls last; a hash
     of the text settles what is still tied. Within a document, the first occurrence is the earliest.
 
@@ -54,44 +67,109 @@ def remove_repeated_units(
         raise ValueError(f"units must be some of {sorted(UNITS)}, not {sorted(units)}")
     order = [F.col("doc_id")] if rank is None else [rank, F.col("doc_id")]
     keyed = wrapped(docs, doc=F.struct(*[part for key in order for part in (key.isNull(), key)], F.xxhash64("text")))
-    patterns, min_chars = [UNITS[kind] for kind in units], F.lit(list(units.values()))[F.col("kind")]
-    by_kind = F.array(*[F.regexp_extract_all("row.text", F.lit(pattern), 0) for pattern in patterns])
-    kept = (
-        keyed.select("doc", F.posexplode(by_kind).alias("kind", "units"))
-        .select("doc", "kind", F.posexplode_outer("units").alias("number", "unit"))
-        .select("kind", F.struct("doc", "kind", "number").alias("place"), normalised(F.col("unit")).alias("normal"))
-        # A short unit is grouped by its own place, so that it is always the earliest of its group.
-        .groupBy("kind", digest("normal"), F.when(F.length("normal") < min_chars, F.col("place")))
-        .agg(F.min("place").alias("earliest"))
-        .groupBy(F.col("earliest.doc").alias("doc"))
-        .agg(F.collect_list(F.col("earliest.number") * len(units) + F.col("earliest.kind")).alias("kept"))
+    originals = keyed.groupBy(digest("row.text")).agg(F.min("doc").alias("doc"))
+    marks = (
+        _first_and_short(keyed, units)
+        .unionByName(_boilerplate(keyed, units, boilerplate_from), allowMissingColumns=True)
+        .unionByName(originals.select("doc", F.lit(True).alias("original")), allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(
+            F.struct(
+                *[F.collect_list(name).alias(name) for name in ("first", "short", "boilerplate")],
+                F.bool_or("original").alias("original"),
+            ).alias("marks")
+        )
     )
     # A stored side lets adaptive execution split the join's partition of a row that is repeated very often.
-    joined = keyed.join(checkpoint(kept), "doc", "left")
-    cut = joined.select("row", _cutter(patterns)("row.text", "kept").alias("cut"))
+    joined = keyed.join(checkpoint(marks), "doc", "left")
+    cut = joined.select("row", _cutter(units)("row.text", "marks").alias("cut"))
     return unwrapped(cut, text=F.col("cut.text"), removed=F.col("cut.removed"))
 
 
-def _cutter(patterns: Sequence[str]) -> Callable[..., Column]:
-    def cut_one(text: str | None, kept: set[int]) -> tuple[str | None, list[tuple[int, int]]]:
-        spans = [
-            unit.span()
-            for kind, pattern in enumerate(patterns)
-            for number, unit in enumerate(re.finditer(pattern, text or ""))
-            if number * len(patterns) + kind not in kept
-        ]
+def _split(keyed: DataFrame, units: Mapping[str, int], kinds: Collection[str]) -> DataFrame:
+    """(doc, kind, number, unit, min_chars) for the units of ``kinds``. Numbers take all kinds of ``units`` in turn."""
+    by_kind = [
+        F.regexp_extract_all("row.text", F.lit(UNITS[kind]), 0) if kind in kinds else F.array() for kind in units
+    ]
+    return (
+        keyed.select("doc", F.posexplode(F.array(*by_kind)).alias("kind", "units"))
+        .select("doc", "kind", F.posexplode("units").alias("number", "unit"))
+        .withColumn("number", F.col("number") * len(units) + F.col("kind"))
+        .withColumn("min_chars", F.lit(list(units.values()))[F.col("kind")])
+    )
+
+
+def _first_and_short(keyed: DataFrame, units: Mapping[str, int]) -> DataFrame:
+    """(doc, first, short): the number of an earliest occurrence, or else the number and length of a short unit."""
+    length, alone = F.col("length"), F.col("alone")
+    # A short unit also makes a group of its own, which takes its length to its document. A blank one makes no other.
+    groups = F.when(length >= F.col("min_chars"), F.lit([False])).when(length > 0, F.lit([False, True]))
+    grouped = (
+        _split(keyed, units, UNITS)
+        .withColumns({"place": F.struct("doc", "number"), "normal": normalised(F.col("unit"))})
+        .select("kind", "min_chars", "place", digest("normal").alias("digest"), F.length("normal").alias("length"))
+        .withColumn("alone", F.explode(groups.otherwise(F.lit([True]))))
+        .withColumn("length", F.when(alone, length))
+        .groupBy("kind", F.when(~alone, F.col("digest")), F.when(alone, F.col("place")), "length")
+        .agg(F.min("place").alias("place"))
+    )
+    return grouped.select(
+        "place.doc",
+        F.when(length.isNull(), F.col("place.number")).alias("first"),
+        F.when(length.isNotNull(), F.array("place.number", length)).alias("short"),
+    )
+
+
+def _boilerplate(keyed: DataFrame, units: Mapping[str, int], occurrences: int) -> DataFrame:
+    """(doc, boilerplate): the number of each short line or paragraph of several words that occurs so often."""
+    unit, min_chars = F.col("unit"), F.col("min_chars")
+    # A unit is no shorter than its start, which spares most long ones from being normalised again.
+    may_be_short = F.length(normalised(F.left(unit, 2 * min_chars))) < min_chars
+    phrases = checkpoint(
+        _split(keyed, units, ("line", "paragraph"))
+        .where(may_be_short & (F.length(normalised(unit)) < min_chars) & normalised(unit).contains(" "))
+        .select("doc", "kind", "number", normalised(unit).alias("normal"))
+        .distinct()
+    )
+    common = checkpoint(phrases.groupBy("kind", "normal").count().where(F.col("count") >= occurrences))
+    found = phrases.join(broadcast_if_small(common), ["kind", "normal"], "left_semi")
+    return found.select("doc", F.col("number").alias("boilerplate"))
+
+
+def _cutter(units: Mapping[str, int]) -> Callable[..., Column]:
+    kinds = [(UNITS[kind], min_chars) for kind, min_chars in units.items()]
+    # A copy that consists of long units alone has no marks.
+    unmarked = {"first": [], "short": [], "boilerplate": [], "original": False}
+
+    def repeats(text: str, marks: dict) -> Iterator[tuple[int, int]]:
+        first, lengths, boilerplate = set(marks["first"]), dict(marks["short"]), set(marks["boilerplate"])
+        for kind, (pattern, min_chars) in enumerate(kinds):
+            spans = {n * len(kinds) + kind: unit.span() for n, unit in enumerate(re.finditer(pattern, text))}
+            worded = [number for number in spans if lengths.get(number) != 0]
+            for run in (list(run) for is_first, run in groupby(worded, first.__contains__) if not is_first):
+                is_long = sum(lengths.get(number, min_chars) for number in run) + len(run) - 1 >= min_chars
+                if len(run) == len(worded) and (is_long or not marks["original"]):
+                    yield from spans.values()
+                elif is_long:
+                    yield from (spans[number] for number in range(run[0], run[-1] + 1, len(kinds)))
+                else:
+                    yield from (spans[number] for number in run if number in boilerplate)
+
+    def cut_one(text: str | None, marks: dict | None) -> tuple[str | None, list[tuple[int, int]]]:
+        if not text:
+            return text, []
         removed, parts, reached = [], [], 0
-        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        for start, end in sorted(repeats(text, marks or unmarked), key=lambda span: (span[0], -span[1])):
             if start >= reached:
                 removed.append((start, end))
                 parts.append(text[reached:start])
                 reached = end
-        return text and "".join(parts) + text[reached:], removed
+        return "".join(parts) + text[reached:], removed
 
     @F.arrow_udf("text string, removed array<struct<start: long, end: long>>")
-    def cut(texts: pa.Array, kept: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-        rows = (cut_one(text.as_py(), set(numbers.as_py() or ())) for text, numbers in zip(texts, kept))
+        rows = (cut_one(text.as_py(), own.as_py()) for text, own in zip(texts, marks))
         return pa.array(rows, pa.struct({"text": pa.string(), "removed": spans}))
 
     return cut

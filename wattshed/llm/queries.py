@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines, and long sentences within lines, that occurred before; and where they were."""
+    """Each document without the runs of lines or sentences, and the boilerplate, seen before; and where they were."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_units(docs, {"line": 20, "sentence": 40}).withColumn("n_removed", _removed_length())
 
