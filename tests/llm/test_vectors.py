@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
@@ -121,12 +122,30 @@ def test_search_is_exact_with_ties_copies_and_mixed_norms(spark, largest):
 
 
 def test_odd_vectors_take_no_part_in_a_search(embeddings):
-    odd = [None, [1.0, None], [NAN, 1.0], [-INFINITY, 1.0], [1e30, 1.0]]
+    odd = [None, [1.0, None], [NAN, 1.0], [-INFINITY, 1.0]]
     frame = embeddings([*((n, v, 0) for n, v in enumerate([[0.5, -0.001], [1.0, 1.0], *odd])), (None, [1.0, 1.0], 0)])
     frame = frame.withColumn("embedding", quantised(F.col("embedding"), 256))
     assert rows(top_products(frame, frame, 5)) == [(0, 1, 1, 127 * 256), (1, 1, 0, 127 * 256)]
 
 
+def test_oversized_queries_and_candidates_are_ranked_exactly(spark):
+    drawn = np.random.default_rng(0).integers(-9, 10, (30, 3)).tolist()
+    vectors = list(enumerate([*drawn, [2**58 + 1, 0, 1], [0, 2**31, -1], [-(2**59), 1, 0]]))
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<long>")
+    result = top_products(frame, frame, 5, shard_rows=16, query_rows=8)
+    assert_same_rows(rows(result), list(best_products(vectors, vectors, 5)))
+
+
+def test_only_a_returned_score_beyond_a_long_is_an_error(embeddings):
+    vectors = [[0.0, 1.0], [1.0, 1.0], [1e30, 2.0], [1e7, 0.0]]
+    frame = embeddings([(n, vector, 0) for n, vector in enumerate(vectors)])
+    frame = frame.withColumn("embedding", quantised(F.col("embedding"), 256))
+    assert frame.where("vec_id = 2").first().embedding == [int(1e30) * 256, 512]
+    assert rows(top_products(frame.where("vec_id = 0"), frame, 5)) == [(0, 1, 2, 2**17), (0, 2, 1, 2**16), (0, 3, 3, 0)]
+    with pytest.raises(SparkRuntimeException, match="query 1 and vector 2 does not fit a long"):
+        top_products(frame.where("vec_id = 1"), frame, 1).collect()
+
+
 def test_stored_distances_save_most_products_on_clustered_vectors():
     random = np.random.default_rng(0)
     centres = 1000 * unit(random.normal(size=(60, 24)))

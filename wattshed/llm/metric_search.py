@@ -7,11 +7,14 @@ first, and Spark merges the shards' answers.
 An M-tree needs a metric. Give each vector x of a shard the extra component ``sqrt(R² - |x|²)``, where
 R is the shard's largest norm, and each query q a 0. Their squared distance is then
 ``|q|² + R² - 2 q·x``, so the nearest vectors are those of the largest product (Bachrach et al., 2014).
+
+Pairs with a vector so large that a product could overflow are scored apart, in blocks, with unbounded integers.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import deque
 from typing import NamedTuple
 
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import bounds_of, flat_lists, list_column, matrix
-from wattshed.llm.frames import block_counts, cogrouped, in_every_block, in_one_block, is_finite
+from wattshed.llm.frames import block_counts, cogrouped, in_every_block, in_one_block, is_finite, tiles
 from wattshed.operators.ranking import first_rows
 from wattshed.workspace import checkpoint
 
@@ -30,6 +33,8 @@ MAX_SQUARED_NORM = 2.0**62
 # Bounds are loosened by this share of the norms, far more than rounding can shift a distance.
 SLACK = 1e-6
 NO_SCORE = -np.iinfo(np.int64).max
+# Stands for every score this far from 0. It ranks as they do against all that fit a long, and is never returned.
+BEYOND_LONG = 2**64
 PAGES = (
     "key int, shard long, page long, reach double, ids array<long>, vectors array<long>, "
     "to_parent array<double>, radii array<double>, children array<long>"
@@ -50,8 +55,18 @@ class Page(NamedTuple):
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component x; null for one that is null or not finite."""
-    return F.transform(vector.cast("array<double>"), lambda value: F.when(is_finite(value), F.floor(value * scale)))
+    """``floor(scale * x)`` for each component x; null for one that is null or not finite.
+
+    The results are whole doubles, as they may exceed a long. One that exceeds a double raises an error.
+    """
+
+    def floored(value: Column) -> Column:
+        scaled = value * scale
+        # ``floor`` would clip at the largest long, but from 2 ** 53 on every double is whole already.
+        whole = F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).when(is_finite(scaled), scaled)
+        return whole.when(is_finite(value), F.raise_error("a scaled component does not fit a double"))
+
+    return F.transform(vector.cast("array<double>"), floored)
 
 
 def top_products(
@@ -71,8 +86,9 @@ def top_products(
     fewer than ``k`` candidates gets them all, and one without any gets no row.
 
     Only vectors of one length are compared. A row takes no part if its id, its vector or a component
-    is null, or if its norm reaches 2³¹, where scores could overflow. Repeated candidates are ranked one
-    after the other. Repeated queries count once, and different ones with one id share a ranking.
+    is null, or a component is not finite. Vectors of any norm take part, and an error is raised only if a
+    score to be returned does not fit a long. Repeated candidates are ranked one after the other. Repeated
+    queries count once, and different ones with one id share a ranking.
     """
     if min(k, shard_rows, query_rows, page_entries - 1) < 1:
         raise ValueError("k and the block sizes must be positive, and a page must hold two entries")
@@ -80,6 +96,32 @@ def top_products(
         checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
         for rows in (_searchable(queries).distinct(), _searchable(vectors))
     )
+    wide_queries, wide_vectors = queries.where("wide"), vectors.where("wide")
+    found = _search_trees(_narrow(queries), _narrow(vectors), k, skip_own_id, shard_rows, query_rows, page_entries)
+    pairings = [] if wide_queries.isEmpty() else [(wide_queries, vectors)]
+    pairings += [] if wide_vectors.isEmpty() else [(queries.where("NOT wide"), wide_vectors)]
+    for left, right in pairings:
+        scored = tiles(left, right, F.lit(1), min(shard_rows, query_rows), "row_no").applyInArrow(
+            lambda block, others: _score_wide_tile(block, others, k, skip_own_id),
+            "query_id long, vec_id long, score decimal(20, 0)",
+        )
+        found = found.union(scored)
+    best = first_rows(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
+    overflow = F.format_string("the score of query %d and vector %d does not fit a long", "query_id", "vec_id")
+    score = F.coalesce(F.col("score").try_cast("long"), F.raise_error(overflow))
+    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", score.alias("score"))
+
+
+def _search_trees(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    skip_own_id: bool,
+    shard_rows: int,
+    query_rows: int,
+    page_entries: int,
+) -> DataFrame:
+    """(query_id, vec_id, score): each query's ``k`` best in every shard."""
     shards, query_blocks = block_counts(vectors, F.lit(1), shard_rows), block_counts(queries, F.lit(1), query_rows)
     pages = (
         in_one_block(vectors, shards, "shard", "row_no")
@@ -87,11 +129,9 @@ def top_products(
         .applyInArrow(lambda shard: _bulk_load(shard, page_entries), PAGES)
     )
     blocks = in_every_block(in_one_block(queries, query_blocks, "block", "row_no"), shards, "shard")
-    found = cogrouped(blocks, in_every_block(pages, query_blocks, "block"), "key", "shard", "block").applyInArrow(
+    return cogrouped(blocks, in_every_block(pages, query_blocks, "block"), "key", "shard", "block").applyInArrow(
         lambda block, tree: _search_tile(block, tree, k, skip_own_id), "query_id long, vec_id long, score long"
     )
-    best = first_rows(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> tuple[list[Page], float]:
@@ -180,10 +220,29 @@ class Search:
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
-    """(id, vector, key) of the rows that take part; the key is the vector's length."""
-    rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<long>").alias("vector"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return rows.where(F.col("id").isNotNull() & (squared_norm < MAX_SQUARED_NORM)).withColumn("key", F.size("vector"))
+    """(id, vector, key, wide) of the rows that take part: the key is the length, and a wide vector can overflow."""
+    rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    values = F.col("vector").cast("array<double>")
+    squared_norm = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    rows = rows.where(F.col("id").isNotNull() & F.forall(values, is_finite))
+    return rows.withColumns({"key": F.size("vector"), "wide": squared_norm >= MAX_SQUARED_NORM})
+
+
+def _narrow(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT wide").drop("wide").withColumn("vector", F.col("vector").cast("array<long>"))
+
+
+def _score_wide_tile(block: pa.Table, others: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    queries, candidates = (
+        [(row["id"], [int(value) for value in row["vector"]]) for row in side.to_pylist()] for side in (block, others)
+    )
+    found = []
+    for query_id, query in queries:
+        losses = ((-math.sumprod(query, vector), n) for n, vector in candidates if not skip_own_id or n != query_id)
+        for loss, n in heapq.nsmallest(k, losses):
+            found.append({"query_id": query_id, "vec_id": n, "score": max(-BEYOND_LONG, min(-loss, BEYOND_LONG))})
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.decimal128(20, 0)})
+    return pa.Table.from_pylist(found, schema)
 
 
 def _bulk_load(shard: pa.Table, page_entries: int) -> pa.Table:
