@@ -1,8 +1,8 @@
 """Preparation of text corpora and embeddings for training language models.
 
-Filters: ``quality`` and ``toxicity``. Deduplication: ``line_dedup``, ``suffix_dedup``, ``jaccard``
-and ``embedding_dedup``. Search: ``metric_search``. Output: ``mixing``, ``sharding`` and
-``segmentation``. ``queries`` applies each of them to a folder of tables.
+Filters: ``quality`` and ``toxicity``. Deduplication: ``line_dedup``, ``line_bitmaps``, ``suffix_dedup``,
+``jaccard`` and ``embedding_dedup``. Search: ``metric_search`` and ``hard_negatives``. Output: ``mixing``,
+``sharding``, ``segmentation`` and ``alignment``. ``queries`` applies each of them to a folder of tables.
 
 Every operator works on whole texts of any length. The rest of the library does not depend on this package.
 """

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.llm.alignment import align_tokens, count_links, score_links
 from wattshed.llm.embedding_dedup import find_near_duplicates
+from wattshed.llm.hard_negatives import mine_hard_negatives
 from wattshed.llm.jaccard import near_duplicate_groups
+from wattshed.llm.line_bitmaps import LineRule, drop_lines, keep_bitmaps
 from wattshed.llm.line_dedup import remove_repeated_units
 from wattshed.llm.metric_search import quantised, top_products
 from wattshed.llm.mixing import Mix, mix_sources
@@ -18,12 +21,15 @@ from wattshed.llm.quality import fit_quality, score_quality
 from wattshed.llm.segmentation import load_vocabulary, sample_segmentations
 from wattshed.llm.sharding import assign_shards
 from wattshed.llm.suffix_dedup import remove_repeats
+from wattshed.llm.tokenizer_pair import TokenizerPair
 from wattshed.llm.toxicity import fit_toxicity, score_toxicity
+from wattshed.workspace import checkpoint
 
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.3
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
+BOILERPLATE = LineRule(min_length=40, min_documents=5, largest_id_wins=True, owner_keeps_all=True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -129,6 +135,32 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives of every vector whose id is divisible by 100, in 256ths."""
+    rows = vectors.select("vec_id", "label", quantised(F.col("embedding"), 256).alias("embedding"))
+    anchors = rows.where(F.col("vec_id") % 100 == 0)
+    return mine_hard_negatives(anchors, rows, positives=5, negatives=10, percent=(30, 90))
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many long lines each document loses because five or more documents have them, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return drop_lines(docs, keep_bitmaps(docs, BOILERPLATE)).select("doc_id", "n_lines", "n_dropped", kept_sha256)
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, byte_level_path: str | None = None, piece_path: str | None = None
+) -> DataFrame:
+    """How each document's two tokenisations align, how usual its links are, and a digest of its groups."""
+    pair = TokenizerPair.load(byte_level_path, piece_path)
+    aligned = align_tokens(read_table(spark, folder, "documents"), pair)
+    groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = checkpoint(aligned.withColumn("groups_sha256", groups_sha256).drop("groups"))
+    scored = score_links(aligned, count_links(aligned, pair), pair)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _removed_length() -> Column:
     return F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 

@@ -65,3 +65,45 @@ SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (is_removed) AS n_remove
 FROM documents LEFT JOIN runs USING (doc_id)
 GROUP BY doc_id
 """
+
+BOILERPLATE_LINES_SQL = """
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(
+        trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+), common AS (
+    SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id < owner) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (owner IS NULL OR doc_id = owner), ''))
+        AS kept_sha256
+FROM keyed LEFT JOIN common USING (key)
+GROUP BY doc_id
+"""
+
+# Reads the vectors from a table named ``labelled``.
+TRAINING_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT DISTINCT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM labelled
+    WHERE vec_id IS NOT NULL AND label IS NOT NULL AND len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS is_like,
+        list_dot_product(a.vector, v.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id % 100 = 0 AND len(v.vector) = len(a.vector)
+), positives AS (
+    SELECT * FROM scored WHERE is_like AND vec_id <> anchor_id
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_like AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
