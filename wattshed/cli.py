@@ -20,14 +20,20 @@ from wattshed import plans, streaming
 from wattshed.period import Period
 from wattshed.session import build_session
 
+# What a job can take after the session, and how the command line describes it.
+INPUTS = {
+    "source": "folder that holds <table>.parquet for the tables that the job reads",
+    "connections": "TOML file with a section for each table that lives in a database",
+}
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of a session and a source, by name."""
+
+def jobs(takes: str = "source") -> dict[str, Callable[..., DataFrame]]:
+    """Every function of a session and one of the ``INPUTS``, by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                if list(inspect.signature(function).parameters)[:2] == ["spark", takes]:
                     found[name] = function
     return dict(sorted(found.items()))
 
@@ -44,22 +50,23 @@ def parse_period(text: str) -> Period:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all jobs' subcommands."""
     parser = argparse.ArgumentParser(prog="wattshed", description="Regional electricity reporting on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job, takes in sorted((name, job, takes) for takes in INPUTS for name, job in jobs(takes).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("source", help="folder that holds <table>.parquet for the tables that the job reads")
+        command.set_defaults(job=job)
+        command.add_argument("source", metavar=takes, help=INPUTS[takes])
         command.add_argument("--save-to", help="new folder to write the result to as Parquet, instead of showing it")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **_option_like(option.default))
+            command.add_argument(flag, default=argparse.SUPPRESS, **_option_like(option))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
     options = vars(build_parser().parse_args(arguments))
-    job, source, save_to = jobs()[options.pop("job")], options.pop("source"), options.pop("save_to")
+    job, source, save_to = options.pop("job"), options.pop("source"), options.pop("save_to")
     try:
         result = job(build_session(), source, **options)
     except (ValueError, AnalysisException) as error:
@@ -70,10 +77,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _option_like(default: Any) -> dict[str, Any]:
+def _option_like(option: inspect.Parameter) -> dict[str, Any]:
     """How to parse and describe an option, going by its default value."""
+    default, unset = option.default, datetime.fromisoformat if "datetime" in option.annotation else str
     values = default if isinstance(default, tuple) else (default,)
-    parsers = {Period: parse_period, date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): str}
+    parsers = {Period: parse_period, date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): unset}
     return {
         "type": parsers.get(type(values[0]), type(values[0])),
         "nargs": "+" if isinstance(default, tuple) else None,

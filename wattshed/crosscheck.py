@@ -8,9 +8,12 @@ the raw tables by name and lists any other statement that it builds on in a ``--
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from functools import cache
 from pathlib import Path
 
+from wattshed.sources.schemas import ARRIVED_AT
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -26,6 +29,12 @@ def standalone_sql(name: str) -> str:
     return with_uses(f"-- uses: {name}\nSELECT * FROM {name}")
 
 
+def as_of_sql(name: str, cut_off: datetime) -> str:
+    """The named statement over only the lines and readings that arrived before a time."""
+    arrived = (f"{table} AS (FROM {table} WHERE {column} < '{cut_off}')" for table, column in ARRIVED_AT.items())
+    return f"WITH {', '.join(arrived)}\nSELECT * FROM ({standalone_sql(name)})"
+
+
 def with_uses(sql: str) -> str:
     """A query, preceded by the statements that it builds on."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in _in_order(sql))

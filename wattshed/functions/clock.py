@@ -6,7 +6,7 @@ zone nor daylight saving can move a reading into another half-hour, day or month
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from wattshed.period import Period
 
 SLOT_MINUTES = 30
 SLOTS_PER_DAY = 48
+# The last time of a month's last day that its report includes.
+CUTOFF_TIME = time(23, 59)
 
 
 def local_time(moment: date | datetime) -> Column:
@@ -51,13 +53,13 @@ def day_count(first: Column | str, last: Column | str) -> Column:
 
 def during(moment: str, period: Period) -> Column:
     """Whether a timestamp falls on a day of the period, as bounds that a scan can use."""
-    after_end = local_time(period.to_date + timedelta(days=1))
+    after_end = local_time(period.day_after)
     return (F.col(moment) >= local_time(period.from_date)) & (F.col(moment) < after_end)
 
 
 def month_cutoff(moment: Column | str) -> Column:
     """23:59:00 on the last day of the month: the last time that a monthly report includes."""
-    return F.last_day(day_of(moment)).cast("timestamp_ntz") + minutes(23 * 60 + 59)
+    return F.last_day(day_of(moment)).cast("timestamp_ntz") + minutes(CUTOFF_TIME.hour * 60 + CUTOFF_TIME.minute)
 
 
 def months_touched(first: Column | str, last: Column | str, period: Period) -> Column:

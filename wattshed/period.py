@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 def month_end(day: date) -> date:
@@ -57,6 +57,11 @@ class Period:
         """The same whole months, one year earlier."""
         return Period.of_months(month_after(self.from_date, -12), len(self.months()))
 
+    @property
+    def day_after(self) -> date:
+        """The first day that is no longer in the period."""
+        return self.to_date + timedelta(days=1)
+
     @property
     def stamp(self) -> str:
         """Both bounds as they appear in file names, such as ``20220701_20230630``."""

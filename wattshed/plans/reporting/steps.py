@@ -20,7 +20,8 @@ from wattshed.plans import shared
 from wattshed.plans.reporting import extracts, reports
 from wattshed.sources import Source, Tables, shapefile
 from wattshed.storage import csv_reports
-from wattshed.workspace import new_folder
+from wattshed.storage.issues import Issues
+from wattshed.storage.stores import open_store
 
 # What the location extract's columns are called when it is handed to other systems.
 LOCATION_HEADINGS = {"meter_id": "nmi", "lat": "lat", "lon": "long"}
@@ -48,9 +49,12 @@ def shapefile_vertices(
 def postcode_consumption_csv(
     spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """The postcode consumption report alone, written as CSV and read back."""
+    """The postcode consumption report alone, published as an issue of one CSV report and read back."""
     report, layer = reports.postcode_consumption(spark, source, period=period), Tables(spark, source).postcode
-    return csv_reports.write_report(report, output_dir or new_folder(spark, "reports"), layer, "consumption", period)
+    issues = Issues(spark, open_store(spark, output_dir, "postcode-consumption-issues", period=period))
+    with issues.publishing(period=str(period)) as issue:
+        issue.add(report, layer, "consumption", period)
+    return issue.reports()[layer.name, "consumption"]
 
 
 def renamed_locations(spark: SparkSession, source: Source) -> DataFrame:

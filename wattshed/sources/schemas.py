@@ -60,6 +60,8 @@ COLUMNS: Mapping[str, Mapping[str, str]] = {
     "postcode_boundaries": {"feature_id": "bigint", "poa_code21": "string", "rings": RINGS},
     "boundary_files": {"file_path": "string", "content": "binary"},
 }
+# The large tables only ever gain rows, and this column says when each one arrived.
+ARRIVED_AT = {"billing_lines": "posted_at", "interval_reads": "received_at"}
 
 
 def ddl(table: str) -> str:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.clock import local_time
 from wattshed.period import Period
 from wattshed.sources import schemas
 
@@ -38,10 +40,14 @@ class Layer:
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy access to a source's tables; only those that a job asks for need to exist."""
+    """Lazy access to a source's tables; only those that a job asks for need to exist.
+
+    With a ``cut_off``, the lines and readings are those that arrived before it.
+    """
 
     spark: SparkSession
     source: Source
+    cut_off: datetime | None = None
 
     def path(self, table: str) -> str | None:
         """Where a table's Parquet data lies; None if it was handed over as a DataFrame."""
@@ -53,6 +59,10 @@ class Tables:
         Given a period, a folder that is partitioned by ``the_month`` is read only for that period's
         months. This saves work but is no filter: any other source still returns all of its rows.
         """
+        rows, arrival = self._rows(table, period), schemas.ARRIVED_AT.get(table)
+        return rows.where(F.col(arrival) < local_time(self.cut_off)) if arrival and self.cut_off else rows
+
+    def _rows(self, table: str, period: Period | None) -> DataFrame:
         if isinstance(self.source, Mapping):
             return schemas.conform(self.source[table], table)
         rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))

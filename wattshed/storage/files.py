@@ -36,6 +36,40 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_head(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first ``length`` bytes of a file of any size, or all of a shorter one."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int | None]:
+    """The bytes of each file directly in a folder, and None for each folder there, by name."""
+    system, location = resolve(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else ()
+    return {entry.getPath().getName(): entry.getLen() if entry.isFile() else None for entry in found}
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Make an empty file unless the path is taken, and say whether it was made."""
+    system, location = resolve(spark, path)
+    return system.createNewFile(location)
+
+
+def rename_to_new(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file a name unless that is taken, and say whether it was given.
+
+    The file appears whole on every file system. Only some, such as HDFS, also decide between two renames to one
+    name in the very same instant.
+    """
+    (system, location), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    if system.exists(target):
+        return False
+    if not (renamed := system.rename(location, target)) and not system.exists(target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+    return renamed
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as Hadoop knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
