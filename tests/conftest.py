@@ -39,6 +39,16 @@ def source(tmp_path_factory):
     return lambda **tables: network.write(tmp_path_factory.mktemp("source"), **tables)
 
 
+@pytest.fixture(params=["UTC", "Australia/Melbourne"])
+def machine_zone(request, spark):
+    """Sets the JVM's own time zone, which JDBC passes timestamps through."""
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -83,7 +83,12 @@ def all_reports(tables: Tables, layers: Sequence[Layer], period: Period) -> Data
 
     They are computed at once, from one meter dimension and one scan of each large table.
     """
-    with cached(place_in_layers(billed_meters(tables, period), tables, layers)) as placed:
+    return reports_of(billed_meters(tables, period), monthly_export(tables, period), tables, layers)
+
+
+def reports_of(billed: DataFrame, export: DataFrame, tables: Tables, layers: Sequence[Layer]) -> DataFrame:
+    """:func:`all_reports` from billed meters and monthly export; ``tables`` gives the classes and locations."""
+    with cached(place_in_layers(billed, tables, layers)) as placed:
         consumption = cells.consumption_cells(placed, by=["layer"])
-        exported = cells.solar_cells(monthly_export(tables, period), placed, by=["layer"])
+        exported = cells.solar_cells(export, placed, by=["layer"])
         return checkpoint(cells.stack_measures(consumption, exported))
