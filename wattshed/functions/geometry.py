@@ -1,8 +1,8 @@
 """Plane geometry in raw degrees, with x as longitude and y as latitude.
 
 A point is the columns (lon, lat). An edge is the columns (x1, y1, x2, y2), of which the first end is
-the lower one, or the western one if the edge is level. Two regions that share an edge therefore do
-the same arithmetic on it, and rounding cannot put a point inside both.
+the lower one, or the western one if the edge is level. Which side of an edge a point lies on is
+decided exactly; lengths, distances and areas are doubles.
 
 The formulas are SQL text, which reads like the mathematics and reaches the JVM in one piece.
 """
@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import WGS84, CoordinateSystem
+from wattshed.functions.orientation import orientation
+
 EDGE = ("x1", "y1", "x2", "y2")
 
 
@@ -25,6 +28,11 @@ def point() -> Column:
     return F.when(has_point(), F.expr("struct(lon AS x, lat AS y)"))
 
 
+def point_columns(system: CoordinateSystem = WGS84) -> list[Column]:
+    """The ``x`` and ``y`` of :func:`point`, tagged with the system that they are in."""
+    return [point()[axis].alias(axis, metadata=system.metadata) for axis in "xy"]
+
+
 def on_globe() -> Column:
     """Whether the coordinates are a possible longitude and latitude."""
     return F.expr("abs(lon) <= 180 AND abs(lat) <= 90")
@@ -40,11 +48,11 @@ def eastward_crossings(edges: str) -> Column:
 
     An edge includes its lower end but not its upper one, so a ray through a vertex counts once.
     """
-    side = _side("e.")
-    return F.expr(f"""aggregate({edges}, 0, (crossed, e) -> CASE
-        WHEN lat < e.y1 OR lat > e.y2 THEN crossed
-        WHEN {side} > 0 AND lat < e.y2 THEN crossed + 1
-        WHEN {side} <> 0 OR lon < least(e.x1, e.x2) OR lon > greatest(e.x1, e.x2) THEN crossed
+    side = orientation(("e.x1", "e.y1"), ("e.x2", "e.y2"), ("lon", "lat"))
+    return F.expr(f"""aggregate({edges}, 0, (crossed, e) -> crossed + CASE
+        WHEN lat < e.y1 OR lat > e.y2 OR lon > greatest(e.x1, e.x2) THEN 0
+        WHEN lon < least(e.x1, e.x2) THEN int(lat < e.y2)
+        ELSE map(-1, 0, 1, int(lat < e.y2))[{side}]
     END)""")
 
 
@@ -54,7 +62,7 @@ def distance_to_edge() -> Column:
     return F.expr(f"""CASE
         WHEN {along} <= 0 THEN {_norm("lon - x1", "lat - y1")}
         WHEN {along} >= (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) THEN {_norm("lon - x2", "lat - y2")}
-        ELSE try_divide(abs({_side("")}), {_norm("x2 - x1", "y2 - y1")})
+        ELSE try_divide(abs((x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)), {_norm("x2 - x1", "y2 - y1")})
     END""")
 
 
@@ -82,10 +90,5 @@ def area_moments(rings: str) -> Column:
             sums.y + ({ay} + {by}) * {cross} AS y)))""")
 
 
-def _side(e: str) -> str:
-    """Positive if the point is west of an edge's line, negative if east and 0 if on it."""
-    return f"(({e}x2 - {e}x1) * (lat - {e}y1) - ({e}y2 - {e}y1) * (lon - {e}x1))"
-
-
 def _norm(dx: str, dy: str) -> str:
     return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"

@@ -3,6 +3,7 @@
 A point is in a feature if it lies inside an odd number of the feature's rings and on none of them.
 So islands count, while holes, edges and vertices are outside, and the order and direction of the
 rings don't matter (Hormann and Agathos, "The point in polygon problem for arbitrary polygons", 2001).
+The test is exact for any finite coordinates, however close to an edge a point lies.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import CoordinateSystem, require_points_in, system_of
 from wattshed.functions.geometry import eastward_crossings, point
 from wattshed.operators.edges import Grid
+from wattshed.operators.quadtree import Quadtree
 from wattshed.workspace import checkpoint
 
 # An indexed edge takes 48 bytes, so the grid's size bound keeps a broadcast under about 220 MB.
@@ -32,12 +35,14 @@ class RegionIndex:
     grid: Grid
     cells: DataFrame
     edge_limit: int
+    system: CoordinateSystem
 
     @classmethod
     def build(cls, features: DataFrame, edge_limit: int = BROADCAST_EDGE_LIMIT) -> RegionIndex:
         """Index features that have the columns feature_id, region_id and rings."""
         grid = Grid.fit(features)
-        return cls(grid, grid.cells(grid.strips(features.select("feature_id", "region_id", "rings"))), edge_limit)
+        cells = grid.cells(grid.strips(features.select("feature_id", "region_id", "rings")))
+        return cls(grid, cells, edge_limit, system_of(features, "rings"))
 
     def stored(self) -> RegionIndex:
         """The same index computed once, for jobs that join it many times."""
@@ -68,12 +73,21 @@ class RegionIndex:
         return related.select(*points.columns, "region_id", relation.alias("relation"))
 
     def _join(self, points: DataFrame, test: Column, how: str) -> DataFrame:
+        require_points_in(self.system, points)
         cells = F.broadcast(self.cells) if self.grid.edge_count <= self.edge_limit else self.cells
         place = point()
         same_cell = [self.grid.band(place["y"]) == F.col("band"), self.grid.column(place["x"]) == F.col("column")]
         return points.join(cells, [*same_cell, F.expr("west <= lon AND lon <= east"), test], how)
 
 
+def locate(points: DataFrame, features: DataFrame, how: str, edge_limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
+    """:meth:`RegionIndex.locate` by a broadcast grid if the layer is within ``edge_limit``, and else by a quadtree."""
+    index = RegionIndex.build(features, edge_limit)
+    if index.grid.edge_count <= edge_limit:
+        return index.locate(points, how)
+    return Quadtree.build(features, points).locate(how)
+
+
 def _is_inside() -> Column:
     """Whether (lon, lat) is inside the feature that ``edges`` belong to; null on its border."""
     return eastward_crossings("edges") % 2 == 1

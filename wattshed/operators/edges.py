@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +21,50 @@ EDGES_PER_TASK = 200_000
 SPANNING_COPIES = 4
 
 
+class Bounds(NamedTuple):
+    """A box with its edges; that of nothing is the origin."""
+
+    west: float
+    south: float
+    east: float
+    north: float
+
+    @classmethod
+    def of_points(cls, points: DataFrame) -> Bounds:
+        """The box around rows with a finite ``lon`` and ``lat``."""
+        return cls(*points.selectExpr("min(lon)", "min(lat)", "max(lon)", "max(lat)").fillna(0).first())
+
+    @classmethod
+    def of_features(cls, features: DataFrame) -> Bounds:
+        """The box around all rings."""
+        return cls.of_points(features.selectExpr("inline(flatten(rings)) AS (lon, lat)"))
+
+    @property
+    def extent(self) -> float:
+        """The longer side."""
+        return max(self.east - self.west, self.north - self.south)
+
+    def joined(self, other: Bounds) -> Bounds:
+        """The box around both."""
+        return Bounds(*map(min, self[:2], other[:2]), *map(max, self[2:], other[2:]))
+
+    def hold_point(self) -> Column:
+        """Whether (lon, lat) lies in the box."""
+        return F.col("lon").between(self.west, self.east) & F.col("lat").between(self.south, self.north)
+
+
+def edge_array(rings: str) -> str:
+    """SQL for the array of (x1, y1, x2, y2) of each pair of successive ring points."""
+    edge = """if(a.y < b.y OR (a.y = b.y AND a.x <= b.x),
+        struct(a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2), struct(b.x AS x1, b.y AS y1, a.x AS x2, a.y AS y2))"""
+    edges = f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> {edge})"
+    return f"flatten(transform({rings}, ring -> {edges}))"
+
+
 def feature_edges(features: DataFrame) -> DataFrame:
     """One row per pair of successive ring points, with (x1, y1, x2, y2) in place of ``rings``."""
     kept = [name for name in features.columns if name != "rings"]
-    steps = "zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1), (a, b) -> struct(a, b))"
-    a_is_first = "a.y < b.y OR (a.y = b.y AND a.x <= b.x)"
-    return (
-        features.selectExpr(*kept, "explode(rings) AS ring")
-        .selectExpr(*kept, f"inline({steps}) AS (a, b)")
-        .selectExpr(
-            *kept,
-            f"if({a_is_first}, a.x, b.x) AS x1",
-            "least(a.y, b.y) AS y1",
-            f"if({a_is_first}, b.x, a.x) AS x2",
-            "greatest(a.y, b.y) AS y2",
-        )
-    )
+    return features.selectExpr(*kept, f"inline({edge_array('rings')})")
 
 
 def shared_borders(features: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.operators.containment import RegionIndex
+from wattshed.operators.containment import locate
 from wattshed.operators.joins import broadcast_if_small, join_null_safe, join_salted
 
 # How the location register marks a version as current, and as superseded.
@@ -78,7 +78,7 @@ def meter_regions(locations: DataFrame, features: DataFrame) -> DataFrame:
     ``placements`` counts the pairs of one of its points and a containing feature of that name.
     However many points a meter has, it leaves here with at most one row per region.
     """
-    placed = RegionIndex.build(features.dropna(subset="region_id")).locate(meter_points(locations), "inner")
+    placed = locate(meter_points(locations), features.dropna(subset="region_id"), "inner")
     return placed.groupBy("meter_id", "region_id").agg(F.count("*").alias("placements"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import require_points_in, system_of
 from wattshed.functions.geometry import EDGE, distance_to_edge, has_point
 from wattshed.operators.edges import feature_edges
 from wattshed.operators.joins import broadcast_if_small
@@ -19,6 +20,7 @@ def border_distances(points: DataFrame, features: DataFrame, radius: float) -> D
     Each coordinate is measured once, however many rows share it. Square cells a little wider than
     the radius put every edge within reach into one of the nine cells around a point.
     """
+    require_points_in(system_of(features, "rings"), points)
     size = radius * 1.001
     edges = broadcast_if_small(_edges_by_cell(features, size), BROADCAST_EDGE_LIMIT)
     cell_x, cell_y = F.floor(F.col("lon") / size), F.floor(F.col("lat") / size)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import require_same_axes, system_of
 from wattshed.functions.energy import ratio, total_kwh
 from wattshed.operators import cells, meters, overlay
 from wattshed.operators.containment import RegionIndex
@@ -72,6 +73,7 @@ def lga_postcode_area_overlay(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     councils, postcodes = tables.lga.features, tables.postcode.features
+    require_same_axes(system_of(councils, "rings"), system_of(postcodes, "rings"))
     grid = overlay.overlay_grid(councils.unionByName(postcodes))
     postcode_slabs = checkpoint(overlay.slabs(postcodes, grid))
     return (

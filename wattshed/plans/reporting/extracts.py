@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.operators import meters, solar
-from wattshed.operators.containment import RegionIndex
+from wattshed.operators.containment import locate
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.sources import Layer, Source, Tables
@@ -82,4 +82,4 @@ def meter_postcode_dimension(spark: SparkSession, source: Source, *, period: Per
 
 
 def _placed(standing: DataFrame, layer: Layer) -> DataFrame:
-    return RegionIndex.build(layer.features).locate(standing).drop("lat", "lon")
+    return locate(standing, layer.features, "left").drop("lat", "lon")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wattshed.functions.coordinates import GDA2020, METADATA_KEY, WGS84
 
 RINGS = "array<array<struct<x:double,y:double>>>"
 
@@ -62,6 +65,8 @@ COLUMNS: Mapping[str, Mapping[str, str]] = {
 }
 # The large tables only ever gain rows, and this column says when each one arrived.
 ARRIVED_AT = {"billing_lines": "posted_at", "interval_reads": "received_at"}
+# The coordinate systems of the columns that hold coordinates, unless a source tags them otherwise.
+SYSTEMS = {"lon": WGS84, "lat": WGS84, "rings": GDA2020}
 
 
 def ddl(table: str) -> str:
@@ -69,14 +74,26 @@ def ddl(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
 
 
+def tagged_schema(table: str) -> StructType:
+    """A table's schema with the coordinate systems of its columns."""
+    schema = StructType.fromDDL(ddl(table))
+    for name in SYSTEMS.keys() & schema.names:
+        schema[name].metadata = SYSTEMS[name].metadata
+    return schema
+
+
 def conform(rows: DataFrame, table: str, names: Mapping[str, str] | None = None) -> DataFrame:
     """Give rows from any system the table's declared names and types, and drop other columns.
 
     ``names`` maps the system's own column names to the declared ones. A declared column that the
-    rows lack stays absent, so that a job which needs it fails instead of reading nulls.
+    rows lack stays absent, so that a job which needs it fails instead of reading nulls. Coordinates keep
+    the system that they are tagged with.
     """
     renamed = rows.withColumnsRenamed(dict(names or {}))
-    present = {name.lower() for name in renamed.columns}
-    return renamed.select(
-        *[F.col(name).cast(kind).alias(name) for name, kind in COLUMNS[table].items() if name in present]
-    )
+    present = {column.name.lower(): column.metadata for column in renamed.schema}
+
+    def declared(name: str, kind: str) -> Column:
+        tag = {key: value for key, value in present[name].items() if key == METADATA_KEY}
+        return F.col(name).cast(kind).alias(name, metadata=tag or SYSTEMS[name].metadata if name in SYSTEMS else None)
+
+    return renamed.select(*[declared(name, kind) for name, kind in COLUMNS[table].items() if name in present])

@@ -65,7 +65,7 @@ class Tables:
     def _rows(self, table: str, period: Period | None) -> DataFrame:
         if isinstance(self.source, Mapping):
             return schemas.conform(self.source[table], table)
-        rows = self.spark.read.schema(schemas.ddl(table)).parquet(self.path(table))
+        rows = self.spark.read.schema(schemas.tagged_schema(table)).parquet(self.path(table))
         if period and MONTH_PARTITION in rows.columns:
             rows = rows.where(F.col(MONTH_PARTITION).between(period.from_date.replace(day=1), period.to_date))
         return rows.select(*schemas.COLUMNS[table])
