@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import CRS_SCHEMA, CoordinateSystem, tagged
 from wattshed.functions.geometry import area_moments
-from wattshed.sources import Source, Tables, shapefile
-from wattshed.sources.schemas import RINGS
+from wattshed.operators.joins import broadcast_if_small
+from wattshed.sources import Layer, Source, Tables, shapefile
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import ParquetTable, folder_name
 from wattshed.workspace import checkpoint
@@ -20,7 +21,7 @@ class BoundaryStore:
     """The features of every usable data set, and those that the last load rejected, with their reasons."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        feature = f"dataset string, feature_id bigint, region_id string, rings {RINGS}, edition string"
+        feature = f"{shapefile.FEATURES}, crs {CRS_SCHEMA}, edition string"
         self.features = ParquetTable(spark, f"{folder}/features", feature, ["edition"])
         self.rejected = ParquetTable(spark, f"{folder}/rejected", "dataset string, problem string")
 
@@ -32,10 +33,20 @@ class BoundaryStore:
         datasets = checkpoint(shapefile.describe(files))
         self.rejected.replace(datasets.where("problem IS NOT NULL"))
         features = shapefile.read_features(files, datasets, attribute_pattern)
+        features = features.join(broadcast_if_small(datasets.select("dataset", "crs")), "dataset")
         edition = {"edition": folder_name("dataset")}
         editions = self.features.partitions_of(datasets.withColumns(edition))
         self.features.replace_partitions(features.withColumns(edition), editions)
 
+    def layer(self, dataset: str, name: str, region_attribute: str) -> Layer:
+        """A stored data set as a layer to report by, tagged with the coordinate system that it came in."""
+        features = self.features.read().where(F.col("edition") == folder_name(F.lit(dataset)))
+        found = features.select("crs.*").first()
+        if found is None:
+            raise shapefile.ShapefileError(f"{dataset}: no features are stored")
+        features = tagged(features, CoordinateSystem(**found.asDict()), "rings")
+        return Layer(name, region_attribute, features.select("feature_id", "region_id", "rings"))
+
 
 def boundary_shapefile_ingest(
     spark: SparkSession, source: Source, *, shapefile_dir: str | None = None, store_dir: str | None = None

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import month_cutoff, month_start
+from wattshed.functions.coordinates import system_of
 from wattshed.functions.energy import wh_to_kwh
-from wattshed.functions.geometry import point
+from wattshed.functions.geometry import point_columns
 from wattshed.functions.tariffs import tariff_code
 from wattshed.operators import billing, cells, meters, solar
 from wattshed.operators.containment import RegionIndex
+from wattshed.operators.quadtree import Quadtree
 from wattshed.period import REPORTING_YEAR, Period
 from wattshed.plans import shared
 from wattshed.plans.reporting import extracts, reports
@@ -38,9 +40,11 @@ def shapefile_vertices(
     *,
     dataset: str = shared.NEW_LGA_DATASET,
     region_attribute: str = shared.NEW_LGA_ATTRIBUTE,
+    shapefile_dir: str | None = None,
 ) -> DataFrame:
     """Every vertex of a downloaded shapefile, by feature and by ring and point number from 0."""
-    layer = shapefile.read_layer(Tables(spark, source).boundary_files, dataset, region_attribute, dataset)
+    files = shapefile.read_folder(spark, shapefile_dir) if shapefile_dir else Tables(spark, source).boundary_files
+    layer = shapefile.read_layer(files, dataset, region_attribute, dataset)
     rings = layer.features.selectExpr("feature_id", "region_id", "posexplode(rings) AS (ring_no, ring)")
     vertices = rings.selectExpr("feature_id", "region_id", "ring_no", "posexplode(ring) AS (point_no, vertex)")
     return vertices.select("*", "vertex.*").drop("vertex")
@@ -140,9 +144,12 @@ def locations_in_lgas(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def locations_in_postcodes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each current location with every postcode that strictly contains it, or a null region."""
-    index = RegionIndex.build(Tables(spark, source).postcode.features)
-    return index.locate(extracts.current_meter_locations(spark, source))
+    """Each current location with every postcode that strictly contains it, or a null region.
+
+    This goes by the quadtree that the reports use for layers too large to broadcast.
+    """
+    points = extracts.current_meter_locations(spark, source)
+    return Quadtree.build(Tables(spark, source).postcode.features, points).locate()
 
 
 def placed_consumption(spark: SparkSession, source: Source, *, period: Period = REPORTING_YEAR) -> DataFrame:
@@ -224,8 +231,9 @@ def meter_reading_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def location_points(spark: SparkSession, source: Source) -> DataFrame:
-    """The point (x, y) of every location version; both are null unless both coordinates are finite."""
-    return Tables(spark, source).meter_locations.withColumn("point", point()).select("meter_id", "point.x", "point.y")
+    """The point (x, y) of every location version, tagged with its coordinate system; null unless both are finite."""
+    locations = Tables(spark, source).meter_locations
+    return locations.select("meter_id", *point_columns(system_of(locations, "lon")))
 
 
 def _end_as_text(history: DataFrame) -> DataFrame:

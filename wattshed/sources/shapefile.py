@@ -1,67 +1,93 @@
-"""Polygon shapefiles as a Spark source.
+"""Downloaded polygon shapefiles: which of them can be used, and their features.
 
-The input has one row per downloaded file: (file_path, content). Data sets are judged from their
-files' headers alone. The usable ones are cut into records, and the records are spread over the
-cluster and decoded in Arrow batches. Offsets are those of the published format (ESRI
-Shapefile Technical Description, 1998) and of dBASE III.
+Downloads come as a table with one row per file. Data sets are judged from their files' headers alone. Files in
+a folder are then read in ranges by ``shape_records``, so that no task holds one whole. Files that a table holds as
+``content`` are cut into records there, and the records are spread over as many tasks as their size calls for.
 """
 
 from __future__ import annotations
 
 import re
-import struct
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.binary import bytes_at, integer_at, integers, text_at
+from wattshed.functions.coordinates import CoordinateSystem, system_in_text, tagged
 from wattshed.functions.rules import first_failed
 from wattshed.session import ship_with_tasks
+from wattshed.sources.schemas import RINGS
+from wattshed.sources.shape_records import (
+    FIELD_BYTES,
+    INDEX_ENTRY_BYTES,
+    RECORD_HEADER_BYTES,
+    SHAPE_HEADER_BYTES,
+    ShapefileError,
+    ShapefileSource,
+    decode_rings,
+)
 from wattshed.sources.tables import Layer
+from wattshed.storage.files import read_head, sizes_in, uri_of
 from wattshed.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
 REQUIRED_EXTENSIONS = ("shp", "shx", "dbf", "prj")
-# No shape, and polygons: plain, with heights and with measures.
-SHAPE_TYPES = (0, 5, 15, 25)
-SHAPE_HEADER_BYTES = 100
-RECORD_HEADER_BYTES = 8
-POLYGON_HEADER_BYTES = 44
-INDEX_ENTRY_BYTES = 8
-FIELD_BYTES = 32
+# Polygons: plain, with heights and with measures.
+SHAPE_TYPES = (5, 15, 25)
 LONGEST_HEADER_BYTES = 65_535
-
-
-class ShapefileError(ValueError):
-    """A shapefile that was asked for by name cannot be used."""
+# The file systems in which tasks can read ranges: Hadoop's name for each, and Arrow's.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+FEATURES = f"dataset string, feature_id bigint, region_id string, rings {RINGS}"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, content) of the files directly in a folder, named by their file names."""
-    found = spark.read.format("binaryFile").load(folder)
-    return found.select(F.substring_index("path", "/", -1).alias("file_path"), "content")
+    """The downloads directly in a folder, named by their file names: (file_path, size, head, uri).
+
+    On a file system that only Spark's own readers can open, they are (file_path, content) instead.
+    """
+    scheme, _, _ = uri_of(spark, folder).partition(":")
+    if scheme not in ARROW_SCHEMES:
+        found = spark.read.format("binaryFile").load(folder)
+        return found.select(F.substring_index("path", "/", -1).alias("file_path"), "content")
+    listed = [
+        {
+            "file_path": name,
+            "size": size,
+            "head": read_head(spark, f"{folder}/{name}", LONGEST_HEADER_BYTES),
+            "uri": ARROW_SCHEMES[scheme] + uri_of(spark, f"{folder}/{name}").removeprefix(scheme),
+        }
+        for name, size in sizes_in(spark, folder).items()
+        if size is not None and not name.startswith((".", "_"))
+    ]
+    if not listed:
+        raise ShapefileError(f"{folder} holds no downloads")
+    return spark.createDataFrame(pa.Table.from_pylist(listed))
 
 
 def describe(files: DataFrame) -> DataFrame:
     """One row per ``dataset``, a path without its extension, with the ``problem`` that rules it out or null.
 
-    The other columns name its files and give the layout of its attribute table.
+    The other columns name its files, and give its coordinate system, ``crs``, and the layout of its attribute table.
     """
-    stem_and_extension, head = r"(?s)^(.*?)(?:\.([^./]*))?$", bytes_at("content", 0, LONGEST_HEADER_BYTES)
+    if "content" in files.columns:
+        files = files.selectExpr("*", "length(content) size", f"{bytes_at('content', 0, LONGEST_HEADER_BYTES)} head")
+    stem_and_extension = r"(?s)^(.*?)(?:\.([^./]*))?$"
     headers = files.select(
         F.regexp_extract("file_path", stem_and_extension, 1).alias("dataset"),
         F.lower(F.regexp_extract("file_path", stem_and_extension, 2)).alias("extension"),
-        F.expr(f"struct(file_path, length(content) AS size, {head} AS head) AS file"),
+        F.struct("file_path", "size", "head").alias("file"),
     )
     datasets = headers.groupBy("dataset").agg(
         *[F.expr(f"min(if(extension = '{kind}', file, NULL)) AS {kind}") for kind in REQUIRED_EXTENSIONS]
     )
-    return datasets.withColumn("problem", _problem()).selectExpr(
+    crs = system_in_text(F.expr(text_at("prj.head", 0, LONGEST_HEADER_BYTES)))
+    return datasets.withColumns({"problem": _problem(), "crs": crs}).selectExpr(
         "dataset",
         "problem",
+        "crs",
         *[f"{kind}.file_path AS {kind}_path" for kind in ("shp", "shx", "dbf")],
         f"{integer_at('dbf.head', 4, 4, 'little')} AS record_count",
         f"{integer_at('dbf.head', 8, 2, 'little')} AS first_record_at",
@@ -77,14 +103,15 @@ def read_features(files: DataFrame, datasets: DataFrame, attribute_pattern: str)
     spaces, and null if it is blank. ``feature_id`` is the record's number, from 1.
     """
     usable, record = datasets.where("problem IS NULL AND record_count > 0"), ["dataset", "position"]
+    if "content" not in files.columns:
+        return _read_in_ranges(files, usable, attribute_pattern)
     records = _shape_records(files, usable).join(_attribute_values(files, usable, attribute_pattern), record, "left")
-    spread = records.repartition(files.sparkSession.sparkContext.defaultParallelism, *record)
-    rings = F.arrow_udf(_decode_rings, "array<array<struct<x: double, y: double>>>")("record")
+    spread, rings = records.hint("rebalance", *record), F.arrow_udf(_decoded, RINGS)("record")
     return spread.select("dataset", (F.col("position") + 1).alias("feature_id"), "region_id", rings.alias("rings"))
 
 
 def read_layer(files: DataFrame, dataset: str, region_attribute: str, name: str) -> Layer:
-    """One data set as a layer to report by. Raises :class:`ShapefileError` if that is not possible."""
+    """One data set as a layer, tagged with its coordinate system. Raises :class:`ShapefileError` if it is unusable."""
     members = files.where(F.col("file_path").startswith(f"{dataset}."))
     described = checkpoint(describe(members).where(F.col("dataset") == dataset))
     found = described.first()
@@ -96,7 +123,21 @@ def read_layer(files: DataFrame, dataset: str, region_attribute: str, name: str)
     if region_attribute not in attributes:
         raise ShapefileError(f"{dataset}: no attribute {region_attribute}; it has {', '.join(attributes)}")
     features = read_features(members, described, f"^{re.escape(region_attribute)}$")
-    return Layer(name, region_attribute, checkpoint(features.drop("dataset")))
+    system = CoordinateSystem(**found.crs.asDict())
+    return Layer(name, region_attribute, tagged(checkpoint(features.drop("dataset")), system, "rings"))
+
+
+def _read_in_ranges(files: DataFrame, datasets: DataFrame, attribute_pattern: str) -> DataFrame:
+    spark = files.sparkSession
+    spark.dataSource.register(ShapefileSource)
+    matching = F.map_filter("attributes", lambda name, _: name.rlike(attribute_pattern))
+    scans = [
+        spark.read.load(uri, format=ShapefileSource.name()).select(
+            F.lit(dataset), "feature_id", F.get(F.map_values(matching), 0), "rings"
+        )
+        for dataset, uri in datasets.join(files, F.expr("shp_path = file_path")).select("dataset", "uri").collect()
+    ]
+    return reduce(DataFrame.union, scans, spark.createDataFrame([], FEATURES).limit(0))
 
 
 def _problem() -> Column:
@@ -134,24 +175,8 @@ def _shape_records(files: DataFrame, datasets: DataFrame) -> DataFrame:
     return _per_record(_with_content(indexes, files, "shp")).selectExpr("dataset", "position", f"{record} AS record")
 
 
-def _decode_rings(records: pa.Array) -> pa.Array:
-    """The rings of each record, or null if it has none."""
-    shapes = [_rings_of(record.as_py() or b"") for record in records]
-    rings = [ring for shape in shapes for ring in shape]
-    points = pa.StructArray.from_arrays(list(np.concatenate([np.zeros((0, 2)), *rings]).T), ["x", "y"])
-    ring_bounds, shape_bounds = (np.cumsum([0, *map(len, parts)], dtype=np.int32) for parts in (rings, shapes))
-    is_empty = pa.array(np.diff(shape_bounds) == 0)
-    return pa.ListArray.from_arrays(shape_bounds, pa.ListArray.from_arrays(ring_bounds, points), mask=is_empty)
-
-
-def _rings_of(record: bytes) -> list[np.ndarray]:
-    """A polygon record holds its type, a bounding box, two counts, each ring's first point and the points."""
-    shape_type, ring_count, point_count = struct.unpack_from("<i32xii", record.ljust(POLYGON_HEADER_BYTES, b"\0"))
-    if not shape_type or not ring_count:
-        return []
-    starts = np.frombuffer(record, "<i4", ring_count, POLYGON_HEADER_BYTES)
-    points = np.frombuffer(record, "<f8", 2 * point_count, POLYGON_HEADER_BYTES + starts.nbytes)
-    return np.split(points.reshape(-1, 2), starts)[1:]
+def _decoded(records: pa.Array) -> pa.Array:
+    return decode_rings(records.to_pylist())
 
 
 def _attribute_values(files: DataFrame, datasets: DataFrame, pattern: str) -> DataFrame:

@@ -70,6 +70,12 @@ def rename_to_new(spark: SparkSession, path: str, new_path: str) -> bool:
     return renamed
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system's scheme."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as Hadoop knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
