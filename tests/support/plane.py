@@ -52,6 +52,14 @@ def shared_length(rings, other_rings):
     return float(sum(math.dist(a, b) for a, b in mine & theirs))
 
 
+def nearest_part(ring, site, sites):
+    """What of a convex ring is no nearer to any other site."""
+    for other in sites:
+        middle = ((site[0] + other[0]) / 2, (site[1] + other[1]) / 2)
+        ring = _left_part(ring, middle, (middle[0] - (other[1] - site[1]), middle[1] + (other[0] - site[0])))
+    return ring
+
+
 def star(random, x, y, radius, corners):
     """A ragged clockwise ring about a point. Its coordinates are multiples of 1/64, so arithmetic is exact."""
     ring = []
