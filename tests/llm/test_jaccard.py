@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows
 from tests.support.graphs import groups_of
-from wattshed.llm import jaccard
+from wattshed.llm import jaccard, parcels
 from wattshed.llm.arrays import bounds_of
 from wattshed.llm.frames import tiles
 from wattshed.llm.jaccard import near_duplicate_groups, similar_pairs
@@ -72,6 +72,30 @@ def test_copies_that_link_only_through_their_original_are_grouped_before_the_glo
     assert {row.component_id for row in result.collect()} == {0} and visited[0] < 50
 
 
+def test_on_pages_of_stock_paragraphs_a_set_moves_once_a_tile(documents, monkeypatch):
+    stock, visits = [prose(f"stock {n}", 40) for n in range(60)], []
+    picks = [random.Random(n % 950).sample(range(60), 6)[:: 1 if n < 950 else -1] for n in range(1000)]
+    docs = [(n, " ".join(stock[pick] for pick in picked)) for n, picked in enumerate(picks)]
+    monkeypatch.setattr(jaccard, "tiles", lambda probes, *rest: visits.append(probes.count()) or tiles(probes, *rest))
+    assert_same_rows(rows(near_duplicate_groups(documents(docs))), all_groups(docs, 0.8, 5))
+    assert 0 < visits[0] < 1.5 * len(docs)
+
+
+def test_counts_that_go_by_way_of_hubs_give_the_same_groups(documents, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    monkeypatch.setattr(parcels, "RECORDS_PER_ADDRESS", 1000)
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 8000)
+    assert_same_rows(rows(near_duplicate_groups(documents(corpus()))), all_groups(corpus(), 0.8, 5))
+
+
+def test_pairs_leave_out_odd_rows_and_copies(documents):
+    docs = [*enumerate([None, "", " ", "a b", "a b", "A  B"]), (3, "a b"), (None, "a B")]
+    pairs, members = similar_pairs(with_clashes(documents(docs), "a", "home"))
+    assert rows(pairs) == [(3, 5, 1.0)]
+    assert rows(members) == [(None, None), (0, 0), (1, 0), (2, 2), (3, 3), (3, 3), (4, 3), (5, 5)]
+    assert [frame.count() for frame in similar_pairs(documents([]))] == [0, 0]
+
+
 def test_pairs_hold_every_link_between_different_texts(documents):
     docs = corpus()
     first_ids = {text: doc_id for doc_id, text in sorted(docs, reverse=True)}

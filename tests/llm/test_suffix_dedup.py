@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows
-from wattshed.llm import prefix_doubling
+from wattshed.llm import parcels, prefix_doubling
 from wattshed.llm.queries import repeated_bytes
 from wattshed.llm.statements import REPEATED_BYTES_SQL
 from wattshed.llm.suffix_dedup import remove_repeats
@@ -47,7 +47,7 @@ def test_copies_passages_and_odd_rows_match_brute_force(documents):
     assert result.columns == [*frame.columns, "removed", "kept_bytes"]
 
 
-@pytest.mark.parametrize(("width", "seed_bytes", "shuffle_bytes"), [(13, 1, None), (16, 8, 30_000), (1, 16, None)])
+@pytest.mark.parametrize(("width", "seed_bytes", "shuffle_bytes"), [(13, 1, None), (16, 8, 30_000), (1, 8, None)])
 def test_a_two_letter_alphabet_matches_brute_force(documents, width, seed_bytes, shuffle_bytes):
     draw = random.Random(width)
     docs = [(n, "".join(draw.choices("ab", k=draw.randint(0, 90)))) for n in range(80)]
@@ -62,6 +62,21 @@ def test_matches_do_not_cross_documents_and_cut_characters_leave_the_text(docume
     assert result[6].kept_bytes == b"x\xc2y"
 
 
+def test_texts_whose_beginnings_share_a_hash_both_stay(documents):
+    # The second beginning is made up for the test, to have the 64-bit fingerprint of the first.
+    texts = [f"{start}ouvjcuukzqlrnkrrpacmcuiyfdersdkvwj" for start in ("the quick brown ", "jqnbklhdQw1p8cNr")]
+    texts += [f"{texts[1][:49]}!", f"!{texts[1][1:]}", f"{texts[0][:49]}!", f"?{texts[0][1:]}"]
+    assert [row.text for row in remove_repeats(documents(texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_keys_and_ranks_that_go_by_way_of_hubs_match_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    monkeypatch.setattr(parcels, "RECORDS_PER_ADDRESS", 300)
+    docs = [(n, edited(prose(n % 5, 40), n, 2)) for n in range(30)]
+    result = remove_repeats(documents(docs), min_bytes=20, block_bytes=400)
+    assert_same_rows(found(result), list(brute_force(docs, 20)))
+
+
 def test_no_rows_give_no_rows(documents):
     assert remove_repeats(documents([])).count() == 0
 

@@ -5,9 +5,9 @@
 2. Sets that agree in a min-hash are brought into one tile and joined there; if they fill several
    tiles, the most typical of them goes to each. One set of each group goes on to meet others under
    the next min-hash. This links up a large group of near copies in linear time, but may miss links.
-3. The global index lists groups rather than sets. Each set probes it with its prefix for groups
-   larger than its own, skips all that size or position rule out, and is joined with the rest tile
-   by tile. This finds every link that step 2 missed.
+3. Small groups are packed into shared tiles, and the global index lists tiles rather than sets. Each set
+   probes it with its prefix, skips all that size or position rule out, and goes once to each of the other
+   tiles, however many candidates it has there. This finds every link that step 2 missed.
 
 Every link comes from the set-relation skipping of ``skip_index``. Shingles are compared by 56-bit hashes.
 """
@@ -25,8 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from wattshed.llm.arrays import bounds_of, list_column, mix, run_bounds, single, text_portions
-from wattshed.llm.frames import block_counts, cogrouped, digest, in_every_block, in_one_block, smallest_reachable, tiles
-from wattshed.llm.parcels import PARCELS, address_count, pack, records_of, unpack
+from wattshed.llm.frames import (
+    block_counts,
+    cogrouped,
+    digest,
+    in_every_block,
+    in_one_block,
+    smallest_reachable,
+    tiles,
+    with_start,
+)
+from wattshed.llm.parcels import PARCELS, Route, address_count, records_of, unpack
 from wattshed.llm.scratch import Scratch
 from wattshed.llm.skip_index import Sets, SkipIndex
 from wattshed.llm.words import SHINGLE_BITS, shingle_sets
@@ -55,6 +64,7 @@ def near_duplicate_groups(
     A text's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case; a shorter
     text is one shingle. Two documents link if their Jaccard similarity reaches ``threshold``, and
     ``component_id`` is the smallest id that links reach. No link is lost, whatever the groups' sizes.
+    Texts of any length are shingled whole; one task holds all shingles of a text.
 
     A null, empty or blank text has no shingles and links with nothing. Neither does a row with a null
     id, whose component is null. Rows that share an id share a component. No rows give no rows.
@@ -105,10 +115,12 @@ def _shingled(docs: DataFrame, ratio: Fraction, width: int, scratch: Scratch) ->
     texts = keyed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
     blocks = texts.mapInArrow(_in_blocks, "bytes long, texts array<struct<digest binary, first_id long, text string>>")
     blocks = scratch.store(blocks.withColumn("address", F.monotonically_increasing_id()))
-    addresses = address_count((blocks.agg(F.sum("bytes")).first()[0] or 0) / BYTES_PER_WORD)
+    words, senders = blocks.agg(F.sum("bytes") / BYTES_PER_WORD, F.count("*")).fillna(0).first()
+    out, back = Route(address_count(words), words), Route(senders, words)
 
-    tallies = blocks.mapInArrow(lambda batches: _tallies(batches, width, addresses), PARCELS)
-    totals = scratch.store(tallies.groupBy("address").applyInArrow(_totals, PARCELS))
+    tallies = out.delivered(blocks.mapInArrow(lambda batches: _tallies(batches, width, out), PARCELS))
+    totals = tallies.groupBy("address").applyInArrow(lambda parcels: _totals(parcels, back), PARCELS)
+    totals = scratch.store(back.delivered(totals))
     sets = cogrouped(blocks, totals, "address").applyInArrow(
         lambda block, counts: _ordered_sets(block, counts, width, ratio), SETS
     )
@@ -130,18 +142,18 @@ def _block_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(shingles), bounds_of(np.concatenate([np.diff(part) for part in bounds]))
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], width: int, addresses: int) -> Iterator[pa.RecordBatch]:
+def _tallies(batches: Iterator[pa.RecordBatch], width: int, route: Route) -> Iterator[pa.RecordBatch]:
     """Each block sends each of its shingles once, with a count, so a common shingle is no hot key."""
     for batch in batches:
         for block, texts in zip(batch["address"].to_pylist(), batch["texts"]):
             shingles = np.sort(_block_shingles(texts.values.field("text"), width)[0])
             runs = run_bounds(shingles)
             shingles = shingles[runs[:-1]]
-            receivers = (shingles >> 32) * addresses >> (SHINGLE_BITS - 32)
-            yield from pack(records_of(TALLY, shingles, np.diff(runs)), receivers, block).to_batches()
+            receivers = (shingles >> 32) * route.receivers >> (SHINGLE_BITS - 32)
+            yield from route.pack(records_of(TALLY, shingles, np.diff(runs)), receivers, block).to_batches()
 
 
-def _totals(parcels: pa.Table) -> pa.Table:
+def _totals(parcels: pa.Table, route: Route) -> pa.Table:
     """Answer every tally with its shingle's count in the corpus, in the order in which the tallies came."""
     tallies, senders = unpack(parcels, TALLY)
     ordered = np.sort(tallies["key"].astype(np.uint64) << 32 | np.arange(len(tallies), dtype=np.uint64))
@@ -149,7 +161,7 @@ def _totals(parcels: pa.Table) -> pa.Table:
     sums = np.add.reduceat(tallies["count"][order], runs[:-1], dtype=np.int64)
     totals = np.empty(len(tallies), TOTAL)
     totals[order] = np.repeat(np.minimum(sums, np.iinfo(TOTAL).max).astype(TOTAL), np.diff(runs))
-    return pack(totals, senders, parcels["address"][0].as_py())
+    return route.pack(totals, senders, parcels["address"][0].as_py())
 
 
 def _ordered_sets(block: pa.Table, totals: pa.Table, width: int, ratio: Fraction) -> pa.Table:
@@ -178,8 +190,9 @@ def _ordered_sets(block: pa.Table, totals: pa.Table, width: int, ratio: Fraction
 
 
 def _grouped(sets: DataFrame, ratio: Fraction, tile_tokens: int, scratch: Scratch) -> DataFrame:
-    """The sets with the ``key`` of a connected group and its number of ``members``. Groups may still link up."""
-    leaders, keys = sets.drop("first_id"), sets.selectExpr("set_id", "set_id AS key")
+    """The sets with the ``key`` of a connected group, and that group's ``home``. Groups may still link up."""
+    leaders = sets.drop("first_id")
+    keys = sets.selectExpr("set_id", "set_id AS key", f"size + {SET_WEIGHT} AS weight", "tokens[0] AS rarest")
     for seed in count():
         step = scratch.store(_led(leaders, seed, ratio, tile_tokens))
         moves = step.selectExpr("set_id AS node", "leader AS component").where("node <> component")
@@ -187,8 +200,22 @@ def _grouped(sets: DataFrame, ratio: Fraction, tile_tokens: int, scratch: Scratc
         if moves.groupBy("component").count().where(F.col("count") >= WORTHWHILE_MERGE).isEmpty():
             break
     keys = scratch.store(keys)
-    counted = keys.join(scratch.store(keys.groupBy("key").agg(F.count("*").alias("members"))), "key")
-    return scratch.store(sets.drop("typicality").join(counted, "set_id"))
+    housed = keys.select("set_id", "key").join(scratch.store(_homes(keys, tile_tokens, scratch)), "key")
+    return scratch.store(sets.drop("typicality").join(housed, "set_id"))
+
+
+def _homes(keys: DataFrame, tile_tokens: int, scratch: Scratch) -> DataFrame:
+    """(key, home), where a home is (crowd, tile). A large group has its own, and its crowd is its number of members.
+
+    Small groups fill tiles in the order of their rarest tokens, which tends to put candidates side by side.
+    """
+    measures = "count(*) AS members", "sum(weight) AS weight", "min(rarest) AS rarest"
+    groups = keys.groupBy("key").agg(*map(F.expr, measures))
+    groups = scratch.store(groups.withColumn("is_small", F.col("weight") <= tile_tokens // 4))
+    packed = with_start(groups.where("is_small"), ["is_small"], ["rarest", "key"], F.col("weight"))
+    shared_tile = f"-1 - start div {tile_tokens - tile_tokens // 4}"
+    own = groups.where("NOT is_small").selectExpr("key", "struct(members AS crowd, key AS tile) AS home")
+    return own.union(packed.selectExpr("key", f"struct(0L AS crowd, {shared_tile} AS tile)"))
 
 
 def _led(sets: DataFrame, seed: int, ratio: Fraction, tile_tokens: int) -> DataFrame:
@@ -241,28 +268,32 @@ def _candidate_tiles(
 ) -> PandasCogroupedOps:
     """Tiles of probes and indexed sets, in which any two similar sets meet.
 
-    Probes travel from the smaller group to the larger, so a few outliers do not each draw a crowd.
+    Probes travel from the smaller group to the larger, so a few outliers do not each draw a crowd. With
+    ``skip_own_group``, a set probes its own tile only if an earlier group there has one of its tokens.
     A token's ``reach`` is the largest partner that can be similar if this is the first token they share.
     It comes ``late`` if it does not reach the set's own size, and it cannot come late in both sets.
     """
     top, bottom = ratio.numerator, ratio.denominator
     prefixes = sets.selectExpr(
         "set_id",
-        "struct(members, key) AS home",
+        "key",
+        "home",
         "size",
         "bigint(size(tokens)) AS listed",
         f"posexplode(slice(tokens, 1, int(size(tokens) - (size * {top} - 1) div {bottom}))) AS (position, token)",
     ).withColumn("reach", F.expr(f"(listed - position) * {top + bottom} div {top} - size"))
     prefixes = prefixes.withColumn("late", F.col("reach") < F.col("size"))
+    summary = "min(size) smallest", "max(reach) target_reach", "every(late) late", "min(key) first_key"
     lists = scratch.store(
         prefixes.groupBy("token", F.col("home").alias("target"))
-        .agg(F.min("size").alias("smallest"), F.max("reach").alias("target_reach"), F.every("late").alias("late"))
+        .agg(*map(F.expr, summary))
         .withColumn("late", F.expr("explode(if(late, array(false), array(false, true)))"))
     )
     hits = prefixes.join(lists, ["token", "late"]).where("smallest <= reach AND size <= target_reach")
-    hits = hits.where("home < target" if skip_own_group else "home <= target")
-    visits = scratch.store(hits.selectExpr("set_id", "target.key", "home = target AS is_home").distinct())
-    indexed = sets.join(broadcast_if_small(scratch.store(visits.select("key").distinct())), "key")
+    hits = hits.where("home < target OR home = target AND first_key < key" if skip_own_group else "home <= target")
+    visits = scratch.store(hits.selectExpr("set_id", "target.tile AS key", "home = target AS is_home").distinct())
+    visited = broadcast_if_small(scratch.store(visits.select("key").distinct()))
+    indexed = sets.withColumn("key", F.col("home.tile")).join(visited, "key")
     return tiles(sets.drop("key").join(visits, "set_id"), indexed, F.col("size") + SET_WEIGHT, tile_tokens, "set_id")
 
 

@@ -1,20 +1,67 @@
 """Shuffles of very many tiny records.
 
 Some operators shuffle a record for each word or byte of the corpus. As Spark rows these would cost
-far more than their content, so all records that one sender has for one address travel as a single
-binary value, a parcel. Spark partitions, moves and recovers parcels like any other rows.
+far more than their content, so they travel in binary values, parcels. Spark partitions, moves and recovers
+parcels like any other rows.
+
+A sender has a fixed amount to send, while the receivers grow with the corpus, so parcels that went to them
+directly would end up with a record or two each. Beyond ``FAN_OUT`` receivers they go by way of hubs, each of which
+repacks what many senders have for its share of the receivers. Every hop then splits a full load ``FAN_OUT`` ways
+at most.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import binary_column, flat_bytes, run_bounds
+from wattshed.llm.arrays import binary_column, bounds_of, flat_bytes, flat_lists, list_column, mix, run_bounds
 
-PARCELS = "address long, sender long, records binary"
+# A parcel holds one or more lots, each with the bytes that one sender has for one receiver.
+PARCELS = "address long, receivers array<long>, senders array<long>, sizes array<long>, records binary"
 # Keys are spread over enough addresses that each gets about this many records.
 RECORDS_PER_ADDRESS = 1 << 20
+FAN_OUT = 512
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of about so many ``records`` to so many ``receivers``."""
+
+    receivers: int
+    records: float
+
+    @property
+    def hubs(self) -> list[int | None]:
+        """The number of hubs that each hop leads to, and None for the last, which leads to the receivers."""
+        hops = math.ceil(math.log(max(self.receivers, 2), FAN_OUT))
+        return [*(math.ceil(self.receivers ** (1 / hops)) ** hop for hop in range(1, hops)), None]
+
+    def pack(self, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+        """The parcels for the first hop. The records must be in the order of their receivers."""
+        bounds = run_bounds(receivers)
+        lots = binary_column(np.ascontiguousarray(records).view(np.uint8), bounds * records.itemsize)
+        return _packed(receivers[bounds[:-1]].astype(np.int64), np.full(len(lots), sender), lots, self.hubs[0])
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """Pass parcels on through the hubs until their ``address`` is their receiver. A hub works in many lanes."""
+
+        def passed_on(rows: DataFrame, hubs: int, next_hubs: int | None) -> DataFrame:
+            lane = F.pmod(F.xxhash64("senders"), F.lit(address_count(self.records / hubs)))
+            loads = rows.withColumn("lane", lane).groupBy("address", "lane")
+            return loads.applyInArrow(lambda load: _packed(*_lots(load), next_hubs), PARCELS)
+
+        for hubs, next_hubs in zip(self.hubs, self.hubs[1:]):
+            parcels = passed_on(parcels, hubs, next_hubs)
+        return parcels
+
+
+DIRECT = Route(1, 0)
 
 
 def address_count(records: float) -> int:
@@ -30,20 +77,24 @@ def records_of(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def pack(records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
-    """One parcel for each address. The records must be in the order of their addresses."""
-    bounds = run_bounds(addresses)
-    return pa.table(
-        {
-            "address": addresses[bounds[:-1]].astype(np.int64),
-            "sender": np.full(len(bounds) - 1, sender, np.int64),
-            "records": binary_column(np.ascontiguousarray(records).view(np.uint8), bounds * records.itemsize),
-        }
-    )
+def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of one receiver's parcels in the order of their senders, and the sender of each."""
+    _, senders, lots = _lots(parcels)
+    order = np.argsort(senders)
+    data, bounds = flat_bytes(lots.take(order))
+    return data.view(layout), np.repeat(senders[order], np.diff(bounds) // layout.itemsize)
 
 
-def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of parcels in the order of their senders, and the sender of each."""
-    parcels = parcels.sort_by("sender")
-    data, bounds = flat_bytes(parcels["records"])
-    return data.view(layout), np.repeat(parcels["sender"].to_numpy(), np.diff(bounds) // layout.itemsize)
+def _lots(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    receivers, senders, sizes = (flat_lists(parcels[name])[0] for name in ("receivers", "senders", "sizes"))
+    return receivers, senders, binary_column(flat_bytes(parcels["records"])[0], bounds_of(sizes))
+
+
+def _packed(receivers: np.ndarray, senders: np.ndarray, lots: pa.Array, hubs: int | None) -> pa.Table:
+    """Lots are sorted, so that a retried task packs the very same parcels."""
+    addresses = (mix(receivers) % np.uint64(hubs)).view(np.int64) if hubs else receivers
+    order = np.lexsort((senders, receivers, addresses))
+    (data, offsets), bounds = flat_bytes(lots.take(order)), run_bounds(addresses[order])
+    listed = {"receivers": receivers[order], "senders": senders[order], "sizes": np.diff(offsets)}
+    columns = {"address": addresses[order[bounds[:-1]]]} | {name: list_column(v, bounds) for name, v in listed.items()}
+    return pa.table(columns | {"records": binary_column(data, offsets[bounds])})

@@ -32,7 +32,7 @@ from wattshed.llm.arrays import (
     run_bounds,
 )
 from wattshed.llm.frames import cogrouped
-from wattshed.llm.parcels import PARCELS, address_count, pack, records_of, unpack
+from wattshed.llm.parcels import DIRECT, PARCELS, Route, address_count, records_of, unpack
 from wattshed.llm.scratch import Scratch
 
 BLOCKS = (
@@ -148,7 +148,7 @@ class Screening:
 class Doubling:
     """The step from ranks for ``length`` bytes to ranks for twice as many, or for the whole window.
 
-    Before the first such step, a position's rank is a 64-bit fingerprint of its bytes.
+    Before the first such step, a position's rank is its up to eight bytes themselves.
     """
 
     window: int
@@ -166,10 +166,7 @@ class Doubling:
         offset, *later = doubling_offsets(self.length, self.window) or [0]
         at = np.flatnonzero(_spread(block.live, later))
         if block.ranks is None:
-            words = eight_bytes(block.data, self.length)
-            starts = range(0, len(block.data), HASHED_AT_ONCE)
-            pieces = (words[start : start + HASHED_AT_ONCE + self.length] for start in starts)
-            ranks = np.concatenate([_fingerprints(piece, self.length)[:HASHED_AT_ONCE] for piece in pieces])
+            ranks = eight_bytes(block.data) & byte_masks(self.length)
         else:
             ranks = block.ranks.view(np.uint64)
             at = at[ranks[at + offset] != ranks[at] + np.uint64(offset)]
@@ -205,14 +202,15 @@ def rank_windows(blocks: DataFrame, window: int, seed_bytes: int, shuffle_bytes:
 
 def _rerank(blocks: DataFrame, step: Screening | Doubling, shuffle_bytes: float, scratch: Scratch) -> DataFrame:
     """Sort one step's keys, ``shuffle_bytes`` of them at a time, and hand the new ranks back to the blocks."""
-    records = blocks.agg(F.sum(step.expected_keys())).first()[0] or 0
+    records, senders = blocks.agg(F.sum(step.expected_keys()), F.count("*")).fillna(0).first()
     turns = int(records * step.layout.itemsize // shuffle_bytes) + 1
-    addresses = turns * address_count(records / turns)
+    out, back = Route(address_count(records / turns), records / turns), Route(senders, records / turns)
 
     def sorted_part(turn: int) -> DataFrame:
-        sent = blocks.mapInArrow(lambda batches: _send_keys(batches, step, addresses, turn, turns), PARCELS)
-        answered = sent.groupBy("address").applyInArrow(lambda parcels: _answer(parcels, step.layout), PARCELS)
-        return scratch.store(answered.groupBy("address").applyInArrow(_bundle, PARCELS))
+        sent = blocks.mapInArrow(lambda batches: _send_keys(batches, step, out, turn, turns), PARCELS)
+        received = out.delivered(sent).groupBy("address")
+        answered = received.applyInArrow(lambda parcels: _answer(parcels, step.layout, back), PARCELS)
+        return scratch.store(back.delivered(answered).groupBy("address").applyInArrow(_bundle, PARCELS))
 
     parts = [sorted_part(turn) for turn in range(turns)]
     advanced = scratch.store(
@@ -225,21 +223,21 @@ def _rerank(blocks: DataFrame, step: Screening | Doubling, shuffle_bytes: float,
 
 
 def _send_keys(
-    batches: Iterator[pa.RecordBatch], step: Screening | Doubling, addresses: int, turn: int, turns: int
+    batches: Iterator[pa.RecordBatch], step: Screening | Doubling, route: Route, turn: int, turns: int
 ) -> Iterator[pa.RecordBatch]:
     """Each block sends only the first occurrence of each key, so a common string is no hot key."""
     for block in (Block.read(batch, row) for batch in batches for row in range(len(batch))):
         at, keys = step.keys(block)
-        receivers = (_hashes(keys) >> 32) * np.uint64(addresses) >> 32
-        due = np.flatnonzero(receivers // np.uint64(addresses // turns) == turn)
+        receivers = (_hashes(keys) >> 32) * np.uint64(turns * route.receivers) >> 32
+        due = np.flatnonzero(receivers // np.uint64(route.receivers) == turn)
         keys, offsets = [column[due] for column in keys], block.positions_of(at[due]) - block.address
         order, groups = _sorted_groups(keys)
         firsts = order[groups[:-1]]
         records = records_of(step.layout, *[column[firsts] for column in (*keys, offsets)])
-        yield from pack(records, receivers[due[firsts]], block.address).to_batches()
+        yield from route.pack(records, receivers[due[firsts]], block.address).to_batches()
 
 
-def _answer(parcels: pa.Table, layout: np.dtype) -> pa.Table:
+def _answer(parcels: pa.Table, layout: np.dtype, route: Route) -> pa.Table:
     """Tell each sender of a key that came more than once how far back the earliest position lies."""
     records, senders = unpack(parcels, layout)
     positions = senders + records["offset"]
@@ -248,7 +246,7 @@ def _answer(parcels: pa.Table, layout: np.dtype) -> pa.Table:
     ranks[order] = np.repeat(np.where(sizes > 1, positions[order[groups[:-1]]], UNIQUE), sizes)
     shared = np.flatnonzero(ranks != UNIQUE)
     replies = records_of(REPLY, records["offset"][shared], positions[shared] - ranks[shared])
-    return pack(replies, senders[shared], parcels["address"][0].as_py())
+    return route.pack(replies, senders[shared], parcels["address"][0].as_py())
 
 
 def _bundle(parcels: pa.Table) -> pa.Table:
@@ -256,7 +254,7 @@ def _bundle(parcels: pa.Table) -> pa.Table:
     replies, _ = unpack(parcels, REPLY)
     replies = replies.take(np.argsort(np.ascontiguousarray(replies["offset"])))
     replies["offset"] = np.diff(replies["offset"], prepend=0)
-    return pack(replies, np.full(len(replies), parcels["address"][0].as_py()), 0)
+    return DIRECT.pack(replies, np.full(len(replies), parcels["address"][0].as_py()), 0)
 
 
 def _receive_ranks(block: Block, bundles: pa.Table, step: Screening | Doubling) -> Block:
@@ -296,7 +294,7 @@ def _hashes(keys: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _fingerprints(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, from ``eight_bytes``. Up to 8 bytes it is one-to-one."""
+    """A hash of the ``length`` bytes at each position, from ``eight_bytes``."""
     hashes = mix(words & byte_masks(length))
     offsets = doubling_offsets(8, length)
     for offset, factor in zip(offsets, mix(-1 - np.arange(len(offsets))) | np.uint64(1)):

@@ -31,7 +31,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = 50,
-    seed_bytes: int = 16,
+    seed_bytes: int = 8,
     block_bytes: int = 2 << 20,
     shuffle_bytes: int | None = None,
 ) -> DataFrame:
@@ -46,12 +46,12 @@ def remove_repeats(
     A null text stays null and has no bytes. A row with a null id neither loses bytes nor causes a loss.
     Rows that share an id, repeated or not, do not count against each other. No rows give no rows.
 
-    Doubling starts from 64-bit fingerprints of ``seed_bytes`` bytes; with 8 or fewer these cannot
-    collide, at the price of more steps. ``shuffle_bytes`` bounds the keys on disk at any one time.
-    Neither it nor ``block_bytes`` changes the result.
+    The result is exact for texts of any length: doubling starts from the ``seed_bytes`` bytes at each
+    position, and no hash ever makes two strings equal. ``shuffle_bytes`` bounds the keys on disk at any one time.
+    Neither of these nor ``block_bytes`` changes the result.
     """
-    if min(min_bytes, seed_bytes, block_bytes) < 1 or block_bytes + min_bytes > 2**31:
-        raise ValueError("lengths must be positive, and a block must stay below 2 GiB")
+    if min(min_bytes, seed_bytes, block_bytes) < 1 or block_bytes + min_bytes > 2**31 or seed_bytes > 8:
+        raise ValueError("lengths must be positive, a seed at most 8 bytes, and a block below 2 GiB")
     text = F.coalesce("text", F.lit(""))
     rows = wrapped(docs, id=F.col("doc_id"), digest=digest(text), size=F.octet_length(text).cast("long"))
     eligible = rows.where(F.col("id").isNotNull() & (F.col("size") >= min_bytes))
