@@ -12,7 +12,8 @@ from tests.llm.corpus import with_clashes
 from tests.support.compare import assert_same_rows, rows
 from wattshed.llm import queries, statements
 from wattshed.llm.cover_tree import BASE, NO_SCORE, CoverTree, Queries, WindowSearch, on_sphere
-from wattshed.llm.hard_negatives import Forest, mine_hard_negatives
+from wattshed.llm.hard_negatives import mine_hard_negatives
+from wattshed.llm.routing import RoutedIndex
 
 VECTORS = "vec_id long, label int, embedding array<double>"
 
@@ -84,12 +85,12 @@ def test_the_descent_skips_nodes_above_and_below_the_window():
 
 
 def test_a_narrow_window_visits_few_cells(spark):
-    indexed = spark.createDataFrame(table(clustered(3000, 30)), "id long, label long, vector array<double>")
-    forest = Forest.build(indexed, shard_values=1000, leaf_rows=16)
+    indexed = spark.createDataFrame(table(clustered(3000, 30)), "row_no long, label long, vector array<double>")
+    forest = RoutedIndex.build(indexed, F.lit(1), 75, lambda shard: shard.select(["key"]), "key long")
     own_score = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
     windows = {"lows": F.array((own_score * 0.8).cast("long")), "highs": F.array((own_score * 0.9).cast("long"))}
-    cells = forest.trees.select("key").distinct().count()
-    assert cells >= 30 and forest.visits(indexed.where("id < 30").withColumns(windows)).count() < 0.15 * 30 * cells
+    cells = forest.index.select("key").distinct().count()
+    assert cells >= 30 and forest.visits(indexed.where("row_no < 30").withColumns(windows)).count() < 0.15 * 30 * cells
 
 
 @pytest.mark.parametrize(

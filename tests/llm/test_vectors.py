@@ -13,6 +13,7 @@ from tests.support.graphs import groups_of
 from wattshed.llm.embedding_dedup import find_near_duplicates, place_in_cells
 from wattshed.llm.metric_search import Search, build_tree, quantised, top_products
 from wattshed.llm.queries import embedding_groups, top_inner_products
+from wattshed.llm.routing import RoutedIndex
 from wattshed.llm.statements import TOP_INNER_PRODUCTS_SQL
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -54,18 +55,19 @@ def test_pairs_just_over_the_threshold_are_recalled_and_none_under_it(embeddings
     assert links[:2000].mean() >= 0.97 and links.max() == 1 and not links[2000:].any()
 
 
-def test_cells_stay_small_when_one_fit_cannot_place_them_all(embeddings):
+@pytest.mark.parametrize("centres, recall", [(16, 0.97), (6, 0.9)], ids=["two levels", "three levels"])
+def test_cells_stay_small_when_one_fit_cannot_place_them_all(embeddings, centres, recall):
     random = np.random.default_rng(3)
     firsts, aside = unit(random.normal(size=(4000, 64))), random.normal(size=(4000, 64))
     aside = unit(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
     vectors = np.vstack([firsts, 0.93 * firsts + np.sqrt(1 - 0.93**2) * aside])
     points = embeddings([(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]).toDF("node", "vector", "scope")
-    # One fit places 16 centres, and 125 are needed.
-    placed = place_in_cells(points, cell_rows=64, probes=4, fit_values=16 * 32 * 64, threshold=0.93)
+    # One fit places only so many centres, and 125 are needed.
+    placed = place_in_cells(points, cell_rows=64, probes=4, fit_values=centres * 32 * 64, threshold=0.93)
     cells = dict(placed.select("node", "cells").collect())
     sizes = Counter(own[0] for own in cells.values())
     assert len(cells) == 8000 and len(sizes) >= 125 and max(sizes.values()) <= 3 * 64
-    assert np.mean([bool(set(cells[n]) & set(cells[n + 4000])) for n in range(4000)]) >= 0.97
+    assert np.mean([bool(set(cells[n]) & set(cells[n + 4000])) for n in range(4000)]) >= recall
 
 
 @pytest.mark.parametrize("fit_values", [1 << 24, 1 << 14])
@@ -157,6 +159,19 @@ def test_stored_distances_save_most_products_on_clustered_vectors():
     assert max(len(page.ids) for page in pages) <= 64 and search.computed < 0.15 * 200 * 8000
 
 
+def test_on_clustered_vectors_a_query_visits_few_shards_and_ties_stay_exact(spark, monkeypatch):
+    random, counts, visits = np.random.default_rng(5), [], RoutedIndex.visits
+    centres = np.rint(300 * unit(random.normal(size=(40, 16))))
+    vectors = (centres[np.arange(4000) % 40] + random.integers(0, 2, (4000, 16))).astype(int)
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<long>")
+    monkeypatch.setattr(RoutedIndex, "visits", lambda *a, **o: counts.append(visits(*a, **o)) or counts[-1])
+    result = rows(top_products(frame.where("vec_id < 100"), frame, 5, skip_own_id=False, shard_rows=80))
+    scores = vectors[:100] @ vectors.T
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert result == [(query, rank + 1, n, scores[query, n]) for (query, rank), n in np.ndenumerate(best)]
+    assert counts[-1].count() < 100 * 2
+
+
 def test_the_search_query_matches_its_statement(spark, sample_dir, stated):
     assert_same_rows(rows(top_inner_products(spark, sample_dir)), stated(TOP_INNER_PRODUCTS_SQL))
 
@@ -165,3 +180,16 @@ def test_the_grouping_query_returns_every_vector(spark, sample_dir, stated):
     result = embedding_groups(spark, sample_dir)
     assert result.dtypes == list(zip(RESULT, ["bigint", "bigint", "bigint", "boolean"]))
     assert_same_rows(rows(result.select("vec_id")), stated("SELECT vec_id FROM embeddings"))
+
+
+def test_the_grouping_query_matches_brute_force_around_its_threshold_and_across_labels(spark, embeddings, tmp_path):
+    random = np.random.default_rng(6)
+    vectors = unit(random.normal(size=(30, 32)))[np.arange(240) % 30] + random.normal(0, 0.048, (240, 32))
+    labels, cosines = random.integers(3, size=240), unit(vectors) @ unit(vectors).T
+    assert ((0.92 < cosines) & (cosines < 0.93)).any() and ((0.93 < cosines) & (cosines < 0.94)).any()
+    linked = (cosines >= 0.93) & (labels[:, None] == labels) & (labels > 0) | np.eye(240, dtype=bool)
+    smallest = {member: min(group) for group in groups_of(zip(*np.nonzero(linked))) for member in group}
+    frame = embeddings([(n, vector.tolist(), int(labels[n]) or None) for n, vector in enumerate(vectors)])
+    frame.write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(n, linked[n].sum() - 1, smallest[n], smallest[n] == n) for n in range(240)]
+    assert rows(embedding_groups(spark, str(tmp_path))) == expected

@@ -20,14 +20,12 @@ from typing import NamedTuple
 import numpy as np
 
 from wattshed.llm.arrays import ranges, run_bounds
+from wattshed.llm.routing import SLACK, TOP_SCORE, meets, norms
 
 BASE = 1.3
-# Bounds are widened by this share of the largest possible product, far more than rounding can shift them.
-SLACK = 1e-6
 # Points closer than this on the unit sphere are not told apart.
 SMALLEST_RADIUS = 1e-6
-# Scores saturate here, and the one long below them stands for "none yet".
-TOP_SCORE = np.iinfo(np.int64).max
+# Scores saturate, and the one long below them stands for "none yet".
 NO_SCORE = -TOP_SCORE - 1
 
 
@@ -165,16 +163,6 @@ class WindowSearch:
         best_scores[touched], best_ids[touched] = scores[best], ids[best]
 
 
-def meets(lows: np.ndarray, highs: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Whether windows have a score in common with the ranges from ``least`` to ``most``."""
-    return np.maximum(lows, least) <= np.minimum(highs, most)
-
-
-def norms(vectors: np.ndarray) -> np.ndarray:
-    """The length of each row."""
-    return np.linalg.norm(vectors, axis=1)
-
-
 def on_sphere(vectors: np.ndarray) -> np.ndarray:
     """The vectors in units of the largest norm, with one more component that makes every norm 1."""
     lengths = norms(vectors)

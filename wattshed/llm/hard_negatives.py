@@ -1,41 +1,27 @@
 """Hard negatives for contrastive training: rows of other labels that score somewhat below a positive.
 
-Candidates go to the cell of their nearest router, a crowded cell is cut into shards, and each shard becomes
-a cover tree. The routers are picked farthest first, like the top levels of one tree over all rows, and a cell's
-covering radius bounds its products just as a node's does. A query first searches its most promising shard. What
-it finds there raises the floors of its windows, and it then visits only the cells that can still beat them.
-
-The routers come from a bounded sample, but the radii are measured on all rows, so every answer is exact.
+Each shard of the candidates becomes a cover tree, and ``routing`` leads an anchor to the trees that can matter to
+it. The trees are searched twice: for the anchor's positives, and then for the best rows within the window of
+scores that each positive sets. Rows above a window are likely to be mislabelled positives, and are passed over.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.arrays import bounds_of, flat_lists, list_column, matrix, owners, portions, ranges, single
-from wattshed.llm.cover_tree import NO_SCORE, SLACK, TOP_SCORE, CoverTree, Queries, WindowSearch, meets, norms
-from wattshed.llm.frames import block_counts, cogrouped, in_every_block, in_one_block, is_finite, may_be_drawn
+from wattshed.llm.arrays import matrix
+from wattshed.llm.cover_tree import NO_SCORE, CoverTree, Queries, WindowSearch
+from wattshed.llm.frames import is_finite
+from wattshed.llm.routing import TOP_SCORE, RoutedIndex, window_matrices
 from wattshed.operators.ranking import first_rows
 from wattshed.workspace import checkpoint
 
-# A cell's key is its vectors' length times this, plus its router's number.
-MAX_CELLS = 4096
-SAMPLE_ROWS_PER_CELL = 16
-# The sample, and with it the routers that every task gets, never has more components than this.
-MAX_SAMPLE_VALUES = 1 << 22
 # Below this, no squared norm overflows a double.
 LARGEST_COMPONENT = 1e100
-FOUND = "query long, window int, id long, score long"
-# By vector length: the routers, and how far the farthest row of each lies, or -inf if it has none.
-Cells = dict[int, tuple[np.ndarray, np.ndarray]]
+TREES = "key long, shard long, tree binary"
 
 
 def mine_hard_negatives(
@@ -63,11 +49,19 @@ def mine_hard_negatives(
     """
     if min(positives, negatives, shard_values, leaf_rows) < 1 or not 0 <= percent[0] < percent[1] <= 100:
         raise ValueError("counts and sizes must be positive, and the percentages must rise within 0 to 100")
-    forest = Forest.build(checkpoint(_usable(candidates)), shard_values, leaf_rows)
-    queries = checkpoint(_usable(anchors).withColumn("query", F.monotonically_increasing_id()))
+    rows, values = _usable(candidates, "row_no"), F.size("vector").cast("long") + 1
+    forest = RoutedIndex.build(rows, values, shard_values, lambda shard: _plant(shard, leaf_rows), TREES)
+
+    def best(queries: DataFrame, k: int, same_label: bool) -> DataFrame:
+        found = forest.search(
+            queries, k, values, shard_values, lambda block, tree: _search_tree(block, tree, k, same_label, leaf_rows)
+        )
+        return first_rows(found, ["query", "window"], [F.desc("score"), F.asc("id")], k)
+
+    queries = _usable(anchors, "query")
     unbounded = queries.withColumns({"lows": F.lit([-TOP_SCORE]), "highs": F.lit([TOP_SCORE])})
     pairs = checkpoint(
-        forest.search(unbounded, positives, same_label=True).selectExpr(
+        best(unbounded, positives, same_label=True).selectExpr(
             "query", "rank_no - 1 AS window", "id AS positive_id", "score AS positive_score"
         )
     )
@@ -77,7 +71,7 @@ def mine_hard_negatives(
         .agg(F.sort_array(F.collect_list(F.struct("window", *_window(*percent)))).alias("windows"))
         .selectExpr("query", "windows.low AS lows", "windows.high AS highs")
     )
-    found = forest.search(checkpoint(queries.join(windows, "query")), negatives, same_label=False)
+    found = best(checkpoint(queries.join(windows, "query")), negatives, same_label=False)
     overflow = F.format_string("the score of anchor %d and vector %d does not fit a long", "anchor_id", "positive_id")
     positive_score = F.coalesce(F.nullif("positive_score", F.lit(TOP_SCORE)), F.raise_error(overflow))
     named = pairs.join(queries.selectExpr("query", "id AS anchor_id"), "query")
@@ -91,91 +85,14 @@ def mine_hard_negatives(
     )
 
 
-@dataclass(frozen=True)
-class Forest:
-    """Stored cover ``trees`` (key, shard, tree), the number of ``shards`` of crowded cells, and the cells by length."""
-
-    trees: DataFrame
-    shards: DataFrame
-    cells: Broadcast[Cells]
-    shard_values: int
-    leaf_rows: int
-
-    @classmethod
-    def build(cls, rows: DataFrame, shard_values: int, leaf_rows: int) -> Forest:
-        """Index stored, distinct rows (id, label, vector)."""
-        context = rows.sparkSession.sparkContext
-        routers = context.broadcast(_pick_routers(rows, shard_values))
-
-        @F.arrow_udf("key long, distance double")
-        def nearest(vectors: pa.Array) -> pa.Array:
-            return _nearest_router(vectors, routers.value)
-
-        placed = checkpoint(rows.withColumn("cell", nearest("vector")).select("id", "label", "vector", "cell.*"))
-        cells = {length: (found, np.full(len(found), -np.inf)) for length, found in routers.value.items()}
-        routed = placed.where(F.size("vector").isin(list(cells)))
-        for key, radius in routed.groupBy("key").agg(F.max("distance")).collect():
-            _, radii = cells[key // MAX_CELLS]
-            radii[key % MAX_CELLS] = radius
-        shards = block_counts(placed, _values(), shard_values)
-        sharded = in_one_block(placed.withColumn("row", F.xxhash64("id", "label", "vector")), shards, "shard", "row")
-        trees = sharded.groupBy("key", "shard").applyInArrow(
-            lambda shard: _plant(shard, leaf_rows), "key long, shard long, tree binary"
-        )
-        return cls(checkpoint(trees), shards, context.broadcast(cells), shard_values, leaf_rows)
-
-    def search(self, queries: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """(query, window, id, score, rank_no) for stored queries (query, id, label, vector, lows, highs)."""
-        homes = self.visits(queries, best_only=True)
-        homes = checkpoint(in_one_block(homes, self.shards, "shard", "query"))
-        at_home = checkpoint(self._search_shards(homes, k, same_label))
-        floors = (
-            at_home.groupBy("query", "window")
-            .agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-            .groupBy("query")
-            .agg(F.map_from_entries(F.collect_list(F.struct("window", "floor"))).alias("floors"))
-        )
-        narrowed = homes.join(floors, "query", "left").selectExpr(
-            *(name for name in queries.columns if name != "lows"),
-            "transform(lows, (low, window) -> greatest(low, floors[window])) AS lows",
-            "struct(key, shard) AS home",
-        )
-        away = in_every_block(self.visits(narrowed), self.shards, "shard").where("struct(key, shard) <> home")
-        found = at_home.union(self._search_shards(away.drop("home"), k, same_label))
-        return first_rows(found, ["query", "window"], [F.desc("score"), F.asc("id")], k)
-
-    def visits(self, queries: DataFrame, best_only: bool = False) -> DataFrame:
-        """Each query with the ``key`` of every cell whose bounds meet one of its windows, or of the best of them."""
-        cells = self.cells
-
-        @F.arrow_udf("array<long>")
-        def keys(vectors: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-            return _cells_to_visit(vectors, *_padded(lows, highs), cells.value, best_only)
-
-        return queries.withColumn("key", F.explode(keys("vector", "lows", "highs")))
-
-    def _search_shards(self, visits: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """Each visit's answers from its shard. A shard with very many visitors is copied, once for each block."""
-        place = {"cell": F.col("key"), "key": F.xxhash64("key", "shard")}
-        visits, trees = (side.withColumns(place) for side in (checkpoint(visits), self.trees))
-        blocks, leaf_rows = block_counts(visits, _values(), self.shard_values), self.leaf_rows
-        sides = in_one_block(visits, blocks, "block", "query"), in_every_block(trees, blocks, "block")
-        return cogrouped(*sides, "cell", "shard", "block").applyInArrow(
-            lambda block, tree: _search_tree(block, tree, k, same_label, leaf_rows), FOUND
-        )
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    """The distinct (id, label, vector) that take part."""
+def _usable(rows: DataFrame, number: str) -> DataFrame:
+    """The distinct (id, label, vector) that take part, stored, and with a unique value in the column ``number``."""
     typed = rows.selectExpr("bigint(vec_id) id", "bigint(label) label", "CAST(embedding AS array<double>) vector")
     is_too_large = F.exists("vector", lambda value: is_finite(value) & (F.abs(value) >= LARGEST_COMPONENT))
     is_whole = F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", is_finite)
     refusal = F.raise_error(F.format_string("vector %d has a component too large to index", "id"))
-    return typed.where(F.when(is_whole & is_too_large, refusal).otherwise(is_whole)).distinct()
-
-
-def _values() -> Column:
-    return F.size("vector").cast("long") + 1
+    usable = typed.where(F.when(is_whole & is_too_large, refusal).otherwise(is_whole)).distinct()
+    return checkpoint(usable.withColumn(number, F.monotonically_increasing_id()))
 
 
 def _window(low_percent: int, high_percent: int) -> list[Column]:
@@ -185,84 +102,15 @@ def _window(low_percent: int, high_percent: int) -> list[Column]:
     return [F.ceil(score * low_percent / 100).cast("long").alias("low"), high.cast("long").alias("high")]
 
 
-def _pick_routers(rows: DataFrame, shard_values: int) -> dict[int, np.ndarray]:
-    """About one router for each shard's worth of rows, by length. A length that the sample lacks gets none."""
-    count, values, widest = rows.agg(F.count("*"), F.sum(_values()), F.max(_values())).first()
-    if not count:
-        return {}
-    wanted = min(min(math.ceil(values / shard_values), MAX_CELLS) * SAMPLE_ROWS_PER_CELL, MAX_SAMPLE_VALUES // widest)
-    draw = F.xxhash64("id", "label", "vector")
-    sample = rows.where(may_be_drawn(draw, wanted, F.lit(count))).orderBy(draw).limit(wanted).toArrow()
-    routers = {}
-    for length, _, vectors in _by_length(single(sample["vector"]), MAX_SAMPLE_VALUES):
-        picked, distances = [0], norms(vectors - vectors[0])
-        while len(picked) * SAMPLE_ROWS_PER_CELL < len(vectors) and distances.max() > 0:
-            picked.append(distances.argmax())
-            distances = np.minimum(distances, norms(vectors - vectors[picked[-1]]))
-        routers[length] = vectors[picked]
-    return routers
-
-
-def _by_length(vectors: pa.Array, rows_at_once: int = 512) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A column's vectors as matrices, each with its vectors' length and their row numbers."""
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == length)
-        for portion in portions(np.ones(len(rows), np.int64), rows_at_once):
-            yield length, rows[portion], matrix(vectors.take(rows[portion]))
-
-
-def _nearest_router(column: pa.Array, routers: dict[int, np.ndarray]) -> pa.Array:
-    keys, distances = np.zeros(len(column), np.int64), np.zeros(len(column))
-    for length, rows, vectors in _by_length(column):
-        own = routers.get(length, np.zeros((1, length)))
-        nearest = (np.square(norms(own)) - 2 * vectors @ own.T).argmin(axis=1)
-        keys[rows], distances[rows] = length * MAX_CELLS + nearest, norms(vectors - own[nearest])
-    return pa.StructArray.from_arrays([keys, distances], ["key", "distance"])
-
-
-def _cells_to_visit(column: pa.Array, lows: np.ndarray, highs: np.ndarray, cells: Cells, best_only: bool) -> pa.Array:
-    """A row within r of the router c has a product within ``|q| r`` of ``q·c``."""
-    visitors, keys = [], []
-    for length, rows, vectors in _by_length(column):
-        is_due = np.ones((len(rows), 1), bool)
-        if length in cells:
-            routers, radii = cells[length]
-            products = vectors @ routers.T
-            margins = np.maximum(norms(vectors), 1)[:, None] * (radii + SLACK * (radii + norms(routers)))
-            windows = zip(lows[rows].T[..., None], highs[rows].T[..., None])
-            is_due = np.any([meets(low, high, products - margins, products + margins) for low, high in windows], axis=0)
-            if best_only:
-                tops = np.minimum(highs[rows].max(axis=1), products.max(axis=1))
-                best = np.where(is_due, np.abs(tops[:, None] - products), np.inf).argmin(axis=1)
-                is_due &= np.arange(len(routers)) == best[:, None]
-        row, cell = np.nonzero(is_due)
-        visitors.append(rows[row])
-        keys.append(length * MAX_CELLS + cell)
-    visitors, keys = np.concatenate(visitors), np.concatenate(keys)
-    return list_column(keys[np.argsort(visitors)], bounds_of(np.bincount(visitors, minlength=len(lows))))
-
-
-def _padded(lows: pa.Array, highs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of windows as two matrices, filled up with empty windows."""
-    (low_values, bounds), (high_values, _) = flat_lists(lows), flat_lists(highs)
-    shape, places = (len(lows), np.diff(bounds).max()), (owners(bounds), ranges(0, np.diff(bounds)))
-    low_matrix, high_matrix = np.full(shape, TOP_SCORE), np.full(shape, -TOP_SCORE)
-    low_matrix[places], high_matrix[places] = low_values, high_values
-    return low_matrix, high_matrix
-
-
 def _plant(shard: pa.Table, leaf_rows: int) -> pa.Table:
     tree = CoverTree.build(shard["id"].to_numpy(), shard["label"].to_numpy(), matrix(shard["vector"]), leaf_rows)
     return shard.select(["key", "shard"]).slice(0, 1).append_column("tree", pa.array([tree.to_bytes()]))
 
 
 def _search_tree(block: pa.Table, tree: pa.Table, k: int, same_label: bool, leaf_rows: int) -> pa.Table:
-    if not len(block) or not len(tree):
-        return pa.schema(dict(query=pa.int64(), window=pa.int32(), id=pa.int64(), score=pa.int64())).empty_table()
-    windows = _padded(block["lows"], block["highs"])
+    windows = window_matrices(block["lows"], block["highs"])
     queries = Queries(block["id"].to_numpy(), block["label"].to_numpy(), matrix(block["vector"]), *windows)
     search = WindowSearch(CoverTree.from_bytes(tree["tree"][0].as_py()), queries, k, same_label, leaf_rows).run()
     found = query, window, _ = np.nonzero(search.scores != NO_SCORE)
-    answers = {"window": window.astype(np.int32), "id": search.ids[found], "score": search.scores[found]}
+    answers = {"window": window, "id": search.ids[found], "score": search.scores[found]}
     return pa.table({"query": block["query"].take(query)} | answers)

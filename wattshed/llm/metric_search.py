@@ -1,8 +1,8 @@
 """Exact top-k inner-product search in M-trees.
 
-The vectors are dealt into shards, and each shard is bulk-loaded into an M-tree with one row for each
-page (Ciaccia, Patella and Zezula, 1997). Queries go to the shards in blocks, walk each tree best
-first, and Spark merges the shards' answers.
+The vectors are sharded around routing objects, and each shard is bulk-loaded into an M-tree with one row
+for each page (Ciaccia, Patella and Zezula, 1997). Queries go in blocks to the shards that ``routing`` cannot
+rule out, walk each tree best first, and Spark merges the shards' answers.
 
 An M-tree needs a metric. Give each vector x of a shard the extra component ``sqrt(R² - |x|²)``, where
 R is the shard's largest norm, and each query q a 0. Their squared distance is then
@@ -24,19 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import bounds_of, flat_lists, list_column, matrix
-from wattshed.llm.frames import block_counts, cogrouped, in_every_block, in_one_block, is_finite, tiles
+from wattshed.llm.frames import is_finite, tiles
+from wattshed.llm.routing import SLACK, TOP_SCORE, RoutedIndex
 from wattshed.operators.ranking import first_rows
 from wattshed.workspace import checkpoint
 
 # Below this squared norm, no product of two vectors overflows a long.
 MAX_SQUARED_NORM = 2.0**62
-# Bounds are loosened by this share of the norms, far more than rounding can shift a distance.
-SLACK = 1e-6
-NO_SCORE = -np.iinfo(np.int64).max
+NO_SCORE = -TOP_SCORE
 # Stands for every score this far from 0. It ranks as they do against all that fit a long, and is never returned.
 BEYOND_LONG = 2**64
+WIDE_TILE_ROWS = 2048
 PAGES = (
-    "key int, shard long, page long, reach double, ids array<long>, vectors array<long>, "
+    "key long, shard long, page long, reach double, ids array<long>, vectors array<long>, "
     "to_parent array<double>, radii array<double>, children array<long>"
 )
 
@@ -76,7 +76,7 @@ def top_products(
     *,
     skip_own_id: bool = True,
     shard_rows: int = 8192,
-    query_rows: int = 2048,
+    query_rows: int = 16_384,
     page_entries: int = 128,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` largest inner products, ties to the smaller id.
@@ -101,7 +101,7 @@ def top_products(
     pairings = [] if wide_queries.isEmpty() else [(wide_queries, vectors)]
     pairings += [] if wide_vectors.isEmpty() else [(queries.where("NOT wide"), wide_vectors)]
     for left, right in pairings:
-        scored = tiles(left, right, F.lit(1), min(shard_rows, query_rows), "row_no").applyInArrow(
+        scored = tiles(left, right, F.lit(1), min(shard_rows, query_rows, WIDE_TILE_ROWS), "row_no").applyInArrow(
             lambda block, others: _score_wide_tile(block, others, k, skip_own_id),
             "query_id long, vec_id long, score decimal(20, 0)",
         )
@@ -121,17 +121,15 @@ def _search_trees(
     query_rows: int,
     page_entries: int,
 ) -> DataFrame:
-    """(query_id, vec_id, score): each query's ``k`` best in every shard."""
-    shards, query_blocks = block_counts(vectors, F.lit(1), shard_rows), block_counts(queries, F.lit(1), query_rows)
-    pages = (
-        in_one_block(vectors, shards, "shard", "row_no")
-        .groupBy("key", "shard")
-        .applyInArrow(lambda shard: _bulk_load(shard, page_entries), PAGES)
-    )
-    blocks = in_every_block(in_one_block(queries, query_blocks, "block", "row_no"), shards, "shard")
-    return cogrouped(blocks, in_every_block(pages, query_blocks, "block"), "key", "shard", "block").applyInArrow(
-        lambda block, tree: _search_tile(block, tree, k, skip_own_id), "query_id long, vec_id long, score long"
+    """(query_id, vec_id, score): each query's ``k`` best in every shard that can matter to it."""
+    index = RoutedIndex.build(vectors, F.lit(1), shard_rows, lambda shard: _bulk_load(shard, page_entries), PAGES)
+    queries = queries.withColumnRenamed("row_no", "query")
+    unbounded = queries.withColumns({"lows": F.lit([NO_SCORE]), "highs": F.lit([TOP_SCORE])})
+    found = index.search(
+        unbounded, k, F.lit(1), query_rows, lambda block, tree: _search_tile(block, tree, k, skip_own_id)
     )
+    named = found.join(queries.selectExpr("query", "id AS query_id"), "query")
+    return named.selectExpr("query_id", "id AS vec_id", "score")
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, page_entries: int) -> tuple[list[Page], float]:
@@ -202,6 +200,11 @@ class Search:
                     bound = distances[near].min() - radius
                     heapq.heappush(agenda, (bound, child, active[near], distances[near], radius))
 
+    def require(self, active: np.ndarray, least: np.ndarray) -> None:
+        """Let some queries skip whatever cannot reach these scores."""
+        limit = self._distances(active, least) + SLACK * np.sqrt(self._squares[active])
+        self._limit[active] = np.minimum(self._limit[active], np.where(least == NO_SCORE, np.inf, limit))
+
     def _distances(self, active: np.ndarray, products: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self._squares[active] - 2.0 * products, 0))
 
@@ -214,9 +217,7 @@ class Search:
         scores = np.hstack([self.scores[active], scores])
         best = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
         self.ids[active], self.scores[active] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
-        worst = self.scores[active, -1]
-        limit = self._distances(active, worst) + SLACK * np.sqrt(self._squares[active])
-        self._limit[active] = np.where(worst == NO_SCORE, np.inf, limit)
+        self.require(active, self.scores[active, -1])
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
@@ -229,7 +230,7 @@ def _searchable(rows: DataFrame) -> DataFrame:
 
 
 def _narrow(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT wide").drop("wide").withColumn("vector", F.col("vector").cast("array<long>"))
+    return rows.where("NOT wide").drop("wide", "key").withColumn("vector", F.col("vector").cast("array<long>"))
 
 
 def _score_wide_tile(block: pa.Table, others: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
@@ -258,12 +259,13 @@ def _bulk_load(shard: pa.Table, page_entries: int) -> pa.Table:
 
 
 def _search_tile(block: pa.Table, tree: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    if not len(block) or not len(tree):
-        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
     tree, query_ids, queries = tree.sort_by("page"), block["id"].to_numpy(), matrix(block["vector"])
     fields = (np.split(values, bounds[1:-1]) for values, bounds in (flat_lists(tree[name]) for name in Page._fields))
     pages = [Page(ids, flat.reshape(len(ids), queries.shape[1]), *rest) for ids, flat, *rest in zip(*fields)]
     search = Search(queries, query_ids if skip_own_id else None, k, tree["reach"][0].as_py())
+    least = matrix(block["lows"])
+    search.require(np.arange(len(block)), least[:, 0])
     search.run(pages)
-    found = np.nonzero(search.scores != NO_SCORE)
-    return pa.table({"query_id": query_ids[found[0]], "vec_id": search.ids[found], "score": search.scores[found]})
+    found = query, _ = np.nonzero((search.scores != NO_SCORE) & (search.scores >= least))
+    answers = {"window": np.zeros_like(query), "id": search.ids[found], "score": search.scores[found]}
+    return pa.table({"query": block["query"].take(query)} | answers)
