@@ -17,8 +17,8 @@ from wattshed.llm.frames import is_finite, unwrapped, with_start, wrapped
 from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
-# A group is only kept whole while it fills at most this share of a shard.
-WHOLE_GROUP_SHARE = 1 / 16
+# Where an item of more than this share of a shard lies across a median, its neighbours make up for it.
+HEAVY_SHARE = 1 / 16
 
 
 def assign_shards(
@@ -36,8 +36,8 @@ def assign_shards(
     Give either ``target_bytes`` or a number of ``shards``, which sets the target to an equal share.
     ``size`` is a row's weight in bytes. ``dimensions`` are numbers, and their widths are compared as
     shares of their whole ranges. Rows that agree in ``group`` and in all dimensions go to one shard,
-    unless the group is so large that this would upset the balance; it is then spread by ``identity``.
-    A shard misses the target by at most about the largest row or whole group.
+    unless the group is larger than a shard; it is then spread by ``identity``. A single row is never split.
+    A shard misses the target by at most about the largest row or whole group, and mostly by far less.
 
     The result does not depend on the order or partitioning of the input: hashes of ``group`` and
     ``identity`` settle ties. Repeated rows get neighbouring slots. A null or negative size and a null
@@ -59,7 +59,7 @@ def assign_shards(
     shards = shards or max(-(-total // target_bytes), 1)
 
     group_sizes = narrow.groupBy("group").agg(F.sum("size").alias("large"))
-    large = broadcast_if_small(checkpoint(group_sizes.where(F.col("large") > total / shards * WHOLE_GROUP_SHARE)))
+    large = broadcast_if_small(checkpoint(group_sizes.where(F.col("large") > total / shards)))
     item = ["point", "group", "part"]
 
     def itemised(members: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def assign_shards(
     nodes = itemised(narrow).groupBy(*item).agg(F.sum("size").alias("size"))
     nodes = nodes.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
     for _ in range((shards - 1).bit_length()):
-        nodes = _split(checkpoint(nodes), extents)
+        nodes = _split(checkpoint(nodes), extents, total / shards * HEAVY_SHARE)
 
     placed = itemised(points).join(checkpoint(nodes.select(*item, "shard")), item)
     placed = checkpoint(placed.select("row", "shard", "group", "member"))
@@ -82,7 +82,7 @@ def _widths(dimensions: int) -> list[Column]:
     return [F.max(F.col("point")[axis]) - F.min(F.col("point")[axis]) for axis in range(dimensions)]
 
 
-def _split(nodes: DataFrame, extents: Sequence[float | None]) -> DataFrame:
+def _split(nodes: DataFrame, extents: Sequence[float | None], heavy_bytes: float) -> DataFrame:
     """Move every item down one level. A node with an odd number of leaves is cut in their proportion."""
     widths = F.array(*[width / (extent or 1.0) for width, extent in zip(_widths(len(extents)), extents)])
     axes = nodes.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).cast("int").alias("axis"))
@@ -91,8 +91,14 @@ def _split(nodes: DataFrame, extents: Sequence[float | None]) -> DataFrame:
     ordered = with_start(along, ["shard"], ["value", "group", "part", "point"], F.col("size"))
 
     leaves, lower_leaves = F.col("leaves"), F.shiftright("leaves", 1)
-    is_lower = (F.col("start") + F.col("size") / 2) * leaves < F.col("group_size").cast("double") * lower_leaves
-    return ordered.withColumns(
+    start, size, median = F.col("start"), F.col("size"), F.col("group_size").cast("double") * lower_leaves / leaves
+    heavy = ordered.where((size > heavy_bytes) & (start < median) & (median < start + size))
+    heavy = broadcast_if_small(checkpoint(heavy.selectExpr("shard", "start AS heavy_start", "size AS heavy_size")))
+    # The heavy item goes to the side that has most of it, and the items on that side move over by its weight.
+    heavy_start, heavy_size = F.col("heavy_start"), F.col("heavy_size")
+    shift = F.when(heavy_start + heavy_size / 2 < median, F.when(start < heavy_start, heavy_size))
+    is_lower = start + F.coalesce(shift.when(start > heavy_start, -heavy_size), F.lit(0)) + size / 2 < median
+    return ordered.join(heavy, "shard", "left").withColumns(
         {
             "shard": F.col("shard") + F.when(is_lower, 0).otherwise(lower_leaves),
             "leaves": F.when(is_lower, lower_leaves).otherwise(leaves - lower_leaves),
