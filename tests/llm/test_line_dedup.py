@@ -31,7 +31,7 @@ def brute_force(docs, sentences=False):
         for span, unit in zip(spans, normals):
             seen[kind, unit] += 1
             states += " " if not unit else "r" if seen[kind, unit] > 1 else "n"
-            if kind == "line" and states[-1] == "r" and " " in unit and totals[unit] >= 10:
+            if kind == "line" and states[-1] == "r" and totals[unit] >= 10:
                 gone.add(span)
         for run in re.finditer(r"r(?: *r)*", states):
             if seen["text", text] > 1 or len(normal(" ".join(normals[run.start() : run.end()]))) >= min_chars:
@@ -97,10 +97,11 @@ def test_an_exact_copy_goes_whole_however_short(documents):
     assert remaining(documents(texts * 2), {"line": 20, "sentence": 40}) == [*texts, "", "", "\n\n"]
 
 
-def test_a_short_phrase_goes_once_it_is_boilerplate(documents):
-    docs = [(n, f"a{n}\nAll rights reserved.\nb{n}\nyes\nc{n}" + "\nsee you" * (n > 0)) for n in range(10)]
+@pytest.mark.parametrize("phrase", ["All rights reserved.", "Advertisement", "版权所有未经许可不得转载"])
+def test_a_short_phrase_goes_once_it_is_boilerplate(documents, phrase):
+    docs = [(n, f"a{n}\n{phrase}\nb{n}\n}}\nc{n}" + "\nsee you" * (n > 0)) for n in range(10)]
     docs += [docs[-1]] * 3
-    expected = [text.replace("All rights reserved.\n", "") if n else text for n, text in docs]
+    expected = [text.replace(f"{phrase}\n", "") if n else text for n, text in docs]
     assert remaining(documents(docs), {"sentence": 40, "line": 20}) == expected
 
 

@@ -6,7 +6,7 @@ result travels to the one document that keeps the unit. A line that a third of a
 therefore costs no more than any other.
 
 A short unit can repeat by chance, so each document judges its repeats in runs of adjacent ones: a
-copied list of short lines goes, and a lone "yes" stays.
+copied list of short lines goes, and a lone "yes" stays unless it is so frequent as to be boilerplate.
 
 A passage that was pasted into the middle of a line makes no repeated line. To catch it, the
 sentences within lines can be hashed as further units in the same pass.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.frames import digest, unwrapped, wrapped
+from wattshed.llm.scratch import Scratch
 from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
@@ -53,7 +54,7 @@ def remove_repeated_units(
     ``units`` maps each kind to hash to the fewest normalised characters that a run of adjacent repeats must
     have to go. Blank units, such as empty lines and closing braces, don't end a run, and go if they lie within
     it or are all that it would leave. However short, an exact copy of an earlier text with words goes, and so
-    does each repeat of a line or paragraph of several words that occurs ``boilerplate_from`` times or more.
+    does each repeat of a line or paragraph with a letter or number that occurs ``boilerplate_from`` times.
 
     Documents are ordered by ``rank``, if given, and then by ``doc_id``, both with nulls last; a hash
     of the text settles what is still tied. Within a document, the first occurrence is the earliest.
@@ -61,7 +62,8 @@ def remove_repeated_units(
     Every input row gives one row. ``text`` is what remains, and ``removed`` lists the (start, end) of each
     removed unit that lies in no other, in characters of the original, from 0 and with the end excluded.
     Both replace input columns of their names. Null and empty texts stay as they are. Rows that agree in
-    rank, id and text are one document, and each gets its result. No rows give no rows.
+    rank, id and text are one document, and each gets its result. No rows give no rows. Texts of any
+    length are split whole; one task holds all units of a text.
     """
     if not units or units.keys() - UNITS.keys():
         raise ValueError(f"units must be some of {sorted(UNITS)}, not {sorted(units)}")
@@ -80,8 +82,10 @@ def remove_repeated_units(
             ).alias("marks")
         )
     )
-    # A stored side lets adaptive execution split the join's partition of a row that is repeated very often.
-    joined = keyed.join(checkpoint(marks), "doc", "left")
+    # Storing frees the units' shuffle files before the texts are shuffled, and lets adaptive execution split the
+    # join's partition of a row that is repeated very often.
+    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+        joined = keyed.join(checkpoint(scratch.store(marks)), "doc", "left")
     cut = joined.select("row", _cutter(units)("row.text", "marks").alias("cut"))
     return unwrapped(cut, text=F.col("cut.text"), removed=F.col("cut.removed"))
 
@@ -121,13 +125,13 @@ def _first_and_short(keyed: DataFrame, units: Mapping[str, int]) -> DataFrame:
 
 
 def _boilerplate(keyed: DataFrame, units: Mapping[str, int], occurrences: int) -> DataFrame:
-    """(doc, boilerplate): the number of each short line or paragraph of several words that occurs so often."""
+    """(doc, boilerplate): the number of each short, non-blank line or paragraph that occurs so often."""
     unit, min_chars = F.col("unit"), F.col("min_chars")
     # A unit is no shorter than its start, which spares most long ones from being normalised again.
     may_be_short = F.length(normalised(F.left(unit, 2 * min_chars))) < min_chars
     phrases = checkpoint(
         _split(keyed, units, ("line", "paragraph"))
-        .where(may_be_short & (F.length(normalised(unit)) < min_chars) & normalised(unit).contains(" "))
+        .where(may_be_short & F.length(normalised(unit)).between(1, min_chars - 1))
         .select("doc", "kind", "number", normalised(unit).alias("normal"))
         .distinct()
     )
