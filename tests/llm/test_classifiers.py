@@ -3,7 +3,9 @@
 The insults and the junk below are made up for these tests.
 """
 
+import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -13,9 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, words
-from wattshed.llm import quality
+from wattshed.llm import quality, toxicity
 from wattshed.llm.quality import Subwords, fit_quality, score_quality
-from wattshed.llm.queries import is_held_out, quality_scores, read_table, toxicity_scores
+from wattshed.llm.queries import is_held_out, quality_scores, read_table, toxicity_scores, training_labels
 from wattshed.llm.string_kernel import EDGE, ORDERS, WIDTH, Nystrom, SubsequenceKernel
 from wattshed.llm.toxicity import fit_toxicity, score_toxicity
 from wattshed.llm.training import labelled_sample
@@ -32,6 +34,15 @@ def scores(scored):
     return [row.score for row in scored.orderBy("doc_id").collect()]
 
 
+def subsequences(word, decay):
+    """The weight of each subsequence of a word between its edge marks, scaled to a norm of 1."""
+    word, weights = [EDGE, *word, EDGE], Counter()
+    for pick in (pick for order in ORDERS for pick in combinations(range(len(word)), order)):
+        weights[tuple(word[i] for i in pick)] += decay ** (pick[-1] - pick[0] + 1 - len(pick))
+    norm = math.hypot(*weights.values())
+    return Counter({key: weight / norm for key, weight in weights.items()})
+
+
 def test_the_sample_is_bounded_whole_and_independent_of_layout(documents, labels):
     docs = [*((n, prose(n, 20)) for n in range(200)), (200, None), (None, "no id"), (3, prose(3, 20))]
     marks = labels([*((n, int(n % 10 == 0)) for n in range(201)), (1, None), (2, 7), (None, 1), (999, 1)])
@@ -59,18 +70,11 @@ def test_quality_is_the_softmax_of_the_mean_embedding(documents, labels):
 
 
 def test_the_kernel_counts_gapped_subsequences_and_landmarks_reproduce_it():
-    def features(word):
-        weights = Counter()
-        for pick in (pick for order in ORDERS for pick in combinations(range(len(word)), order)):
-            weights[tuple(word[i] for i in pick)] += 0.5 ** (pick[-1] - pick[0] + 1 - len(pick))
-        return weights
-
     draw = random.Random(0)
     spelled = [draw.choices([1, 2, 3, 55], k=length) for length in range(1, WIDTH + 1)]
     padded = np.array([word + [0] * (WIDTH - len(word)) for word in spelled], np.uint8)
-    listed = [features([EDGE, *word, EDGE]) for word in spelled]
+    listed = [subsequences(word, 0.5) for word in spelled]
     gram = np.array([[sum(weight * b[key] for key, weight in a.items()) for b in listed] for a in listed])
-    gram /= np.sqrt(np.outer(gram.diagonal(), gram.diagonal()))
     space = Nystrom(SubsequenceKernel(0.5), padded)
     assert space.likeness(padded) == pytest.approx(gram, abs=1e-4)
     assert space.coordinates(padded) @ space.coordinates(padded).T == pytest.approx(gram, abs=1e-3)
@@ -89,6 +93,58 @@ def test_disguised_insults_are_caught_wherever_they_stand(documents, labels):
     assert max(found[len(toxic) :][:3]) < 0.01
 
 
+def test_an_insult_of_two_harmless_words_is_learned(documents, labels):
+    phrases = ["wet blanket", "wet towel", "warm blanket", "sad sack", "sad song", "flour sack"]
+    sentences = [f"{prose(n, 5)} {phrases[n % 6]} {prose(-n, 4)}." for n in range(900)]
+    model = fit_toxicity(documents(sentences), labels((n, int(n % 3 == 0)) for n in range(600)), landmarks=128)
+    found = scores(score_toxicity(documents(sentences[600:]), model))
+    assert [score >= 0.3 for score in found] == [n % 3 == 0 for n in range(300)]
+
+
+def test_insults_with_a_space_in_them_are_caught_in_held_out_documents(spark, sample_dir, documents):
+    folder = sample_dir.replace("sf0.01", "sf0.1")
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity(docs, training_labels(spark, folder, "toxic"))
+    labelled, spread = docs.join(read_table(spark, folder, "labels"), "doc_id"), [Counter(), Counter()]
+    for text, toxic in labelled.select(F.lower("text"), "toxic").collect():
+        spread[toxic].update(set(re.findall(r"\w+", text)))
+
+    def gapped(match):
+        word, middle = match[0], len(match[0]) // 2
+        return f"{word[:middle]} {word[middle:]}" if spread[1][word] >= max(spread[0][word], 3) else word
+
+    held_out = labelled.where(is_held_out() & (F.col("toxic") == 1)).collect()
+    found = scores(score_toxicity(documents([re.sub(r"\w+", gapped, row.text.lower()) for row in held_out]), model))
+    assert np.mean(np.array(found) >= 0.3) >= 0.9
+
+
+def test_the_toxicity_query_equals_a_plain_sum_of_kernels(spark, documents, labels, tmp_path):
+    texts = [f"{prose(n, 5)} {INSULTS[n % 3] * (n % 4 == 0)} {INSULTS[0] * (n % 12 == 0)}" for n in range(200)]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    marks = labels((n, int(n % 4 == 0)) for n in range(200)).toDF("doc_id", "toxic")
+    marks.write.parquet(str(tmp_path / "labels.parquet"))
+    model = fit_toxicity(documents(texts), training_labels(spark, str(tmp_path), "toxic"))
+    landmarks = [subsequences([symbol for symbol in row if symbol], 0.6) for row in model.landmarks.tolist()]
+
+    def height(word):
+        own = subsequences([model.alphabet[ord(letter)].item() for letter in word], 0.6)
+        kernels = [sum(own[key] * landmark[key] for key in own.keys() & landmark.keys()) for landmark in landmarks]
+        return max(math.sumprod(kernels, model.coefficients), 0)
+
+    peaks = [[1, *sorted(map(height, text.split()), reverse=True)[:3]] for text in texts[:25]]
+    expected = 1 / (1 + np.exp(-np.array(peaks) @ model.odds))
+    assert scores(toxicity_scores(spark, str(tmp_path)))[:25] == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_fit_that_learns_nothing_or_does_not_settle_says_so(documents, labels, monkeypatch):
+    with pytest.warns(UserWarning, match="nothing sets the toxic texts apart"):
+        fit_toxicity(documents(["one two", "two one"]), labels([(0, 0), (1, 1)]))
+    monkeypatch.setattr(toxicity, "SOLVER_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_toxicity(documents(["friend", "nitwit"]), labels([(0, 0), (1, 1)]))
+
+
+@pytest.mark.filterwarnings("ignore:.*every text will be called clean")
 @pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 @pytest.mark.parametrize("marks", [[], [(3, 1), (5, 1)], [(1, 0), (2, 1), (3, 0), (4, 1)], [(5, 0), (6, 1)]])
 def test_hardly_any_labels_still_give_scores(documents, labels, fit, score, marks):

@@ -112,9 +112,13 @@ class Nystrom:
         """Each word's coordinates."""
         return self.likeness(words) @ self._whitening
 
-    def expand(self, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A direction in the coordinates as (codes, weights) of subsequences, which scores words without landmarks."""
-        weights = np.add.reduceat((self._whitening @ direction)[self._holders] * self._values, self._lists[:-1])
+    def coefficients(self, direction: np.ndarray) -> np.ndarray:
+        """A direction in the coordinates as a weighted sum of the landmarks."""
+        return self._whitening @ direction
+
+    def expand(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A sum of landmarks as (codes, weights) of subsequences, which scores words without landmarks."""
+        weights = np.add.reduceat(coefficients[self._holders] * self._values, self._lists[:-1])
         return self._codes, weights.astype(np.float32)
 
 

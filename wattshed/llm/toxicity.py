@@ -1,20 +1,24 @@
 """A toxicity classifier: a support vector machine on the subsequence string kernel.
 
-The machine is trained on labelled sentences. A sentence is as toxic as its worst word, so a clean
-sentence keeps all its words below the margin and a toxic one needs a single witness above it
+The machine is trained on labelled sentences. A sentence is as toxic as its worst stretch, so a clean
+sentence keeps all its stretches below the margin and a toxic one needs a single witness above it
 (Andrews et al., "Support vector machines for multiple-instance learning", 2003). A document's score
 is a logistic function of its few highest margins. One insult is enough, however long the text is,
 unless the labels show that such words also stray singly into clean texts.
 
-The kernel forgives inserted and doubled letters. Words that are broken up by punctuation or spelled
-out letter by letter are also read joined together. Scoring is one pass without a shuffle.
+The kernel forgives inserted and doubled letters. A stretch is a word, or several read as one: those that only
+punctuation parts, single letters in a row, and up to four neighbours that together begin like something that
+the fit found toxic. So neither a space within an insult nor an insult of two harmless words escapes it. Below,
+any such stretch is called a word. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import unicodedata
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,33 +58,49 @@ CLEAN_MARGIN = -1.0
 DOUBT = 4
 FIT_PASSES = 3
 MISSPELLINGS = 2
+SOLVER_STEPS = 500
+# A word's opening is up to this many of its first letters, as one integer.
+OPENING_LETTERS = 8
+MOST_JOINED = 4
+NO_OPENINGS = np.zeros(0, np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: distinct spellings, each occurrence's spelling, and bounds among the occurrences."""
+    """The words of some texts: distinct spellings, each occurrence's spelling, and bounds among the occurrences.
+
+    An occurrence covers ``spans`` runs of letters, from the last one that ``starts_run`` on.
+    """
 
     spellings: np.ndarray
     occurrences: np.ndarray
+    starts_run: np.ndarray
+    spans: np.ndarray
     sentence_bounds: np.ndarray
     text_bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, alphabet: np.ndarray) -> Words:
+    def of(cls, texts: pa.Array, alphabet: np.ndarray, openings: np.ndarray = NO_OPENINGS) -> Words:
         """The words of at least one text."""
-        parts = [_cut_words(texts[portion], alphabet) for portion in text_portions(texts, CUT_BYTES)]
-        spellings, sentence_lengths, text_lengths = (np.concatenate(part) for part in zip(*parts))
+        parts = [_cut_words(texts[portion], alphabet, openings) for portion in text_portions(texts, CUT_BYTES)]
+        spellings, *covered, sentence_lengths, text_lengths = (np.concatenate(part) for part in zip(*parts))
         coded = pa.Array.from_buffers(pa.binary(WIDTH), len(spellings), [None, pa.py_buffer(spellings.ravel())])
         coded = coded.dictionary_encode()
         spellings = np.frombuffer(coded.dictionary.buffers()[1], np.uint8, WIDTH * len(coded.dictionary))
         bounds = bounds_of(sentence_lengths), bounds_of(text_lengths)
-        return cls(spellings.reshape(-1, WIDTH), coded.indices.to_numpy(), *bounds)
+        return cls(spellings.reshape(-1, WIDTH), coded.indices.to_numpy(), *covered, *bounds)
 
     def peaks(self, margins: np.ndarray) -> np.ndarray:
-        """For each text a 1, and how far its highest margins rise above the clean one, given each spelling's."""
+        """For each text a 1, and how far its highest margins rise above the clean one, given each spelling's.
+
+        Where the same letters are read in several ways, only the highest reading counts.
+        """
         raised = np.flatnonzero((margins > CLEAN_MARGIN)[self.occurrences])
-        texts = np.searchsorted(self.text_bounds, raised, "right") - 1
-        heights = margins[self.occurrences[raised]] - CLEAN_MARGIN
+        heights, spans = margins[self.occurrences[raised]] - CLEAN_MARGIN, self.spans[raised].astype(np.int64)
+        runs, highest = ranges(np.cumsum(self.starts_run)[raised] - 1, spans), np.zeros(len(self.occurrences))
+        np.maximum.at(highest, runs, np.repeat(heights, spans))
+        counts = heights == reduce_rows(np.maximum, highest[runs], bounds_of(spans), 0)
+        texts, heights = np.searchsorted(self.text_bounds, raised[counts], "right") - 1, heights[counts]
         heights, places = heights[np.lexsort((-heights, texts))], ranges(1, np.diff(run_bounds(texts)))
         peaks, top = np.zeros((len(self.text_bounds) - 1, len(PRIOR_ODDS))), places < len(PRIOR_ODDS)
         peaks[:, 0], peaks[texts[top], places[top]] = 1, heights[top]
@@ -89,10 +109,13 @@ class Words:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine, expanded into a weight for each subsequence of its landmarks."""
+    """A fitted machine: a coefficient for each landmark, and the same expanded into a weight for each subsequence."""
 
     alphabet: np.ndarray
     kernel: SubsequenceKernel
+    openings: np.ndarray
+    landmarks: np.ndarray
+    coefficients: np.ndarray
     codes: np.ndarray
     weights: np.ndarray
     odds: np.ndarray
@@ -127,16 +150,23 @@ def fit_toxicity(
     The texts may be single sentences or whole documents. All sentences of a clean text are labelled
     clean; of a toxic one, those are labelled toxic that have a word which sets toxic texts apart.
     The fit sees at most ``rows_per_class`` whole texts of each class and ``max_bytes`` of text; see
-    ``labelled_sample``. Unless it finds words of both classes, the model calls everything clean.
+    ``labelled_sample``. Unless it finds words of both classes, it warns, and the model calls everything clean.
     """
-    model = ToxicityModel(_alphabet(), SubsequenceKernel(decay), np.zeros(0, int), np.zeros(0), np.array(PRIOR_ODDS))
+    blank = np.zeros((0, WIDTH), np.uint8), np.zeros(0), np.zeros(0, int), np.zeros(0), np.array(PRIOR_ODDS)
+    model = ToxicityModel(_alphabet(), SubsequenceKernel(decay), NO_OPENINGS, *blank)
     texts, toxic = _without_near_copies(*labelled_sample(docs, labels, rows_per_class, max_bytes))
     if toxic.all() or not toxic.any():
+        warnings.warn("the labels lack toxic or clean texts, so every text will be called clean", stacklevel=2)
         return model
     words = Words.of(texts, model.alphabet)
     evidence, clean_texts = _evidence(words, toxic)
+    if len(phrases := words.spellings[_telling_pairs(words, toxic, evidence)]):
+        words = Words.of(texts, model.alphabet, _openings(phrases))
+        evidence, clean_texts = _evidence(words, toxic)
+    model = replace(model, openings=_openings(words.spellings[evidence >= 1]))
     sentences, clean = _toxic_sentences(words, toxic, evidence), np.flatnonzero((clean_texts > 0) & (evidence < 1))
     if not len(sentences) or not len(clean):
+        warnings.warn("nothing sets the toxic texts apart, so every text will be called clean", stacklevel=2)
         return model
 
     random = np.random.default_rng(seed)
@@ -147,13 +177,15 @@ def fit_toxicity(
         weights = np.sqrt(counts) * np.minimum(evidence[witnesses] / min(evidence.max(), 1), 1) ** DOUBT
         weightiest = np.argsort(-weights, kind="stable")[: 4 * landmarks]
         positives, weights = words.spellings[witnesses[weightiest]], weights[weightiest]
-        space = Nystrom(model.kernel, np.vstack([positives[: landmarks // 2], words.spellings[negatives]])[:landmarks])
+        chosen = np.vstack([positives[: landmarks // 2], words.spellings[negatives]])[:landmarks]
+        space = Nystrom(model.kernel, chosen)
         misspelt = [_with_extra_letter(positives, random) for _ in range(MISSPELLINGS)]
         examples = np.vstack([positives, *misspelt, words.spellings[negatives]])
         misspelt_weights = np.tile(weights, MISSPELLINGS) / (4 * MISSPELLINGS)
         signed = np.concatenate([weights, misspelt_weights, -np.sqrt(clean_texts[negatives])])
-        codes, code_weights = space.expand(_support_vector_machine(space.coordinates(examples), cost * signed))
-        model = replace(model, codes=codes, weights=code_weights)
+        coefficients = space.coefficients(_support_vector_machine(space.coordinates(examples), cost * signed))
+        codes, code_weights = space.expand(coefficients)
+        model = replace(model, landmarks=chosen, coefficients=coefficients, codes=codes, weights=code_weights)
 
         # The next pass adds the clean words that come closest to the margin, and takes its landmarks from them.
         margins = model.word_scorer()(words.spellings)
@@ -176,7 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in batches:
             scores = np.empty(len(texts))
             for portion in text_portions(texts, SCORED_BYTES):
-                words = Words.of(texts[portion], model.alphabet)
+                words = Words.of(texts[portion], model.alphabet, model.openings)
                 scores[portion] = _logistic((words.peaks(margins(words.spellings)) * model.odds).sum(axis=1))
             yield pa.array(scores)
 
@@ -199,20 +231,22 @@ def _alphabet() -> np.ndarray:
     return np.array([symbol(chr(code)) for code in range(1 << 16)], np.uint8)
 
 
-def _cut_words(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The spelling of every word, and the numbers of words in each sentence and in each text."""
+def _cut_words(texts: pa.Array, alphabet: np.ndarray, openings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The spelling of every word, the runs that it covers, and the numbers of words in each sentence and text."""
     codes, bounds = code_points(texts)
     symbols = alphabet.take(codes, mode="clip")
     symbols[1:][(symbols[:-1] == FULL_STOP) & (symbols[1:] == SPACE)] = SENTENCE_END
     symbols[bounds[1:] - 1] = TEXT_END
     starts, lengths = true_runs(symbols < SYMBOLS)
     gaps, edges = np.maximum.reduceat(symbols, starts), bounds_of(lengths)
+    letters = eight_bytes(symbols[symbols < SYMBOLS], WIDTH)
 
-    # Every run of letters is a word. So are runs parted only by punctuation, and three or more single letters.
-    glued, glued_gaps = true_runs(gaps < SPACE)
+    # Every run of letters is a word. So are runs parted only by punctuation, three or more single letters, and the
+    # runs from an opening on. Each is given by its first run and the number of gaps that it spans.
     spelled, spelled_gaps = true_runs((lengths[:-1] == 1) & (lengths[1:] == 1) & (gaps[:-1] < TEXT_END))
-    firsts = np.concatenate([np.arange(len(starts)), glued, spelled[spelled_gaps > 1]])
-    spanned = np.concatenate([np.zeros(len(starts), np.int64), glued_gaps, spelled_gaps[spelled_gaps > 1]])
+    readings = [(np.arange(len(starts)), 0), true_runs(gaps < SPACE)]
+    readings += [(spelled[spelled_gaps > 1], spelled_gaps[spelled_gaps > 1]), *_opened(letters, edges, gaps, openings)]
+    firsts, spanned = np.hstack([np.broadcast_arrays(*reading) for reading in readings])
     order = np.argsort(firsts, kind="stable")
     firsts, ends = firsts[order], edges[(firsts + spanned + 1)[order]]
 
@@ -220,10 +254,51 @@ def _cut_words(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.nd
     windows = np.maximum((ends - edges[firsts] - 1) // (WIDTH // 2), 1)
     firsts = np.repeat(firsts, windows)
     at = edges[firsts] + ranges(0, windows) * (WIDTH // 2)
-    left, letters = np.repeat(ends, windows) - at, eight_bytes(symbols[symbols < SYMBOLS], WIDTH)
+    left = np.repeat(ends, windows) - at
+    covered = np.diff(firsts, prepend=-1) > 0, np.repeat(spanned[order] + 1, windows).astype(np.int32)
     spellings = np.column_stack([letters[at + skip] & byte_masks(left - skip) for skip in range(0, WIDTH, 8)])
     sentences = bounds_of(gaps >= SENTENCE_END)[firsts]
-    return spellings, np.diff(run_bounds(sentences)), np.diff(np.searchsorted(starts[firsts], bounds))
+    return spellings, *covered, np.diff(run_bounds(sentences)), np.diff(np.searchsorted(starts[firsts], bounds))
+
+
+def _opened(
+    letters: np.ndarray, edges: np.ndarray, gaps: np.ndarray, openings: np.ndarray
+) -> Iterator[tuple[np.ndarray, int]]:
+    """The stretches of two or more runs of letters, with only spaces between them, that begin with an opening."""
+    heads = letters[edges[:-1]]
+    firsts = np.flatnonzero(np.isin(heads & byte_masks(3), openings & byte_masks(3), kind="table"))
+    for spanned in range(1, MOST_JOINED):
+        firsts = firsts[gaps[firsts + spanned - 1] == SPACE]
+        own = heads[firsts] & byte_masks(np.minimum(edges[firsts + spanned + 1] - edges[firsts], OPENING_LETTERS))
+        yield firsts[_places_in(openings, own) >= 0], spanned
+
+
+def _openings(spellings: np.ndarray) -> np.ndarray:
+    """The sorted openings of some spellings, or of pairs of them that are read as one."""
+    words = (bytes(spelling).replace(b"\0", b"") for spelling in spellings)
+    return distinct(np.array([int.from_bytes(word[:OPENING_LETTERS], "little") for word in words], np.uint64))
+
+
+def _telling_pairs(words: Words, toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The pairs of spellings that are evidence side by side, in toxic texts where no single word is."""
+    count, lengths = max(len(words.spellings), 1), np.diff(words.text_bounds)
+    is_unexplained = toxic & (reduce_rows(np.maximum, (evidence >= 1)[words.occurrences], words.text_bounds, 0) == 0)
+    pairs = words.occurrences[:-1].astype(np.int64) * count + words.occurrences[1:]
+    candidates, times = np.unique(pairs[np.repeat(is_unexplained, lengths)[:-1]], return_counts=True)
+    candidates = candidates[times > 2]
+    places, width = _places_in(candidates, pairs), max(len(candidates), 1)
+    found = np.flatnonzero(places >= 0)
+    texts = np.searchsorted(words.text_bounds, found, "right") - 1
+    texts, places = np.divmod(distinct(texts * width + places[found]), width)
+    hits, misses = (np.bincount(places[toxic[texts] == label], minlength=len(candidates)) for label in (True, False))
+    is_telling = _scaled_ratio(hits, misses, (lengths[toxic].sum() + 1) / (lengths.sum() + 2)) >= 1
+    return np.column_stack(np.divmod(candidates[is_telling], count))
+
+
+def _places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value is in a sorted array, or -1."""
+    places = np.searchsorted(ordered, values)
+    return np.where(np.searchsorted(ordered, values, "right") > places, places, -1)
 
 
 def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -245,14 +320,7 @@ def _evidence(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = len(words.spellings)
     texts, spellings = np.divmod(distinct(owners(words.text_bounds) * count + words.occurrences), max(count, 1))
     in_toxic, in_clean = (np.bincount(spellings[toxic[texts] == label], minlength=count) for label in (True, False))
-    share = (in_toxic.sum() + 1) / (len(texts) + 2)
-
-    def ratio(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
-        total = np.maximum(hits + misses, 1)
-        gain = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((hits, share), (misses, 1 - share)))
-        stands_out = hits * (1 - share) >= MIN_LIFT * misses * share
-        return np.where(stands_out, gain, 0) / np.log(4 * np.count_nonzero(total > 2) + 4)
-
+    ratio = partial(_scaled_ratio, share=(in_toxic.sum() + 1) / (len(texts) + 2))
     grams = np.ascontiguousarray(sliding_window_view(words.spellings, 4, axis=1)).view("<u4")[..., 0]
     holders, places = np.nonzero(words.spellings[:, 3:])
     gram = np.unique(2 * grams[holders, places].astype(np.int64) + (places == 0), return_inverse=True)[1]
@@ -262,6 +330,14 @@ def _evidence(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return evidence, in_clean
 
 
+def _scaled_ratio(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
+    """The evidence of strings that so many toxic and clean texts have, where chance gives toxic ones this share."""
+    total = np.maximum(hits + misses, 1)
+    gain = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((hits, share), (misses, 1 - share)))
+    stands_out = hits * (1 - share) >= MIN_LIFT * misses * share
+    return np.where(stands_out, gain, 0) / np.log(4 * np.count_nonzero(total > 2) + 4)
+
+
 def _toxic_sentences(words: Words, toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """The sentences of toxic texts that have clear evidence, or else the most evidence in their text."""
     found = evidence[words.occurrences]
@@ -290,15 +366,24 @@ def _with_extra_letter(spellings: np.ndarray, random: np.random.Generator) -> np
 def _support_vector_machine(points: np.ndarray, signed_costs: np.ndarray) -> np.ndarray:
     """The direction of least squared hinge loss, by Newton's method in the primal (Chapelle, 2007)."""
     signs, costs = np.sign(signed_costs), np.abs(signed_costs)
-    support = np.ones(len(points), bool)
-    for _ in range(50):
+
+    def shortfalls(direction: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (points @ direction.astype(np.float32) + CLEAN_MARGIN), 0)
+
+    def loss(direction: np.ndarray) -> float:
+        return direction @ direction / 2 + costs @ np.square(shortfalls(direction))
+
+    direction, support = np.zeros(points.shape[1]), np.ones(len(points), bool)
+    for step in range(SOLVER_STEPS):
         weighted = points[support] * np.sqrt(costs[support, None], dtype=np.float32)
         curvature = weighted.T @ weighted + np.eye(points.shape[1]) / 2
-        direction = np.linalg.solve(curvature, (costs * (signs - CLEAN_MARGIN) * support).astype(np.float32) @ points)
-        support, before = signs * (points @ direction.astype(np.float32) + CLEAN_MARGIN) < 1, support
-        if (support == before).all():
-            break
-    return direction
+        goal = np.linalg.solve(curvature, (costs * (signs - CLEAN_MARGIN) * support).astype(np.float32) @ points)
+        # Full steps can go round in circles, so the best of some shorter ones is taken.
+        moved = min((direction + (goal - direction) / 2**halvings for halvings in range(12)), key=loss)
+        if step and loss(moved) > (1 - 1e-6) * loss(direction):
+            return moved
+        direction, support = moved, shortfalls(moved) > 0
+    raise RuntimeError(f"the support vector machine did not settle in {SOLVER_STEPS} steps")
 
 
 def _logistic_regression(peaks: np.ndarray, toxic: np.ndarray) -> np.ndarray:
