@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import with_clashes
 from tests.support.compare import rows
+from wattshed.llm import mixing
 from wattshed.llm.mixing import Schedule, mix_sources, permuted, share_out
 from wattshed.llm.queries import mix_usage
 
@@ -81,6 +82,22 @@ def test_odd_and_repeated_rows_count_like_any_others(documents):
     assert rows(mix.texts().select("text")) == [(" x y",)] * 4 + [("z",)] * 2
 
 
+def test_the_places_of_the_texts_rebuild_the_blocks(documents):
+    mix = mix_sources(documents([f"{n} " * n for n in range(30)]), [1], total_share=1.5, block_words=8, shard_blocks=5)
+    pieces = []
+    for row in mix.texts().collect():
+        words = iter(row.text.split())
+        pieces += [(at.shard, at.slot, at.start, [next(words) for _ in range(at.length)]) for at in row.places]
+    in_blocks = [word for block in mix.blocks().orderBy("shard", "slot").collect() for word in block.words]
+    assert [word for *_, words in sorted(pieces) for word in words] == in_blocks
+
+
+def test_too_many_sources_are_refused(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    with pytest.raises(ValueError, match="more than 2 sources"):
+        mix_sources(documents([(n, "x", str(n)) for n in range(3)]), [1])
+
+
 def test_no_rows_give_an_empty_mix(documents):
     mix = mix_sources(documents([]), [1])
     assert mix.usage().count() == mix.blocks().count() == mix.texts().count() == 0

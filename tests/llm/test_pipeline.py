@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashes
 from wattshed.llm.scratch import Scratch
+from wattshed.llm.segmentation import decode, load_vocabulary
 from wattshed.workspace import checkpoint
 
 PASSAGE = prose("passage", 60)
@@ -15,7 +16,7 @@ CLEAN = [(n, prose(n, 120), f"source {n % 3}") for n in range(100)]
 TOXIC = [(n, f"{prose(n, 40)} nitwit {prose(-n, 40)}", "source 0") for n in range(100, 130)]
 COPIES = [(200, CLEAN[0][1], "source 1"), (201, edited(CLEAN[1][1], 0, 1), "source 1"), CLEAN[2]]
 QUOTING = [(n, f"{prose(n, 80)}|{PASSAGE}", "source 2") for n in (300, 301)]
-ODD = [*((n, text, None) for n, text in enumerate(ODD_TEXTS, 400)), (None, prose("no id", 30), None)]
+ODD = [*((n, text, None) for n, text in enumerate(ODD_TEXTS, 400)), *[(None, prose("no id", 30), None)] * 2]
 
 
 @pytest.fixture
@@ -30,7 +31,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "score", "epoch", "removed", "content")
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
+        assert docs.drop("in_mix").dtypes == columns
         docs = checkpoint(stage(spark, docs, folder))
         results.append(docs.collect())
     accepted, distinct, cut, mixed, encoded = results
@@ -45,6 +46,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert all(row.round_trip for row in encoded)
 
 
+def test_a_whole_run_encodes_a_very_long_text_anew_in_each_epoch(spark, documents, folder):
+    long = prose("long", 30_000)
+    documents([(500, long, "source 0")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    result = decode(corpus_pipeline.run(spark, folder), load_vocabulary()).where("doc_id IS NOT NULL").collect()
+    drawn = {(row.doc_id, row.epoch, row.sample): row for row in result}
+    assert len(drawn) == len(result) and drawn[500, 0, 0].text == long
+    assert not {row.doc_id for row in result} & {row[0] for row in TOXIC + COPIES[:2]}
+    twice = [(drawn[n, 0, 0], drawn[n, 1, 0]) for n in range(100) if (n, 1, 0) in drawn]
+    assert any(a.text == b.text for a, b in twice) and all(a.ids != b.ids for a, b in twice)
+    assert all(sum(place.length for place in row.places) == len(row.text.encode().split()) for row in result)
+
+
+def test_documents_that_come_from_no_mix_are_encoded_as_one_epoch(spark, documents, folder):
+    encoded = corpus_pipeline.encode(spark, with_clashes(documents([None, ""]), "in_mix", "epoch"), folder)
+    assert sorted(encoded.select("doc_id", "epoch", "places").collect()) == [(0, 0, None), (1, 0, None)]
+
+
 def test_no_documents_give_no_rows(spark, documents, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from wattshed.llm.arrays import flat_bytes
 from wattshed.llm.lattice import Lattice, Trie, Vocabulary, gumbel_top_k, log_inclusion
 from wattshed.llm.queries import sampled_segmentations
-from wattshed.llm.segmentation import DEFAULT_MODEL, decode, load_vocabulary, sample_segmentations
+from wattshed.llm.segmentation import decode, load_vocabulary, sample_segmentations
+from wattshed.llm.tokenizer_pair import PIECE_FILE
 
 SCORES = {b"a": -1.0, b"b": -1.5, b"ab": -2.0, b"ba": -3.0, b"aba": -3.5, b" ": -1.0, b" a": -2.5}
 SMALL = Vocabulary(
@@ -70,9 +71,9 @@ def test_draws_follow_sampling_without_replacement():
 
 
 def test_odd_and_long_texts_survive_the_round_trip(documents, vocabulary):
-    texts = [*ODD_TEXTS, "  two  spaces ", "<s> <0x41> </s>", prose(0, 30_000), prose(1, 40)]
+    texts = [*ODD_TEXTS, "  two  spaces ", "<s> <0x41> </s>", prose(0, 30_000), prose(1, 40), "a" * 20_000]
     sampled = sample_segmentations(with_clashes(documents(texts), "seed", "ids"), vocabulary, samples=3)
-    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
     drawn = defaultdict(list)
     for row in decode(sampled, vocabulary).collect():
         assert row.text == texts[row.doc_id] and row.round_trip and row.log_inclusion <= 0
@@ -102,6 +103,7 @@ def test_ids_that_spell_no_text_are_decoded_leniently(spark, vocabulary):
 
 def test_no_rows_and_no_texts(documents, vocabulary):
     assert sample_segmentations(documents([]), vocabulary).count() == 0
+    assert decode(sample_segmentations(documents([]), vocabulary), vocabulary).collect() == []
     assert sample_segmentations(documents([None, ""]), vocabulary).count() == 2
 
 

@@ -68,18 +68,20 @@ class Mix:
     def texts(self) -> DataFrame:
         """The input rows once for each pass over their source that takes any of them, numbered in ``epoch``.
 
-        ``text`` holds the words that the pass takes, with the spacing that followed them. Other columns
-        pass through, except one named ``epoch``.
+        ``text`` holds the words that the pass takes, with the spacing that followed them. ``places`` says
+        where they lie in the mix, in their order: ``length`` words of a ``slot`` of a ``shard``, which a slot's other
+        words precede if their ``start`` is smaller. Other columns pass through, except those of these names.
         """
         passes = self.pieces.groupBy("doc", "row_no", "epoch").agg(
-            F.sort_array(F.collect_list(F.struct("first", "length"))).alias("pieces"),
+            F.sort_array(F.collect_list(F.struct("first", "length", "shard", "slot", "start"))).alias("pieces"),
             (F.sum("length") == F.max("size")).alias("is_whole"),
         )
         split = self._rows().join(passes, "doc")
         split = split.withColumn("words", F.when(~F.col("is_whole"), _matches(f"{WORD}[{SPACES}]*")))
         part = F.array_join(F.flatten(F.transform("pieces", lambda piece: _cut(F.col("words"), piece))), "")
         text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(part)
-        return unwrapped(split, text=text, epoch=F.col("epoch"))
+        places = F.transform("pieces", lambda piece: piece.dropFields("first"))
+        return unwrapped(split, text=text, epoch=F.col("epoch"), places=places)
 
     def _rows(self) -> DataFrame:
         return wrapped(self.docs, doc=_document_key(self.docs)).dropDuplicates(["doc"])
@@ -105,6 +107,7 @@ def mix_sources(
     Null, empty and blank texts have size 0 and are never taken. Repeated rows and rows without an id
     count like any others. No rows give an empty mix. The same rows and ``seed`` give the same mix,
     whatever their order or partitioning. A long text spans as many blocks as it needs.
+    More than ``MAX_SOURCES`` different sources are refused.
     """
     if min(total_share, max_epochs) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("shares must not be negative, and blocks and shards must not be empty")

@@ -7,8 +7,7 @@ retried task or a rerun draws the same ones. Both directions are one pass withou
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,8 @@ from pyspark.sql.types import StructType
 
 from wattshed.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, text_portions
 from wattshed.llm.lattice import Lattice, Trie, Vocabulary, gumbel_top_k, log_inclusion
+from wattshed.llm.tokenizer_pair import PIECE_FILE, SPACE_MARK, tokenizer_path
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
-SPACE_MARK = "▁"
 PORTION_BYTES = 1 << 20
 SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 
@@ -33,9 +31,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     A unigram model's scores are log-probabilities. A BPE model only has merge ranks, which stand in
     for frequencies by Zipf's law. Only this process reads the file; tasks get the pieces from it.
     """
-    model = sentencepiece.SentencePieceProcessor(
-        model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    )
+    model = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_path(path, PIECE_FILE)))
     ids = range(model.get_piece_size())
     byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
     if not all(map(model.is_byte, byte_ids)):
@@ -62,18 +58,19 @@ def sample_segmentations(
     alpha: float = 0.5,
     key: Column | None = None,
     seed: int = 0,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """``samples`` distinct segmentations of every whole text of ``docs`` (doc_id, text), one row for each.
 
-    Returns doc_id; ``sample``, from 0 in the order drawn; the piece ``ids``; their ``log_prob`` among all
-    segmentations, with scores scaled by ``alpha``; ``log_inclusion``, the log-probability of being
+    Returns the columns in ``keep``; ``sample``, from 0 in the order drawn; the piece ``ids``; their ``log_prob``
+    among all segmentations, with scores scaled by ``alpha``; ``log_inclusion``, the log-probability of being
     drawn, by which sums over the samples are made unbiased; and ``round_trip``, whether decoding the
     ids gave back the text. Texts are not normalised, so it always should. Other columns are ignored.
 
     A text with fewer segmentations gives them all, each with ``log_inclusion`` 0. An empty text has one,
     without ids, and a null text gives one row with null ids. The draw depends only on the text,
     ``seed`` and ``key``, which defaults to doc_id and may be null, so repeated rows draw alike.
-    No rows give no rows.
+    No rows give no rows. A text of any length is encoded whole, though slowly if it has a very long run of one letter.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
@@ -94,7 +91,7 @@ def sample_segmentations(
                 decoded = _bytes_of(ids, pieces, vocabulary.leading_space)
                 yield pa.record_batch(
                     {
-                        "doc_id": rows["doc_id"].take(sample.texts),
+                        **{name: rows[name].take(sample.texts) for name in keep},
                         "sample": np.full(len(texts), number, np.int32),
                         "ids": ids,
                         "log_prob": sample.log_probs,
@@ -103,15 +100,15 @@ def sample_segmentations(
                     }
                 )
 
-    schema = StructType([docs.select("doc_id").schema[0], *StructType.fromDDL(SAMPLES)])
-    return docs.select(F.col("doc_id"), F.col("text"), row_seed.alias("seed")).mapInArrow(encode, schema)
+    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(SAMPLES)])
+    return docs.select(*keep, F.col("text"), row_seed.alias("seed")).mapInArrow(encode, schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` stand for; an existing ``text`` is replaced.
 
     Null ids give a null text. Control ids, null ids in the list and ids outside the vocabulary stand
-    for nothing, and bytes that are no valid UTF-8 become U+FFFD.
+    for nothing, and bytes that are no valid UTF-8 become U+FFFD. No rows give no rows.
     """
 
     @F.arrow_udf("string")
