@@ -3,8 +3,9 @@
     spark-submit corpus_pipeline.py <folder of tables> <new output folder>
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. All but the last return the columns of the documents. A stage treats null, empty and
-repeated rows as its operator does, and no documents give no rows.
+of tables. All but the last return the columns of the documents, whatever these are called, and the mix
+adds one more. Every stage takes texts of any length whole, treats null, empty and repeated rows as its
+operator does, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -24,9 +25,14 @@ from wattshed.llm.toxicity import fit_toxicity, score_toxicity
 from wattshed.session import build_session
 from wattshed.workspace import checkpoint
 
+IN_MIX = "struct<epoch:bigint,places:array<struct<length:bigint,shard:bigint,slot:bigint,start:bigint>>>"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier accepts. It learns from the folder's labelled documents."""
+    """The documents that the toxicity classifier accepts. It learns from the folder's labelled documents.
+
+    A score that ties with the threshold is rejected. Null and empty texts stay.
+    """
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic"))
     return unwrapped(score_toxicity(wrapped(docs, text=F.col("text")), model).where(F.col("score") < TOXIC_FROM))
 
@@ -34,28 +40,46 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once even if its row is repeated.
 
-    Documents without an id or without words belong to no group and stay.
+    Documents without an id or without words belong to no group and stay. So do different texts that tie for
+    the smallest id.
     """
     copies = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("id"))
     rows = wrapped(docs, id=F.col("doc_id"), content=F.xxhash64("text")).join(copies, "id", "left_anti")
-    return unwrapped(rows.dropDuplicates(["id", "content"]))
+    distinct = unwrapped(rows.where("id IS NOT NULL").dropDuplicates(["id", "content"]))
+    return distinct.union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the passages that an earlier one has. A document that loses every byte goes."""
+    """The documents without the passages that an earlier one has. A document that loses every byte goes.
+
+    Documents that tie in their id do not count against each other.
+    """
     cut = remove_repeats(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")).withColumn("row", _without_text()))
     return _with_new_text(cut.where("n_bytes = 0 OR text <> ''"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """What the training mix takes: a document may go, stay whole or in part, or come a second time."""
+    """What the training mix takes: a document may go, stay whole or in part, or come a second time.
+
+    The added column ``in_mix``, which replaces one of that name, holds a row's ``epoch`` and its ``places`` in the
+    mix. Hashes of the rows settle the order of the documents, so ties have no say in it.
+    """
     rows = wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
-    return _with_new_text(training_mix(rows.withColumn("row", _without_text())).texts())
+    taken = training_mix(rows.withColumn("row", _without_text())).texts()
+    return _with_new_text(taken, in_mix=F.struct("epoch", "places"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Distinct sampled SentencePiece segmentations of each document, each checked by decoding it."""
-    return sample_segmentations(docs, load_vocabulary())
+    """Distinct sampled SentencePiece segmentations of each document, each checked by decoding it.
+
+    A row goes by (doc_id, epoch, sample) and has its ``places`` in the mix. Each epoch draws its own segmentations.
+    Documents that come from no mix have the epoch 0 and null places. Other columns are ignored.
+    """
+    is_mixed = dict(docs.dtypes).get("in_mix") == IN_MIX
+    in_mix = F.col("in_mix") if is_mixed else F.struct(F.lit(0), F.lit(None)).cast(IN_MIX)
+    rows = docs.select("doc_id", "text", in_mix.alias("in_mix")).select("doc_id", "text", "in_mix.*")
+    key = ["doc_id", "epoch"]
+    return sample_segmentations(rows, load_vocabulary(), key=F.struct(*key), keep=[*key, "places"])
 
 
 STAGES = [
@@ -84,8 +108,8 @@ def _without_text() -> Column:
     return F.col("row").withField("text", F.lit(""))
 
 
-def _with_new_text(rows: DataFrame) -> DataFrame:
-    return unwrapped(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
+def _with_new_text(rows: DataFrame, **more: Column) -> DataFrame:
+    return unwrapped(rows, text=F.col("text"), n_chars=F.length("text").cast("long"), **more)
 
 
 if __name__ == "__main__":
