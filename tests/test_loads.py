@@ -68,14 +68,22 @@ def test_a_read_finishes_a_stopped_merge(totals, tmp_path, monkeypatch):
     assert rows(table.read()) == [("a", 11, 1), ("b", 2, 2), ("c", 3, None)]
 
 
-def test_buckets_are_sized_by_their_first_use_and_then_stay(spark, tmp_path, monkeypatch):
+def test_buckets_grow_with_the_rows_and_a_stop_while_dealing_loses_none(spark, tmp_path, monkeypatch):
+    def buckets_after(start, stop, asked=0):
+        delivery = spark.range(start, stop).selectExpr("id", "int(id % 2) AS day")
+        bucketed = stores.Buckets(spark, str(tmp_path), "id", tables, asked).added_to(delivery, "day")
+        for table in tables:
+            table.upsert(bucketed, ["id"])
+            assert rows(table.read().select("id")) == [(n,) for n in range(stop)]
+        return tables[1].read().select("bucket").distinct().count()
+
     monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 100)
-    for count in (700, 7000):
-        keyed = spark.range(count).selectExpr("id", "id % 2 AS day")
-        bucketed = stores.Buckets(spark, str(tmp_path)).added_to(keyed, "id", "day")
-        assert bucketed.select("bucket").distinct().count() == 4
-    with pytest.raises(ValueError, match="has 4 buckets"):
-        stores.Buckets(spark, str(tmp_path), 5)
+    tables = [MergeTable(spark, f"{tmp_path}/{name}", "id long, day int, bucket int", "day", "bucket") for name in "ab"]
+    assert [buckets_after(*ids) for ids in ((0, 0), (0, 700), (600, 1200), (1100, 1600))] == [0, 4, 4, 9]
+    stop_once(monkeypatch, MergeTable, "rewrite")
+    with pytest.raises(Stopped):
+        buckets_after(1500, 1600, asked=11)
+    assert buckets_after(1500, 1600, asked=2) == 11
 
 
 def test_a_job_refuses_a_folder_of_foreign_files_or_of_other_settings(spark, source, tmp_path):

@@ -182,3 +182,25 @@ def test_region_changes_rewrite_nothing_until_the_journal_is_full(spark, source,
     with pytest.raises(StreamingQueryException, match="Stopped"):
         regions_after(update("D"))
     assert regions_after(update(None)) == [("A", "West"), ("D", "East")]
+
+
+def test_scattered_bills_rewrite_no_ledger_file_until_the_journal_is_full(spark, source, folders, land, monkeypatch):
+    def report_after(*lines):
+        land("billing_lines", lines)
+        return text_rows(reports.stream_lga_consumption(spark, folder, buckets=4, journal_batches=2, **folders))
+
+    meters, ledger = "ABCDEFGH", f"{folders['store_dir']}/ledger/data"
+    folder = source(meter_locations=list(map(location, meters)))
+    report_after(*map(line, meters))
+    assert report_after(*map(line, meters)) == ["2022-07-01 West Residential 160.000 8"]
+    merged = data_files(ledger)
+    assert report_after(*map(line, meters)) == ["2022-07-01 West Residential 240.000 8"]
+    assert data_files(ledger) == merged != []
+    stop_once(monkeypatch, reports.LiveConsumptionReport, "apply")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        report_after(line("A"))
+    assert report_after(line("A", "2022-08-31", 1, tariff_block="SHOP")) == [
+        "2022-07-01 West Commercial 40.000 1",
+        "2022-07-01 West Residential 210.000 7",
+        "2022-08-01 West Commercial 1.000 1",
+    ]

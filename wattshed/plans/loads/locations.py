@@ -29,26 +29,26 @@ class LocationStore:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 0) -> None:
         update, version = schemas.ddl("location_updates"), schemas.ddl("meter_locations")
-        self._buckets = Buckets(spark, folder, buckets)
         self._made_from = MergeTable(spark, f"{folder}/made_from", "bucket int, checksum decimal(38,0)", "bucket")
-        self.updates = ParquetTable(spark, f"{folder}/updates", f"{update}, bucket int", ["bucket"])
+        self.updates = MergeTable(spark, f"{folder}/updates", f"{update}, bucket int", "bucket")
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{update}, reason string", ["reason"])
         self.register = MergeTable(spark, f"{folder}/register", f"{version}, bucket int", "bucket")
+        self._buckets = Buckets(spark, folder, "meter_id", [self.updates, self.register], buckets)
 
     def merge(self, snapshot: DataFrame, as_of: date, updates: DataFrame) -> None:
         """Log the updates and write the register. ``snapshot`` is the register as it stood on ``as_of``."""
-        snapshot = self._buckets.added_to(snapshot, "meter_id")
-        judged = self._buckets.added_to(updates.distinct(), "meter_id").withColumn("reason", refusal(as_of))
+        snapshot = self._buckets.added_to(snapshot)
+        judged = self._buckets.of(updates.distinct()).withColumn("reason", refusal(as_of))
         self.quarantine.append_new(judged.where("reason IS NOT NULL"), ["update_id"])
-        self.updates.append_new(judged.where("reason IS NULL"), ["update_id"])
+        self.updates.insert_new(judged.where("reason IS NULL"), ["update_id"])
 
         made_from = self._made_from.read().withColumnRenamed("checksum", "made_from")
         stale = _checksums(snapshot, self.updates.read()).join(made_from, "bucket", "full")
         stale = checkpoint(stale.where("NOT checksum <=> made_from"))
-        buckets = self.updates.partitions_of(stale)
-        in_stale = snapshot.where(F.col("bucket").isin([*map(int, buckets)])).drop("bucket")
-        remade = apply_updates(in_stale, self.updates.read(buckets))
-        self.register.merge(stale, lambda stored, changes: self._buckets.added_to(remade, "meter_id"))
+        buckets = [row.bucket for row in stale.collect()]
+        in_stale = snapshot.where(F.col("bucket").isin(buckets)).drop("bucket")
+        remade = apply_updates(in_stale, self.updates.read_around(stale))
+        self.register.merge(stale, lambda stored, changes: self._buckets.of(remade))
         self._made_from.upsert(stale, ["bucket"])
 
 
@@ -108,6 +108,6 @@ def meter_location_merge(
     ``expires_on`` is returned as text, since many clients cannot hold the year 9999.
     """
     tables = Tables(spark, source)
-    store = LocationStore(spark, open_store(spark, store_dir, "locations", as_of=as_of), buckets)
+    store = LocationStore(spark, open_store(spark, store_dir, "location-register", as_of=as_of), buckets)
     store.merge(tables.meter_locations, as_of, tables.location_updates)
     return store.register.read().drop("bucket").withColumn("expires_on", F.col("expires_on").cast("string"))

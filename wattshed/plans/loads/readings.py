@@ -30,8 +30,8 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, folder: str, stretch: str = "day", buckets: int = 0) -> None:
         reading = f"{schemas.ddl('interval_reads')}, stretch date"
-        self._stretch, self._buckets = stretch, Buckets(spark, folder, buckets)
         self._readings = MergeTable(spark, f"{folder}/readings", f"{reading}, bucket int", "stretch", "bucket")
+        self._stretch, self._buckets = stretch, Buckets(spark, folder, "meter_id", [self._readings], buckets)
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{reading}, copies bigint", ["stretch"])
 
     def merge(self, delivery: DataFrame) -> None:
@@ -42,7 +42,7 @@ class ReadingStore:
         version = F.struct("received_at", "export_wh")
         latest = solar.latest_readings(delivery).withColumn("stretch", stretch_start("read_at", self._stretch))
         with cached(latest):
-            delivered = self._buckets.added_to(latest, "meter_id", "stretch")
+            delivered = self._buckets.added_to(latest, "stretch")
             stored = self._readings.read_around(delivered).select(*KEY, version.alias("stored"))
             compared = delivered.join(stored, KEY, "left").withColumn("is_new", F.col("stored").isNull())
             changes = checkpoint(compared.where(F.col("is_new") | (version > F.col("stored"))).drop("stored"))

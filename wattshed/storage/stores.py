@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.storage import files
+from wattshed.storage.commit_log import CommitLog, Entry
+from wattshed.storage.tables import MergeTable
 from wattshed.workspace import new_folder
 
 STORE_LABEL = "_STORE"
 ROWS_PER_BUCKET = 2_000_000
+# Whether there are enough buckets is checked on a run's first delivery, and then once in so many.
+USES_PER_CHECK = 16
 
 
 def open_store(spark: SparkSession, store_dir: str | None, purpose: str, **settings: object) -> str:
@@ -32,22 +38,48 @@ def open_store(spark: SparkSession, store_dir: str | None, purpose: str, **setti
 
 
 class Buckets:
-    """The hash buckets of a store's tables. Their number is settled on first use, and kept in the store.
+    """The hash buckets of ``key`` that some tables are partitioned by last. Their number is kept in the store.
 
-    Unless ``count`` is given, there is one for every ``ROWS_PER_BUCKET`` rows that the first use brings.
+    There are at least ``count``, and one for every ``ROWS_PER_BUCKET`` rows that the first use brings. The tables
+    are dealt anew when a later run asks for more, or when a delivery and the stored rows beside it call for over
+    twice as many. Growing so, the number more than doubles each time, and a row is rewritten about twice in all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, count: int = 0) -> None:
-        self._spark, self._path = spark, f"{folder}/_BUCKETS"
-        self._settled = int(files.read_text(spark, self._path) or 0)
-        if count and self._settled not in (0, count):
-            raise ValueError(f"{folder} has {self._settled} buckets, not {count}")
-        self._asked = count
-
-    def added_to(self, rows: DataFrame, key: str, *within: str) -> DataFrame:
-        """The rows with the ``bucket`` of their key. ``within`` names columns that partition them first."""
-        if not self._settled:
-            largest = rows.groupBy(*within).count().agg(F.max("count"))
-            self._settled = self._asked or (largest.first()[0] or 0) // ROWS_PER_BUCKET + 1
-            files.write_text(self._spark, self._path, str(self._settled))
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(self._settled)).cast("int"))
+    def __init__(self, spark: SparkSession, folder: str, key: str, tables: Sequence[MergeTable], count: int) -> None:
+        self._log, self._key, self._tables, self._asked = CommitLog(spark, f"{folder}/buckets"), key, tables, count
+        # Stores from before the log have a fixed number in a file.
+        self._unlogged = {"count": int(files.read_text(spark, f"{folder}/_BUCKETS") or 0), "is_dealt": True}
+        self._uses = 0
+
+    def added_to(self, rows: DataFrame, *within: str) -> DataFrame:
+        """A delivery with its ``bucket``, after making room for it. It is partitioned by ``within`` first."""
+        state = self._state()
+        if not state["is_dealt"]:
+            self._deal(state["count"])
+        if self._uses % USES_PER_CHECK == 0:
+            if (needed := max(self._asked, self._needed(rows, within, state["count"]))) > state["count"]:
+                self._deal(needed)
+        self._uses += 1
+        return self.of(rows)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``bucket`` that their key has at present."""
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(self._key), F.lit(self._state()["count"])).cast("int"))
+
+    def _state(self) -> Entry:
+        return self._log.entry(self._log.version()) or self._unlogged
+
+    def _needed(self, rows: DataFrame, within: Sequence[str], count: int) -> int:
+        """This goes by all rows and not by the fullest bucket, which one hot key would fill whatever their number."""
+        if count:
+            rows = rows.select(*within).union(self._tables[0].read_around(self.of(rows)).select(*within))
+        needed = (rows.groupBy(*within).count().agg(F.max("count")).first()[0] or 0) // ROWS_PER_BUCKET + 1
+        return needed if needed > 2 * count else count
+
+    def _deal(self, count: int) -> None:
+        """The log announces the new number first, so a stop among the tables is made good before their next use."""
+        if stored := [table for table in self._tables if table.exists()]:
+            self._log.commit({"count": count, "is_dealt": False}, after=self._log.version())
+        for table in stored:
+            table.rewrite(self.of)
+        self._log.commit({"count": count, "is_dealt": True}, after=self._log.version())

@@ -28,11 +28,12 @@ class ExportAlerts:
         self, tables: Tables, folder: str, limit_wh: int = 10_000, stretch: str = "day", buckets: int = 0
     ) -> None:
         spark, current = tables.spark, tables.meter_locations.where(meters.is_current())
-        self._limit_wh, self._stretch, self._buckets = limit_wh, stretch, Buckets(spark, folder, buckets)
+        self._limit_wh, self._stretch = limit_wh, stretch
         self._locations = write_once(spark, f"{folder}/locations", lambda: current)
         hour = f"{HOUR_SCHEMA}, stretch date, bucket int"
         self._hours = MergeTable(spark, f"{folder}/hours", hour, "stretch", "bucket")
         self._alerts = MergeTable(spark, f"{folder}/alerts", hour, "stretch", "bucket")
+        self._buckets = Buckets(spark, folder, "substation_id", [self._hours, self._alerts], buckets)
 
     def apply(self, reads: DataFrame, batch_id: int) -> None:
         """Add a batch to its hours' totals, and raise or update those hours' alerts."""
@@ -41,7 +42,7 @@ class ExportAlerts:
             return stored.unionByName(new).groupBy(*ALERT_KEYS, "stretch", "bucket").agg(*_totals())
 
         with cached(self._hourly(reads)) as hourly:
-            hours = self._buckets.added_to(hourly, "substation_id", "stretch")
+            hours = self._buckets.added_to(hourly, "stretch")
             self._hours.merge(hours, added, f"batch-{batch_id}")
             over = self._hours.read_around(hours).where(F.col("total_wh") > self._limit_wh)
             with cached(over.join(hours, list(ALERT_KEYS), "left_semi")) as alerts:

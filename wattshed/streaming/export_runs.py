@@ -26,8 +26,9 @@ class ExportRuns:
     def __init__(
         self, spark: SparkSession, folder: str, max_gap_minutes: int = 45, stretch: str = "day", buckets: int = 0
     ) -> None:
-        self._max_gap_minutes, self._stretch, self._buckets = max_gap_minutes, stretch, Buckets(spark, folder, buckets)
+        self._max_gap_minutes, self._stretch = max_gap_minutes, stretch
         self._runs = MergeTable(spark, f"{folder}/runs", f"{RUN_SCHEMA}, stretch date, bucket int", "stretch", "bucket")
+        self._buckets = Buckets(spark, folder, "meter_id", [self._runs], buckets)
 
     def apply(self, reads: DataFrame, batch_id: int) -> None:
         """Merge a batch into the stored runs.
@@ -48,7 +49,7 @@ class ExportRuns:
             .drop("window")
         )
         with cached(fragments):
-            self._runs.merge(self._buckets.added_to(fragments, "meter_id", "stretch"), self._added, f"batch-{batch_id}")
+            self._runs.merge(self._buckets.added_to(fragments, "stretch"), self._added, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         """All runs. Only those within a gap of the end of a stretch are shuffled to be joined up."""

@@ -42,11 +42,11 @@ class MeterRegions:
 
     def __init__(self, tables: Tables, folder: str, journal_batches: int = 32, buckets: int = 0) -> None:
         spark, entry = tables.spark, f"{REGIONS_SCHEMA}, retired boolean, batch_id bigint, page int"
-        self._pages, self._buckets = journal_batches, Buckets(spark, folder, buckets)
         self._councils = RegionIndex.build(tables.lga.features).stored()
         self._postcodes = RegionIndex.build(tables.postcode.features).stored()
         self._meters = MergeTable(spark, f"{folder}/meters", f"{REGIONS_SCHEMA}, bucket int", "bucket")
         self._journal = ParquetTable(spark, f"{folder}/journal", entry, ["page"])
+        self._pages, self._buckets = journal_batches, Buckets(spark, folder, "meter_id", [self._meters], buckets)
 
     def apply(self, decided: DataFrame, batch_id: int) -> None:
         """Insert, move or delete the meters of a batch of :func:`deciding_updates`."""
@@ -64,7 +64,7 @@ class MeterRegions:
             self._journal.replace_partitions(changes, [str(page)])
         if page == self._pages - 1:
             with cached(self._latest_changes()) as latest:
-                self._meters.upsert(self._buckets.added_to(latest, "meter_id"), ["meter_id"], F.col("retired"))
+                self._meters.upsert(self._buckets.added_to(latest), ["meter_id"], F.col("retired"))
 
     def read(self) -> DataFrame:
         """(meter_id, update_id, effective_on, lga_name, postcode)."""

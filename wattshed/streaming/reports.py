@@ -25,15 +25,21 @@ class LiveConsumptionReport:
     For the meters in a batch, the report takes back what they had contributed and adds what they
     contribute now. A change of tariff so moves all of a meter's months to its new class, and no other
     meter is classed or placed again.
+
+    Bills are scattered over all meters, so merging each batch would rewrite most of the ledger. A batch is only
+    written to a page of a journal. Once in ``journal_batches`` batches the pages are merged in, and used again.
     """
 
-    def __init__(self, tables: Tables, layer: Layer, period: Period, folder: str, buckets: int = 0) -> None:
+    def __init__(
+        self, tables: Tables, layer: Layer, period: Period, folder: str, buckets: int = 0, journal_batches: int = 32
+    ) -> None:
         spark = tables.spark
-        self._period = period
+        self._period, self._pages = period, journal_batches
         self._classes = write_once(spark, f"{folder}/classes", lambda: tables.tariff_classes)
         self._regions = write_once(spark, f"{folder}/regions", lambda: shared.regions(tables, layer))
-        self._buckets = Buckets(spark, folder, buckets)
         self._ledger = MergeTable(spark, f"{folder}/ledger", f"{billing.MONTHS_SCHEMA}, bucket int", "bucket")
+        self._journal = ParquetTable(spark, f"{folder}/journal", f"{billing.MONTHS_SCHEMA}, page int", ["page"])
+        self._buckets = Buckets(spark, folder, "meter_id", [self._ledger], buckets)
         self.report = MergeTable(spark, f"{folder}/report", cells.CONSUMPTION_SCHEMA, "the_month")
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
@@ -45,13 +51,18 @@ class LiveConsumptionReport:
         def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
             return billing.combine_months(stored.unionByName(new), by=["bucket"])
 
-        with cached(billing.billing_months(lines, self._period)) as months:
-            arrived = self._buckets.added_to(months, "meter_id")
-            self._update_report(arrived, batch_id)
-            self._ledger.merge(arrived, summed, f"batch-{batch_id}")
-
-    def _update_report(self, arrived: DataFrame, batch_id: int) -> None:
-        before = self._ledger.read_around(arrived).join(arrived.select("meter_id"), "meter_id", "left_semi")
+        page = batch_id % self._pages
+        unmerged = self._journal.read(map(str, range(page))).drop("page")
+        with cached(billing.billing_months(lines, self._period)) as arrived:
+            merged = self._ledger.read_around(self._buckets.added_to(arrived)).drop("bucket")
+            self._update_report(merged.unionByName(unmerged), arrived, batch_id)
+            if page < self._pages - 1:
+                self._journal.replace_partitions(arrived.withColumn("page", F.lit(page)), [str(page)])
+            else:
+                self._ledger.merge(self._buckets.of(unmerged.unionByName(arrived)), summed, f"batch-{batch_id}")
+
+    def _update_report(self, known: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        before = known.join(arrived.select("meter_id"), "meter_id", "left_semi")
         before_and_after = before.withColumn("sign", F.expr("explode(array(-1, 1))")).unionByName(
             arrived.withColumn("sign", F.lit(1))
         )
@@ -106,14 +117,15 @@ def stream_lga_consumption(
     *,
     period: Period = REPORTING_YEAR,
     buckets: int = 0,
+    journal_batches: int = 32,
     landing_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored council consumption report up to date with a stream of billing lines, and return it."""
     tables = Tables(spark, source)
-    folder = open_store(spark, store_dir, "live-consumption", period=period)
-    live = LiveConsumptionReport(tables, tables.lga, period, folder, buckets)
+    folder = open_store(spark, store_dir, "live-consumption", period=period, journal_batches=journal_batches)
+    live = LiveConsumptionReport(tables, tables.lga, period, folder, buckets, journal_batches)
     catch_up(energy_feed(tables, period, landing_dir, batch_bytes), live.apply, folder)
     return live.report.read()
 
