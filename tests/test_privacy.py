@@ -13,8 +13,14 @@ from tests.support.graphs import groups_of
 from tests.support.network import box, features, line, location
 from wattshed import REPORTING_YEAR
 from wattshed.plans.privacy.pooling import neighbour_pooling
-from wattshed.plans.privacy.suppression import linked_report_suppression, report_pieces, with_blocks
+from wattshed.plans.privacy.suppression import (
+    linked_report_suppression,
+    report_pieces,
+    with_blocks,
+    with_independent_cells_apart,
+)
 from wattshed.sources import Tables
+from wattshed.workspace import checkpoint
 
 
 def pooled_step_by_step(folder, threshold=10):
@@ -179,3 +185,17 @@ def test_the_sample_release_is_safe_and_shows_the_reports_own_numbers(spark, sam
     for month, kind, council, postcode, *_ in pairs:
         regions = {"lga": council, "postcode": postcode}
         assert {(layer, "consumption", month, region, kind) for layer, region in regions.items()} - published
+
+
+def test_one_gap_in_a_layer_lets_interlocking_regions_be_decided_one_by_one(spark, source):
+    places = [(x + 0.5, n) for x in range(12) for n in range(3 if x in (4, 5) else 12)]
+    folder = source(
+        billing_lines=[line(str(place)) for place in places],
+        meter_locations=[location(str(place), place[0]) for place in places],
+        lga_boundaries=features(*[(f"council {n}", [box(2 * n, 0, 2 * n + 2, 4)]) for n in range(6)]),
+        postcode_boundaries=features(*[(f"300{n}", [box(2 * n + 1, 0, 2 * n + 3, 4)]) for n in range(6)]),
+    )
+    pieces = checkpoint(report_pieces(Tables(spark, folder), REPORTING_YEAR))
+    blocks = [with_blocks(each).select("block").distinct() for each in (pieces, with_independent_cells_apart(pieces))]
+    assert [each.count() for each in blocks] == [1, 12]
+    attack(folder, linked_report_suppression(spark, folder).collect())

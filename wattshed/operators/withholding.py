@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.operators.ranking import first_rows
 from wattshed.session import ship_with_tasks
 from wattshed.workspace import checkpoint
 
@@ -40,17 +41,33 @@ def publishable(figures: DataFrame, group: Sequence[str], preference: Sequence[C
     """
     described = [name for name in figures.columns if name not in ("block", "role", "terms")]
     blocks = checkpoint(_decided(figures.withColumn("inner_terms", F.col("terms")), [*group, "block"], preference))
+    is_at_risk = F.col("role").isin(SECRET, EXTREME) & (F.size("terms") > 0)
+    handed_on = _two_of_each_kind(blocks.where((F.col("role") == SUBTOTAL) | is_at_risk), group, described)
     totals = (
-        blocks.where(F.col("role") == SUBTOTAL)
+        handed_on.where(F.col("role") == SUBTOTAL)
         .groupBy(*described)
         .agg(*[F.flatten(F.collect_list(name)).alias(name) for name in ("terms", "inner_terms")])
     )
-    at_risk = blocks.where(F.col("role").isin(SECRET, EXTREME) & (F.size("terms") > 0)).select(*totals.columns)
+    at_risk = handed_on.where(is_at_risk).select(*totals.columns)
     last = totals.withColumn("role", F.lit(OFFERED)).union(at_risk.withColumn("role", F.lit(SECRET)))
     decided = blocks.unionByName(_decided(last, group, preference), allowMissingColumns=True)
     return decided.where("published").select(*described)
 
 
+def _two_of_each_kind(handed_on: DataFrame, group: Sequence[str], described: Sequence[str]) -> DataFrame:
+    """What the blocks hand on, from at most two of any that hand on the same, with their pieces told apart again.
+
+    Totals that cancel in one such block cancel in all of them. So two already hide each other's secrets, and a
+    third changes nothing. Only the different kinds of block meet in one task, however many regions there are.
+    """
+    total = F.when(F.col("role") == SUBTOTAL, F.struct(*described))
+    kind = F.sort_array(F.collect_set(F.struct(total, "terms", "inner_terms")))
+    kinds = handed_on.groupBy(*group, "block").agg(kind.alias("kind"))
+    kept = handed_on.join(first_rows(kinds, [*group, "kind"], [F.col("block")], 2), [*group, "block"], "left_semi")
+    renamed = "term -> struct(xxhash64(block, term.piece) AS piece, term.weight AS weight)"
+    return kept.withColumns({name: F.expr(f"transform({name}, {renamed})") for name in ("terms", "inner_terms")})
+
+
 def _decided(figures: DataFrame, group: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy(*group).orderBy(*preference))
     # The rows are few but costly, so the number of tasks is fixed rather than left to follow their size.
@@ -96,11 +113,14 @@ class _Unknowns:
         return pivot
 
     def as_seen_by(self, figures: Iterable[int]) -> list[list[tuple[int, int]]]:
-        """For each sum that the figures would settle, its terms in their pivots, which keep all linear relations."""
+        """For each sum that the figures would settle, its terms in their pivots, which keep all linear relations.
+
+        The pivots are numbered in the order of the figures.
+        """
         before = [dict(terms) for terms in self.left]
-        pivots = {self.learn(figure) for figure in figures}
+        pivots = [self.learn(figure) for figure in figures]
         return [
-            [] if left else [(piece, terms[piece]) for piece in pivots & terms.keys()]
+            [] if left else [(number, terms[pivot]) for number, pivot in enumerate(pivots) if pivot in terms]
             for terms, left in zip(before, self.left)
         ]
 

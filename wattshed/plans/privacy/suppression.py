@@ -5,8 +5,9 @@ council minus the postcodes that it consists of. All such sums have one form. Me
 class, councils and postcodes make up a *piece*, and every figure is a sum of pieces. A small cell can
 be worked out exactly if its sum is a linear combination of published ones.
 
-Spark reduces the meters to pieces and builds every figure from them. Councils and postcodes that
-share meters in a month form a *block*. Only totals link two blocks, so each is decided by itself.
+Spark reduces the meters to pieces and builds every figure from them. Most cells provably follow
+from no others, and such a cell is taken out as a piece of its own. The councils and postcodes that still share a
+piece or a secret form a *block*. Only totals link two blocks, so each is decided by itself.
 """
 
 from __future__ import annotations
@@ -45,8 +46,11 @@ def linked_report_suppression(
     The guarantee is against exact recovery from these rows. It does not cover narrowing a secret down
     to a range, or quarterly and yearly sums published elsewhere.
     """
-    pieces = with_blocks(checkpoint(report_pieces(Tables(spark, source), period)))
-    parts = checkpoint(block_figures(pieces))
+    pieces = checkpoint(report_pieces(Tables(spark, source), period))
+    apart = checkpoint(with_independent_cells_apart(pieces))
+    secrets = small_differences(pieces, block_figures(apart.withColumn("block", F.lit(0))), threshold)
+    blocked = with_blocks(apart.unionByName(checkpoint(secrets), allowMissingColumns=True))
+    parts = checkpoint(block_figures(blocked.where("terms IS NULL")))
     figures = parts.groupBy(*FIGURE).agg(total_kwh("kwh").alias("kwh"), F.sum("meter_count").alias("meter_count"))
     role = (
         F.when(F.col("region_id").isNull(), SUBTOTAL)
@@ -56,7 +60,7 @@ def linked_report_suppression(
     )
     sums = join_null_safe(parts.select(*FIGURE, "block", "terms"), figures, FIGURE).withColumn("role", role)
     sums = sums.where((F.col("role") != SUBTOTAL) | (F.col("meter_count") >= threshold))
-    secrets = small_differences(pieces, parts, threshold).withColumn("role", F.lit(SECRET))
+    secrets = blocked.where("terms IS NOT NULL").select(*REPORT, "block", "terms", F.lit(SECRET).alias("role"))
     published = publishable(
         sums.unionByName(secrets, allowMissingColumns=True),
         group=REPORT,
@@ -97,6 +101,37 @@ def report_pieces(tables: Tables, period: Period) -> DataFrame:
     )
 
 
+def with_independent_cells_apart(pieces: DataFrame) -> DataFrame:
+    """Pieces that give the same figures, and the same linear relations among them, but connect fewer regions.
+
+    Cells are related if some multiples of them cancel in every piece. A piece that lies once in one council and once
+    in one postcode gives the two opposite multiples, so a whole cluster of cells that such pieces connect has
+    the multiple t for its councils and -t for its postcodes. Any piece within the cluster that has unequal shares in
+    the two layers, as in a gap or an overlap, then leaves only t = 0. Such a cluster's cells are independent.
+    """
+    report, cell = [*REPORT, "customer_class"], "xxhash64(measure, the_month, customer_class, layer, region_id)"
+    surplus = "aggregate(places, 0L, (sum, at) -> sum + if(at.layer = 'lga', at.placements, -at.placements))"
+    placed = pieces.selectExpr("*", f"{surplus} = 0 AS is_balanced", "inline(places)").withColumn("cell", F.expr(cell))
+    ties = placed.where("is_balanced AND size(places) = 2").groupBy("piece")
+    clusters = connected_components(ties.agg(F.min("cell").alias("a"), F.max("cell").alias("b")))
+    placed = checkpoint(relabel(placed.withColumnRenamed("cell", "cluster"), "cluster", clusters))
+    within = placed.where("NOT is_balanced").groupBy("piece").agg(F.collect_set("cluster").alias("clusters"))
+    independent = within.where("size(clusters) = 1").selectExpr("clusters[0] AS cluster", "true AS is_apart").distinct()
+    totals = [F.expr(f"sum({name} * placements) AS {name}") for name in ("kwh", "meter_count")]
+    placed = placed.join(independent, "cluster", "left")
+    own = (
+        placed.where("is_apart")
+        .groupBy(*report, F.expr("array(struct(layer, region_id, 1L AS placements)) AS places"))
+        .agg(*totals, F.sum("meters").alias("meters"))
+    )
+    rest = (
+        placed.where("is_apart IS NULL")
+        .groupBy(*report, "kwh", "meter_count", "meters", "piece")
+        .agg(F.expr("sort_array(collect_list(struct(layer, region_id, placements))) AS places"))
+    )
+    return rest.drop("piece").unionByName(own).withColumn("piece", F.monotonically_increasing_id())
+
+
 def with_blocks(pieces: DataFrame) -> DataFrame:
     """Add each piece's ``block``: the regions that shared pieces connect within one month and measure."""
     nodes = "transform(places, place -> xxhash64(measure, the_month, place.layer, place.region_id))"
@@ -121,19 +156,20 @@ def block_figures(pieces: DataFrame) -> DataFrame:
 
 
 def small_differences(pieces: DataFrame, figures: DataFrame, threshold: int) -> DataFrame:
-    """The ``terms`` of each council minus a postcode, where one holds the other and under ``threshold`` more."""
+    """The places and terms of each council minus a postcode, where one holds the other and under ``threshold`` more."""
     keys = [*REPORT, "customer_class"]
     pairs = pieces.withColumn("customer_class", F.expr(EACH_AND_ALL_CLASSES))
     for layer in ("lga", "postcode"):
         pairs = pairs.withColumn(layer, F.expr(f"explode(filter(places, place -> place.layer = '{layer}').region_id)"))
-    pairs = pairs.groupBy(*keys, "block", "lga", "postcode").agg(F.sum("meters").alias("common"))
+    pairs = pairs.groupBy(*keys, "lga", "postcode").agg(F.sum("meters").alias("common"))
     for layer in ("lga", "postcode"):
         large = figures.where((F.col("layer") == layer) & (F.col("meter_count") >= threshold))
         side = large.selectExpr(*keys, f"region_id AS {layer}", f"meters AS {layer}_meters", f"terms AS {layer}_terms")
         pairs = join_null_safe(pairs, side, [*keys, layer])
+    places = [f"struct('{layer}' AS layer, {layer} AS region_id, 1L AS placements)" for layer in ("lga", "postcode")]
     subtracted = "transform(postcode_terms, term -> struct(term.piece AS piece, -term.weight AS weight))"
     return (
         pairs.where("common = least(lga_meters, postcode_meters)")
         .where(F.expr("abs(lga_meters - postcode_meters)").between(1, threshold - 1))
-        .selectExpr(*REPORT, "block", f"concat(lga_terms, {subtracted}) AS terms")
+        .selectExpr(*REPORT, f"array({', '.join(places)}) AS places", f"concat(lga_terms, {subtracted}) AS terms")
     )
