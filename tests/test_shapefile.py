@@ -59,7 +59,9 @@ def described(dataset, named_rings):
     return [(dataset, number, name, *measures(rings)) for number, (name, rings) in enumerate(named_rings, start=1)]
 
 
-def test_names_and_coordinates_survive_a_round_trip_exactly(spark, downloads):
+@pytest.mark.parametrize("small_layer_bytes", [0, 1 << 20])
+def test_names_and_coordinates_survive_a_round_trip_exactly(spark, downloads, monkeypatch, small_layer_bytes):
+    monkeypatch.setattr("wattshed.sources.shapefile.SMALL_LAYER_BYTES", small_layer_bytes)
     layer = read_layer(Tables(spark, downloads).boundary_files, "v1.0/good", "POA_CODE26", "postcode")
     assert [(row.region_id, row.rings) for row in layer.features.orderBy("feature_id").collect()] == SHAPES
 

@@ -2,7 +2,7 @@
 
 Downloads come as a table with one row per file. Data sets are judged from their files' headers alone. Files in
 a folder are then read in ranges by ``shape_records``, so that no task holds one whole. Files that a table holds as
-``content`` are cut into records there, and the records are spread over as many tasks as their size calls for.
+``content`` are cut into records there, and the records are spread over the cluster to be decoded.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.binary import bytes_at, integer_at, integers, text_at
+from wattshed.functions.binary import bytes_at, doubles, integer_at, integers, text_at
 from wattshed.functions.coordinates import CoordinateSystem, system_in_text, tagged
 from wattshed.functions.rules import first_failed
 from wattshed.session import ship_with_tasks
@@ -22,6 +22,7 @@ from wattshed.sources.schemas import RINGS
 from wattshed.sources.shape_records import (
     FIELD_BYTES,
     INDEX_ENTRY_BYTES,
+    POLYGON_HEADER_BYTES,
     RECORD_HEADER_BYTES,
     SHAPE_HEADER_BYTES,
     ShapefileError,
@@ -38,6 +39,8 @@ REQUIRED_EXTENSIONS = ("shp", "shx", "dbf", "prj")
 # Polygons: plain, with heights and with measures.
 SHAPE_TYPES = (5, 15, 25)
 LONGEST_HEADER_BYTES = 65_535
+# Up to this size, decoding in SQL takes less time than starting a Python worker does.
+SMALL_LAYER_BYTES = 2 << 20
 # The file systems in which tasks can read ranges: Hadoop's name for each, and Arrow's.
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 FEATURES = f"dataset string, feature_id bigint, region_id string, rings {RINGS}"
@@ -88,6 +91,7 @@ def describe(files: DataFrame) -> DataFrame:
         "dataset",
         "problem",
         "crs",
+        "shp.size AS shp_bytes",
         *[f"{kind}.file_path AS {kind}_path" for kind in ("shp", "shx", "dbf")],
         f"{integer_at('dbf.head', 4, 4, 'little')} AS record_count",
         f"{integer_at('dbf.head', 8, 2, 'little')} AS first_record_at",
@@ -106,8 +110,11 @@ def read_features(files: DataFrame, datasets: DataFrame, attribute_pattern: str)
     if "content" not in files.columns:
         return _read_in_ranges(files, usable, attribute_pattern)
     records = _shape_records(files, usable).join(_attribute_values(files, usable, attribute_pattern), record, "left")
-    spread, rings = records.hint("rebalance", *record), F.arrow_udf(_decoded, RINGS)("record")
-    return spread.select("dataset", (F.col("position") + 1).alias("feature_id"), "region_id", rings.alias("rings"))
+    if (usable.agg(F.sum("shp_bytes")).first()[0] or 0) <= SMALL_LAYER_BYTES:
+        decoded = _decoded_in_sql(records.repartition(files.sparkSession.sparkContext.defaultParallelism, *record))
+    else:
+        decoded = records.hint("rebalance", *record).withColumn("rings", F.arrow_udf(_decoded, RINGS)("record"))
+    return decoded.selectExpr("dataset", "position + 1 AS feature_id", "region_id", "rings")
 
 
 def read_layer(files: DataFrame, dataset: str, region_attribute: str, name: str) -> Layer:
@@ -179,6 +186,19 @@ def _decoded(records: pa.Array) -> pa.Array:
     return decode_rings(records.to_pylist())
 
 
+def _decoded_in_sql(records: DataFrame) -> DataFrame:
+    shape_type, ring_count, point_count = (integer_at("record", offset, 4, "little") for offset in (0, 36, 40))
+    starts = integers(bytes_at("record", POLYGON_HEADER_BYTES, "4 * ring_count"), 4, "little")
+    numbers = doubles(bytes_at("record", f"{POLYGON_HEADER_BYTES} + 4 * ring_count", "16 * point_count"), "little")
+    rings = """transform(sequence(0, ring_count - 1), ring -> transform(
+        sequence(starts[ring], starts[ring + 1] - 1), i -> struct(numbers[2 * i] AS x, numbers[2 * i + 1] AS y)))"""
+    return (
+        records.selectExpr("*", f"if({shape_type} = 0, 0, {ring_count}) AS ring_count", f"{point_count} AS point_count")
+        .selectExpr("*", f"array_append({starts}, point_count) AS starts", f"{numbers} AS numbers")
+        .selectExpr("*", f"if(ring_count > 0, {rings}, NULL) AS rings")
+    )
+
+
 def _attribute_values(files: DataFrame, datasets: DataFrame, pattern: str) -> DataFrame:
     """(dataset, position, region_id). A record is one flag byte and then its fixed-width fields."""
     matches = F.transform("fields.name", lambda name: name.rlike(pattern))
