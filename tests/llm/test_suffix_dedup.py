@@ -62,6 +62,25 @@ def test_matches_do_not_cross_documents_and_cut_characters_leave_the_text(docume
     assert result[6].kept_bytes == b"x\xc2y"
 
 
+def test_cuts_through_characters_of_every_width_leave_whole_characters(documents):
+    # The characters share their first or their last bytes, so that repeats start and end inside them.
+    draw = random.Random(4)
+    docs = [(n, "".join(draw.choices("aé©Ã€₩⊬😀😩🙀\U0005f600", k=draw.randint(0, 12)))) for n in range(120)]
+    expected = list(brute_force(docs, 7))
+    result = remove_repeats(documents(docs), min_bytes=7)
+    assert_same_rows(found(result), expected)
+    for (_, text), (_, size, spans, _), row in zip(docs, expected, result.orderBy("doc_id").collect()):
+        edges = [0, *(edge for span in spans for edge in span), size]
+        pieces = [text.encode()[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        assert row.text == "".join(piece.decode(errors="ignore") for piece in pieces)
+
+
+def test_a_very_long_text_can_lose_very_many_runs(documents):
+    numbers = [f"<{n:020d}>" for n in range(100_000)]
+    result = remove_repeats(documents(["repeated", "repeated".join(numbers)]), min_bytes=8)
+    assert tuple(result.where("doc_id = 1").selectExpr("size(removed)", "text").first()) == (99_999, "".join(numbers))
+
+
 def test_texts_whose_beginnings_share_a_hash_both_stay(documents):
     # The second beginning is made up for the test, to have the 64-bit fingerprint of the first.
     texts = [f"{start}ouvjcuukzqlrnkrrpacmcuiyfdersdkvwj" for start in ("the quick brown ", "jqnbklhdQw1p8cNr")]

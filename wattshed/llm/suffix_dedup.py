@@ -8,11 +8,11 @@ models better", 2022). No task holds more than a block or one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.arrays import flat_bytes, run_bounds
@@ -25,6 +25,8 @@ SPANS = "array<struct<start: long, end: long>>"
 # By default a sort keeps this share of the corpus size in flight, but no less than the floor.
 SHUFFLE_SHARE = 0.9
 SHUFFLE_FLOOR = 128 << 20
+# The lowest and the highest byte that continues a UTF-8 character.
+CONTINUATION_BYTES = b"\x80", b"\xbf"
 
 
 def remove_repeats(
@@ -65,24 +67,22 @@ def remove_repeats(
         ranked = rank_windows(blocks, min_bytes, seed_bytes, shuffle_bytes, scratch)
 
         repeats = ranked.mapInArrow(lambda batches: _repeats(batches, min_bytes), "origin long, start long, end long")
-        spans = repeats.groupBy("origin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = repeats.groupBy("origin").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         judged = scratch.store(layout.join(spans, "origin", "left").select("digest", "first_id", "spans"))
         everything = F.array(F.struct(F.lit(0), "size")).cast(SPANS)
-        spans = F.when(F.col("id") > F.col("first_id"), everything).otherwise(F.col("spans"))
+        spans = F.when(F.col("id") > F.col("first_id"), everything).otherwise(_merged(F.col("spans")))
         losses = members.join(judged, "digest").select("id", "digest", spans.alias("spans"))
         losses = checkpoint(losses.where("spans IS NOT NULL"))
 
-    original, is_cut = F.col("row.text"), F.col("spans").isNotNull()
-    # Marked like this, the function is not run a second time for a filter on its result.
-    cut = F.arrow_udf(_cut, f"removed {SPANS}, kept binary, text string").asNondeterministic()
-    result = rows.join(losses, ["id", "digest"], "left").withColumn("cut", cut(F.when(is_cut, original), "spans"))
-    return unwrapped(
-        result,
-        text=F.when(is_cut, F.col("cut.text")).otherwise(original),
-        n_bytes=F.col("size"),
-        removed=F.col("cut.removed"),
-        kept_bytes=F.when(is_cut | original.isNull(), F.col("cut.kept")).otherwise(original.cast("binary")),
+    original, spans = F.col("row.text"), F.col("spans")
+    cut = rows.join(losses, ["id", "digest"], "left").withColumns(
+        {
+            "text": _without(original, spans, _characters_between),
+            "removed": F.coalesce(spans, F.array().cast(SPANS)),
+            "kept": _without(F.coalesce(original, F.lit("")), spans, _bytes_between).cast("binary"),
+        }
     )
+    return unwrapped(cut, text=F.col("text"), n_bytes=F.col("size"), removed=F.col("removed"), kept_bytes=F.col("kept"))
 
 
 def _laid_out(members: DataFrame) -> DataFrame:
@@ -129,18 +129,34 @@ def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         yield pa.record_batch({"origin": origins, "start": starts, "end": starts + np.diff(runs) + window - 1})
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    rows = (_cut_one(text.as_py() or b"", own or []) for text, own in zip(texts.cast(pa.binary()), spans.to_pylist()))
-    return pa.array(rows, pa.struct({"removed": pa.list_(span), "kept": pa.binary(), "text": pa.string()}))
+def _merged(spans: Column) -> Column:
+    """The maximal runs of spans whose starts and ends both ascend."""
+    firsts = F.filter(spans, lambda span, n: (n == 0) | (span["start"] > F.get(spans, n - 1)["end"]))
+    lasts = F.filter(spans, lambda span, n: (n == F.size(spans) - 1) | (span["end"] < F.get(spans, n + 1)["start"]))
+    return F.arrays_zip(firsts["start"], lasts["end"]).cast(SPANS)
 
 
-def _cut_one(text: bytes, spans: list[dict[str, int]]) -> tuple[list[tuple[int, int]], bytes, str]:
-    removed: list[tuple[int, int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if removed and start <= removed[-1][1]:
-            start = removed.pop()[0]
-        removed.append((start, end))
-    edges = [0, *(edge for span in removed for edge in span), len(text)]
-    kept = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-    return removed, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
+def _without(text: Column, spans: Column, piece: Callable[[Column, Column, Column], Column]) -> Column:
+    """The pieces of a text between its spans, as one string. Spark joins strings as bytes, valid or not."""
+
+    def joined(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        ends = F.array_append(spans["start"], F.length(data).cast("long"))
+        return F.concat_ws("", F.zip_with(starts, ends, lambda start, end: piece(data, start, end)))
+
+    # As the element of an array, the text is turned into bytes once, and not again for every piece.
+    return F.when(spans.isNull(), text).otherwise(F.transform(F.array(text.cast("binary")), joined)[0])
+
+
+def _bytes_between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+
+def _characters_between(data: Column, start: Column, end: Column) -> Column:
+    def border(at: Column, step: int) -> Column:
+        """The nearest start of a character in one direction, which is at most three bytes away."""
+        places = [at + step * distance for distance in range(4)]
+        is_inside = [F.substring(data, (place + 1).cast("int"), 1).between(*CONTINUATION_BYTES) for place in places]
+        return F.coalesce(*[F.when(~inside, place) for inside, place in zip(is_inside, places)], at)
+
+    return _bytes_between(data, border(start, 1), border(end, -1))
