@@ -43,6 +43,8 @@ REPLY = np.dtype([("offset", "<u4"), ("shift", "<i8")])
 UNIQUE = -1
 # Bytes are hashed in pieces of this length, which stay in the processor's cache.
 HASHED_AT_ONCE = 12_000
+# Odd factors for multiplicative hashes, whose high bits are well spread.
+FACTORS = mix(np.arange(32)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,7 @@ class Screening:
             runs = runs[live[runs]]
             firsts.append(start + runs)
             keys.append(smallest[runs])
-        return np.concatenate(firsts), [np.concatenate(keys)]
+        return np.concatenate(firsts), [mix(np.concatenate(keys))]
 
     def advance(self, block: Block, at: np.ndarray, ranks: np.ndarray) -> Block:
         shared = np.repeat(np.append(False, ranks != UNIQUE), np.diff(at, prepend=0, append=len(block.live)))
@@ -164,13 +166,14 @@ class Doubling:
     def keys(self, block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
         """The positions that live windows need a new rank for and that must be sorted, and their rank pairs."""
         offset, *later = doubling_offsets(self.length, self.window) or [0]
-        at = np.flatnonzero(_spread(block.live, later))
+        needed = _spread(block.live, later)
         if block.ranks is None:
             ranks = eight_bytes(block.data) & byte_masks(self.length)
         else:
             ranks = block.ranks.view(np.uint64)
-            at = at[ranks[at + offset] != ranks[at] + np.uint64(offset)]
-        return at, [ranks[at], ranks[at + offset]]
+            needed[:-offset] &= ranks[offset:] - ranks[:-offset] != offset
+        at = np.flatnonzero(needed)
+        return at, [ranks.take(at), ranks[offset:].take(at)]
 
     def advance(self, block: Block, at: np.ndarray, ranks: np.ndarray) -> Block:
         reranked = block.positions() if block.ranks is None else block.ranks.copy()
@@ -228,8 +231,11 @@ def _send_keys(
     """Each block sends only the first occurrence of each key, so a common string is no hot key."""
     for block in (Block.read(batch, row) for batch in batches for row in range(len(batch))):
         at, keys = step.keys(block)
-        receivers = (_hashes(keys) >> 32) * np.uint64(turns * route.receivers) >> 32
-        due = np.flatnonzero(receivers // np.uint64(route.receivers) == turn)
+        receivers = _hashes(keys)
+        receivers >>= 32
+        receivers *= turns * route.receivers
+        receivers >>= 32
+        due = np.flatnonzero((receivers >= turn * route.receivers) & (receivers < (turn + 1) * route.receivers))
         keys, offsets = [column[due] for column in keys], block.positions_of(at[due]) - block.address
         order, groups = _sorted_groups(keys)
         firsts = order[groups[:-1]]
@@ -252,7 +258,7 @@ def _answer(parcels: pa.Table, layout: np.dtype, route: Route) -> pa.Table:
 def _bundle(parcels: pa.Table) -> pa.Table:
     """A block's replies as one parcel. In order, and with gaps for offsets, they compress many times over."""
     replies, _ = unpack(parcels, REPLY)
-    replies = replies.take(np.argsort(np.ascontiguousarray(replies["offset"])))
+    replies = replies.take(_sorted_by_high_bits(replies["offset"].astype(np.uint64) << 32)[1])
     replies["offset"] = np.diff(replies["offset"], prepend=0)
     return DIRECT.pack(replies, np.full(len(replies), parcels["address"][0].as_py()), 0)
 
@@ -267,21 +273,23 @@ def _receive_ranks(block: Block, bundles: pa.Table, step: Screening | Doubling)
         answered = block.address + np.cumsum(replies["offset"], dtype=np.int64)
         ranks[np.searchsorted(positions, answered)] = answered - replies["shift"]
     order, groups = _sorted_groups(keys)
-    firsts, lasts = order[groups[:-1]], order[groups[1:] - 1]
+    repeated = np.flatnonzero(np.diff(groups) > 1)
+    starts, sizes = groups[repeated], groups[repeated + 1] - groups[repeated]
+    firsts, lasts = order[starts], order[starts + sizes - 1]
     only_here = (ranks[firsts] == UNIQUE) & (limits[firsts] != limits[lasts])
-    ranks[order] = np.repeat(np.where(only_here, positions[firsts], ranks[firsts]), np.diff(groups))
+    ranks[order[ranges(starts, sizes)]] = np.repeat(np.where(only_here, positions[firsts], ranks[firsts]), sizes)
     return step.advance(block, at, ranks)
 
 
 def _sorted_groups(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """A stable order of the keys by hash and then by value, and the bounds of equal keys in it."""
-    index_bits = len(keys[0]).bit_length()
-    # Plain integers sort several times faster than indexes do, so the index rides in the hash's low bits.
-    packed = np.sort(_hashes(keys) >> index_bits << index_bits | np.arange(len(keys[0]), dtype=np.uint64))
-    hashes, order = packed >> index_bits, (packed & np.uint64((1 << index_bits) - 1)).view(np.int64)
-    groups = run_bounds(*[column[order] for column in keys])
-    leading = hashes[groups[:-1]]
-    if len(clashes := distinct(leading[1:][leading[1:] == leading[:-1]])):
+    hashes, order = _sorted_by_high_bits(_hashes(keys))
+    groups = run_bounds(hashes)
+    # Keys with different hashes differ, so only neighbours with the same hash are looked up and compared.
+    tied = np.flatnonzero(hashes[1:] == hashes[:-1])
+    earlier, later = order[tied], order[tied + 1]
+    differ = reduce(np.logical_or, [column[earlier] != column[later] for column in keys])
+    if len(clashes := distinct(hashes[tied[differ]])):
         starts = np.searchsorted(hashes, clashes)
         mixed = ranges(starts, np.searchsorted(hashes, clashes, "right") - starts)
         order[mixed] = order[mixed][np.lexsort((*[column[order[mixed]] for column in keys], hashes[mixed]))]
@@ -289,15 +297,32 @@ def _sorted_groups(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, groups
 
 
+def _sorted_by_high_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort values in place and stably, without their low bits, and return them with the index that each had.
+
+    Plain integers sort several times faster than indexes do, so the index rides in those low bits.
+    """
+    low_bits = np.uint64((1 << len(values).bit_length()) - 1)
+    order = np.arange(len(values), dtype=np.uint64)
+    values &= ~low_bits
+    values |= order
+    values.sort()
+    np.bitwise_and(values, low_bits, out=order)
+    values ^= order
+    return values, order.view(np.int64)
+
+
 def _hashes(keys: Sequence[np.ndarray]) -> np.ndarray:
-    return sum(column * factor for column, factor in zip(keys, mix(np.arange(len(keys))) | np.uint64(1)))
+    hashes = keys[0] * FACTORS[0]
+    for column, factor in zip(keys[1:], FACTORS[1:]):
+        hashes += column * factor
+    return hashes
 
 
 def _fingerprints(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each position, from ``eight_bytes``."""
-    hashes = mix(words & byte_masks(length))
-    offsets = doubling_offsets(8, length)
-    for offset, factor in zip(offsets, mix(-1 - np.arange(len(offsets))) | np.uint64(1)):
+    hashes = (words if length >= 8 else words & byte_masks(length)) * FACTORS[0]
+    for offset, factor in zip(doubling_offsets(8, length), FACTORS[1:]):
         hashes = hashes[:-offset] * factor + hashes[offset:]
     return hashes
 
