@@ -1,5 +1,7 @@
 """Coordinate systems: read from .prj files, carried by columns, and checked where geometries meet."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,24 @@ def test_a_stored_layer_remembers_its_system(spark, downloaded, tmp_path):
     assert locate(tagged(points, TEXTS[PARISIAN], "lon", "lat"), layer, "inner").count() == 1
 
 
+@pytest.mark.parametrize("table, columns", [("meter_locations", ["lon", "lat"]), ("lga_boundaries", ["rings"])])
+def test_a_table_that_was_stored_in_metres_is_refused_when_read_from_its_folder(spark, source, tmp_path, table, columns):
+    original, folder = source(billing_lines=[line()], meter_locations=[location()]), tmp_path / "100% é"
+    retagged(spark, original, table, *columns)[table].write.parquet(f"{folder}/{table}.parquet")
+    for other in COLUMNS.keys() - {table}:
+        (folder / f"{other}.parquet").write_bytes(Path(f"{original}/{other}.parquet").read_bytes())
+    assert {system_of(Tables(spark, str(folder)).read(table), column) for column in columns} == {GRID}
+    with pytest.raises(CoordinateMismatch, match="by the meter"):
+        reports.lga_consumption(spark, str(folder))
+
+
+def test_a_table_without_a_tag_or_without_files_has_its_declared_system(spark, tmp_path):
+    (tmp_path / "lga_boundaries.parquet").mkdir()
+    spark.sql("SELECT 1D AS lon").write.parquet(str(tmp_path / "meter_locations.parquet"))
+    tables = Tables(spark, str(tmp_path))
+    assert (system_of(tables.lga.features, "rings"), system_of(tables.meter_locations, "lon")) == (GDA2020, WGS84)
+
+
 @pytest.mark.parametrize(
     "job, table, columns",
     [
