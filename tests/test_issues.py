@@ -1,5 +1,6 @@
 """Publishing reports as issues: whatever happens to a publication, a reader gets one whole issue."""
 
+import hashlib
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -99,6 +100,27 @@ def test_a_stray_file_is_not_read_and_a_changed_one_is_noticed(spark, issues, tm
         issues.current().reports()
 
 
+def test_an_edit_that_keeps_a_file_s_size_is_noticed_and_bars_reinstating(spark, issues, tmp_path):
+    publish(issues)
+    (part,) = tmp_path.glob("issue_0001/lga_solar_kwh_20220701_20230630.csv/part-*")
+    listed = issues.current().manifest["reports"][part.parent.name]
+    assert listed["sha256"] == {part.name: hashlib.sha256(part.read_bytes()).hexdigest()}
+    publish(issues)
+    files.write_text(spark, str(part), part.read_text().replace("1.000", "9.000"))
+    assert listed["files"] == {part.name: part.stat().st_size}
+    with pytest.raises(DamagedIssue, match="edited"):
+        issues.reinstate(1)
+    assert figures(spark, issues.current()) == [2, 2]
+
+
+def test_an_issue_whose_manifest_has_no_digests_stays_readable(spark, issues):
+    with issues.publishing() as issue:
+        add_reports(issue)
+        for report in issue.manifest["reports"].values():
+            del report["sha256"]
+    assert figures(spark, issues.current()) == [1, 1]
+
+
 def test_an_earlier_issue_can_be_reinstated_but_not_a_stopped_one(spark, issues):
     publish(issues)
     with pytest.raises(Stopped), issues.publishing():

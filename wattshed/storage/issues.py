@@ -1,8 +1,8 @@
 """Numbered issues of CSV reports, of which readers only ever see whole ones.
 
 Each attempt at an issue takes a new number and writes into ``issue_<number>``, so it touches nothing that is
-published. Its last step commits a manifest of every file. Readers go by the manifest alone, so neither a stopped
-attempt nor a stray task that writes late can reach them.
+published. Its last step commits a manifest of every file, with its size and SHA-256. Readers go by the manifest
+alone, so neither a stopped attempt nor a stray task that writes late can reach them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.period import Period
 from wattshed.sources import Layer
@@ -42,26 +43,35 @@ class Issue:
         name = csv_reports.report_name(layer, measure, period)
         csv_reports.write_report(report, self.folder, layer, measure, period, replace=False)
         written = files.sizes_in(self.spark, f"{self.folder}/{name}")
+        parts = {part: size for part, size in sorted(written.items()) if part.startswith("part-")}
         self.manifest["reports"][name] = {
             "layer": layer.name,
             "measure": measure,
             "headings": csv_reports.with_headings(report, layer).schema.toDDL(),
             "columns": report.columns,
-            "files": {part: size for part, size in sorted(written.items()) if part.startswith("part-")},
+            "files": parts,
+            "sha256": self._digests([f"{self.folder}/{name}/{part}" for part in parts]),
         }
 
     def reports(self) -> dict[tuple[str, str], DataFrame]:
-        """Each report by layer and measure, as read from the files that the manifest lists."""
+        """Each report by layer and measure, as read from the files that the manifest lists, once these are checked."""
         found = {}
         for name, report in self.manifest["reports"].items():
             folder = f"{self.folder}/{name}"
             if not report["files"].items() <= files.sizes_in(self.spark, folder).items():
                 raise DamagedIssue(f"{folder} no longer holds the files that were published")
             parts = [f"{folder}/{part}" for part in report["files"]]
+            if "sha256" in report and self._digests(parts) != report["sha256"]:
+                raise DamagedIssue(f"a file in {folder} has been edited since it was published")
             rows = csv_reports.read_parts(self.spark, parts, report["headings"])
             found[report["layer"], report["measure"]] = rows.toDF(*report["columns"])
         return found
 
+    def _digests(self, paths: list[str]) -> dict[str, str]:
+        """The SHA-256 of each file by its name. Executors read the files, and only the digests come back."""
+        contents = self.spark.read.format("binaryFile").load(paths)
+        return dict(sorted(contents.select(F.substring_index("path", "/", -1), F.sha2("content", 256)).collect()))
+
 
 class Issues:
     """The issues in a folder. Earlier ones stay readable, so a reader is never cut off by a publication."""
