@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support.compare import assert_same_rows
+from wattshed.llm import line_dedup
 from wattshed.llm.line_dedup import remove_repeated_units
 from wattshed.llm.queries import line_deduplication, read_table
+from wattshed.llm.scratch import Scratch
 
 
 def brute_force(docs, sentences=False):
@@ -118,6 +120,37 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(documents):
     assert sum(text.count("c") for _, text, _ in result) == 1
 
 
+def test_offsets_hold_for_any_mixture_of_breaks_and_wide_characters(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PORTION_UNITS", 50)
+    draw = random.Random(1)
+    pieces = ["\n", "\n\n", "\r\n", ". ", "!  ", "?", " ", "}", "é", "字", "🙂", "ja", "grüße aus dem schönen süden"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(600)]
+    docs = list(enumerate([*texts, *texts[::20], "Ünd wieder. Ünd noch einmal.\n" * 30_000 + "\n" * 100_000]))
+    result = remove_repeated_units(documents(docs), {"sentence": 40, "line": 20}, rank=F.col("doc_id"))
+    assert_same_rows(found(result), list(brute_force(docs, sentences=True)))
+
+
+def test_bytes_that_are_not_utf8_do_not_shift_a_cut(spark):
+    # The texts are deliberately corrupted for the test.
+    raw = spark.createDataFrame([(1, b"\xff one\nsame\n"), (2, b"\xff two\nsame\nend")], "doc_id long, text binary")
+    result = remove_repeated_units(raw.withColumn("text", F.col("text").cast("string")), {"line": 1})
+    expected = [(1, b"\xff one\nsame\n", []), (2, "\ufffd two\nend".encode(), [(6, 11)])]
+    assert sorted(found(result.withColumn("text", F.col("text").cast("binary")))) == expected
+
+
+def test_texts_are_split_once_and_cut_without_python_and_no_aggregate_sorts(spark, documents, tmp_path, monkeypatch):
+    def plan(rows):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+    documents(["one\ntwo", "two"]).write.parquet(f"{tmp_path}/texts")
+    plans, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: plans.append(plan(rows)) or store(scratch, rows))
+    cutting = plan(remove_repeated_units(spark.read.parquet(f"{tmp_path}/texts"), {"line": 20, "sentence": 40}))
+    steps = "".join([*plans, cutting])
+    assert (steps.count("text:string"), steps.count("regexp_extract_all"), steps.count("regexp_replace")) == (2, 2, 2)
+    assert "SortAggregate" not in steps and not re.search("Python|Arrow", cutting)
+
+
 def test_no_rows_give_no_rows_and_unknown_units_are_refused(documents):
     assert remove_repeated_units(documents([])).count() == 0
     with pytest.raises(ValueError, match="unit"):

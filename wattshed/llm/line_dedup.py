@@ -1,9 +1,10 @@
 """Removal of repeated lines or paragraphs from a whole corpus.
 
-Each unit is normalised and hashed, the digests are grouped globally, and only the earliest
-occurrence of each stays. The grouping is a minimum, which tasks take before they shuffle, and its
-result travels to the one document that keeps the unit. A line that a third of all documents share
-therefore costs no more than any other.
+Each text is split once, into a table of its units' sizes and normalised digests. The units of the whole corpus
+are numbered in rank order, so one hash aggregate over the digests finds each one's earliest occurrence and its
+count. Tasks take both before they shuffle, and the result travels to the one document that keeps the unit. A
+line that a third of all documents share therefore costs no more than any other. The texts are read a second
+time only to be cut at the offsets that the sizes give.
 
 A short unit can repeat by chance, so each document judges its repeats in runs of adjacent ones: a
 copied list of short lines goes, and a lone "yes" stays unless it is so frequent as to be boilerplate.
@@ -14,27 +15,33 @@ sentences within lines can be hashed as further units in the same pass.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Collection, Iterator, Mapping
-from itertools import groupby
+from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattshed.llm.frames import digest, unwrapped, wrapped
+from wattshed.llm.arrays import bounds_of, flat_lists, list_column, owners, portions, ranges, run_bounds
+from wattshed.llm.frames import digest, unwrapped, with_start, wrapped
 from wattshed.llm.scratch import Scratch
 from wattshed.operators.joins import broadcast_if_small
 from wattshed.workspace import checkpoint
 
-# What one unit matches, with the breaks that end it. Java and Python read these patterns alike.
+# What one unit matches, with the breaks that end it. Each match starts where the last one ended, so sizes add up to
+# offsets. To that end a sentence's match starts with the line feeds before it, which are no part of the sentence.
 UNITS = {
     "line": r"[^\n]++\n?|\n",
     "paragraph": r"(?s).+?(?:\n[ \t\r]*+\n(?:[ \t\r\n]*\n)?|(?!.))",
-    "sentence": r"(?=[^\n])(?:[^.!?\n]++|[.!?](?! ))*+(?:[.!?] ++)?",
+    "sentence": r"\G\n*+(?=[^\n])(?:[^.!?\n]++|[.!?](?! ))*+(?:[.!?] ++)?",
 }
 LINES = {"line": 20}
 BOILERPLATE_FROM = 10
+MEASURES = ("kind", "gap", "chars", "bytes", "length")
+REMOVED = "array<struct<start: long, end: long>>"
+SPANS = f"removed {REMOVED}, removed_bytes {REMOVED}"
+PORTION_UNITS = 200_000
 
 
 def normalised(unit: Column) -> Column:
@@ -61,119 +68,172 @@ def remove_repeated_units(
 
     Every input row gives one row. ``text`` is what remains, and ``removed`` lists the (start, end) of each
     removed unit that lies in no other, in characters of the original, from 0 and with the end excluded.
-    Both replace input columns of their names. Null and empty texts stay as they are. Rows that agree in
-    rank, id and text are one document, and each gets its result. No rows give no rows. Texts of any
-    length are split whole; one task holds all units of a text.
+    Both replace input columns of their names. Null and empty texts stay as they are. Bytes that are not UTF-8
+    count as U+FFFD, and become it in a text that is cut. Rows that agree in rank, id and text are one document,
+    and each gets its result. No rows give no rows. Texts of any length are split whole; one task holds all
+    units of a text.
     """
     if not units or units.keys() - UNITS.keys():
         raise ValueError(f"units must be some of {sorted(UNITS)}, not {sorted(units)}")
     order = [F.col("doc_id")] if rank is None else [rank, F.col("doc_id")]
-    keyed = wrapped(docs, doc=F.struct(*[part for key in order for part in (key.isNull(), key)], F.xxhash64("text")))
-    originals = keyed.groupBy(digest("row.text")).agg(F.min("doc").alias("doc"))
-    marks = (
-        _first_and_short(keyed, units)
-        .unionByName(_boilerplate(keyed, units, boilerplate_from), allowMissingColumns=True)
-        .unionByName(originals.select("doc", F.lit(True).alias("original")), allowMissingColumns=True)
-        .groupBy("doc")
-        .agg(
-            F.struct(
-                *[F.collect_list(name).alias(name) for name in ("first", "short", "boilerplate")],
-                F.bool_or("original").alias("original"),
-            ).alias("marks")
-        )
-    )
-    # Storing frees the units' shuffle files before the texts are shuffled, and lets adaptive execution split the
-    # join's partition of a row that is repeated very often.
+    parts = [*(part for key in order for part in (key.isNull(), key)), F.xxhash64("text")]
+    keyed = wrapped(docs, doc=F.struct(*[part.alias(f"part_{n}") for n, part in enumerate(parts)]))
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        joined = keyed.join(checkpoint(scratch.store(marks)), "doc", "left")
-    cut = joined.select("row", _cutter(units)("row.text", "marks").alias("cut"))
-    return unwrapped(cut, text=F.col("cut.text"), removed=F.col("cut.removed"))
+        split = scratch.store(_split(keyed, units))
+        places = scratch.store(_places(split))
+        groups = scratch.store(_groups(split, places, boilerplate_from))
+        # A stored side lets adaptive execution split the join's partition of a row that is repeated very often.
+        spans = checkpoint(scratch.store(_removed_spans(split, places, groups, units)))
+    removed = F.coalesce("removed", F.array().cast(REMOVED))
+    return unwrapped(keyed.join(spans, "doc", "left"), text=_remaining(F.col("row.text")), removed=removed)
+
+
+def _split(keyed: DataFrame, units: Mapping[str, int]) -> DataFrame:
+    """(row_id, doc, whole, units): each non-empty text's digest, and its units' measures, one kind after the other."""
+    text = F.col("row.text")
+
+    def of_kind(number: int, kind: str) -> Column:
+        def measured(unit: Column, normal: Column) -> Column:
+            size, length, is_sentence = F.octet_length(unit), F.length(normal), kind == "sentence"
+            return F.struct(
+                F.lit(number).alias("kind"),
+                (size - F.octet_length(F.ltrim(unit, F.lit("\n"))) if is_sentence else F.lit(0)).alias("gap"),
+                F.length(unit).alias("chars"),
+                size.alias("bytes"),
+                length.alias("length"),
+                (F.lit(False) if is_sentence else length < units[kind]).alias("is_short"),
+                F.when(normal != "", digest(F.concat(F.lit(str(number)), normal))).alias("digest"),
+            )
+
+        matches = F.array(F.regexp_extract_all(F.make_valid_utf8(text), F.lit(UNITS[kind]), 0))
+        return F.transform(matches, lambda found: F.zip_with(found, F.transform(found, normalised), measured))[0]
+
+    return keyed.where(text != "").select(
+        F.monotonically_increasing_id().alias("row_id"),
+        "doc",
+        digest(F.concat(F.lit("text"), text)).alias("whole"),
+        F.concat(*[of_kind(number, kind) for number, kind in enumerate(units)]).alias("units"),
+    )
 
 
-def _split(keyed: DataFrame, units: Mapping[str, int], kinds: Collection[str]) -> DataFrame:
-    """(doc, kind, number, unit, min_chars) for the units of ``kinds``. Numbers take all kinds of ``units`` in turn."""
-    by_kind = [
-        F.regexp_extract_all("row.text", F.lit(UNITS[kind]), 0) if kind in kinds else F.array() for kind in units
-    ]
-    return (
-        keyed.select("doc", F.posexplode(F.array(*by_kind)).alias("kind", "units"))
-        .select("doc", "kind", F.posexplode("units").alias("number", "unit"))
-        .withColumn("number", F.col("number") * len(units) + F.col("kind"))
-        .withColumn("min_chars", F.lit(list(units.values()))[F.col("kind")])
-    )
+def _places(split: DataFrame) -> DataFrame:
+    """(row_id, doc, start): one row of each document, and how many texts and units come before its own."""
+    documents = split.groupBy("doc", F.size("units.kind").alias("size")).agg(F.min("row_id").alias("row_id"))
+    return with_start(documents, [], ["doc"], F.col("size") + 1).select("row_id", "doc", "start")
 
 
-def _first_and_short(keyed: DataFrame, units: Mapping[str, int]) -> DataFrame:
-    """(doc, first, short): the number of an earliest occurrence, or else the number and length of a short unit."""
-    length, alone = F.col("length"), F.col("alone")
-    # A short unit also makes a group of its own, which takes its length to its document. A blank one makes no other.
-    groups = F.when(length >= F.col("min_chars"), F.lit([False])).when(length > 0, F.lit([False, True]))
-    grouped = (
-        _split(keyed, units, UNITS)
-        .withColumns({"place": F.struct("doc", "number"), "normal": normalised(F.col("unit"))})
-        .select("kind", "min_chars", "place", digest("normal").alias("digest"), F.length("normal").alias("length"))
-        .withColumn("alone", F.explode(groups.otherwise(F.lit([True]))))
-        .withColumn("length", F.when(alone, length))
-        .groupBy("kind", F.when(~alone, F.col("digest")), F.when(alone, F.col("place")), "length")
-        .agg(F.min("place").alias("place"))
+def _digests(split: DataFrame) -> DataFrame:
+    """(row_id, digest, is_short), as arrays in which the whole text is number 0 and its units count from 1."""
+    return split.select(
+        "row_id",
+        F.array_prepend("units.digest", F.col("whole")).alias("digest"),
+        F.array_prepend("units.is_short", False).alias("is_short"),
     )
-    return grouped.select(
-        "place.doc",
-        F.when(length.isNull(), F.col("place.number")).alias("first"),
-        F.when(length.isNotNull(), F.array("place.number", length)).alias("short"),
+
+
+def _occurrences(digests: DataFrame, key: str) -> DataFrame:
+    """(key, number, digest, is_short) for each text and non-blank unit."""
+    exploded = digests.select(key, F.posexplode(F.arrays_zip("digest", "is_short")).alias("number", "unit"))
+    return exploded.select(key, "number", "unit.*").where("digest IS NOT NULL")
+
+
+def _groups(split: DataFrame, places: DataFrame, boilerplate_from: int) -> DataFrame:
+    """(start, first, boilerplate): each digest's earliest document, its number there, and itself if boilerplate."""
+    start = F.min("start")
+    return (
+        _occurrences(_digests(split).join(places, "row_id"), "start")
+        .groupBy("digest")
+        .agg(
+            start.alias("start"),
+            (F.min(F.col("start") + F.col("number")) - start).cast("int").alias("first"),
+            F.when(F.count_if("is_short") >= boilerplate_from, F.col("digest")).alias("boilerplate"),
+        )
+        .drop("digest")
     )
 
 
-def _boilerplate(keyed: DataFrame, units: Mapping[str, int], occurrences: int) -> DataFrame:
-    """(doc, boilerplate): the number of each short, non-blank line or paragraph that occurs so often."""
-    unit, min_chars = F.col("unit"), F.col("min_chars")
-    # A unit is no shorter than its start, which spares most long ones from being normalised again.
-    may_be_short = F.length(normalised(F.left(unit, 2 * min_chars))) < min_chars
-    phrases = checkpoint(
-        _split(keyed, units, ("line", "paragraph"))
-        .where(may_be_short & F.length(normalised(unit)).between(1, min_chars - 1))
-        .select("doc", "kind", "number", normalised(unit).alias("normal"))
-        .distinct()
+def _removed_spans(split: DataFrame, places: DataFrame, groups: DataFrame, units: Mapping[str, int]) -> DataFrame:
+    """(doc, removed, removed_bytes) for the documents that lose anything."""
+    common = broadcast_if_small(groups.select(F.col("boilerplate").alias("digest")).dropna())
+    phrases = _occurrences(_digests(split), "row_id").where("is_short").join(common, "digest", "left_semi")
+    boilerplate = phrases.join(places, "row_id").select("start", F.col("number").alias("boilerplate"))
+    # A document's marks come from all tasks, so there is nothing to gather before they are shuffled.
+    marks = (
+        groups.select("start", "first")
+        .unionByName(boilerplate, allowMissingColumns=True)
+        .repartition("start")
+        .groupBy("start")
+        .agg(*[F.collect_list(name).alias(name) for name in ("first", "boilerplate")])
     )
-    common = checkpoint(phrases.groupBy("kind", "normal").count().where(F.col("count") >= occurrences))
-    found = phrases.join(broadcast_if_small(common), ["kind", "normal"], "left_semi")
-    return found.select("doc", F.col("number").alias("boilerplate"))
-
-
-def _cutter(units: Mapping[str, int]) -> Callable[..., Column]:
-    kinds = [(UNITS[kind], min_chars) for kind, min_chars in units.items()]
-    # A copy that consists of long units alone has no marks.
-    unmarked = {"first": [], "short": [], "boilerplate": [], "original": False}
-
-    def repeats(text: str, marks: dict) -> Iterator[tuple[int, int]]:
-        first, lengths, boilerplate = set(marks["first"]), dict(marks["short"]), set(marks["boilerplate"])
-        for kind, (pattern, min_chars) in enumerate(kinds):
-            spans = {n * len(kinds) + kind: unit.span() for n, unit in enumerate(re.finditer(pattern, text))}
-            worded = [number for number in spans if lengths.get(number) != 0]
-            for run in (list(run) for is_first, run in groupby(worded, first.__contains__) if not is_first):
-                is_long = sum(lengths.get(number, min_chars) for number in run) + len(run) - 1 >= min_chars
-                if len(run) == len(worded) and (is_long or not marks["original"]):
-                    yield from spans.values()
-                elif is_long:
-                    yield from (spans[number] for number in range(run[0], run[-1] + 1, len(kinds)))
-                else:
-                    yield from (spans[number] for number in run if number in boilerplate)
-
-    def cut_one(text: str | None, marks: dict | None) -> tuple[str | None, list[tuple[int, int]]]:
-        if not text:
-            return text, []
-        removed, parts, reached = [], [], 0
-        for start, end in sorted(repeats(text, marks or unmarked), key=lambda span: (span[0], -span[1])):
-            if start >= reached:
-                removed.append((start, end))
-                parts.append(text[reached:start])
-                reached = end
-        return "".join(parts) + text[reached:], removed
-
-    @F.arrow_udf("text string, removed array<struct<start: long, end: long>>")
-    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-        rows = (cut_one(text.as_py(), own.as_py()) for text, own in zip(texts, marks))
-        return pa.array(rows, pa.struct({"text": pa.string(), "removed": spans}))
-
-    return cut
+    measures = split.select("row_id", *[f"units.{name}" for name in MEASURES])
+    marked = measures.join(places.join(marks, "start", "left"), "row_id")
+    min_chars = np.array(list(units.values()))
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(batch["kind"].value_lengths().to_numpy(), PORTION_UNITS):
+                yield _outermost_spans(batch[portion], _goes(batch[portion], min_chars))
+
+    return marked.mapInArrow(spans, StructType([places.schema["doc"], *StructType.fromDDL(SPANS)]))
+
+
+def _flags(numbers: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts, and which of their units, are among the numbers that each row lists."""
+    listed, listed_bounds = flat_lists(numbers)
+    texts = bounds[:-1] + np.arange(len(numbers))
+    flags = np.zeros(bounds[-1] + len(numbers), bool)
+    flags[texts[owners(listed_bounds)] + listed] = True
+    return flags[texts], np.delete(flags, texts)
+
+
+def _goes(rows: pa.RecordBatch, min_chars: np.ndarray) -> np.ndarray:
+    """Whether each unit is removed. A series is a document's units of one kind."""
+    (kind, bounds), (length, _) = flat_lists(rows["kind"]), flat_lists(rows["length"])
+    (is_original, is_first), (_, is_boilerplate) = (_flags(rows[name], bounds) for name in ("first", "boilerplate"))
+    row = owners(bounds)
+    series = owners(run_bounds(row, kind))
+
+    repeats = np.flatnonzero((length > 0) & ~is_first)
+    runs = run_bounds(series[repeats], np.cumsum(is_first)[repeats])
+    heads, tails = repeats[runs[:-1]], repeats[runs[1:] - 1]
+    is_long = np.diff(bounds_of(length[repeats] + 1)[runs]) - 1 >= min_chars[kind[heads]]
+    is_whole = ~np.isin(series[heads], series[is_first]) & (is_long | ~is_original[row[heads]])
+
+    goes = np.isin(series, series[heads[is_whole]]) | (is_boilerplate & ~is_first)
+    goes[ranges(heads[is_long], (tails - heads + 1)[is_long])] = True
+    return goes
+
+
+def _outermost_spans(rows: pa.RecordBatch, goes: np.ndarray) -> pa.RecordBatch:
+    """The offsets of the units that go and lie in no other that does. Units of two kinds are nested or apart."""
+    (kind, bounds), (gap, _) = flat_lists(rows["kind"]), flat_lists(rows["gap"])
+    row = owners(bounds)
+    series = run_bounds(row, kind)
+
+    def offsets(measure: str) -> np.ndarray:
+        edges = bounds_of(flat_lists(rows[measure])[0])
+        return (np.stack([edges[:-1] + gap, edges[1:]]) - np.repeat(edges[series[:-1]], np.diff(series)))[:, goes]
+
+    spans, row = {"removed": offsets("chars"), "removed_bytes": offsets("bytes")}, row[goes]
+    starts, ends = spans["removed"] + (row << 32)
+    order = np.lexsort([-ends, starts])
+    outermost = order[starts[order] >= np.maximum.accumulate(np.append(0, ends[order]))[:-1]]
+    bounds = run_bounds(row[outermost])
+    lists = {
+        name: list_column(pa.StructArray.from_arrays([edge[outermost] for edge in edges], ["start", "end"]), bounds)
+        for name, edges in spans.items()
+    }
+    return pa.record_batch({"doc": rows["doc"].take(row[outermost][bounds[:-1]])} | lists)
+
+
+def _remaining(text: Column) -> Column:
+    """A text without its ``removed_bytes``. Cutting by characters would count them from the start for every piece."""
+    spans = F.col("removed_bytes").cast("array<struct<start: int, end: int>>")
+
+    def joined(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+        return F.concat_ws("", F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")))
+
+    # As the element of an array, the text is turned into bytes once, and not again for every piece.
+    cut = F.transform(F.array(F.make_valid_utf8(text).cast("binary")), joined)[0]
+    return F.when(spans.isNull(), text).otherwise(cut)
