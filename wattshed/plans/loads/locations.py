@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import WGS84, CoordinateSystem, require_points_in, system_of
 from wattshed.functions.rules import first_failed
 from wattshed.operators import meters
 from wattshed.operators.joins import join_salted
@@ -25,18 +26,24 @@ class LocationStore:
     A bucket of the register is always made from its part of the snapshot and its whole log of updates.
     So an update that is resent, or overtaken by one for an earlier day, ends up exactly as if all had
     come in order. Only buckets whose snapshot or log has changed are made again.
+
+    All coordinates are stored as being in ``system``, and a snapshot or updates in other units are refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0, system: CoordinateSystem = WGS84) -> None:
         update, version = schemas.ddl("location_updates"), schemas.ddl("meter_locations")
         self._made_from = MergeTable(spark, f"{folder}/made_from", "bucket int, checksum decimal(38,0)", "bucket")
-        self.updates = MergeTable(spark, f"{folder}/updates", f"{update}, bucket int", "bucket")
-        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{update}, reason string", ["reason"])
-        self.register = MergeTable(spark, f"{folder}/register", f"{version}, bucket int", "bucket")
+        refused, tags = f"{update}, reason string", dict.fromkeys(["lon", "lat"], system.metadata)
+        self.updates = MergeTable(spark, f"{folder}/updates", f"{update}, bucket int", "bucket", metadata=tags)
+        self.quarantine = ParquetTable(spark, f"{folder}/quarantine", refused, ["reason"], metadata=tags)
+        self.register = MergeTable(spark, f"{folder}/register", f"{version}, bucket int", "bucket", metadata=tags)
+        self._system = system
         self._buckets = Buckets(spark, folder, "meter_id", [self.updates, self.register], buckets)
 
     def merge(self, snapshot: DataFrame, as_of: date, updates: DataFrame) -> None:
         """Log the updates and write the register. ``snapshot`` is the register as it stood on ``as_of``."""
+        for points in (snapshot, updates):
+            require_points_in(self._system, points)
         snapshot = self._buckets.added_to(snapshot)
         judged = self._buckets.of(updates.distinct()).withColumn("reason", refusal(as_of))
         self.quarantine.append_new(judged.where("reason IS NOT NULL"), ["update_id"])
@@ -108,6 +115,10 @@ def meter_location_merge(
     ``expires_on`` is returned as text, since many clients cannot hold the year 9999.
     """
     tables = Tables(spark, source)
-    store = LocationStore(spark, open_store(spark, store_dir, "location-register", as_of=as_of), buckets)
-    store.merge(tables.meter_locations, as_of, tables.location_updates)
+    snapshot = tables.meter_locations
+    system = system_of(snapshot, "lon")
+    units = {} if WGS84.has_axes_of(system) else {"coordinates": system}
+    folder = open_store(spark, store_dir, "location-register", as_of=as_of, **units)
+    store = LocationStore(spark, folder, buckets, system)
+    store.merge(snapshot, as_of, tables.location_updates)
     return store.register.read().drop("bucket").withColumn("expires_on", F.col("expires_on").cast("string"))

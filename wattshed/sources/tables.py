@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import local_time
-from wattshed.functions.coordinates import METADATA_KEY
 from wattshed.period import Period
 from wattshed.sources import schemas
-from wattshed.storage import files
+from wattshed.sources.footers import with_stored_systems
 
 # A folder that holds ``<table>.parquet`` for each table, or the tables themselves by name.
 Source = str | Mapping[str, DataFrame]
@@ -58,7 +57,7 @@ class Tables:
     def read(self, table: str, period: Period | None = None) -> DataFrame:
         """A table with its declared columns and types. Nothing is inferred from the data.
 
-        Coordinates keep the system that they were stored with, going by the table's first file.
+        Coordinates keep the system that they were stored with. A table whose files mix units is refused.
 
         Given a period, a folder that is partitioned by ``the_month`` is read only for that period's
         months. This saves work but is no filter: any other source still returns all of its rows.
@@ -72,7 +71,7 @@ class Tables:
         rows = self.spark.read.schema(schemas.tagged_schema(table)).parquet(self.path(table))
         if period and MONTH_PARTITION in rows.columns:
             rows = rows.where(F.col(MONTH_PARTITION).between(period.from_date.replace(day=1), period.to_date))
-        return _with_stored_systems(rows.select(*schemas.COLUMNS[table]), table)
+        return with_stored_systems(rows.select(*schemas.COLUMNS[table]))
 
     def lines_for(self, period: Period) -> DataFrame:
         """At least the billing lines that end in the period's months."""
@@ -119,13 +118,3 @@ class Tables:
     def postcode(self) -> Layer:
         """Postal areas, by code."""
         return Layer.of("postcode", "POA_CODE21", self.read("postcode_boundaries"))
-
-
-def _with_stored_systems(rows: DataFrame, table: str) -> DataFrame:
-    """A declared schema hides the stored one, and with it any tag that says the coordinates are in other units."""
-    coordinates = [name for name in schemas.COLUMNS[table] if name in schemas.SYSTEMS]
-    stored = files.footer_metadata(rows) if coordinates else {}
-    for name in coordinates:
-        if tag := stored.get(name, {}).get(METADATA_KEY):
-            rows = rows.withMetadata(name, {METADATA_KEY: tag})
-    return rows

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import json
+import string
 from contextlib import closing
-from typing import Any
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# Where Spark keeps its own schema in a Parquet footer.
-SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+# The file systems that tasks can open through Arrow: Hadoop's name for each, and Arrow's.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,22 +48,6 @@ def read_head(spark: SparkSession, path: str, length: int) -> bytes:
         return bytes(stream.readNBytes(length))
 
 
-def footer_metadata(table: DataFrame) -> dict[str, dict[str, Any]]:
-    """The metadata that Spark stored with the columns of a Parquet table's first file, by lower-case name.
-
-    Unlike inferring the schema, this starts no job, and minds neither an empty folder nor types that Spark lacks.
-    """
-    spark, paths = table.sparkSession, table._jdf.inputFiles()
-    if not len(paths):
-        return {}
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(paths[0]))
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, settings)
-    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-        schema = json.loads(reader.getFileMetaData().getKeyValueMetaData().get(SCHEMA_KEY) or "{}")
-    return {field["name"].lower(): field.get("metadata", {}) for field in schema.get("fields", ())}
-
-
 def sizes_in(spark: SparkSession, folder: str) -> dict[str, int | None]:
     """The bytes of each file directly in a folder, and None for each folder there, by name."""
     system, location = resolve(spark, folder)
@@ -97,6 +81,12 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(uri: str) -> str | None:
+    """One of Hadoop's URIs as Arrow takes it; None on a file system that Arrow lacks."""
+    scheme, _, rest = uri.partition(":")
+    return f"{ARROW_SCHEMES[scheme]}:{quote(rest, string.punctuation)}" if scheme in ARROW_SCHEMES else None
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as Hadoop knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

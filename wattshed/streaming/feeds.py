@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattshed.operators import billing, solar
 from wattshed.period import Period
 from wattshed.sources import Tables, schemas
+from wattshed.sources.footers import with_stored_systems
 from wattshed.storage import files
 
 # A backlog is worked off in batches of whole files with about this many bytes.
@@ -20,14 +21,19 @@ OLDEST_FILE = "36500d"
 def feed(tables: Tables, table: str, landing_dir: str | None, batch_bytes: int) -> DataFrame:
     """The Parquet files that land in ``landing_dir``, or else in the source's own table, as a stream.
 
-    The files are read where they lie, so a later run takes exactly those that have come since.
+    The files are read where they lie, so a later run takes exactly those that have come since. Coordinates keep
+    the system of the files that are there now. If these mix units, the stream is refused before it has taken any
+    of them, so the odd file can simply be withdrawn.
     """
     path = landing_dir or tables.path(table)
     if path is None:
         raise ValueError(f"a stream reads files, so give a landing_dir or a source folder for {table}")
-    reader = tables.spark.readStream.schema(schemas.ddl(table))
+    reader = tables.spark.readStream.schema(schemas.tagged_schema(table))
     stream = reader.options(maxFileAge=OLDEST_FILE, maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-    return stream.parquet(path)
+    if schemas.SYSTEMS.keys().isdisjoint(schemas.COLUMNS[table]):
+        return stream.parquet(path)
+    landed = tables.spark.read.schema(schemas.ddl(table)).parquet(path, recursiveFileLookup=True)
+    return with_stored_systems(stream.parquet(path), landed)
 
 
 def export_feed(tables: Tables, landing_dir: str | None, batch_bytes: int) -> DataFrame:

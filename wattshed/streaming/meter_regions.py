@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.coordinates import require_points_in, system_of
 from wattshed.operators import meters
 from wattshed.operators.containment import RegionIndex
 from wattshed.operators.ranking import first_rows
@@ -88,7 +89,11 @@ def stream_meter_regions(
 ) -> DataFrame:
     """Bring the stored regions of meters up to date with a stream of location changes, and return them."""
     tables = Tables(spark, source)
+    updates = feed(tables, "location_updates", landing_dir, batch_bytes)
+    # A batch that is refused stays in the stream's log and is tried again, so units are checked before there is one.
+    for layer in (tables.lga, tables.postcode):
+        require_points_in(system_of(layer.features, "rings"), updates)
     folder = open_store(spark, store_dir, "meter-regions", journal_batches=journal_batches)
     regions = MeterRegions(tables, folder, journal_batches, buckets)
-    catch_up(deciding_updates(feed(tables, "location_updates", landing_dir, batch_bytes)), regions.apply, folder)
+    catch_up(deciding_updates(updates), regions.apply, folder)
     return regions.read()
