@@ -7,7 +7,7 @@ METRES = f'PROJCS["Test_Grid",{DEGREES},UNIT["Meter",1.0]]'
 NAME_WIDTH = 40
 
 
-def shapefile(dataset, attribute, named_rings, projection=DEGREES):
+def shapefile(dataset, attribute, named_rings, projection=DEGREES, encoding="utf-8"):
     """The files of one data set, by path."""
     shapes = index = b""
     for number, (_, rings) in enumerate(named_rings, start=1):
@@ -17,7 +17,8 @@ def shapefile(dataset, attribute, named_rings, projection=DEGREES):
     fields = [("CODE", 5), (attribute, NAME_WIDTH), ("NOTE", 200)]
     table = struct.pack("<4xIHH20x", len(named_rings), 33 + 32 * len(fields), 1 + sum(width for _, width in fields))
     table += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in fields) + b"\r"
-    table += b"".join(b" 12345" + (name or "").encode().ljust(NAME_WIDTH) + b"x" * 200 for name, _ in named_rings)
+    names = [(name or "").encode(encoding).ljust(NAME_WIDTH) for name, _ in named_rings]
+    table += b"".join(b" 12345" + name + b"x" * 200 for name in names)
     return {
         f"{dataset}.shp": _header(shapes) + shapes,
         f"{dataset}.shx": _header(index) + index,

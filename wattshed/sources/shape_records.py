@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from wattshed.session import ship_with_tasks
+from wattshed.sources.code_pages import encoding_named
 from wattshed.sources.schemas import RINGS
 
 ship_with_tasks(__name__)
@@ -50,8 +51,9 @@ class RecordRange(InputPartition):
 class ShapefileSource(DataSource):
     """(feature_id, attributes, rings) for each record of the .shp file at a path or URI that Arrow can open.
 
-    ``feature_id`` counts from 1. ``attributes`` maps each field's name to its UTF-8 text without trailing spaces,
-    or to null if it is blank. ``rings`` is null for a record without a shape. Extensions match in any case.
+    ``feature_id`` counts from 1. ``attributes`` maps each field's name to its text without trailing spaces, or to
+    null if it is blank. The option ``encoding``, or else the .cpg file, names one of ``code_pages``; the default is
+    UTF-8. ``rings`` is null for a record without a shape. Extensions match in any case.
     """
 
     @classmethod
@@ -76,6 +78,7 @@ class ShapefileReader(DataSourceReader):
         self._paths = {sibling.removeprefix(f"{stem}.").lower(): sibling for sibling in siblings}
         if missing := [kind for kind in ("shp", "shx", "dbf") if kind not in self._paths]:
             raise ShapefileError(f"{stem}: its .{missing[0]} file is missing")
+        self._encoding = encoding_named(options.get("encoding") or self._declared_encoding())
 
     def partitions(self) -> list[RecordRange]:
         """Ranges that weigh less than ``split_bytes`` without their last record, attributes included."""
@@ -96,9 +99,15 @@ class ShapefileReader(DataSourceReader):
             return
         with self._open("shx") as index, self._open("shp") as shapes, self._open("dbf") as table:
             rings = decode_rings(_shape_records(shapes, *_index_entries(index, start, stop)))
-            attributes = _attributes(table, start, stop)
+            attributes = _attributes(table, start, stop, self._encoding)
         yield pa.record_batch({"feature_id": np.arange(start, stop) + 1, "attributes": attributes, "rings": rings})
 
+    def _declared_encoding(self) -> str:
+        if "cpg" not in self._paths:
+            return ""
+        with self._open("cpg") as declaration:
+            return declaration.read().decode(errors="replace")
+
     def _open(self, kind: str) -> pa.NativeFile:
         return self._system.open_input_file(self._paths[kind])
 
@@ -151,7 +160,7 @@ def _table_layout(table: pa.NativeFile) -> tuple[int, int, int]:
     return struct.unpack("<4xIHH", _read_exactly(table, 0, 12))
 
 
-def _attributes(table: pa.NativeFile, start: int, stop: int) -> pa.Array:
+def _attributes(table: pa.NativeFile, start: int, stop: int, encoding: str) -> pa.Array:
     """A row is one flag byte and then its fixed-width fields, whose descriptors follow a header of their size."""
     _, first_row_at, row_bytes = _table_layout(table)
     descriptors = _read_exactly(table, FIELD_BYTES, ((first_row_at - 1) // FIELD_BYTES - 1) * FIELD_BYTES)
@@ -161,9 +170,9 @@ def _attributes(table: pa.NativeFile, start: int, stop: int) -> pa.Array:
         offset += width
     data = _read_exactly(table, first_row_at + start * row_bytes, (stop - start) * row_bytes)
     rows = (data[at : at + row_bytes] for at in range(0, len(data), row_bytes))
-    values = [[(name, _text(row[field])) for name, field in fields.items()] for row in rows]
+    values = [[(name, _text(row[field], encoding)) for name, field in fields.items()] for row in rows]
     return pa.array(values, pa.map_(pa.string(), pa.string()))
 
 
-def _text(field: bytes) -> str | None:
-    return field.rstrip(b" ").decode(errors="replace") or None
+def _text(field: bytes, encoding: str) -> str | None:
+    return field.rstrip(b" ").decode(encoding, "replace") or None

@@ -18,6 +18,7 @@ from wattshed.functions.binary import bytes_at, doubles, integer_at, integers, t
 from wattshed.functions.coordinates import CoordinateSystem, system_in_text, tagged
 from wattshed.functions.rules import first_failed
 from wattshed.session import ship_with_tasks
+from wattshed.sources.code_pages import decoded_at, upper_half
 from wattshed.sources.schemas import RINGS
 from wattshed.sources.shape_records import (
     FIELD_BYTES,
@@ -30,7 +31,7 @@ from wattshed.sources.shape_records import (
     decode_rings,
 )
 from wattshed.sources.tables import Layer
-from wattshed.storage.files import read_head, sizes_in, uri_of
+from wattshed.storage.files import arrow_uri, read_head, sizes_in, uri_of
 from wattshed.workspace import checkpoint
 
 ship_with_tasks(__name__)
@@ -41,8 +42,6 @@ SHAPE_TYPES = (5, 15, 25)
 LONGEST_HEADER_BYTES = 65_535
 # Up to this size, decoding in SQL takes less time than starting a Python worker does.
 SMALL_LAYER_BYTES = 2 << 20
-# The file systems in which tasks can read ranges: Hadoop's name for each, and Arrow's.
-ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 FEATURES = f"dataset string, feature_id bigint, region_id string, rings {RINGS}"
 
 
@@ -51,8 +50,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     On a file system that only Spark's own readers can open, they are (file_path, content) instead.
     """
-    scheme, _, _ = uri_of(spark, folder).partition(":")
-    if scheme not in ARROW_SCHEMES:
+    if not arrow_uri(uri_of(spark, folder)):
         found = spark.read.format("binaryFile").load(folder)
         return found.select(F.substring_index("path", "/", -1).alias("file_path"), "content")
     listed = [
@@ -60,7 +58,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
             "file_path": name,
             "size": size,
             "head": read_head(spark, f"{folder}/{name}", LONGEST_HEADER_BYTES),
-            "uri": ARROW_SCHEMES[scheme] + uri_of(spark, f"{folder}/{name}").removeprefix(scheme),
+            "uri": arrow_uri(uri_of(spark, f"{folder}/{name}")),
         }
         for name, size in sizes_in(spark, folder).items()
         if size is not None and not name.startswith((".", "_"))
@@ -84,7 +82,7 @@ def describe(files: DataFrame) -> DataFrame:
         F.struct("file_path", "size", "head").alias("file"),
     )
     datasets = headers.groupBy("dataset").agg(
-        *[F.expr(f"min(if(extension = '{kind}', file, NULL)) AS {kind}") for kind in REQUIRED_EXTENSIONS]
+        *[F.expr(f"min(if(extension = '{kind}', file, NULL)) AS {kind}") for kind in (*REQUIRED_EXTENSIONS, "cpg")]
     )
     crs = system_in_text(F.expr(text_at("prj.head", 0, LONGEST_HEADER_BYTES)))
     return datasets.withColumns({"problem": _problem(), "crs": crs}).selectExpr(
@@ -97,6 +95,7 @@ def describe(files: DataFrame) -> DataFrame:
         f"{integer_at('dbf.head', 8, 2, 'little')} AS first_record_at",
         f"{integer_at('dbf.head', 10, 2, 'little')} AS record_bytes",
         f"{_fields('dbf.head')} AS fields",
+        f"{upper_half(text_at('cpg.head', 0, LONGEST_HEADER_BYTES))} AS code_page",
     )
 
 
@@ -104,7 +103,8 @@ def read_features(files: DataFrame, datasets: DataFrame, attribute_pattern: str)
     """(dataset, feature_id, region_id, rings) for each record of the usable ones among ``datasets``.
 
     ``region_id`` is the first attribute whose name matches the regular expression, without trailing
-    spaces, and null if it is blank. ``feature_id`` is the record's number, from 1.
+    spaces, and null if it is blank. It is in the encoding that the .cpg file names, or else in UTF-8.
+    ``feature_id`` is the record's number, from 1.
     """
     usable, record = datasets.where("problem IS NULL AND record_count > 0"), ["dataset", "position"]
     if "content" not in files.columns:
@@ -207,6 +207,6 @@ def _attribute_values(files: DataFrame, datasets: DataFrame, pattern: str) -> Da
         .selectExpr("*", "aggregate(slice(fields.width, 1, field - 1), first_record_at + 1, (a, b) -> a + b) AS start")
         .selectExpr("*", "try_element_at(fields.width, field) AS width")
     )
-    value = text_at("content", "start + position * record_bytes", "width")
+    value = decoded_at("content", "start + position * record_bytes", "width", "code_page")
     records = _per_record(_with_content(located, files, "dbf"))
     return records.selectExpr("dataset", "position", f"nullif(rtrim({value}), '') AS region_id")
