@@ -38,6 +38,8 @@ VERTICES_PER_SQUARE = 8
 POINTS_PER_SQUARE = 250_000
 # Crowds are found in a sample that has this many points of a square at the limit.
 SAMPLED_PER_CROWD = 256
+# The 64-bit words of the bitmap that screens look-ups. It is broadcast, and has this size whatever the layer's.
+SCREEN_WORDS = 1 << 18
 NO_STEPS = "CAST(array() AS array<double>)"
 
 
@@ -76,7 +78,8 @@ class Quadtree:
             squares = _quartered(_quartered(_spread(judged.where("is_split").drop("is_split"))))
         # A crowded square is never a leaf, so its points need not be shuffled to find that out.
         probes = _in_squares(sites, sorted(used or sides[:1])).join(crowded, SQUARE, "left_anti")
-        return cls(reduce(DataFrame.union, leaves), probes, points)
+        all_leaves = reduce(DataFrame.union, leaves)
+        return cls(all_leaves, _screened(probes, all_leaves), points)
 
     def candidates(self) -> DataFrame:
         """Each distinct point with every leaf that it lies in. Neither side is broadcast."""
@@ -118,6 +121,19 @@ def _crowded_squares(sites: DataFrame, sides: Sequence[float], crowd: int) -> Da
     return broadcast_if_small(checkpoint(crowded))
 
 
+def _screened(probes: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The look-ups that may find a leaf, by a bitmap of the leaves' hashed squares.
+
+    A point lies in a square of every size, and usually only one of them is a leaf. The others are dropped before
+    they are shuffled. A bit that another square has set lets a needless look-up through, but none is ever lost.
+    """
+    hashed = f"xxhash64({', '.join(SQUARE)})"
+    place = f"pmod(shiftright({hashed}, 6), {SCREEN_WORDS}) AS word", f"shiftleft(1L, int({hashed} & 63)) AS bit"
+    words = checkpoint(leaves.selectExpr(*place).groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    marked = probes.selectExpr("*", *place).join(F.broadcast(words), "word")
+    return marked.where("(bits & bit) <> 0").select(*probes.columns)
+
+
 def _spread(squares: DataFrame) -> DataFrame:
     """Squares are small but costly to cut, so the number of tasks is not left to follow their size."""
     return squares.repartition(squares.sparkSession.sparkContext.defaultParallelism, "feature_id", *SQUARE)
