@@ -40,6 +40,17 @@ def test_a_merge_touches_only_its_partitions_and_can_empty_them(totals, tmp_path
     assert data_files(tmp_path / "data/part=1") == untouched
 
 
+@pytest.mark.parametrize("few_rows", [5, 1_000])
+def test_a_write_on_two_levels_computes_its_rows_once(spark, tmp_path, monkeypatch, few_rows):
+    monkeypatch.setattr("wattshed.storage.tables.FEW_ROWS", few_rows)
+    table = MergeTable(spark, str(tmp_path), "id bigint, day int, bucket int", "day", "bucket")
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: calls.add(1) or True, "boolean")
+    changes = spark.range(40, numPartitions=2).selectExpr("id", "int(id % 2) AS day", "int(id % 3) AS bucket")
+    table.merge(changes, lambda stored, new: new.where(counted("id")))
+    assert table.read().count() == calls.value == 40
+
+
 def test_a_change_is_applied_only_once(totals):
     table, add = totals
     add("second", ("a", 10, 1))
