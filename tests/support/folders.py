@@ -2,11 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 
 def data_files(folder):
     return sorted(Path(folder).rglob("*.parquet"))
 
 
+def most_rows_in_a_file(folder):
+    return max(pq.read_metadata(file).num_rows for file in data_files(folder))
+
+
 def changed_folders(before, after):
     """The folders that gained files between two lists of them, and those that lost files."""
     return {file.parent for file in set(after) - set(before)}, {file.parent for file in set(before) - set(after)}

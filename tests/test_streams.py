@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, rows, sql_rows, text_rows
-from tests.support.folders import changed_folders, data_files
+from tests.support.folders import changed_folders, data_files, most_rows_in_a_file
 from tests.support.network import line, location, reading, update, write_table
 from tests.support.stops import stop_once
 from wattshed import REPORTING_YEAR
@@ -104,6 +104,16 @@ def test_a_resent_row_is_stored_once_even_if_it_is_all_nulls_but_a_correction_is
     assert text_rows(stored) == ["invalid None 1 0", "on_time 2022-07-16 2 1001"]
 
 
+def test_a_large_file_is_landed_by_tasks_of_bounded_size(spark, source, folders, land, monkeypatch):
+    monkeypatch.setattr("wattshed.operators.grouping.ROWS_PER_TASK", 100)
+    reads = [reading(f"meter {n}", export_wh=1) for n in range(3_000)]
+    for batch in (reads[:2_000] + reads[:1] * 500, reads[1_000:] + reads[:1] * 500):
+        land("interval_reads", batch)
+        stored = ingest.stream_reads_ingest(spark, source(), **folders)
+    assert text_rows(stored) == ["on_time 2022-07-16 3000 3000"]
+    assert most_rows_in_a_file(f"{folders['store_dir']}/on_time") < 200
+
+
 def test_a_file_that_was_written_long_ago_still_counts_when_it_lands(spark, source, folders, land):
     land("interval_reads", [reading("A")])
     ingest.stream_reads_ingest(spark, source(), **folders)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import day_of, local_time, minutes, stretch_start
 from wattshed.functions.rules import first_failed
+from wattshed.operators.grouping import aggregate_in_ranges
 from wattshed.sources import Source, Tables, schemas
 from wattshed.storage.stores import open_store
 from wattshed.storage.tables import NULL_PARTITION, ParquetTable
@@ -34,12 +35,13 @@ class ReadingInbox:
             invalid=F.expr("meter_id IS NOT NULL AND export_wh >= 0 AND received_at >= read_at"),
             late=F.col("received_at") <= F.col("read_at") + minutes(self._late_after_hours * 60),
         )
-        dated = reads.withColumn("stretch", stretch_start("received_at", self._stretch))
+        stretch = stretch_start("received_at", self._stretch).alias("stretch")
+        dated = reads.select(stretch, "received_at", "meter_id", "read_at", "export_wh")
         stretches, *span = dated.selectExpr("collect_set(stretch)", "min(received_at)", "max(received_at)").first()
         in_span = F.col("received_at").between(*map(local_time, span)) if stretches else F.lit(False)
         for table, belongs in ((self.on_time, route.isNull()), (self.set_aside, route.isNotNull())):
             stored = table.read([*map(str, stretches), NULL_PARTITION]).where(in_span | F.col("received_at").isNull())
-            table.append(_distinct_except(dated.where(belongs), stored).withColumn("route", route))
+            table.append(_distinct_except(dated.where(belongs), stored).withColumn("route", route), arranged=True)
 
     def summary(self) -> DataFrame:
         """(route, received_date, row_count, total_wh) of all that is stored."""
@@ -69,6 +71,6 @@ def stream_reads_ingest(
 
 
 def _distinct_except(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``rows.subtract(stored)`` as a single aggregate, which shuffles once and combines copies map-side."""
+    """``rows.subtract(stored)`` as a single aggregate, which shuffles once, by ranges of the columns in order."""
     both = rows.withColumn("is_new", F.lit(True)).union(stored.select(*rows.columns, F.lit(False)))
-    return both.groupBy(*rows.columns).agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+    return aggregate_in_ranges(both, rows.columns, F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
