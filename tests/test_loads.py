@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows, sql_rows, text_rows
-from tests.support.folders import changed_folders, data_files
+from tests.support.folders import changed_folders, data_files, most_rows_in_a_file
 from tests.support.network import line, location, reading, status, update
 from tests.support.stops import Stopped, stop_once
 from wattshed import REPORTING_YEAR, Period
@@ -145,6 +145,25 @@ def test_a_delivery_rewrites_only_the_day_and_bucket_of_a_correction(spark, sour
     assert tuple(store.read().selectExpr("count(*)", "sum(export_wh)").first()) == (211, 212_000)
 
 
+def test_new_readings_go_straight_to_the_table_and_only_corrections_are_put_by(spark, source, tmp_path, monkeypatch):
+    put_by, checkpoint = [], readings.checkpoint
+    monkeypatch.setattr(readings, "checkpoint", lambda changes: put_by.append(changes.count()) or checkpoint(changes))
+    monkeypatch.setattr("wattshed.operators.grouping.ROWS_PER_TASK", 100)
+    store, noon = readings.ReadingStore(spark, str(tmp_path)), [reading(f"meter {n}") for n in range(2_000)]
+    store.merge(Tables(spark, source(interval_reads=noon[:1_500])).interval_reads)
+    assert most_rows_in_a_file(tmp_path / "readings/data") < 200
+    store.merge(Tables(spark, source(interval_reads=[*noon[1_000:], noon[0] | {"export_wh": 1001}])).interval_reads)
+    assert put_by == [0, 1]
+    assert tuple(store.read().selectExpr("count(*)", "sum(export_wh)").first()) == (2_000, 2_000_001)
+
+
+def test_copies_of_a_reading_call_for_no_more_buckets(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 100)
+    copies = source(interval_reads=[reading(f"meter {n}") for n in range(20)] * 50)
+    assert readings.interval_reads_upsert(spark, copies, cutoffs=[], store_dir=str(tmp_path)).count() == 20
+    assert {file.parent.name for file in data_files(tmp_path / "readings/data")} == {"bucket=0"}
+
+
 def test_an_update_remakes_only_its_bucket_and_a_stop_leaves_a_whole_register(spark, source, tmp_path, monkeypatch):
     def merge(meters, *updates):
         folder = source(meter_locations=[location(f"meter {n}") for n in range(meters)], location_updates=updates)

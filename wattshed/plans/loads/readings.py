@@ -31,7 +31,7 @@ class ReadingStore:
     def __init__(self, spark: SparkSession, folder: str, stretch: str = "day", buckets: int = 0) -> None:
         reading = f"{schemas.ddl('interval_reads')}, stretch date"
         self._readings = MergeTable(spark, f"{folder}/readings", f"{reading}, bucket int", "stretch", "bucket")
-        self._stretch, self._buckets = stretch, Buckets(spark, folder, "meter_id", [self._readings], buckets)
+        self._stretch, self._buckets = stretch, Buckets(spark, folder, "meter_id", [self._readings], buckets, KEY)
         self.quarantine = ParquetTable(spark, f"{folder}/quarantine", f"{reading}, copies bigint", ["stretch"])
 
     def merge(self, delivery: DataFrame) -> None:
@@ -39,20 +39,29 @@ class ReadingStore:
         refused = delivery.where(~solar.is_identified()).groupBy(*READING).agg(F.count("*").alias("copies"))
         self.quarantine.append_new(refused.withColumn("stretch", stretch_start("received_at", "month")), READING)
 
-        version = F.struct("received_at", "export_wh")
-        latest = solar.latest_readings(delivery).withColumn("stretch", stretch_start("read_at", self._stretch))
-        with cached(latest):
-            delivered = self._buckets.added_to(latest, "stretch")
-            stored = self._readings.read_around(delivered).select(*KEY, version.alias("stored"))
-            compared = delivered.join(stored, KEY, "left").withColumn("is_new", F.col("stored").isNull())
-            changes = checkpoint(compared.where(F.col("is_new") | (version > F.col("stored"))).drop("stored"))
-        self._readings.upsert(changes.where("NOT is_new"), KEY)
-        self._readings.insert(changes.where("is_new"))
+        dated = delivery.where(solar.is_identified()).withColumn("stretch", stretch_start("read_at", self._stretch))
+        with cached(self._changes(self._buckets.added_to(dated, "stretch"))) as changes:
+            # Only the corrections have to outlast the files that they were compared with.
+            corrections = checkpoint(changes.where("NOT is_new"))
+            self._readings.insert(changes.where("is_new"), arranged=True)
+        self._readings.upsert(corrections, KEY)
 
     def read(self) -> DataFrame:
         """(meter_id, read_at, export_wh, received_at)."""
         return self._readings.read().select(*READING)
 
+    def _changes(self, delivered: DataFrame) -> DataFrame:
+        """The readings that are new or beat the stored one. One shuffle picks, compares and arranges them."""
+        stored = self._readings.read_around(delivered)
+        both = stored.withColumn("is_stored", F.lit(True)).union(delivered.select(*stored.columns, F.lit(False)))
+        stored_version = F.max(F.when(F.col("is_stored"), solar.reading_version())).alias("stored")
+        return (
+            solar.latest_readings(both, ["stretch", "bucket"], [stored_version])
+            .withColumn("is_new", F.col("stored").isNull())
+            .where(F.col("is_new") | (solar.reading_version() > F.col("stored")))
+            .drop("stored")
+        )
+
 
 def interval_reads_upsert(
     spark: SparkSession,
