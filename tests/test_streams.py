@@ -8,6 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_same_rows, rows, sql_rows, text_rows
 from tests.support.folders import changed_folders, data_files, most_rows_in_a_file
@@ -166,6 +167,24 @@ def test_state_does_not_grow_with_batches_on_the_same_keys(spark, source, tmp_pa
     assert text_rows(raised.read()) == [f"1 2022-07-15 {start}:00 5000 5 1000" for start in ("11:30", "12:00")]
 
 
+def test_hourly_totals_are_stored_without_another_shuffle(spark, source, tmp_path, monkeypatch, capsys):
+    def explained(writer, path):
+        writer._df.explain()
+        plans[path] = capsys.readouterr().out
+        write(writer, path)
+
+    plans, write = {}, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    reads = [reading("A", "2022-07-14 23:45", 3), reading("B", "2022-07-15 00:10", 4)]
+    tables = Tables(spark, source(interval_reads=reads, meter_locations=[location("A"), location("B")]))
+    raised = alerts.ExportAlerts(tables, str(tmp_path), limit_wh=6)
+    for batch_id in (0, 1, 1):
+        raised.apply(tables.interval_reads, batch_id)
+    assert text_rows(raised.read()) == ["1 2022-07-14 23:30:00 14 4 4", "1 2022-07-15 00:00:00 8 2 4"]
+    assert "Scan" in plans[f"{tmp_path}/hours/data"] and "Exchange" not in plans[f"{tmp_path}/hours/data"]
+    assert "LeftSemi" not in plans[f"{tmp_path}/alerts/staged"]
+
+
 def test_a_reading_rewrites_only_the_runs_of_its_day_and_bucket(spark, source, folders, land):
     def files_after(*reads):
         land("interval_reads", reads)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import SLOT_MINUTES, slot_start, stretch_start
 from wattshed.operators import meters, solar
+from wattshed.operators.grouping import aggregate_in_ranges
 from wattshed.sources import Source, Tables
 from wattshed.storage.stores import Buckets, open_store
 from wattshed.storage.tables import MergeTable
@@ -33,26 +34,26 @@ class ExportAlerts:
         hour = f"{HOUR_SCHEMA}, stretch date, bucket int"
         self._hours = MergeTable(spark, f"{folder}/hours", hour, "stretch", "bucket")
         self._alerts = MergeTable(spark, f"{folder}/alerts", hour, "stretch", "bucket")
-        self._buckets = Buckets(spark, folder, "substation_id", [self._hours, self._alerts], buckets)
+        self._buckets = Buckets(spark, folder, "substation_id", [self._hours, self._alerts], buckets, ALERT_KEYS)
 
     def apply(self, reads: DataFrame, batch_id: int) -> None:
         """Add a batch to its hours' totals, and raise or update those hours' alerts."""
 
         def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy(*ALERT_KEYS, "stretch", "bucket").agg(*_totals())
+            return aggregate_in_ranges(stored.unionByName(new), ["stretch", "bucket", *ALERT_KEYS], *_totals())
 
-        with cached(self._hourly(reads)) as hourly:
-            hours = self._buckets.added_to(hourly, "stretch")
-            self._hours.merge(hours, added, f"batch-{batch_id}")
+        with cached(self._supplied(reads)) as slots:
+            hours = self._buckets.added_to(self._in_hours(slots), "stretch")
+            self._hours.merge(hours, added, f"batch-{batch_id}", arranged=True)
             over = self._hours.read_around(hours).where(F.col("total_wh") > self._limit_wh)
-            with cached(over.join(hours, list(ALERT_KEYS), "left_semi")) as alerts:
-                self._alerts.upsert(alerts, ALERT_KEYS)
+        with cached(over):
+            self._alerts.upsert(over, ALERT_KEYS)
 
     def read(self) -> DataFrame:
         """(substation_id, hour_start, total_wh, reading_count, max_wh)."""
         return self._alerts.read().drop("stretch", "bucket")
 
-    def _hourly(self, reads: DataFrame) -> DataFrame:
+    def _supplied(self, reads: DataFrame) -> DataFrame:
         """Readings are summed per meter and half-hour before they are joined, which shrinks a gateway's rows."""
         slots = (
             reads.where(solar.is_exporting())
@@ -61,13 +62,12 @@ class ExportAlerts:
             .groupBy("meter_id", "slot")
             .agg(*_totals())
         )
-        return (
-            meters.with_substation(slots, self._locations)
-            .withColumn("hour_start", F.window("slot", "1 hour", f"{SLOT_MINUTES} minutes")["start"])
-            .groupBy(*ALERT_KEYS)
-            .agg(*_totals())
-            .withColumn("stretch", stretch_start("hour_start", self._stretch))
-        )
+        return meters.with_substation(slots, self._locations).drop("meter_id")
+
+    def _in_hours(self, slots: DataFrame) -> DataFrame:
+        """Each half-hour once for both of its hours. They are summed only when they meet the stored totals."""
+        hours = slots.withColumn("hour_start", F.window("slot", "1 hour", f"{SLOT_MINUTES} minutes")["start"])
+        return hours.withColumn("stretch", stretch_start("hour_start", self._stretch)).drop("slot")
 
 
 def stream_substation_export_alerts(
