@@ -130,6 +130,15 @@ def test_a_line_counts_with_the_most_copies_that_any_load_had(spark, source, tmp
         assert sum(row.line_count for row in stored.collect()) == total
 
 
+def test_a_month_of_many_lines_is_loaded_by_tasks_of_bounded_size(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr("wattshed.operators.grouping.ROWS_PER_TASK", 100)
+    july = [line(f"{n:010d}") for n in range(2_000)]
+    folder = source(billing_lines=july + july[:1] * 500 + july[-3:])
+    stored = billing_lines.billing_lines_load(spark, folder, store_dir=str(tmp_path))
+    assert text_rows(stored) == ["accepted 2022-07-01 2000 20000.000", "repeat 2022-07-01 503 5030.000"]
+    assert most_rows_in_a_file(tmp_path / "accepted") < 200
+
+
 def test_a_delivery_rewrites_only_the_day_and_bucket_of_a_correction(spark, source, tmp_path):
     def folders_after(*delivery):
         before = data_files(tmp_path / "readings/data")
